@@ -1,10 +1,13 @@
 """Read JSON whose syntax must be exact but whose fields may be of any type.
 
 Feeds send numbers for ids, booleans for flags and "n/a" for counts. Documents are therefore
-parsed into `VARIANT` values, and each reader below gives null unless the value has a type that it
-accepts. One odd field never costs the rest of its document.
+parsed to a declared shape with `VARIANT` leaves, and each reader below gives null unless
+a value has a type that it accepts. One odd field never costs the rest of its document.
 """
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,39 +18,38 @@ _INTEGER_TYPES = ["BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)
 
 JSON_KINDS = ("null", "number", "string", "boolean", "array", "object")
 
+# How the names of the types that hold each kind begin. All other types hold numbers.
+_KIND_OF_TYPE = {"VOI": "null", "STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
+
 
-def parse(text: ColumnOrName) -> Column:
-    """The `VARIANT` of a text that is exactly one complete JSON value, else null.
+def parse(text: ColumnOrName, shape: str = "variant") -> Column:
+    """A text as the SQL type `shape`, or null unless it is exactly one complete JSON value.
 
-    Spark's parser stops after the first value and ignores what follows it. The text is therefore
-    parsed as the first element of an array that ends with the text's own hash: the parser finds
-    that hash in second place only if nothing trails the value.
+    Parts that do not have their declared shape are null. Spark's parser stops after the first value
+    and ignores what follows. So the text is parsed as the first element of an array that ends with
+    the text's own hash, which the parser finds in second place only if nothing trails the value.
     """
     text = as_column(text)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.transform(
-        F.array(sealed),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, at(pair, "$[0]")),
-    )[0]
 
+    def unseal(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", shape))
 
-def at(value: ColumnOrName, path: str) -> Column:
-    """The `VARIANT` at a JSON path, or null if there is none. Keys match in exact case."""
-    return F.try_variant_get(value, path, "variant")
+    return F.transform(F.array(sealed), unseal)[0]
 
 
-def kind(value: ColumnOrName) -> Column:
-    """Which of `JSON_KINDS` a value is. An absent value counts as null."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    kinds = {"n": "null", '"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
-    by_opening = F.create_map(*(F.lit(item) for pair in kinds.items() for item in pair))
-    return F.coalesce(by_opening[F.coalesce(opening, F.lit("n"))], F.lit("number"))
+def object_shape(keys: Iterable[str]) -> str:
+    """The shape of an object whose keys, matched in exact case, may hold anything."""
+    return f"struct<{', '.join(f'{key}: variant' for key in dict.fromkeys(keys))}>"
 
 
-def is_object(value: ColumnOrName, path: str = "$") -> Column:
-    """Whether there is an object at the path. Only an object can be read as a struct."""
-    return F.try_variant_get(value, path, "struct<any_key: string>").isNotNull()
+def kind(value: ColumnOrName) -> Column:
+    """Which of `JSON_KINDS` a value is. An absent value counts as null."""
+    held_as = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 3)
+    kinds = F.create_map(*(F.lit(item) for pair in _KIND_OF_TYPE.items() for item in pair))
+    return F.coalesce(kinds[held_as], F.lit("number"))
 
 
 def is_integer(value: ColumnOrName) -> Column:
@@ -55,11 +57,6 @@ def is_integer(value: ColumnOrName) -> Column:
     return F.coalesce(F.schema_of_variant(value).isin(_INTEGER_TYPES), F.lit(False))
 
 
-def elements(value: ColumnOrName, path: str = "$") -> Column:
-    """The elements of the array at the path, or null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
-
-
 def integer(value: ColumnOrName, sql_type: str = "int") -> Column:
     """A JSON integer that fits `sql_type`."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
@@ -78,7 +75,9 @@ def switch(value: ColumnOrName) -> Column:
 
 def number(value: ColumnOrName) -> Column:
     """A JSON number that fits a double."""
-    return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
+    parsed = F.try_variant_get(value, "$", "double")
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number & (F.abs(parsed) < math.inf), parsed)
 
 
 def string(value: ColumnOrName) -> Column:
@@ -92,11 +91,10 @@ def string_or_digits(value: ColumnOrName) -> Column:
     return F.when(accepted, F.try_variant_get(value, "$", "string"))
 
 
-def array_text(document: ColumnOrName, text: ColumnOrName, key: str) -> Column:
-    """The array under a key as JSON text without white space.
+def array_text(value: ColumnOrName, object_text: ColumnOrName, key: str) -> Column:
+    """A JSON array, found under a key of an object, as text without white space.
 
-    It is cut from the document's text, because a `VARIANT` forgets the order of object keys.
+    It is cut from the object's text, because a `VARIANT` forgets the order of keys.
     """
-    path = f"$.{key}"
-    is_array = F.try_variant_get(document, path, "array<boolean>").isNotNull()
-    return F.when(is_array, F.get_json_object(text, path))
+    is_array = F.try_variant_get(value, "$", "array<boolean>").isNotNull()
+    return F.when(is_array, F.get_json_object(object_text, f"$.{key}"))

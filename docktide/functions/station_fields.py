@@ -1,5 +1,7 @@
 """Read the two fields that the raw tables keep as JSON text: bike types and rental methods."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,21 +35,24 @@ def _last_count(text: Column) -> Column:
 
 
 def _summed_counts(text: Column) -> Column:
-    def total(value: Column, key: str) -> Column:
-        def add(so_far: Column, item: Column) -> Column:
-            count = loose_json.integer(loose_json.at(item, f"$.{key}"))
-            return so_far + F.coalesce(count, F.lit(0))
+    shape = loose_json.object_shape(BIKE_TYPE_KEYS.values())
+    items = F.coalesce(
+        loose_json.parse(text, f"array<{shape}>"), F.array(loose_json.parse(text, shape))
+    )
+
+    def per_type(count: Callable[[str, str], Column]) -> Column:
+        return F.struct(*(count(name, key).alias(name) for name, key in BIKE_TYPE_KEYS.items()))
 
-        items = F.coalesce(loose_json.elements(value), F.array(value))
-        return F.coalesce(F.aggregate(items, F.lit(0).cast("long"), add).try_cast("int"), F.lit(0))
+    def add(totals: Column, item: Column) -> Column:
+        counts = {key: loose_json.integer(item[key]) for key in BIKE_TYPE_KEYS.values()}
+        return per_type(lambda name, key: totals[name] + F.zeroifnull(counts[key]))
 
-    def totals(value: Column) -> Column:
-        return F.struct(*(total(value, key).alias(name) for name, key in BIKE_TYPE_KEYS.items()))
+    def narrow(totals: Column) -> Column:
+        return per_type(lambda name, _: F.zeroifnull(totals[name].try_cast("int")))
 
-    return F.transform(F.array(loose_json.parse(text)), totals)[0]
+    return F.aggregate(items, per_type(lambda *_: F.lit(0).cast("long")), add, narrow)
 
 
 def has_creditcard(rental_methods: ColumnOrName) -> Column:
     """1 if the text is a JSON array with the exact element "CREDITCARD", else 0."""
-    methods = F.try_variant_get(loose_json.parse(rental_methods), "$", "array<string>")
-    return flag(F.array_contains(methods, CARD_METHOD))
+    return flag(F.array_contains(loose_json.parse(rental_methods, "array<string>"), CARD_METHOD))

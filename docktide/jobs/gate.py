@@ -9,10 +9,6 @@ from docktide.operators.quality import ERROR
 logger = logging.getLogger(__name__)
 
 
-class QualityGateError(Exception):
-    """A check of severity "error" failed."""
-
-
 def failed_checks(report: DataFrame) -> list[str]:
     """Log the report, which has one row per check, and name the failed checks that block."""
     blocking = []
@@ -23,9 +19,3 @@ def failed_checks(report: DataFrame) -> list[str]:
         if blocks:
             blocking.append(check.check_name)
     return blocking
-
-
-def enforce(report: DataFrame) -> None:
-    """Raise `QualityGateError` if an error-level check failed. Warnings never block."""
-    if failed := failed_checks(report):
-        raise QualityGateError(f"failed checks: {', '.join(failed)}")

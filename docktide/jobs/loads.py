@@ -9,11 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.operators import dimension, feeds, hourly, messages
-from docktide.operators.daily import daily_stats
+from docktide.operators import daily, dimension, feeds, hourly, messages
 from docktide.operators.fact import build_fact
 from docktide.operators.feeds import Feed
-from docktide.operators.joins import lookup
 from docktide.session import cached, materialize, run_together
 from docktide.sources.warehouse import Warehouse
 
@@ -75,8 +73,17 @@ def refresh_days(warehouse: Warehouse, touched: DataFrame, as_of: datetime) -> N
     """
     key = ["station_id", "measurement_date"]
     days = materialize(touched.select(*key).distinct())
-    readings = lookup(warehouse.fact.scan_days_of(days), days, key, "left_semi")
-    warehouse.daily.upsert(daily_stats(readings, as_of))
+    readings = warehouse.fact.scan_days_of(days).join(days, key, "left_semi")
+    warehouse.daily.upsert(daily.daily_stats(readings, as_of))
+
+
+def outdated_days(warehouse: Warehouse) -> DataFrame:
+    """The station-days for which the hourly table has seen more readings than the daily table."""
+    counted = [*daily.KEY, "nb_measurements"]
+    seen = warehouse.hourly.read(since=warehouse.fact.kept_from()).groupBy(*daily.KEY)
+    seen = seen.agg(F.sum("nb_measurements").alias("nb_measurements"))
+    behind = seen.join(warehouse.daily.read(), counted, "left_anti")
+    return behind.select("station_id", F.col("date").alias("measurement_date"))
 
 
 def load_station_info(
@@ -90,11 +97,11 @@ def load_station_info(
     """
     warehouse.raw_info.append(raw_info, load_id)
     table = warehouse.dimension.create()
-    stored = table.read()
-    if stored.isEmpty():
+    if not table.partition_values():
         table.replace(dimension.build_dimension(warehouse.raw_info.read(), zones))
         return
 
+    stored = table.read()
     changed = materialize(dimension.stations_changed_by(raw_info, stored))
     if changed.isEmpty():
         return

@@ -35,7 +35,8 @@ def replay_months(
 
     steps = []
     for month in months:
-        fact = build_fact(raw_status.where(F.col("last_reported").between(*clock.month_epochs(month))))
+        in_month = F.col("last_reported").between(*clock.month_epochs(month))
+        fact = build_fact(raw_status.where(in_month))
         steps.append(partial(warehouse.fact.create().replace_month, month, fact))
         steps += [
             partial(table.replace_month, month, roll_up(fact, as_of)) for table, roll_up in rollups

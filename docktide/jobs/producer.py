@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docktide.operators.fetches import fetch_log, station_messages, validate_fetches
+from docktide.operators.fetches import fetch_log, station_messages
 from docktide.session import run_together
 from docktide.sources.message_log import MessageLog
 from docktide.sources.table import BULK_LOAD
@@ -16,9 +16,8 @@ def publish(
 
     A rejected call stays there with its reason and body, and holds up nothing else.
     """
-    validated = validate_fetches(fetches)
     run_together(
         warehouse.spark,
-        lambda: log.send(station_messages(validated), load_id),
-        lambda: warehouse.fetch_log.append(fetch_log(validated), load_id),
+        lambda: log.send(station_messages(fetches), load_id),
+        lambda: warehouse.fetch_log.append(fetch_log(fetches), load_id),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.session import materialize, run_together
-from docktide.sources import files
 from docktide.sources.table import Table
 from docktide.sources.warehouse import Warehouse
 
@@ -71,16 +70,12 @@ def reclaimable_folders(table: Table) -> list[str]:
     if kept_from is None:
         return []
     boundary = clock.month_number(kept_from)
-
-    def values(folder: str) -> list[str]:
-        return [name.partition("=")[2] for name in files.names_in(table.spark, folder) if "=" in name]
-
     kept = table.scan().where(F.col("month") == boundary).select("load_id").distinct()
     kept_loads = {row.load_id for row in kept.collect()}
-    expired = [{"month": month} for month in values(table.path) if int(month) < boundary]
+    expired = [{"month": month} for month in table.partition_values() if int(month) < boundary]
     expired += [
         {"month": boundary, "load_id": load_id}
-        for load_id in values(table.folder_of({"month": boundary}))
+        for load_id in table.partition_values({"month": boundary})
         if load_id not in kept_loads
     ]
     return [table.folder_of(partition) for partition in expired]

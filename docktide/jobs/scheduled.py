@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.jobs.gate import failed_checks
+from docktide.jobs.loads import outdated_days, refresh_days
 from docktide.jobs.rebuild import refresh_summary
 from docktide.operators import quality, reports
 from docktide.operators.messages import decode_messages
+from docktide.session import run_together
 from docktide.sources.message_log import FolderLog
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.ingest import start_consumer, start_producer
@@ -35,18 +37,24 @@ def run_once(
     """Publish and load the calls in the `fetches` stream that no earlier run has handled.
 
     Both steps keep checkpoints in the warehouse, so a run that was stopped is simply started again.
-    The summary is refreshed only if the quality gate passes; otherwise the old one stays.
+    The daily table and the summary are refreshed only if the quality gate passes.
     """
     warehouse.create_tables()
     log = FolderLog(warehouse.spark, warehouse.root)
     finish(start_producer(fetches, log, warehouse))
     finish(start_consumer(log.stream(), warehouse, zones=zones, now=lambda: as_of))
 
-    last_hour = log.read().where(F.col("appended_at") > clock.time_literal(as_of - timedelta(hours=1)))
+    an_hour_ago = clock.time_literal(as_of - timedelta(hours=1))
+    last_hour = log.read().where(F.col("appended_at") > an_hour_ago)
     failed = failed_checks(warehouse_checks(warehouse, as_of, last_hour, min_stations))
     if not failed:
-        refresh_summary(warehouse, as_of)
-    return RunResult(failed, statistics(warehouse, as_of).withColumn("gate_passed", F.lit(not failed)))
+        run_together(
+            warehouse.spark,
+            lambda: refresh_summary(warehouse, as_of),
+            lambda: refresh_days(warehouse, outdated_days(warehouse), as_of),
+        )
+    figures = statistics(warehouse, as_of).withColumn("gate_passed", F.lit(not failed))
+    return RunResult(failed, figures)
 
 
 def warehouse_checks(
@@ -66,7 +74,7 @@ def warehouse_checks(
 
 
 def statistics(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """One row with the size of each stored layer, its stations and the activity of the last hour."""
+    """One row with the size of each stored layer, the stations and the last hour's activity."""
     raw_status = warehouse.raw_status.read()
     layers = {
         "raw_status_rows": raw_status,

@@ -40,12 +40,12 @@ def walking_areas(stations: DataFrame, metres: float = WALKING_METRES) -> DataFr
     """Give each located station its `area_id`, the least id in its area, and the `area_size`."""
     reach = geometry.chord(metres)
     side = 0.99 * reach / math.sqrt(3)
-    located = materialize(
-        stations.where(geometry.is_located()).select("station_id", geometry.to_point().alias("point"))
-    )
+    point = geometry.to_point().alias("point")
+    located = materialize(stations.where(geometry.is_located()).select("station_id", point))
     components = connected_components(_cell_links(located.select("point").distinct(), side, reach))
-    members = lookup(located.withColumn("node", geometry.cell_of("point", side)), components, ["node"])
-    members = materialize(members.select("station_id", F.coalesce("component", "node").alias("area")))
+    nodes = located.withColumn("node", geometry.cell_of("point", side))
+    area = F.coalesce("component", "node").alias("area")
+    members = materialize(lookup(nodes, components, ["node"]).select("station_id", area))
     areas = members.groupBy("area").agg(
         F.min("station_id").alias("area_id"), F.count("*").alias("area_size")
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
@@ -34,7 +34,7 @@ def ingestion_lag_by_day(raw_status: DataFrame, stale_after: int = FRESHNESS_SEC
     A reading without a measurement time has no lag.
     """
     day = clock.to_date("ingestion_timestamp")
-    age = F.when(F.col("last_reported") != 0, F.try_subtract("ingestion_timestamp", "last_reported"))
+    age = F.try_subtract("ingestion_timestamp", F.nullifzero("last_reported"))
     lags = materialize(
         raw_status.groupBy(day.alias("date"), age.alias("lag")).agg(
             F.count("*").alias("count"),
@@ -45,7 +45,7 @@ def ingestion_lag_by_day(raw_status: DataFrame, stale_after: int = FRESHNESS_SEC
     kinds = {"undated": lag.isNull(), "ahead": lag < 0, "stale": lag > stale_after}
     days = lags.groupBy("date").agg(
         F.sum("count").alias("readings"),
-        *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in kinds.items()),
+        *(_readings_where(test).alias(name) for name, test in kinds.items()),
         F.max("lag").alias("max_lag"),
         F.sum("loaded_late").alias("loaded_late"),
     )
@@ -55,6 +55,10 @@ def ingestion_lag_by_day(raw_status: DataFrame, stale_after: int = FRESHNESS_SEC
     )
 
 
+def _readings_where(test: Column) -> Column:
+    return F.sum(F.when(test, F.col("count")).otherwise(0))
+
+
 def collection_gaps(
     raw_status: DataFrame, as_of: datetime, longer_than: int = FRESHNESS_SECONDS
 ) -> DataFrame:

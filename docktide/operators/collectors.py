@@ -97,7 +97,8 @@ def latency_histograms(events: DataFrame) -> DataFrame:
         return F.array(*finite, bucket(UNBOUNDED, F.count("*")))
 
     by_metric = (
-        F.when(F.col("metric") == name, buckets(bounds)) for name, bounds in HISTOGRAM_BOUNDS.items()
+        F.when(F.col("metric") == name, buckets(bounds))
+        for name, bounds in HISTOGRAM_BOUNDS.items()
     )
     return (
         _once(timings, "metric", series_name().alias("series"))

@@ -43,7 +43,8 @@ def daily_peaks(fact: DataFrame) -> DataFrame:
     measures: list[Column] = []
     for name, inside in in_period.items():
         peak = F.max(F.when(inside, reading))
-        measures += [peak["hour"].alias(f"peak_hour_{name}"), peak[BIKES].alias(f"peak_bikes_{name}")]
+        measures.append(peak["hour"].alias(f"peak_hour_{name}"))
+        measures.append(peak[BIKES].alias(f"peak_bikes_{name}"))
     return _by_station_day(fact.where(F.greatest(*in_period.values()))).agg(*measures)
 
 

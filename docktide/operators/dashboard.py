@@ -62,7 +62,8 @@ def buffer_levels(samples: DataFrame, as_of: datetime) -> DataFrame:
     )
     size = F.col("buffer_size")
     colour = F.when(size >= RED_BUFFER_SIZE, "red").when(size >= YELLOW_BUFFER_SIZE, "yellow")
-    latest = timeline.latest_version(sizes, ["series"], ["sampled_at", "buffer_size", "buffer_type"])
+    order = ["sampled_at", "buffer_size", "buffer_type"]
+    latest = timeline.latest_version(sizes, ["series"], order)
     return latest.select(*sizes.columns, colour.otherwise("green").alias("colour"))
 
 
@@ -86,7 +87,8 @@ def bucket_quantiles(bucket_rates: DataFrame) -> DataFrame:
     in_histogram = Window.partitionBy("eval_time", "series")
     upwards = in_histogram.orderBy(F.asc_nulls_last("bound"), "le")
     whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = bucket_rates.withColumn("bound", F.when(~is_top, F.col("le").cast("double"))).withColumns(
+    bounded = bucket_rates.withColumn("bound", F.when(~is_top, F.col("le").cast("double")))
+    steps = bounded.withColumns(
         {
             "place": F.row_number().over(upwards),
             "lower_bound": F.lag("bound", default=0.0).over(upwards),

@@ -33,7 +33,7 @@ def compact_raw_info(raw_info: DataFrame) -> DataFrame:
 
 
 def latest_info(raw_info: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """One row per station, from its newest poll. Asking for fewer attributes reads fewer columns."""
+    """One row per station, from its newest poll. Fewer attributes mean fewer columns to read."""
     order = ("ingestion_timestamp", *_deciding(attributes))
     newest = timeline.latest_version(with_payment_flag(raw_info), ["station_id"], order)
     return newest.select("station_id", *attributes, "ingestion_timestamp")
@@ -111,7 +111,8 @@ def stations_changed_by(load: DataFrame, dimension: DataFrame) -> DataFrame:
     known = dimension.withColumn("known", F.struct(*ATTRIBUTES))
     compared = join_as_of(polls, known, ["valid_to", "known"], time="ingestion_timestamp")
     in_force = F.when(clock.to_time("ingestion_timestamp") < F.col("valid_to"), F.col("known"))
-    return compared.where(~in_force.eqNullSafe(F.struct(*ATTRIBUTES))).select("station_id").distinct()
+    differs = ~in_force.eqNullSafe(F.struct(*ATTRIBUTES))
+    return compared.where(differs).select("station_id").distinct()
 
 
 def _deciding(attributes: Sequence[str]) -> Sequence[str]:

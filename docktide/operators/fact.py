@@ -24,7 +24,7 @@ def build_fact(raw_status: DataFrame, zone: str = "UTC", carry: Sequence[str] =
     """One fact row per raw status row; nothing is filtered, joined or deduplicated.
 
     It is a plain projection, so it works on streams too, and Spark computes only the columns that a
-    later step uses. `zone` is the time zone of the date, hour and weekday columns, and `carry` names
+    later step uses. `zone` is the time zone of the date, hour and weekday columns. `carry` names
     raw columns to keep as well.
     """
     columns = _fact_columns(zone)
@@ -65,8 +65,9 @@ def places() -> Column:
 def rate_columns() -> dict[str, Column]:
     """The shares of bikes and of free docks among the places in service, 0 without any."""
     total = places()
+    within_int = F.least(F.greatest(total, F.lit(-_INT_MAX)), F.lit(_INT_MAX))
     return {
-        "num_docks_total": F.least(F.greatest(total, F.lit(-_INT_MAX)), F.lit(_INT_MAX)).cast("int"),
+        "num_docks_total": within_int.cast("int"),
         "occupancy_rate": F.when(total > 0, F.col(BIKES) / total).otherwise(0.0),
         "availability_rate": F.when(total > 0, F.col(DOCKS) / total).otherwise(0.0),
     }

@@ -27,7 +27,7 @@ class Field:
 
     def read(self, document: ColumnOrName, default: Column | None = None) -> Column:
         """The field of a parsed object; absent, null and unusable values take the default."""
-        sent = self.reader(loose_json.at(document, f"$.{self.key}"))
+        sent = self.reader(as_column(document)[self.key])
         return F.coalesce(sent, F.lit(self.default) if default is None else default)
 
 
@@ -80,6 +80,12 @@ INFO = Feed(
 FEEDS = (STATUS, INFO)
 TOPICS = [feed.topic for feed in FEEDS]
 
+# The declared shape of a feed entry or message of either feed. Other keys are dropped.
+RECORD_SHAPE = loose_json.object_shape(
+    [field.key for field in (*STATUS.fields, *INFO.fields, INGESTION_TIMESTAMP, API_LAST_UPDATED)]
+    + [feed.list_field for feed in FEEDS]
+)
+
 
 def is_url_of(feed: Feed, url: ColumnOrName = "url") -> Column:
     """Whether a URL belongs to the feed. Any URL without "status" is the information feed's."""

@@ -3,6 +3,8 @@
 Validation and publishing are narrow: a task works through its documents without a shuffle.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from docktide.operators.feeds import Feed
 
 OK = "ok"
 HTTP_OK = 200
-STATIONS_PATH = "$.data.stations"
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_ENTRIES = "document.data.stations"
+_ID_ONLY = loose_json.object_shape([feeds.STATION_ID.key])
+
 
-def validate_fetches(fetches: DataFrame) -> DataFrame:
+def validate_fetches(fetches: DataFrame, entry_shape: str = _ID_ONLY) -> DataFrame:
     """Classify every call; none is dropped.
 
     Adds the call's `endpoint` and `topic`, its parsed `document`, and:
@@ -25,15 +29,17 @@ def validate_fetches(fetches: DataFrame) -> DataFrame:
     - `station_count`: how many entries the document lists, null if it has no list.
     - `is_healthy`: the laxer test of a health probe, HTTP 200 with any JSON object.
     """
-    parsed = fetches.withColumn("document", evaluated_once(loose_json.parse("body")))
-    listed = F.array_size(F.try_variant_get("document", STATIONS_PATH, "array<boolean>"))
+    shape = f"struct<last_updated: variant, data: struct<stations: array<{entry_shape}>>>"
+    parsed = fetches.withColumn("document", evaluated_once(loose_json.parse("body", shape)))
+    listed = F.array_size(_ENTRIES)
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
+    is_object = F.col("document").isNotNull()
     outcome = (
         F.when(F.col("fetch_error") == "timeout", "timeout")
         .when(F.col("fetch_error").isNotNull(), "network_error")
         .when(~answered, "http_error")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(~loose_json.is_object("document", "$.data"), "no_data")
+        .when(~is_object & loose_json.parse("body").isNull(), "bad_json")
+        .when(F.col("document.data").isNull(), "no_data")
         .when(listed.isNull(), "no_stations")
         .otherwise(OK)
     )
@@ -43,55 +49,54 @@ def validate_fetches(fetches: DataFrame) -> DataFrame:
             "topic": feeds.by_url(lambda feed: feed.topic),
             "outcome": outcome,
             "station_count": listed,
-            "is_healthy": answered & loose_json.is_object("document"),
+            "is_healthy": answered & is_object,
         }
     )
 
 
-def fetch_log(validated: DataFrame) -> DataFrame:
+def fetch_log(fetches: DataFrame) -> DataFrame:
     """The record kept of each call: its outcome, its number of messages, and a rejected body."""
     is_ok = F.col("outcome") == OK
-    publishable = F.filter(loose_json.elements("document", STATIONS_PATH), _has_station_id)
-    return validated.withColumns(
+    publishable = F.filter(_ENTRIES, _has_station_id)
+    described = validate_fetches(fetches).withColumns(
         {
             "message_count": F.when(is_ok, F.array_size(publishable)).otherwise(0),
             "rejected_body": F.when(~is_ok, F.col("body")),
         }
-    ).drop("body", "document")
+    )
+    return described.drop("body", "document")
 
 
-def explode_stations(validated: DataFrame) -> DataFrame:
+def explode_stations(fetches: DataFrame) -> DataFrame:
     """One row per entry of a usable call that names its station, parsed and as text."""
     texts = F.from_json("body", "data struct<stations: array<string>>")["data"]["stations"]
-    parsed = loose_json.elements("document", STATIONS_PATH)
-    last_updated = loose_json.epoch(loose_json.at("document", "$.last_updated"))
-    calls = validated.where(F.col("outcome") == OK).withColumn(
-        "api_last_updated", F.coalesce(last_updated, "fetched_at")
+    entries = F.arrays_zip(F.col(_ENTRIES).alias("parsed"), texts.alias("text"))
+    last_updated = F.coalesce(loose_json.epoch("document.last_updated"), "fetched_at")
+    call = ("fetch_id", "topic", "fetched_at", "api_last_updated")
+    return (
+        validate_fetches(fetches, feeds.RECORD_SHAPE)
+        .where(F.col("outcome") == OK)
+        .withColumn("api_last_updated", last_updated)
+        .select(*call, F.posexplode(entries).alias("position", "entry"))
+        .where(_has_station_id(F.col("entry.parsed")))
     )
-    entries = F.arrays_zip(parsed.alias("parsed"), texts.alias("text"))
-    return calls.select(
-        "fetch_id",
-        "url",
-        "topic",
-        "fetched_at",
-        "api_last_updated",
-        F.posexplode(entries).alias("position", "entry"),
-    ).where(_has_station_id(F.col("entry.parsed")))
 
 
-def station_messages(validated: DataFrame) -> DataFrame:
+def station_messages(fetches: DataFrame) -> DataFrame:
     """One keyed UTF-8 JSON message per station entry, as rows of `schemas.TOPIC_MESSAGES`.
 
     Until a broker assigns it another, a message's position is its call and its place in the
     document, so every stored row can be traced back to the entry it came from.
     """
-    return explode_stations(validated).select(
+    is_status = F.col("topic") == feeds.STATUS.topic
+    value = F.when(is_status, _message_value(feeds.STATUS)).otherwise(_message_value(feeds.INFO))
+    return explode_stations(fetches).select(
         "topic",
         F.col("fetch_id").alias("partition_id"),
         F.col("position").cast("bigint").alias("msg_offset"),
         clock.to_time("fetched_at").alias("appended_at"),
         feeds.STATION_ID.read("entry.parsed").cast("binary").alias("msg_key"),
-        feeds.by_url(_message_value).cast("binary").alias("msg_value"),
+        value.cast("binary").alias("msg_value"),
     )
 
 
@@ -99,15 +104,16 @@ def _has_station_id(entry: Column) -> Column:
     return feeds.STATION_ID.read(entry) != ""
 
 
+@cache
 def _message_value(feed: Feed) -> Column:
     """The feed's fields with their defaults. The list is spliced in as text, to keep its order."""
     defaults = {feeds.LAST_REPORTED: F.col("api_last_updated")}
     scalars = F.struct(
-        *(field.read("entry.parsed", defaults.get(field)).alias(field.key) for field in feed.fields),
+        *(each.read("entry.parsed", defaults.get(each)).alias(each.key) for each in feed.fields),
         F.col("fetched_at").alias(feeds.INGESTION_TIMESTAMP.key),
         F.col("api_last_updated").alias(feeds.API_LAST_UPDATED.key),
     )
-    listed = loose_json.array_text("entry.parsed", "entry.text", feed.list_field)
+    listed = loose_json.array_text(f"entry.parsed.{feed.list_field}", "entry.text", feed.list_field)
     return F.concat(
         F.rtrim(F.to_json(scalars), F.lit("}")),
         F.lit(f',"{feed.list_field}":'),
@@ -153,7 +159,7 @@ def publication_report(log: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def feed_health(validated: DataFrame) -> DataFrame:
-    """Per feed URL: how often it was healthy, how many stations it listed, and whether it is now."""
+    """Per feed URL: how often it was healthy, whether it is now, and how many stations it lists."""
     stations = F.when(F.col("is_healthy"), F.coalesce("station_count", F.lit(0)))
     return validated.groupBy("url").agg(
         F.count("*").alias("fetches"),

@@ -20,7 +20,7 @@ _REGULARISATION = 1e-4
 
 
 def hourly_examples(fact: DataFrame) -> DataFrame:
-    """One row per station-hour that follows another: its outcome, and what the other looked like."""
+    """One row per station-hour that follows another: its `outcome`, and the hour `before`."""
     # Weights that double every minute make a mean of the hour's last few readings.
     recency = F.pow(2.0, F.pmod("last_reported", F.lit(clock.HOUR)) / clock.MINUTE)
     start = clock.period_start("last_reported", clock.HOUR).alias("hour_start")
@@ -35,14 +35,15 @@ def hourly_examples(fact: DataFrame) -> DataFrame:
         ).alias("measured")
     )
     roles = F.array(
-        *(F.struct((F.col("hour_start") + lag).alias("target"), F.lit(lag).alias("lag")) for lag in (0, clock.HOUR))
+        F.struct(F.col("hour_start").alias("target"), F.lit("outcome").alias("role")),
+        F.struct((F.col("hour_start") + clock.HOUR).alias("target"), F.lit("before").alias("role")),
     )
     paired = (
         hours.select("station_id", "measured", F.inline(roles))
         .groupBy(F.col("target").alias("hour_start"), "station_id")
         .agg(
-            F.max(F.when(F.col("lag") == 0, F.col("measured"))).alias("outcome"),
-            F.max(F.when(F.col("lag") > 0, F.col("measured"))).alias("before"),
+            F.max(F.when(F.col("role") == "outcome", F.col("measured"))).alias("outcome"),
+            F.max(F.when(F.col("role") == "before", F.col("measured"))).alias("before"),
         )
     )
     return paired.dropna()
@@ -64,9 +65,13 @@ def occupancy_forecast(fact: DataFrame, test_day: date) -> DataFrame:
 def stockout_risk(fact: DataFrame, test_day: date) -> DataFrame:
     """Each station-hour of the test day, whether it ran out of bikes, and the predicted risk."""
     ran_empty = (F.col("outcome.empty_share") > 0).cast("int")
-    tested = _predicted(fact, test_day, ran_empty, "binomial", untrained=F.col("before.empty_share"))
+    before = F.col("before.empty_share")
+    tested = _predicted(fact, test_day, ran_empty, "binomial", untrained=before)
     return tested.select(
-        "station_id", "hour_timestamp", ran_empty.alias("ran_empty"), F.col("prediction").alias("risk")
+        "station_id",
+        "hour_timestamp",
+        ran_empty.alias("ran_empty"),
+        F.col("prediction").alias("risk"),
     )
 
 

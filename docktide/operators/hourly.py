@@ -65,15 +65,18 @@ def hour_timestamp() -> Column:
 
 
 def hourly_stats(fact: DataFrame, as_of: datetime) -> DataFrame:
-    """The columns of `schemas.HOURLY`, and the `bike_histogram` that lets later rows be added."""
-    tallies = hourly_partials(fact, BIKES)
-    histogram = F.map_from_entries(F.collect_list(F.struct(BIKES, "nb_measurements")))
-    return _with_median(merge_hourly(tallies, histogram.alias("bike_histogram")), as_of)
+    """The columns of `schemas.HOURLY`, and the `bike_histogram` that lets later rows be added.
 
-
-def hourly_means(fact: DataFrame) -> DataFrame:
-    """The hourly table without its median, which saves a shuffle."""
-    return _finished(hourly_partials(fact))
+    The histogram has its own scan of three columns, so the other measures are reduced to one row
+    per hour before any shuffle. Spark leaves that scan out when the median is not asked for.
+    """
+    histograms = (
+        fact.groupBy("station_id", hour_timestamp(), BIKES)
+        .count()
+        .groupBy(*KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct(BIKES, "count"))).alias("bike_histogram"))
+    )
+    return _with_median(_finished(hourly_partials(fact)).join(histograms, list(KEY), "left"), as_of)
 
 
 def hourly_partials(fact: DataFrame, *split_by: str) -> DataFrame:
@@ -96,7 +99,7 @@ def merge_hourly(partials: DataFrame, *further_measures: Column) -> DataFrame:
 
 
 def combine_hourly(hourly: DataFrame, as_of: datetime) -> DataFrame:
-    """Combine `hourly_stats` rows of the same station and hour, as if built from all their readings."""
+    """Combine `hourly_stats` rows of one station and hour, as if built from all their readings."""
     readings = F.col("nb_measurements")
     totals = {f"total_{source}": F.col(name) * readings for name, source in MEANS.items()}
     for source in _MEANS_OF_COUNTS.values():

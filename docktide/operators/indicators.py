@@ -36,7 +36,7 @@ def network_availability(fact: DataFrame, seconds: int = 5 * clock.MINUTE) -> Da
 
 
 def zone_hourly_availability(fact: DataFrame, zoned_versions: DataFrame) -> DataFrame:
-    """The bikes and docks of each zone at the end of each hour, with stations where they then stood."""
+    """Each zone's bikes and docks at the end of each hour, with stations where they then stood."""
     placed = join_as_of(last_reading_per_period(fact, clock.HOUR), zoned_versions, ["zone_id"])
     totals = placed.groupBy("zone_id", F.col("period_start").alias("hour_timestamp")).agg(
         F.count("zone_id").alias("stations"),
@@ -54,7 +54,8 @@ def shortage_episodes(fact: DataFrame, max_gap: int = 10 * clock.MINUTE) -> Data
         fact, ["last_reported", "station_id"], ["ingestion_timestamp", BIKES, DOCKS]
     )
     is_empty, is_full = F.col(BIKES) == 0, F.col(DOCKS) == 0
-    short = timeline.with_previous(reports, ["station_id"], "last_reported", keep=is_empty | is_full)
+    is_short = is_empty | is_full
+    short = timeline.with_previous(reports, ["station_id"], "last_reported", keep=is_short)
     kinds = F.array(F.when(is_empty, "empty"), F.when(is_full, "full"))
     short = short.withColumn("kind", F.explode(kinds)).where(F.col("kind").isNotNull())
 

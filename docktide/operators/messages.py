@@ -1,8 +1,9 @@
 """From logged messages to rows of the raw tables."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide import schemas
@@ -14,53 +15,64 @@ READABLE = "readable"
 OTHER_TOPIC = "other_topic"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Parse every message into a `document`; its `outcome` tells why it cannot be loaded, if so."""
-    text = F.col("msg_value").cast("string")
-    is_ours, is_utf8 = F.col("topic").isin(feeds.TOPICS), F.is_valid_utf8(text)
-    outcome = (
-        F.when(loose_json.is_object("document"), READABLE)
-        .when(~is_ours, OTHER_TOPIC)
-        .when(text.isNull() | (text == ""), "empty")
-        .when(~is_utf8, "not_utf8")
-        .when(F.col("document").isNull(), "bad_json")
-        .otherwise("not_an_object")
-    )
-    document = evaluated_once(F.when(is_ours & is_utf8, loose_json.parse(text)))
-    return messages.withColumn("document", document).withColumn("outcome", outcome)
+def decode_messages(messages: DataFrame, shape: str = feeds.RECORD_SHAPE) -> DataFrame:
+    """Add each message's `document`, null unless it is a UTF-8 JSON object on a feed's topic."""
+    text = _text()
+    is_eligible = F.col("topic").isin(feeds.TOPICS) & F.is_valid_utf8(text)
+    document = F.when(is_eligible, loose_json.parse(text, shape))
+    return messages.withColumn("document", evaluated_once(document))
 
 
 def readable(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """The messages of a feed's topic that hold a JSON object."""
-    return decoded.where((F.col("topic") == feed.topic) & loose_json.is_object("document"))
+    """The messages of a feed's topic that have a document."""
+    return decoded.where((F.col("topic") == feed.topic) & F.col("document").isNotNull())
 
 
 def unloaded(decoded: DataFrame) -> DataFrame:
-    """The messages that reach no raw table, with their bytes, position and outcome."""
-    return decoded.where(~loose_json.is_object("document")).drop("document")
+    """The messages that reach no raw table, with their bytes, their position and the `outcome`."""
+    text = _text()
+    outcome = (
+        F.when(~F.col("topic").isin(feeds.TOPICS), OTHER_TOPIC)
+        .when(text.isNull() | (text == ""), "empty")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(loose_json.parse(text).isNull(), "bad_json")
+        .otherwise("not_an_object")
+    )
+    return decoded.where(F.col("document").isNull()).drop("document").withColumn("outcome", outcome)
 
 
 def raw_rows(decoded: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """The raw table rows of one feed, loaded at `as_of`, with each message's key and position."""
-    listed = F.coalesce(
-        loose_json.array_text("document", F.col("msg_value").cast("string"), feed.list_field),
-        loose_json.string(loose_json.at("document", f"$.{feed.list_field}")),
-        F.lit(feeds.EMPTY_LIST),
-    )
     ingested = feeds.INGESTION_TIMESTAMP.read("document", F.lit(clock.epoch_of(as_of)))
-    fields = (*feed.fields, feeds.API_LAST_UPDATED)
     return readable(decoded, feed).select(
         "topic",
         *schemas.LOG_POSITION,
         "msg_key",
-        *(field.read("document").alias(field.column) for field in fields),
-        listed.alias(feed.list_field),
+        *_sent_columns(feed),
         ingested.alias("ingestion_timestamp"),
         F.lit(clock.date_of(as_of)).alias("ingestion_date"),
         F.lit("").alias("raw_message"),
     )
 
 
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
+
+
+@cache
+def _sent_columns(feed: Feed) -> tuple[Column, ...]:
+    """The fields with their defaults. A list may also come as a string, which passes unchanged."""
+    sent = F.col("document")[feed.list_field]
+    listed = F.coalesce(
+        loose_json.array_text(sent, _text(), feed.list_field),
+        loose_json.string(sent),
+        F.lit(feeds.EMPTY_LIST),
+    )
+    fields = (*feed.fields, feeds.API_LAST_UPDATED)
+    scalars = (field.read("document").alias(field.column) for field in fields)
+    return (*scalars, listed.alias(feed.list_field))
+
+
 def consumption_report(raw_status: DataFrame, raw_info: DataFrame, left: DataFrame) -> DataFrame:
     """Account for every consumed message, per topic and partition, from where it was stored.
 
@@ -81,15 +93,15 @@ def consumption_report(raw_status: DataFrame, raw_info: DataFrame, left: DataFra
     )
 
 
-def field_audit(decoded: DataFrame) -> DataFrame:
+def field_audit(messages: DataFrame) -> DataFrame:
     """Per topic and top-level key: in how many readable messages it is absent or of each JSON type.
 
     Messages are parsed once. Each is counted through its first key, so the topic's total comes
     from the same tally as the fields; the window runs over that tally, one row per field name.
     """
-    pairs = F.try_variant_get("document", "$", "map<string,variant>")
-    fields = decoded.where(loose_json.is_object("document")).select(
-        "topic", F.posexplode_outer(pairs).alias("position", "field", "value")
+    decoded = decode_messages(messages, "map<string,variant>")
+    fields = decoded.where(F.col("document").isNotNull()).select(
+        "topic", F.posexplode_outer("document").alias("position", "field", "value")
     )
     kinds = fields.groupBy("topic", "field", loose_json.kind("value").alias("kind")).agg(
         F.count("*").alias("present"),

@@ -23,7 +23,7 @@ BIKE_TYPES = {"mechanical": "num_bikes_mechanical", "electric": "num_bikes_elect
 
 
 def hourly_changes(fact: DataFrame, counts: Sequence[str], zone: str = "UTC") -> DataFrame:
-    """Per station and hour in `zone`: its `readings`, and each count's `_total`, `_falls`, `_rises`.
+    """Per station and local hour: its `readings`, and each count's `_total`, `_falls` and `_rises`.
 
     Readings are ordered by measurement, ingestion, bikes and then the counts. So that no task has
     to sort a busy station's whole day, copies are merged before the first shuffle, each hour is
@@ -172,5 +172,7 @@ def fleet_mix(fact: DataFrame) -> DataFrame:
             F.try_divide(departures, stock).alias("turnover"),
         )
 
-    types = [describe(kind, F.col(name), F.col(f"{name}_falls")) for kind, name in BIKE_TYPES.items()]
+    types = [
+        describe(kind, F.col(name), F.col(f"{name}_falls")) for kind, name in BIKE_TYPES.items()
+    ]
     return days.select("date", F.inline(F.array(*types)))

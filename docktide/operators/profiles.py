@@ -19,7 +19,7 @@ def daily_profiles(fact: DataFrame) -> DataFrame:
         F.sum("occupancy_rate").alias("total"), F.count("*").alias("readings")
     )
     overall = "sum(total) / sum(readings)"
-    means = (f"coalesce(max(IF(hour = {hour}, total / readings, NULL)), {overall})" for hour in HOURS)
+    means = (f"nvl(max(IF(hour = {hour}, total / readings, NULL)), {overall})" for hour in HOURS)
     return hours.groupBy("station_id").agg(
         F.expr(overall).alias("avg_occupancy_rate"), F.array(*map(F.expr, means)).alias("profile")
     )
@@ -34,7 +34,8 @@ def profile_clusters(fact: DataFrame, clusters: int = 4, attempts: int = 3) -> D
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        learner = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=1e-3)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        learner = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, solver="row")
         models = [learner.fit(profiles, {learner.seed: seed}) for seed in range(attempts)]
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 

@@ -44,7 +44,8 @@ def check_populated(rows: DataFrame, name: str) -> DataFrame:
 def check_feed_health(fetch_log: DataFrame) -> DataFrame:
     """Warn about feeds whose latest call was unhealthy. The other networks still get loaded."""
     down = F.count_if(~F.col("healthy_now"))
-    return _verdicts(feed_health(fetch_log), _verdict("unhealthy_feeds", down, 0, WARNING, down == 0))
+    verdict = _verdict("unhealthy_feeds", down, 0, WARNING, down == 0)
+    return _verdicts(feed_health(fetch_log), verdict)
 
 
 def check_missing_counts(
@@ -58,7 +59,7 @@ def check_missing_counts(
     status = messages.readable(decoded, feeds.STATUS).withColumn("polled", polled)
 
     def missing(name: str, key: str) -> Column:
-        observed = F.count_if(~loose_json.is_integer(loose_json.at("document", f"$.{key}")))
+        observed = F.count_if(~loose_json.is_integer(f"document.{key}"))
         return _verdict(name, observed, maximum, WARNING, observed <= maximum)
 
     recent = last_minutes(status, "polled", as_of, 60)

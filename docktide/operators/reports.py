@@ -118,7 +118,7 @@ def current_availability(
         .orderBy(F.desc("measurement_time"), "station_id", BIKES, DOCKS)
         .limit(limit)
     )
-    # Dividing whole numbers last keeps exact halves exact, and `rint` rounds those to even.
+    # Dividing whole numbers last keeps exact halves exact, and `rint` takes those to even.
     total = places()
     per_mille = F.when(total > 0, F.rint(F.col(BIKES) * 1000.0 / total).cast("long")).otherwise(0)
     return newest.withColumn("taux_occupation_pct", per_mille / 10)
@@ -156,7 +156,11 @@ def most_popular(summary: DataFrame, limit: int = 10) -> DataFrame:
         .orderBy(settled("avg_occupancy_rate_alltime").desc(), "station_id")
         .limit(limit)
         .select(
-            "station_id", "station_name", "popularity_score", "avg_bikes_weekday", "avg_bikes_weekend"
+            "station_id",
+            "station_name",
+            "popularity_score",
+            "avg_bikes_weekday",
+            "avg_bikes_weekend",
         )
     )
 

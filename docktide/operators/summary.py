@@ -84,7 +84,8 @@ def scored_summary(
     fact: DataFrame, stations: DataFrame, as_of: datetime, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """The summary with real scores and best hours."""
-    scored = station_scores(fact, as_of, days).join(best_hours(fact, as_of, days), "station_id", "left")
+    hours = best_hours(fact, as_of, days)
+    scored = station_scores(fact, as_of, days).join(hours, "station_id", "left")
     return _published(scored, stations, as_of)
 
 
@@ -106,7 +107,8 @@ def station_scores(
     dates = (F.datediff("last_seen", "first_seen") + 1).cast("long")
     received = F.col("reports") * sample_minutes / (dates * MINUTES_PER_DAY)
     scored = station_totals(period).join(reports, "station_id", "left")
-    return scored.withColumn("data_quality_score", F.least(received, F.lit(1.0)) * 100).drop("reports")
+    quality = F.least(received, F.lit(1.0)) * 100
+    return scored.withColumn("data_quality_score", quality).drop("reports")
 
 
 def best_hours(fact: DataFrame, as_of: datetime, days: int = PERIOD_DAYS) -> DataFrame:

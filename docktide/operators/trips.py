@@ -79,10 +79,12 @@ def _routes(stations: DataFrame, longest_ride: float) -> DataFrame:
         for end, count in _COUNT_AT.items()
     }
     origin_cells, destination_cells = (
-        side.groupBy(f"{end}_cell").agg(F.count("*").alias(f"{end}s")) for end, side in sides.items()
+        side.groupBy(f"{end}_cell").agg(F.count("*").alias(f"{end}s"))
+        for end, side in sides.items()
     )
+    around = F.explode(geometry.cells_around("origin_id_cell"))
     cell_pairs = (
-        origin_cells.withColumn("destination_id_cell", F.explode(geometry.cells_around("origin_id_cell")))
+        origin_cells.withColumn("destination_id_cell", around)
         .join(destination_cells, "destination_id_cell")
         .select(
             "origin_id_cell",

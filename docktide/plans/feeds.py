@@ -23,7 +23,7 @@ from docktide.streaming.runner import finish
 def fetch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every feed call as usable, or name the first reason why it is not."""
     table = inputs.new_warehouse(spark, "fetch-validation").fetch_log
-    table.replace(fetches.fetch_log(fetches.validate_fetches(_calls(spark, data_dir))))
+    table.replace(fetches.fetch_log(_calls(spark, data_dir)))
     listed = F.when(F.col("outcome") == fetches.OK, F.col("station_count"))
     return table.read().select("fetch_id", "endpoint", "outcome", listed.alias("station_count"))
 
@@ -95,8 +95,7 @@ def consumer_drain_restart(
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which message fields are absent, null or of changing type, before defaults hide it."""
-    logged = read_extract(spark, data_dir, "topic_messages")
-    return messages.field_audit(messages.decode_messages(logged))
+    return messages.field_audit(read_extract(spark, data_dir, "topic_messages"))
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

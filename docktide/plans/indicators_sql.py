@@ -129,7 +129,8 @@ SELECT *, rank() OVER (ORDER BY departures DESC) AS demand_rank FROM demand
 FLEET_MIX = f"""
 WITH {TYPED_READINGS},
 counts AS (
-    SELECT *, unnest(['mechanical', 'electric']) AS bike_type, unnest([mechanical, electric]) AS held
+    SELECT *, unnest(['mechanical', 'electric']) AS bike_type,
+           unnest([mechanical, electric]) AS held
     FROM typed_readings
 ),
 falls AS (

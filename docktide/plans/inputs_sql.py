@@ -50,7 +50,8 @@ typed_readings AS (
 CHANGES = f"""{READINGS},
 changes AS (
     SELECT *, coalesce(bikes - lag(bikes) OVER (
-        PARTITION BY station_id, date ORDER BY last_reported, ingestion_timestamp, bikes), 0) AS change
+        PARTITION BY station_id, date
+        ORDER BY last_reported, ingestion_timestamp, bikes), 0) AS change
     FROM readings
 )"""
 
@@ -139,4 +140,5 @@ def json_list(key: str, json_types: str = "'ARRAY'") -> str:
 
 def _typed(key: str, json_types: str, sql_type: str, default: object) -> str:
     value = f"try_cast(doc ->> '$.{key}' AS {sql_type})"
-    return f"coalesce(CASE WHEN json_type(doc, '$.{key}') IN ({json_types}) THEN {value} END, {default})"
+    is_accepted = f"json_type(doc, '$.{key}') IN ({json_types})"
+    return f"coalesce(CASE WHEN {is_accepted} THEN {value} END, {default})"

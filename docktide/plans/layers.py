@@ -1,7 +1,7 @@
 """Build, update, expire and check the layers of the warehouse."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from docktide.functions import clock
 from docktide.jobs import loads, rebuild, retention
 from docktide.operators import dimension, hourly, quality, reports, summary
 from docktide.operators.daily import daily_stats
-from docktide.operators.fact import BIKES, DOCKS, build_fact, first_day
+from docktide.operators.fact import BIKES, DOCKS, build_fact, first_day, last_days
 from docktide.operators.messages import decode_messages
 from docktide.plans import inputs
 from docktide.plans.inputs import AS_OF
@@ -78,7 +78,12 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     warehouse = inputs.new_warehouse(spark, "daily-upsert")
     today = clock.date_of(as_of)
     earlier, latest = _loads(inputs.raw_status(spark, data_dir), [today])
-    loads.load_daily(warehouse, earlier, "earlier", datetime.combine(today, datetime.min.time()))
+    fact, midnight = build_fact(earlier), datetime.combine(today, time.min)
+    run_together(
+        spark,
+        lambda: warehouse.fact.replace(fact),
+        lambda: warehouse.daily.replace(daily_stats(fact, midnight)),
+    )
     loads.load_daily(warehouse, latest, "latest", as_of)
     return warehouse.daily.read().select(
         "station_id",
@@ -131,7 +136,9 @@ def station_summary_refresh(
     return warehouse.summary.read()
 
 
-def scored_station_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def scored_station_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Replace the stored summary that has real scores and best hours."""
     warehouse = inputs.new_warehouse(spark, "scored-summary")
     fact, names = inputs.fact(spark, data_dir), inputs.stations(spark, data_dir, "name")
@@ -178,7 +185,7 @@ def layer_statistics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
         "raw_info_rows": inputs.raw_info(spark, data_dir),
         "fact_rows": fact,
         "hourly_rows": hourly.hourly_partials(fact),
-        "summary_rows": summary.station_summary(fact, inputs.stations(spark, data_dir, "name"), as_of),
+        "summary_rows": summary.station_totals(last_days(fact, as_of, summary.PERIOD_DAYS)),
     }
     return reports.layer_counts(layers, reports.recent_activity(raw_status, as_of))
 

@@ -68,7 +68,8 @@ DAILY_STATS_BUILD = f"""
 WITH {TYPED_READINGS},
 changes AS (
     SELECT *, coalesce(bikes - lag(bikes) OVER (
-        PARTITION BY station_id, date ORDER BY last_reported, ingestion_timestamp, bikes), 0) AS change
+        PARTITION BY station_id, date
+        ORDER BY last_reported, ingestion_timestamp, bikes), 0) AS change
     FROM typed_readings
 )
 SELECT station_id, date, day_of_week, is_weekend, avg(bikes) AS avg_bikes_available,
@@ -127,7 +128,8 @@ SELECT station_id, coalesce(name, '') AS station_name, avg(bikes) AS avg_bikes_a
        avg(occupancy) AS avg_occupancy_rate_alltime,
        avg(bikes) FILTER (is_weekend = 0) AS avg_bikes_weekday,
        avg(bikes) FILTER (is_weekend = 1) AS avg_bikes_weekend,
-       100 * avg(occupancy) AS popularity_score, (round(avg(occupancy), 9) > 0.7)::INT AS is_hotspot,
+       100 * avg(occupancy) AS popularity_score,
+       (round(avg(occupancy), 9) > 0.7)::INT AS is_hotspot,
        count(*) FILTER (bikes = 0) AS days_empty_last_month,
        count(*) FILTER (docks = 0) AS days_full_last_month,
        avg(operational::INT) AS avg_operational_rate,
@@ -170,7 +172,8 @@ dated AS (
 ),
 stored AS (
     SELECT DATE '2025-04-30' AS as_of, * FROM dated
-    UNION ALL SELECT DATE '2025-05-15', * FROM dated WHERE day + INTERVAL 6 MONTH > DATE '2025-04-30'
+    UNION ALL SELECT DATE '2025-05-15', * FROM dated
+              WHERE day + INTERVAL 6 MONTH > DATE '2025-04-30'
 )
 SELECT as_of, table_name, (year(day) * 100 + month(day))::INT AS month, count(*) AS rows_before,
        count(*) FILTER (day + INTERVAL 6 MONTH > as_of) AS rows_kept,

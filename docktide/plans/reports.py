@@ -9,7 +9,7 @@ from docktide.jobs.rebuild import register_raw_status_views
 from docktide.operators import dimension, joins, reports, summary
 from docktide.operators.daily import daily_stats
 from docktide.operators.fact import BIKES, DOCKS, last_days, measured_on
-from docktide.operators.hourly import hourly_means
+from docktide.operators.hourly import hourly_stats
 from docktide.operators.zones import assign_zones
 from docktide.plans import inputs
 from docktide.plans.inputs import AS_OF
@@ -57,7 +57,7 @@ def occupancy_by_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def usage_pattern_by_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The daily pattern of the last week, in which every station-hour weighs the same."""
     week = last_days(inputs.fact(spark, data_dir), as_of, reports.WEEK_DAYS)
-    return reports.usage_pattern(hourly_means(week), as_of)
+    return reports.usage_pattern(hourly_stats(week, as_of), as_of)
 
 
 def current_availability(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -24,7 +24,8 @@ from docktide.streaming.runner import finish
 def availability_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive fact rows continuously from raw status rows."""
     warehouse = inputs.new_warehouse(spark, "fact-stream")
-    finish(ingest.start_fact_stream(stream_extract(spark, data_dir, "raw_station_status"), warehouse))
+    raw_status = stream_extract(spark, data_dir, "raw_station_status")
+    finish(ingest.start_fact_stream(raw_status, warehouse))
     return warehouse.fact.read()
 
 

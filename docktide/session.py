@@ -14,6 +14,15 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Streams checkpoint a little in every batch; Spark drops what is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These two cut the fixed cost of building and compiling each plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _DEFAULTS = {
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -28,10 +37,8 @@ def build_session(
     app_name: str = "docktide", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The master and its resources are left to `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return apply_defaults(builder.config(map={**_AT_START, **(settings or {})}).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

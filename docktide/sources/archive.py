@@ -4,26 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide import schemas
+from docktide.functions import clock
 from docktide.session import apply_defaults
 
+FORMATS = ("json", "parquet", "documents")
 
-def read_fetches(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Feed calls from JSON files that hold one `schemas.FEED_FETCHES` record per line."""
+
+def read_fetches(
+    spark: SparkSession, folder: str, file_format: str = "json", streaming: bool = False
+) -> DataFrame:
+    """Rows of `schemas.FEED_FETCHES` from JSON lines, Parquet files or bare feed documents."""
     reader = apply_defaults(spark).readStream if streaming else apply_defaults(spark).read
-    return reader.schema(schemas.ddl(schemas.FEED_FETCHES)).option("mode", "FAILFAST").json(folder)
+    if file_format == "documents":
+        return _as_calls(reader.text(folder, wholetext=True))
+    reader = reader.schema(schemas.ddl(schemas.FEED_FETCHES)).option("mode", "FAILFAST")
+    return reader.format(file_format).load(folder)
 
 
-def read_documents(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Feed calls from bare feed documents, one per file, as a plain download leaves them.
+def _as_calls(documents: DataFrame) -> DataFrame:
+    """Describe documents that a plain download left, one per file, as successful calls.
 
     The file name stands for the URL, so it tells which feed a document is from. The time at which
-    the file was written stands for the time of the call and identifies its run.
+    the file was written stands for the time of the call, and its minute for the run.
     """
-    reader = apply_defaults(spark).readStream if streaming else apply_defaults(spark).read
     written_at = F.unix_seconds("_metadata.file_modification_time")
-    return reader.text(folder, wholetext=True).select(
+    return documents.select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        written_at.alias("run_id"),
+        clock.period_start(written_at, clock.MINUTE).alias("run_id"),
         F.col("_metadata.file_name").alias("url"),
         written_at.alias("fetched_at"),
         F.lit(200).alias("http_status"),

@@ -121,6 +121,11 @@ class Table:
         steps = (f"{name}={partition[name]}" for name in self.spec.partitions[: len(partition)])
         return "/".join((self.path, *steps))
 
+    def partition_values(self, within: Partition | None = None) -> list[str]:
+        """The values that the first partition column, or the one after `within`, has on disk."""
+        names = files.names_in(self.spark, self.folder_of(within or {}))
+        return [name.partition("=")[2] for name in names if "=" in name]
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content. They must not be read from the table."""
         self._write(self._laid_out(rows), "static")
@@ -147,7 +152,9 @@ class Table:
 
         With `merge`, what gets stored is `merge(stored rows of those keys, rows)`.
         """
-        self.create()
+        if not self.create().partition_values():
+            self.replace_partitions(rows)
+            return
         key = list(self.spec.key)
         with cached(self._as_stored(rows)) as rows:
             touched = self.partitions_of(rows)

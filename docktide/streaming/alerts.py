@@ -43,6 +43,7 @@ def start_alerts(
     checkpoint = warehouse.checkpoint(FIRED_ALERTS.name)
     tails = CarriedRows(warehouse.spark, checkpoint, _SAMPLE)
     tail_seconds = max(rule.hold for rule in rules) + RANGE_SECONDS + STEP_SECONDS
+    tail_length = F.expr(f"INTERVAL {tail_seconds} SECOND")
 
     def evaluate(batch: Batch) -> None:
         earlier = tails.before(batch).withColumn("judged_until", F.col("ts"))
@@ -50,7 +51,7 @@ def start_alerts(
             progress = known.groupBy(*SERIES).agg(
                 F.max("judged_until").alias("judged_until"), F.max("ts").alias("known_until")
             )
-            in_tail = F.col("ts") >= F.col("known_until") - F.expr(f"INTERVAL {tail_seconds} SECOND")
+            in_tail = F.col("ts") >= F.col("known_until") - tail_length
             tail = lookup(known, progress, SERIES).where(in_tail)
             fired = _newly_fired(alerts.incidents_of_watched(known, rules), progress, rules)
             run_together(

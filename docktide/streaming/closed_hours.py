@@ -58,7 +58,10 @@ def closed_hours(raw_status: DataFrame, lateness: int = LATENESS_SECONDS) -> Dat
 
 
 def start_closed_hours(
-    raw_status: DataFrame, warehouse: Warehouse, lateness: int = LATENESS_SECONDS, drain: bool = True
+    raw_status: DataFrame,
+    warehouse: Warehouse,
+    lateness: int = LATENESS_SECONDS,
+    drain: bool = True,
 ) -> list[StreamingQuery]:
     """Append closed hours to one table, and late or future-dated readings to another."""
     outputs = (

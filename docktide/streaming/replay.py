@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docktide.sources import files
+
 
 def deliveries(rows: DataFrame, time: Column, root: str, count: int = 2) -> Iterator[DataFrame]:
     """Land all rows, unchanged, in `count` deliveries of about equal size in a folder under `root`.
@@ -12,10 +14,15 @@ def deliveries(rows: DataFrame, time: Column, root: str, count: int = 2) -> Iter
     After each delivery this yields the landing folder as a stream, for the caller to drain. Earlier
     times land first, and rows of equal `time`, a whole number, land together.
     """
-    landing = f"{root}/landing"
-    fractions = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(time, fractions or [1.0], 100)).first()[0] or []
-    delivery = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
+    spark, waiting, landing = rows.sparkSession, f"{root}/waiting", f"{root}/landing"
+    fractions = [(index + 1) / count for index in range(count)]
+    ends = rows.agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
+    delivery = sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+
+    files.make_folder(spark, landing)
     for index in range(count):
-        rows.where(delivery == index).write.mode("append").parquet(landing)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(landing)
+        if files.exists(spark, f"{waiting}/delivery={index}"):
+            files.move(spark, f"{waiting}/delivery={index}", f"{landing}/{index}")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        yield reader.parquet(landing)

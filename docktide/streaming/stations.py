@@ -81,7 +81,7 @@ def start_distinct_reports(
 def start_live_state(
     raw_status: DataFrame, warehouse: Warehouse, drain: bool = True
 ) -> StreamingQuery:
-    """Keep each station's newest reading and its count of readings, with one state row per station."""
+    """Keep each station's newest reading and count of readings; the state is one row for each."""
     table = warehouse.table(LIVE_STATE).create()
     order = ("ingestion_timestamp", "last_reported", BIKES, DOCKS, "is_renting", "is_returning")
     newest = (
