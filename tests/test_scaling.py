@@ -7,10 +7,13 @@ from contextlib import contextmanager, redirect_stdout
 import pytest
 
 from docktide.operators import feeds, fetches, messages
+from docktide.operators.dimension import latest_info, station_changes
 from docktide.operators.fact import build_fact
+from docktide.operators.joins import join_as_of, join_current
 from docktide.plans import inputs
 from docktide.plans.catalog import named_plans
 from docktide.sources.extract import read_extract
+from tests.builders import T0, listing, raw_info
 from tests.comparison import data_dir
 
 PLANS = named_plans()
@@ -74,15 +77,25 @@ def test_feed_calls_become_fact_rows_without_a_shuffle(spark):
     assert "Exchange" not in explained(build_fact(raw))
 
 
-@pytest.mark.parametrize("name", ["capacity_rates", "readings_with_station_version"])
-def test_the_busiest_station_is_split_when_the_join_has_to_shuffle(spark, name):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, info: join_current(rows, latest_info(info, ["capacity"])),
+        lambda rows, info: join_as_of(rows, station_changes(info), ["capacity"]),
+    ],
+    ids=["current", "as of"],
+)
+def test_a_reading_that_is_a_third_of_all_rows_is_joined_by_several_tasks(spark, join):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "string(IF(id % 3 = 0, 1, id + 2)) AS station_id", f"{T0}L AS last_reported", "rand(1) AS x"
+    )
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with configured(spark, scaled_down):
-        joined = PLANS[name](spark, data_dir("sf0.1")).selectExpr("sum(capacity * num_docks_available)")
-        joined.collect()
+        joined = join(rows, raw_info(spark, [listing()])).selectExpr("count(capacity)", "max(x)")
+        assert joined.collect()[0][0] == 30_000
         assert "skew=true" in explained(joined)
