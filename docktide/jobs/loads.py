@@ -13,6 +13,7 @@ from docktide.operators import daily, dimension, feeds, hourly, messages
 from docktide.operators.fact import build_fact
 from docktide.operators.feeds import Feed
 from docktide.session import cached, materialize, run_together
+from docktide.sources.table import Partition
 from docktide.sources.warehouse import Warehouse
 
 
@@ -93,7 +94,7 @@ def load_station_info(
 
     A late row can split an old version, and the dimension alone cannot tell when the station was
     next polled. So the few stations that the load changes are rebuilt from their raw rows, and
-    only the months in which a version differs are rewritten.
+    only the months that hold their versions are rewritten.
     """
     warehouse.raw_info.append(raw_info, load_id)
     table = warehouse.dimension.create()
@@ -111,12 +112,12 @@ def load_station_info(
     polls = polls.unionByName(dimension.as_raw_info(outdated), allowMissingColumns=True)
     rebuilt = materialize(dimension.build_dimension(polls, zones))
 
-    compared = outdated.unionByName(rebuilt).groupBy(*stored.columns).count()
-    months = table.partitions_of(compared.where(F.col("count") == 1))
-    others = table.scan_partitions(months).join(changed, "station_id", "left_anti")
-    content = materialize(table.within(others.drop("month").unionByName(rebuilt), months))
-    occupied = table.partitions_of(content)
-    for partition in months:
-        if partition not in occupied:
-            table.replace_month(partition["month"], content)
-    table.replace_partitions(content)
+    def others_in(partitions: list[Partition]) -> DataFrame:
+        return table.scan_partitions(partitions).join(changed, "station_id", "left_anti")
+
+    receiving, losing = table.partitions_of(rebuilt), table.partitions_of(outdated)
+    for partition in losing:
+        # The last write would pass over a month that is left without any version.
+        if partition not in receiving and others_in([partition]).isEmpty():
+            table.replace_month(partition["month"], rebuilt)
+    table.replace_partitions(others_in(receiving + losing).drop("month").unionByName(rebuilt))

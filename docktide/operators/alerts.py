@@ -22,6 +22,7 @@ from docktide.operators.rates import (
     selected,
     sliding_rates,
 )
+from docktide.session import materialize
 
 MAX_ERROR_RATIO = 0.1
 
@@ -96,7 +97,7 @@ def watched_samples(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def alert_states(samples: DataFrame, rule: Rule) -> DataFrame:
     """One row per series and step at which the rule's condition holds, pending or firing."""
     details = rule.details(*rule.rates)
-    holding = (
+    holding = materialize(
         _matched_rates(watched_samples(samples, [rule]), [rule])
         .where(rule.condition(*rule.rates))
         .withColumns(details)

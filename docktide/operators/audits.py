@@ -82,8 +82,8 @@ def collection_gaps(
     )
     seconds = F.col("end") - F.col("start")
     still_open = (
-        periods.groupBy("station_id")
-        .agg(F.max("last_poll").alias("start"))
+        raw_status.groupBy("station_id")
+        .agg(F.max(polled).alias("start"))
         .withColumns({"end": F.lit(clock.epoch_of(as_of)), "is_open": F.lit(True)})
         .where(seconds > longer_than)
     )

@@ -7,6 +7,7 @@ from docktide.functions import clock
 from docktide.operators import timeline
 from docktide.operators.fact import BIKES, DOCKS
 from docktide.operators.joins import join_as_of
+from docktide.session import materialize
 
 OCCUPANCY_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -37,15 +38,15 @@ def network_availability(fact: DataFrame, seconds: int = 5 * clock.MINUTE) -> Da
 
 def zone_hourly_availability(fact: DataFrame, zoned_versions: DataFrame) -> DataFrame:
     """Each zone's bikes and docks at the end of each hour, with stations where they then stood."""
-    placed = join_as_of(last_reading_per_period(fact, clock.HOUR), zoned_versions, ["zone_id"])
-    totals = placed.groupBy("zone_id", F.col("period_start").alias("hour_timestamp")).agg(
-        F.count("zone_id").alias("stations"),
+    closing = materialize(last_reading_per_period(fact, clock.HOUR))
+    placed = join_as_of(closing, zoned_versions, ["zone_id"]).where(F.col("zone_id").isNotNull())
+    return placed.groupBy("zone_id", F.col("period_start").alias("hour_timestamp")).agg(
+        F.count("*").alias("stations"),
         F.sum(BIKES).alias("bikes"),
         F.sum(DOCKS).alias("docks"),
         F.count_if(F.col(BIKES) == 0).alias("empty_stations"),
         F.count_if(F.col(DOCKS) == 0).alias("full_stations"),
     )
-    return totals.where(F.col("stations") > 0)
 
 
 def shortage_episodes(fact: DataFrame, max_gap: int = 10 * clock.MINUTE) -> DataFrame:

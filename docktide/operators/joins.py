@@ -55,7 +55,7 @@ def join_as_of(
     They are null for a row before its station's first version. A range join would compare every
     row with every version of its station. Instead, each row meets exactly one partner: the sorted
     list of the versions in force during its slice of `span` seconds, at most one per second, in
-    which it finds its own by bisection.
+    which it finds its own by bisection. `rows` is read twice, once to learn which slices it needs.
     """
     keys = ["station_id", "_slice"]
     sliced = rows.withColumn("_slice", F.floor(F.col(time) / span))

@@ -6,6 +6,7 @@ costs no more than any other from then on. Ranges then slide over the panes in b
 with a copy of the panes that reach into it, so no task holds a series' whole history.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -57,52 +58,56 @@ def sliding_rates(
 ) -> DataFrame:
     """Per series, named by `keys`, and `eval_time`: its `samples`, `increase` and `rate`.
 
-    Null values are skipped, and repeats of one time count once with their greatest value. A drop
-    is a restart from 0. The rate stretches the increase towards the edges of the range.
+    Values that are null or not finite are skipped, and repeats of one time count once with their
+    greatest value. A drop is a restart from 0. The rate stretches the increase towards the edges
+    of the range, but not back beyond the moment at which the counter would have been 0.
     """
     if width % step:
         raise ValueError(f"the range of {width} s is not a multiple of the step of {step} s")
     ranges = _slide(_panes(samples, keys, step), keys, width // step, step)
-    end = F.col("tick") * (step * _MICROS)
-    span = (F.col("last_at") - F.col("first_at")) / _MICROS
-    gap = span / (F.col("samples") - 1)
-    increase = F.col("increase")
-
-    def reach(distance: Column) -> Column:
-        return F.when(distance >= gap * _EDGE_TOLERANCE, gap / 2).otherwise(distance)
-
-    # Going backwards, a counter cannot be stretched beyond the moment at which it was 0.
-    to_zero = F.when(increase > 0, span * F.col("first_value") / increase)
-    before = F.least((F.col("first_at") - end + width * _MICROS) / _MICROS, to_zero)
-    after = (end - F.col("last_at")) / _MICROS
-    return ranges.where(F.col("samples") >= 2).select(
+    measured = ranges.where("samples >= 2").selectExpr(
         *keys,
-        F.timestamp_micros(end).alias("eval_time"),
         "samples",
         "increase",
-        (increase * (span + reach(before) + reach(after)) / span / width).alias("rate"),
+        f"tick * {step * _MICROS} AS range_end",
+        "(last_at - first_at) / 1e6 AS span",
+        "span / (samples - 1) AS gap",
+        "IF(increase > 0, span * first_value / increase, NULL) AS to_zero",
+        f"least((first_at - range_end + {width * _MICROS}) / 1e6, to_zero) AS to_start",
+        "(range_end - last_at) / 1e6 AS to_end",
+    )
+    before, after = (
+        f"IF({distance} >= {_EDGE_TOLERANCE} * gap, gap / 2, {distance})"
+        for distance in ("to_start", "to_end")
+    )
+    return measured.selectExpr(
+        *keys,
+        "timestamp_micros(range_end) AS eval_time",
+        "samples",
+        "increase",
+        f"increase * (span + {before} + {after}) / span / {width} AS rate",
     )
 
 
-def _growth(before: Column, value: Column) -> Column:
-    return F.when(value < before, value).otherwise(value - before)
+def _growth(before: str, value: str) -> Column:
+    return F.expr(f"IF({value} < {before}, {value}, nvl({value} - {before}, 0))")
 
 
 def _panes(samples: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     """One row per series and `tick`, for the samples after the previous step and up to this one."""
     distinct = (
-        samples.where(F.col("sample_value").isNotNull())
+        samples.where(F.abs("sample_value") < math.inf)
         .groupBy(*keys, F.unix_micros("ts").alias("at"))
         .agg(F.max("sample_value").alias("value"))
         .withColumn("tick", F.ceil(F.col("at") / (step * _MICROS)))
     )
-    before = F.lag("value").over(Window.partitionBy("tick", *keys).orderBy("at"))
+    in_pane = Window.partitionBy("tick", *keys).orderBy("at")
     return (
-        distinct.withColumn("growth", F.zeroifnull(_growth(before, F.col("value"))))
+        distinct.withColumn("before", F.lag("value").over(in_pane))
         .groupBy("tick", *keys)
         .agg(
             F.count("*").alias("samples"),
-            F.sum("growth").alias("increase"),
+            F.sum(_growth("before", "value")).alias("increase"),
             F.min("at").alias("first_at"),
             F.min_by("value", "at").alias("first_value"),
             F.max("at").alias("last_at"),
@@ -112,57 +117,55 @@ def _panes(samples: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
 
 
 def _slide(panes: DataFrame, keys: Sequence[str], ticks: int, step: int) -> DataFrame:
-    """For every tick within reach of a pane, the same measures over its whole range."""
-    tick, block_ticks = F.col("tick"), max(_BLOCK_SECONDS // step, ticks)
-    blocks = F.sequence(F.floor(tick / block_ticks), F.floor((tick + ticks) / block_ticks))
+    """For every tick within reach of a pane, the same measures over its range of `ticks` steps.
+
+    Samples are numbered and their growth is added up along the block. A range's measures are then
+    the differences between its last and first sample, at a cost that its width does not affect.
+    """
+    block_ticks = max(_BLOCK_SECONDS // step, ticks)
+    blocks = f"sequence(floor(tick / {block_ticks}), floor((tick + {ticks}) / {block_ticks}))"
     in_block = Window.partitionBy(*keys, "block").orderBy("tick")
-    prior_value = F.lag("last_value").over(in_block)
-    linked = panes.withColumn("block", F.explode(blocks)).withColumns(
-        {
-            "prior_at": F.lag("last_at").over(in_block),
-            "prior_value": prior_value,
-            "link": F.zeroifnull(_growth(prior_value, F.col("first_value"))),
-            "until": F.least(F.lead("tick").over(in_block), tick + ticks) - 1,
-            "own_tick": tick,
-        }
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.col("increase") + _growth("before", "first_value")
+    marked = (
+        panes.withColumn("block", F.explode(F.expr(blocks)))
+        .withColumn("before", F.lag("last_value").over(in_block))
+        .withColumns({"number": F.sum("samples").over(so_far), "grown": F.sum(growth).over(so_far)})
+        .selectExpr(
+            *keys,
+            "block",
+            "tick",
+            "struct(last_at AS at, last_value AS value, number, grown) AS closing",
+            """struct(first_at AS at, first_value AS value,
+                      number - samples + 1 AS number, grown - increase AS grown) AS opening""",
+        )
     )
 
-    # Ticks without samples get a row with a null pane, for as long as a range still ends there.
-    parts = ("samples", "increase", "first_at", "first_value", "last_at")
-    dense = linked.withColumn("tick", F.explode(F.sequence("own_tick", "until"))).withColumns(
-        {
-            name: F.when(tick == F.col("own_tick"), F.col(name))
-            for name in (*parts, "prior_at", "prior_value", "link")
-        }
+    # A pane is repeated over the empty ticks that follow it, for as long as a range still holds it.
+    until = F.least(F.lead("tick").over(in_block), F.col("tick") + ticks) - 1
+    dense = marked.withColumns(
+        {"until": until, "next_opening": F.lead("opening").over(in_block)}
+    ).withColumn("tick", F.explode(F.sequence("tick", "until")))
+
+    # The row `ticks` earlier is the last one outside the range, but for a sample right on its edge.
+    outside = F.lag("closing", ticks).over(in_block)
+    first = F.coalesce(
+        F.when(outside["at"] == (F.col("tick") - ticks) * (step * _MICROS), outside),
+        F.lag("next_opening", ticks).over(in_block),
+        F.first("opening").over(so_far),
     )
-    in_range = in_block.rangeBetween(1 - ticks, 0)
-    opening = F.struct("first_at", "first_value", "prior_at", "prior_value", "link")
-    slid = dense.select(
-        *keys,
-        "tick",
-        "block",
-        F.sum("samples").over(in_range).alias("samples"),
-        F.sum("increase").over(in_range).alias("increase"),
-        F.sum("link").over(in_range).alias("links"),
-        F.max("last_at").over(in_range).alias("last_at"),
-        F.first(F.when(F.col("samples") > 0, opening), True).over(in_range).alias("opening"),
-    ).where(F.floor(tick / block_ticks) == F.col("block"))
-
-    # The range includes its start, so the sample before its first pane may belong to it too.
-    on_edge = F.col("opening.prior_at") == (tick - ticks) * (step * _MICROS)
-
-    def edge_or(on_it: Column, otherwise: Column) -> Column:
-        return F.when(on_edge, on_it).otherwise(otherwise)
-
-    links = F.col("links")
-    return slid.select(
-        *keys,
-        "tick",
-        "last_at",
-        edge_or(F.col("samples") + 1, F.col("samples")).alias("samples"),
-        (F.col("increase") + edge_or(links, links - F.col("opening.link"))).alias("increase"),
-        edge_or(F.col("opening.prior_at"), F.col("opening.first_at")).alias("first_at"),
-        edge_or(F.col("opening.prior_value"), F.col("opening.first_value")).alias("first_value"),
+    return (
+        dense.withColumn("opening", first)
+        .where(f"floor(tick / {block_ticks}) = block")
+        .selectExpr(
+            *keys,
+            "tick",
+            "closing.number - opening.number + 1 AS samples",
+            "closing.grown - opening.grown AS increase",
+            "opening.at AS first_at",
+            "opening.value AS first_value",
+            "closing.at AS last_at",
+        )
     )
 
 

@@ -18,9 +18,11 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Streams checkpoint a little in every batch; Spark drops what is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # These two cut the fixed cost of building and compiling each plan.
+    # These cut the cost of building and compiling plans, which a stream pays in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _DEFAULTS = {

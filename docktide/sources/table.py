@@ -9,8 +9,6 @@ import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,11 +103,10 @@ class Table:
 
     def scan_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The stored rows whose partition values each occur among the given partitions."""
-        return self.scan().where(self._in_partitions(partitions))
-
-    def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        """Those of the rows that `scan_partitions` would give if they were stored."""
-        return self._with_partitions(rows).where(self._in_partitions(partitions))
+        rows = self.scan()
+        for name in self.spec.partitions:
+            rows = rows.where(_among(name, {partition[name] for partition in partitions}))
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which these rows belong."""
@@ -186,10 +183,6 @@ class Table:
     def _on_or_after(self, day: date) -> Column:
         return (F.col("month") >= clock.month_number(day)) & (self.day >= day)
 
-    def _in_partitions(self, partitions: Collection[Partition]) -> Column:
-        tests = (_among(name, {each[name] for each in partitions}) for name in self.spec.partitions)
-        return reduce(and_, tests)
-
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         if "month" in self.spec.partitions:
             rows = rows.withColumn("month", clock.month_of(self.day))
