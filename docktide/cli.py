@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from docktide import schemas
 from docktide.functions import clock
@@ -23,7 +24,7 @@ from docktide.sources.extract import read_extract
 from docktide.sources.message_log import FolderLog, KafkaLog, MessageLog
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming import alerts, closed_hours, ingest, stations
-from docktide.streaming.runner import finish
+from docktide.streaming.runner import finish, run_for
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +41,7 @@ _OPTIONS = {
     "--log": {"help": "the folder of the message log; the warehouse by default"},
     "--kafka": {"help": "bootstrap servers, to use Kafka as the message log"},
     "--continuous": {"action": "store_true", "help": "run on instead of draining and stopping"},
+    "--seconds": {"type": float, "help": "run on for this long, then drain and stop"},
     "--source": {"required": True, "help": "the folder in which Parquet files land"},
     "--scored": {"action": "store_true", "help": "refresh the summary that has real scores"},
     "--keep-months": {"type": int, "default": retention.RETENTION_MONTHS},
@@ -92,17 +94,25 @@ def _produce(spark: SparkSession, options: Options) -> None:
     run_report(warehouse.fetch_log.read()).where(~F.col("passed")).orderBy(F.desc("run_id")).show()
 
 
-@_command("consume", "--warehouse", "--log", "--kafka", "--zones", "--as-of", "--continuous")
+@_command(
+    "consume", "--warehouse", "--log", "--kafka", "--zones", "--as-of", "--continuous", "--seconds"
+)
 def _consume(spark: SparkSession, options: Options) -> None:
     """Load new messages into the raw tables, the fact, the hourly table and the dimension."""
-    consumer = ingest.start_consumer(
-        _log(spark, options).stream(),
-        Warehouse(spark, options.warehouse),
-        zones=_zones(spark, options),
-        now=lambda: _now(options),
-        drain=not options.continuous,
-    )
-    finish(consumer)
+
+    def start(drain: bool) -> StreamingQuery:
+        return ingest.start_consumer(
+            _log(spark, options).stream(),
+            Warehouse(spark, options.warehouse),
+            zones=_zones(spark, options),
+            now=lambda: _now(options),
+            drain=drain,
+        )
+
+    if options.seconds:
+        run_for(start, options.seconds)
+    else:
+        finish(start(not options.continuous))
 
 
 @_command("watch", "stream", "--source", "--warehouse", "--continuous")

@@ -57,11 +57,13 @@ def _purge_table(table: Table, cutoff: date) -> DataFrame:
     if partitions:
         table.replace_partitions(table.scan_partitions(partitions).where(is_kept))
     table.expire_before(cutoff)
-    return loads.groupBy(F.lit(table.spec.name).alias("table_name"), "month").agg(
-        F.sum("before").alias("rows_before"),
-        F.sum("kept").alias("rows_kept"),
-        F.sum(F.col("before") - F.col("kept")).alias("rows_dropped"),
-    )
+
+    before = loads.groupBy("month").agg(F.sum("before").alias("rows_before"))
+    after = materialize(table.scan().groupBy("month").agg(F.count("*").alias("rows_kept")))
+    months = before.join(after, "month", "left").fillna(0)
+    dropped = F.col("rows_before") - F.col("rows_kept")
+    name = F.lit(table.spec.name)
+    return months.select(name.alias("table_name"), "*", dropped.alias("rows_dropped"))
 
 
 def reclaimable_folders(table: Table) -> list[str]:

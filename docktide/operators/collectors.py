@@ -8,8 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docktide import schemas
 from docktide.functions import clock
 from docktide.functions.labels import series_name
+from docktide.operators.fetches import OK
 from docktide.operators.rates import SERIES, Selector
 
 API_CALLS = Selector("api_calls_total")
@@ -38,6 +40,35 @@ _RUN_TOTALS = {
 }
 
 
+def producer_events(fetch_log: DataFrame) -> DataFrame:
+    """The events that this library's own producer stands for, as `schemas.COLLECTOR_EVENTS`.
+
+    Each logged call counts once, is timed if it has a duration, and then counts either an error or
+    its messages. The `instance` label is the feed's URL.
+    """
+    is_ok, one = F.col("outcome") == OK, F.lit(1)
+
+    def event(metric: str, amount: Column, **labels: Column) -> Column:
+        labels = {"job": F.lit("producer"), "instance": F.col("url"), **labels}
+        pairs = (part for name, value in labels.items() for part in (F.lit(name), value))
+        return F.struct(
+            F.xxhash64("fetch_id", F.lit(metric)).alias("event_id"),
+            F.lit(metric).alias("metric"),
+            F.create_map(*pairs).alias("labels"),
+            amount.cast("double").alias("amount"),
+        )
+
+    endpoint, sent = F.col("endpoint"), F.when(is_ok, F.col("message_count"))
+    events = F.array(
+        event(API_CALLS.metric, one, endpoint=endpoint),
+        event("api_response_seconds", F.col("elapsed_seconds"), endpoint=endpoint),
+        event(API_ERRORS.metric, F.when(~is_ok, one), endpoint=endpoint),
+        event(SEND_SUCCESSES.metric, sent, topic=F.col("topic"), status=F.lit("success")),
+    )
+    logged = fetch_log.select("run_id", clock.to_time("fetched_at").alias("ts"), F.inline(events))
+    return logged.where(F.col("amount").isNotNull()).select(*schemas.COLLECTOR_EVENTS)
+
+
 def _once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The wanted columns of each event. Copies agree in all columns, so `distinct` finds them."""
     return events.select("event_id", "amount", *columns).distinct()

@@ -17,9 +17,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """An equi-join in which adaptive execution can spread a hot key of `rows` over many tasks.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. A table that was
-    just aggregated by the join key would skip its shuffle, so its partitioning is discarded first.
+    just aggregated by the join key would skip its shuffle, so it is first spread by another hash.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    spread = table.withColumn("_hash", F.xxhash64(*keys)).hint("rebalance", "_hash").drop("_hash")
+    return rows.join(spread, list(keys), how)
 
 
 def join_current(rows: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.jobs import producer, scheduled
 from docktide.operators import feeds, fetches, messages
+from docktide.operators.fact import build_fact
 from docktide.operators.feeds import Feed
 from docktide.plans import inputs
 from docktide.plans.inputs import AS_OF
@@ -59,6 +60,12 @@ def publish_info_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_calls_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows straight from archived status documents, to backfill without the message log."""
+    sent = fetches.station_messages(_calls(spark, data_dir).where(feeds.is_url_of(feeds.STATUS)))
+    return build_fact(messages.raw_rows(messages.decode_messages(sent), feeds.STATUS, AS_OF))
+
+
 def feed_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish from a landing folder of JSON files, and total what each feed's files gave."""
     warehouse = inputs.new_warehouse(spark, "feed-archive")

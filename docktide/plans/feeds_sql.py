@@ -10,11 +10,14 @@ from docktide.plans.inputs_sql import (
     json_number,
     json_text,
 )
+from docktide.plans.layers_sql import AVAILABILITY_FACT_BUILD
 
-_CALLS = """
+CALLS = """
 calls AS (
     SELECT *, try_cast(body AS JSON) AS doc,
            CASE WHEN contains(url, 'status') THEN 'station-status' ELSE 'station-info' END AS topic,
+           CASE WHEN contains(url, 'status') THEN 'station_status'
+                ELSE 'station_information' END AS endpoint,
            CASE WHEN json_type(doc, '$.data.stations') = 'ARRAY'
                 THEN json_array_length(doc, '$.data.stations')::INT END AS listed,
            CASE WHEN fetch_error = 'timeout' THEN 'timeout'
@@ -27,7 +30,7 @@ calls AS (
     FROM feed_fetches
 )"""
 
-_SENT = f"""{_CALLS},
+_SENT = f"""{CALLS},
 entries AS (
     SELECT run_id, url, topic, fetched_at AS ingestion_timestamp,
            {json_epoch("last_updated", "fetched_at")} AS api_last_updated,
@@ -41,16 +44,13 @@ sent AS (
 )"""
 
 FETCH_VALIDATION = f"""
-WITH {_CALLS}
-SELECT fetch_id,
-       CASE WHEN contains(url, 'status') THEN 'station_status'
-            ELSE 'station_information' END AS endpoint,
-       outcome, CASE WHEN outcome = 'ok' THEN listed END AS station_count
+WITH {CALLS}
+SELECT fetch_id, endpoint, outcome, CASE WHEN outcome = 'ok' THEN listed END AS station_count
 FROM calls
 """
 
 FEED_HEALTH = f"""
-WITH {_CALLS},
+WITH {CALLS},
 probes AS (
     SELECT *, coalesce(http_status = 200 AND json_type(doc) = 'OBJECT', false) AS healthy,
            CASE WHEN healthy THEN coalesce(listed, 0) END AS stations
@@ -90,6 +90,10 @@ SELECT topic, station_id AS msg_key, station_id,
 FROM sent WHERE topic = 'station-status'
 """
 
+FEED_CALLS_TO_FACT = f"""
+WITH raw_station_status AS ({PUBLISH_STATUS_MESSAGES}) SELECT * FROM ({AVAILABILITY_FACT_BUILD})
+"""
+
 PUBLISH_INFO_MESSAGES = f"""
 WITH {_SENT}
 SELECT topic, station_id AS msg_key, station_id,

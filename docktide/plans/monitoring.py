@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docktide.operators import alerts, collectors, dashboard, rates
+from docktide.operators import alerts, collectors, dashboard, fetches, rates
 from docktide.plans.inputs import AS_OF
 from docktide.sources.extract import read_extract
 
@@ -14,6 +14,13 @@ def counter_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return collectors.counter_series(_events(spark, data_dir), as_of - timedelta(hours=1), as_of)
 
 
+def producer_counters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The producer's call, error and message counters per feed, derived from the calls it made."""
+    log = fetches.fetch_log(read_extract(spark, data_dir, "feed_fetches"))
+    events = collectors.producer_events(log)
+    return collectors.counter_series(events, as_of - timedelta(hours=1), as_of)
+
+
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, batches and errors of every collector run."""
     return collectors.run_totals(_events(spark, data_dir))

@@ -1,6 +1,7 @@
 """The results of `docktide.plans.monitoring` in plain SQL."""
 
-from docktide.plans.inputs_sql import NOW
+from docktide.plans.feeds_sql import CALLS
+from docktide.plans.inputs_sql import NOW, json_text
 
 
 def _series(without: str = "NULL") -> str:
@@ -74,6 +75,26 @@ FROM events JOIN generate_series({NOW} - 3600, {NOW}, 10) AS grid(t) ON micros <
 WHERE ends_with(metric, '_total') GROUP BY metric, series, t
 """
 
+PRODUCER_COUNTERS = f"""
+WITH {CALLS},
+increments AS (
+    SELECT fetched_at, 1 AS amount,
+           unnest(CASE WHEN outcome = 'ok' THEN ['api_calls_total']
+                       ELSE ['api_calls_total', 'api_errors_total'] END) AS metric,
+           'endpoint=' || endpoint || ',instance=' || url || ',job=producer' AS series
+    FROM calls
+    UNION ALL
+    SELECT fetched_at, len(list_filter(entries, lambda doc: {json_text("station_id")} <> '')),
+           'messages_produced_total',
+           'instance=' || url || ',job=producer,status=success,topic=' || topic
+    FROM (SELECT fetched_at, url, topic, json_extract(doc, '$.data.stations[*]') AS entries
+          FROM calls WHERE outcome = 'ok')
+)
+SELECT metric, series, make_timestamp(t * 1000000) AS ts, sum(amount)::DOUBLE AS counter_value
+FROM increments JOIN generate_series({NOW} - 3600, {NOW}, 10) AS grid(t) ON fetched_at <= t
+GROUP BY metric, series, t
+"""
+
 
 def _total(condition: str) -> str:
     return f"coalesce(sum(amount) FILTER ({condition}), 0)"

@@ -56,3 +56,13 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def run_for(start: Callable[[bool], StreamingQuery], seconds: float) -> None:
+    """Run a stream for a while, then write what is still pending. `start` takes `drain`."""
+    query = start(False)
+    try:
+        query.awaitTermination(seconds)
+    finally:
+        query.stop()
+    finish(start(True))

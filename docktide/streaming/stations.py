@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docktide import schemas
+from docktide.functions import clock
 from docktide.operators import timeline
-from docktide.operators.fact import BIKES, DOCKS, calendar_columns, rate_columns, state_flags
-from docktide.operators.joins import with_station_name
+from docktide.operators.fact import BIKES, DOCKS, rate_columns, state_flags
+from docktide.operators.joins import join_current, with_station_name
 from docktide.operators.states import poll_states, state_changes
 from docktide.session import cached, run_together
 from docktide.sources.table import TableSpec
@@ -61,21 +62,35 @@ def start_distinct_reports(
 ) -> StreamingQuery:
     """Store each report once, although silent stations repeat theirs at every poll for months.
 
-    No watermark could bound the state for that, so there is none: a batch is checked against the
-    reports already stored on the dates that it mentions.
+    No watermark could bound the state for that. Instead, the state is the time of each station's
+    newest report: a later report is new, and one of that time is a repeat. Only the rare report
+    that is older has to be looked up, among those stored on its date.
     """
     table = warehouse.table(REPORTS).create()
-    calendar = calendar_columns()
+    checkpoint = warehouse.checkpoint(REPORTS.name)
+    newest = CarriedRows(warehouse.spark, checkpoint, {"station_id": "string", "newest": "bigint"})
+    reported = F.col("last_reported")
+    day = clock.to_date(reported)
 
     def add_new(batch: Batch) -> None:
-        stored = table.scan_days_of(batch.rows.withColumns(calendar))
-        known = stored.where(F.col("load_id") != batch.load_id)
+        before = newest.before(batch)
         reports = timeline.latest_version(batch.rows, REPORT_KEY, REPORT_VALUES)
-        new = reports.join(known, REPORT_KEY, "left_anti")
-        table.append(new.withColumns(calendar), batch.load_id)
+        dated = join_current(reports, before).withColumn("measurement_date", day)
+        with cached(dated.where(~reported.eqNullSafe(F.col("newest")))) as unsettled:
+            is_older = F.coalesce(reported < F.col("newest"), F.lit(False))
+            older = unsettled.where(is_older)
+            known = table.scan_days_of(older).where(F.col("load_id") != batch.load_id)
+            new = unsettled.where(~is_older).unionByName(older.join(known, REPORT_KEY, "left_anti"))
+            times = before.union(unsettled.select("station_id", "last_reported"))
+            after = times.groupBy("station_id").agg(F.max("newest").alias("newest"))
+            run_together(
+                warehouse.spark,
+                lambda: table.append(new, batch.load_id),
+                lambda: newest.leave(batch, after),
+            )
 
     copies = raw_status.select(*REPORT_KEY, *REPORT_VALUES)
-    return for_each_batch(copies, add_new, warehouse.checkpoint(REPORTS.name), drain)
+    return for_each_batch(copies, add_new, checkpoint, drain)
 
 
 def start_live_state(

@@ -13,7 +13,7 @@ from docktide.operators.fact import build_fact
 from docktide.operators.hourly import hourly_stats
 from docktide.streaming import alerts, closed_hours, ingest, stations
 from docktide.streaming.replay import deliveries
-from docktide.streaming.runner import finish
+from docktide.streaming.runner import finish, run_for
 from tests import builders
 from tests.builders import DAY, HOUR, NOW, T0, Landing, at, reading, sample, values
 from tests.comparison import assert_same_rows
@@ -85,14 +85,25 @@ def test_a_continuous_stream_picks_up_later_files(warehouse, polls):
     assert values(warehouse.fact.read(), "last_reported") == [(0,), (T0,)]
 
 
+def test_a_timed_run_writes_what_is_pending_before_it_stops(spark, warehouse, tmp_path):
+    landing = Landing(spark, tmp_path / "log", schemas.TOPIC_MESSAGES)
+    stream = landing.deliver(builders.message({"station_id": n}, n) for n in range(3))
+    run_for(lambda drain: ingest.start_consumer(stream, warehouse, drain=drain), seconds=1.5)
+    assert warehouse.raw_status.read().count() == 3
+    assert values(warehouse.hourly.read(), "nb_measurements") == [(1,)] * 3
+
+
 def test_a_report_is_stored_once_however_long_it_is_repeated(warehouse, polls):
     finish(stations.start_distinct_reports(polls.deliver([reading(), reading(time=0)] * 2), warehouse))
-    later = [reading(polled=T0 + 200 * DAY, bikes=9), reading(""), reading(time=0)]
+    later = [reading(polled=T0 + 200 * DAY, bikes=9), reading(""), reading(time=0), reading(time=5)]
     with crash_after_writing("station_reports"):
         finish(stations.start_distinct_reports(polls.deliver(later), warehouse))
     finish(stations.start_distinct_reports(polls.stream(), warehouse))
     stored = warehouse.table(stations.REPORTS).read()
-    assert values(stored, "station_id", "last_reported") == [("", T0), ("1", 0), ("1", T0)]
+    assert values(stored, "station_id", "last_reported") == [
+        ("", T0),
+        *(("1", time) for time in (0, 5, T0)),
+    ]
 
 
 def test_a_late_row_is_counted_but_does_not_replace_the_live_state(warehouse, polls):
