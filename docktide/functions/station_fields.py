@@ -12,7 +12,8 @@ BIKE_TYPE_KEYS = {"mechanical": "mechanical", "electric": "ebike"}
 CARD_METHOD = "CREDITCARD"
 
 # `[{"mechanical": 9}, {"ebike": 6}]` and `[{"mechanical": 9, "ebike": 6}]`, spaces optional.
-_COUNT = r" ?(?:0|[1-9][0-9]{0,8})"
+_COUNT = r" ?(?:0|[1-9][0-9]{0,3})"
+_COUNT_BYTES = len(" 9999")
 _USUAL_SHAPES = rf'\A\[\{{"mechanical":{_COUNT}(?:\}}, ?\{{|, ?)"ebike":{_COUNT}\}}\]\z'
 
 
@@ -23,22 +24,25 @@ def bike_type_counts(text: ColumnOrName) -> Column:
     readings have one of two shapes, whose counts are cut out without starting a JSON parser.
     """
     text = as_column(text)
-    usual = F.struct(
-        _last_count(F.substring_index(text, ",", 1)).alias("mechanical"),
-        _last_count(text).alias("electric"),
-    )
-    return F.when(text.rlike(_USUAL_SHAPES), usual).otherwise(_summed_counts(text))
+    return F.when(text.rlike(_USUAL_SHAPES), _cut_counts(text)).otherwise(_summed_counts(text))
 
 
-def _last_count(text: Column) -> Column:
-    return F.substring_index(F.substring_index(text, ":", -1), "}", 1).cast("int")
+def _cut_counts(text: Column) -> Column:
+    """The two counts of a usual shape, from the few bytes near either end that can hold them."""
+    head, tail = (
+        F.substring(text.cast("binary"), start, _COUNT_BYTES).cast("string")
+        for start in (len('[{"mechanical":') + 1, -len("}]") - _COUNT_BYTES)
+    )
+    return F.struct(
+        F.substring_index(F.substring_index(head, ",", 1), "}", 1).cast("int").alias("mechanical"),
+        F.substring_index(tail, ":", -1).cast("int").alias("electric"),
+    )
 
 
 def _summed_counts(text: Column) -> Column:
     shape = loose_json.object_shape(BIKE_TYPE_KEYS.values())
-    items = F.coalesce(
-        loose_json.parse(text, f"array<{shape}>"), F.array(loose_json.parse(text, shape))
-    )
+    lone_object = F.when(text.rlike(r"\A\s*\{"), F.array(loose_json.parse(text, shape)))
+    items = lone_object.otherwise(loose_json.parse(text, f"array<{shape}>"))
 
     def per_type(count: Callable[[str, str], Column]) -> Column:
         return F.struct(*(count(name, key).alias(name) for name, key in BIKE_TYPE_KEYS.items()))

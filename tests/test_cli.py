@@ -27,8 +27,8 @@ def test_a_rebuilt_warehouse_can_be_checked_queried_and_maintained(spark, run, t
     assert run("sql", statement, "--output", tmp_path / "answer") == 0
     assert values(spark.read.parquet(str(tmp_path / "answer")), "agree") == [(True,)]
 
-    for command in (("summary", "--scored"), ("daily",), ("replay", "--months", 202503), ("purge",)):
-        assert run(*command, *now) == 0
+    for command in ("summary --scored", "daily", "replay --months 202503", "purge"):
+        assert run(*command.split(), *now) == 0
     assert run("stats", *now) == 0
     printed = capsys.readouterr().out
     assert "stations written" in printed and "reclaimable" in printed and "fact_rows" in printed

@@ -58,7 +58,8 @@ def test_each_reading_finds_the_version_in_force(spark, span):
 
 
 def test_capacity_rates_need_a_capacity(spark):
-    stations = dimension.latest_info(raw_info(spark, [listing(capacity=30), listing("2", capacity=0)]))
+    listed = [listing(capacity=30), listing("2", capacity=0)]
+    stations = dimension.latest_info(raw_info(spark, listed))
     fact = fact_of(spark, [reading(station, bikes=0, docks=20) for station in "123"])
     rated = joins.with_capacity_rates(fact, stations)
     assert values(rated, "station_id", "capacity_availability_rate") == [
@@ -79,7 +80,8 @@ def test_zones_of_any_size_match_like_a_full_comparison(spark):
     points += [(0.0, 0.0), (1e9, 599.0), (1e9, 600.0)]
 
     def expected(index, lat, lon):
-        ids = [n for n, box in enumerate(boxes) if box[0] <= lat < box[1] and box[2] <= lon < box[3]]
+        holds = [south <= lat < north and west <= lon < east for south, north, west, east in boxes]
+        ids = [zone_id for zone_id, inside in enumerate(holds) if inside]
         return str(index), len(ids), min(ids, default=None)
 
     listed = [listing(str(index), lat=lat, lon=lon) for index, (lat, lon) in enumerate(points)]

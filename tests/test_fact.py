@@ -1,7 +1,19 @@
 from datetime import date
 
 from docktide.operators.fact import build_fact, last_days, last_minutes
-from tests.builders import DAY, DAY0, HOUR, NOW, T0, at, fact_of, raw_status, reading, records, values
+from tests.builders import (
+    DAY,
+    DAY0,
+    HOUR,
+    NOW,
+    T0,
+    at,
+    fact_of,
+    raw_status,
+    reading,
+    records,
+    values,
+)
 
 
 def column(spark, rows, *names):
@@ -24,7 +36,9 @@ def test_calendar_columns_are_utc(spark):
 
 def test_calendar_columns_can_be_local(spark):
     fact = build_fact(raw_status(spark, [reading(time=T0 - HOUR)]), zone="Europe/Paris")
-    assert values(fact, "measurement_time", "measurement_date", "hour") == [(at(T0 - HOUR), DAY0, 0)]
+    assert values(fact, "measurement_time", "measurement_date", "hour") == [
+        (at(T0 - HOUR), DAY0, 0)
+    ]
 
 
 def test_bike_types_sum_the_integers_under_the_exact_keys(spark):
@@ -32,6 +46,9 @@ def test_bike_types_sum_the_integers_under_the_exact_keys(spark):
     cases = {
         '[{"mechanical": 3}, {"ebike": 2}]': (3, 2),
         '[{"mechanical":80,"ebike":0}]': (80, 0),
+        '[{"mechanical": 9999}, {"ebike": 1234}]': (9999, 1234),
+        '[{"mechanical":10000},{"ebike":9999}]': (10000, 9999),
+        '[{"mechanical":9999},{"ebike":9999}]': (9999, 9999),
         '{"ebike":4,"mechanical":1}': (1, 4),
         '[{"ebike": 1}, 7, null, {"ebike": 2, "cargo": 9}, {"mechanical": -1}]': (-1, 3),
         '[{"mechanical": "3"}, {"ebike": 2.0}, {"ebike": true}, {"ebike": 1}]': (0, 1),

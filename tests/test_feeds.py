@@ -94,7 +94,8 @@ def test_only_entries_with_an_id_are_published(spark):
     sent = published(spark, call(document(*entries)))
     assert [key for _, key, _ in sent] == ["0", "123", " 4 ", str(10**25), "123"]
 
-    (run,) = records(fetches.run_report(fetches.fetch_log(calls(spark, [call(document(*entries))]))))
+    log = fetches.fetch_log(calls(spark, [call(document(*entries))]))
+    (run,) = records(fetches.run_report(log))
     assert (run["status_messages"], run["skipped_entries"], run["passed"]) == (5, 10, False)
 
 
@@ -143,7 +144,7 @@ def test_an_empty_object_is_loaded_with_defaults(spark):
 
 
 def test_positions_must_be_numbers(spark):
-    sent = [b'{"lat": 48}', b'{"lat": 4.85e1}', b'{"lat": "48.5"}', b'{"lat": true}', b'{"lat":1e999}']
+    sent = [b'{"lat": %b}' % value for value in (b"48", b"4.85e1", b'"48.5"', b"true", b"1e999")]
     assert [row["lat"] for row in loaded(spark, feeds.INFO, *sent)] == [48, 48.5, 0, 0, 0]
 
 

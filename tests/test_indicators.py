@@ -37,7 +37,8 @@ def test_shortages_cross_midnight_and_end_at_a_long_pause_or_a_recovery(spark):
 
 def test_exactly_ten_minutes_is_no_collection_gap(spark):
     rows = [reading(polled=T0 + time) for time in (-1, 599, 1200, 1201, 1799)]
-    gaps = audits.collection_gaps(raw_status(spark, [*rows, reading("2", T0 + 1800)]), at(T0 + 2400))
+    rows.append(reading("2", T0 + 1800))
+    gaps = audits.collection_gaps(raw_status(spark, rows), at(T0 + 2400))
     assert values(gaps, "gap_start", "gap_seconds", "is_open") == [
         (at(T0 + 599), 601, False),
         (at(T0 + 1799), 601, True),

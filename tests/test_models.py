@@ -7,7 +7,19 @@ import pytest
 from docktide.operators import forecasts, profiles, trips
 from docktide.operators.areas import walking_areas
 from docktide.operators.components import connected_components
-from tests.builders import DAY, DAY0, HOUR, T0, at, fact_of, listing, raw_info, reading, records, values
+from tests.builders import (
+    DAY,
+    DAY0,
+    HOUR,
+    T0,
+    at,
+    fact_of,
+    listing,
+    raw_info,
+    reading,
+    records,
+    values,
+)
 
 METRE = 1 / 111_194.93  # in degrees along a great circle
 
@@ -65,7 +77,8 @@ def test_trips_prefer_near_stations_and_report_what_they_cannot_explain(spark):
     fact = fact_of(spark, [row for pair in changes.items() for row in moving(*pair)])
     flows = records(trips.origin_destination_flows(fact, stations_at(spark, points)))
     near = 10 / (1 + math.exp(-1.8))
-    assert {(row["origin_id"], row["destination_id"]): row["bikes"] for row in flows} == pytest.approx(
+    bikes = {(row["origin_id"], row["destination_id"]): row["bikes"] for row in flows}
+    assert bikes == pytest.approx(
         {
             ("0000", "0001"): near,
             ("0003", "0002"): near,
@@ -107,8 +120,10 @@ def test_fewer_stations_than_clusters(spark, stations):
 @pytest.mark.parametrize("predict", [forecasts.occupancy_forecast, forecasts.stockout_risk])
 def test_a_prediction_ignores_its_own_hour_and_everything_after(spark, predict):
     draw, noon = random.Random(8), T0 + 12 * HOUR
-    rows = [reading("1", time, draw.randrange(6)) for time in range(T0 - 5 * DAY, T0 + 2 * DAY, 900)]
-    altered = [row | {"num_bikes_available": 30} if row["last_reported"] >= noon else row for row in rows]
+    times = range(T0 - 5 * DAY, T0 + 2 * DAY, 900)
+    rows = [reading("1", time, draw.randrange(6)) for time in times]
+    full = {"num_bikes_available": 30}
+    altered = [row | full if row["last_reported"] >= noon else row for row in rows]
 
     def until_noon(readings):
         found = predict(fact_of(spark, readings), DAY0)

@@ -66,7 +66,8 @@ def test_quantiles_are_interpolated_within_their_bucket(spark):
         for le, rate in buckets.items()
     ]
     schema = {"series": "string", "eval_time": "int", "le": "string", "rate": "double"}
-    assert values(dashboard.bucket_quantiles(frame(spark, schema, rows)), "series", "p50", "p95") == [
+    quantiles = dashboard.bucket_quantiles(frame(spark, schema, rows))
+    assert values(quantiles, "series", "p50", "p95") == [
         ("busy", pytest.approx(0.2125), 0.5),
         ("idle", None, None),
     ]
@@ -85,7 +86,8 @@ def test_an_alert_is_pending_until_it_has_held(spark):
         )
     ]
     states = records(alerts.alert_states(samples(spark, rows), alerts.HIGH_ERROR_RATE), "eval_time")
-    assert {(row["series"], row["active_since"]) for row in states} == {("table=failing", at(T0 - 60))}
+    runs = {(row["series"], row["active_since"]) for row in states}
+    assert runs == {("table=failing", at(T0 - 60))}
     assert [row["state"] for row in states[:10]] == ["pending"] * 8 + ["firing"] * 2
     assert states[0]["error_ratio"] == pytest.approx(0.25)
 

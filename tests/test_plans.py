@@ -46,7 +46,8 @@ def test_plan_equals_its_sql(spark, small, name):
 
 
 def test_every_plan_without_sql_has_a_test_of_its_own():
-    untested = [name for name in PLANS if not statement_of(name) and f"test_{name}" not in globals()]
+    without_sql = [name for name in PLANS if not statement_of(name)]
+    untested = [name for name in without_sql if f"test_{name}" not in globals()]
     assert untested == []
 
 

@@ -41,7 +41,7 @@ def test_medians_are_exact(spark):
 def test_combining_hours_equals_building_them_at_once(spark):
     draw = random.Random(2)
     rows = [
-        reading(draw.choice("ab"), T0 + draw.randrange(3 * HOUR), draw.randrange(9), draw.randrange(4))
+        reading(draw.choice("ab"), T0 + draw.randrange(3 * HOUR), *draw.choices(range(9), k=2))
         for _ in range(120)
     ]
     parts = [hourly.hourly_stats(fact_of(spark, part), NOW) for part in (rows[:7], rows[7:])]
@@ -78,11 +78,13 @@ def test_the_summary_counts_readings_where_the_scores_count_days(spark, stations
 
 def test_a_station_at_exactly_seventy_percent_is_no_hotspot(spark, stations):
     rows = [reading(str(size), bikes=14, docks=6) for size in range(1, 61) for _ in range(size)]
-    assert reports.most_popular(summary.station_summary(fact_of(spark, rows), stations, NOW)).isEmpty()
+    summaries = summary.station_summary(fact_of(spark, rows), stations, NOW)
+    assert reports.most_popular(summaries).isEmpty()
 
 
 def test_equally_good_hours_go_to_the_earliest(spark):
-    rows = [reading("1", T0 + hour * HOUR, bikes, 9 - bikes) for hour, bikes in enumerate((4, 7, 2, 7, 2))]
+    levels = enumerate((4, 7, 2, 7, 2))
+    rows = [reading("1", T0 + hour * HOUR, bikes, 9 - bikes) for hour, bikes in levels]
     best = summary.best_hours(fact_of(spark, rows), NOW)
     assert values(best, *best.columns) == [("1", 1, 7.0, 2, 7.0)]
 
@@ -97,5 +99,6 @@ def test_readings_and_station_hours_weigh_differently(spark):
 def test_current_availability_takes_exact_halves_to_even(spark, stations):
     now = int(NOW.timestamp())
     rows = [reading("1", now, *counts) for counts in ((1, 15), (3, 13), (23, 57), (0, 0))]
-    current = reports.current_availability(fact_of(spark, [*rows, reading("2", now)]), stations, NOW)
+    fact = fact_of(spark, [*rows, reading("2", now)])
+    current = reports.current_availability(fact, stations, NOW)
     assert values(current, "taux_occupation_pct") == [(0.0,), (6.2,), (18.8,), (28.8,)]

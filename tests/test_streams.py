@@ -94,7 +94,8 @@ def test_a_timed_run_writes_what_is_pending_before_it_stops(spark, warehouse, tm
 
 
 def test_a_report_is_stored_once_however_long_it_is_repeated(warehouse, polls):
-    finish(stations.start_distinct_reports(polls.deliver([reading(), reading(time=0)] * 2), warehouse))
+    first = [reading(), reading(time=0)] * 2
+    finish(stations.start_distinct_reports(polls.deliver(first), warehouse))
     later = [reading(polled=T0 + 200 * DAY, bikes=9), reading(""), reading(time=0), reading(time=5)]
     with crash_after_writing("station_reports"):
         finish(stations.start_distinct_reports(polls.deliver(later), warehouse))

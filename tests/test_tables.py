@@ -18,7 +18,8 @@ MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
 @pytest.fixture
 def notes(spark):
     def build(*rows):
-        return frame(spark, NOTES.schema, [dict(zip(NOTES.schema, row, strict=True)) for row in rows])
+        named = [dict(zip(NOTES.schema, row, strict=True)) for row in rows]
+        return frame(spark, NOTES.schema, named)
 
     return build
 

@@ -30,10 +30,12 @@ def test_neighbours_are_found_across_slices(rows, span):
     pairs = [(key, *pair) for key, times in TIMELINES.items() for pair in pairwise(times)]
     is_gap = F.col("time") - F.col("previous.time") > 1
     gaps = timeline.with_previous(rows, ["key"], "time", keep=is_gap, span=span)
-    assert values(gaps.withColumn("before", F.col("previous.time")), "key", "before", "time") == sorted(
+    gaps = gaps.withColumn("before", F.col("previous.time"))
+    assert values(gaps, "key", "before", "time") == sorted(
         pair for pair in pairs if pair[2] - pair[1] > 1
     )
-    followed = timeline.with_next(rows, ["key"], "time", span).withColumn("after", F.col("next.time"))
+    followed = timeline.with_next(rows, ["key"], "time", span)
+    followed = followed.withColumn("after", F.col("next.time"))
     last = [(key, times[-1], None) for key, times in TIMELINES.items()]
     assert values(followed, "key", "time", "after") == sorted(pairs + last)
 
@@ -64,7 +66,8 @@ def test_percentiles_and_ranks_are_exact(spark):
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 95, 100)}
     found = ranking.exact_percentiles(rows.groupBy("value").count(), [], "value", percents)
     assert list(found.first()) == [
-        sorted(numbers)[math.ceil(percent * len(numbers) / 100) - 1] for percent in percents.values()
+        sorted(numbers)[math.ceil(percent * len(numbers) / 100) - 1]
+        for percent in percents.values()
     ]
     assert dict(ranking.descending_ranks(rows, "value", "rank").collect()) == {
         number: 1 + sum(other > number for other in numbers) for number in numbers
