@@ -42,7 +42,7 @@ def _cut_counts(text: Column) -> Column:
 def _summed_counts(text: Column) -> Column:
     shape = loose_json.object_shape(BIKE_TYPE_KEYS.values())
     lone_object = F.when(text.rlike(r"\A\s*\{"), F.array(loose_json.parse(text, shape)))
-    items = lone_object.otherwise(loose_json.parse(text, f"array<{shape}>"))
+    items = F.coalesce(lone_object, loose_json.parse(text, f"array<{shape}>"), F.array())
 
     def per_type(count: Callable[[str, str], Column]) -> Column:
         return F.struct(*(count(name, key).alias(name) for name, key in BIKE_TYPE_KEYS.items()))

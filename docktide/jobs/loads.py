@@ -96,8 +96,10 @@ def load_station_info(
     next polled. So the few stations that the load changes are rebuilt from their raw rows, and
     only the months that hold their versions are rewritten.
     """
-    warehouse.raw_info.append(raw_info, load_id)
     table = warehouse.dimension.create()
+    if raw_info.isEmpty():
+        return
+    warehouse.raw_info.append(raw_info, load_id)
     if not table.partition_values():
         table.replace(dimension.build_dimension(warehouse.raw_info.read(), zones))
         return

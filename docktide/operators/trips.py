@@ -1,23 +1,29 @@
 """Estimate where bikes go, with a doubly constrained gravity model.
 
-The feeds show only how many bikes left and reached each station. Trips between two stations are
-taken to fall off with distance, and are scaled by a factor per origin and per destination until
-they add up to those counts (iterative proportional fitting).
+The feeds show only how many bikes left and reached each station. Rides are taken to fall off with
+distance, and are scaled by a factor per origin and per destination until they add up to those
+counts (iterative proportional fitting).
+
+The model is fitted between sites. A site is one station, or all stations of a small cube that is
+crowded, so geometry bounds how many sites lie within a ride. A site's rides are then shared out
+exactly among its stations, in a number of rows that grows in step with the stations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import geometry
 from docktide.operators.joins import join_current, lookup
 from docktide.operators.movements import hourly_movements, total_movements
+from docktide.operators.ranking import value_positions
 from docktide.session import materialize
 
 LONGEST_RIDE_METRES = 3_000.0
 TYPICAL_RIDE_METRES = 1_000.0
 
-_COUNT_AT = {"origin_id": "departures", "destination_id": "arrivals"}
-_LANE_STATIONS = 128
+_COUNT_AT = {"origin": "departures", "destination": "arrivals"}
+_CUBE_METRES = 100.0
+_CROWD_STATIONS = 5
 _NEGLIGIBLE_BIKES = 1e-9
 
 
@@ -28,96 +34,137 @@ def origin_destination_flows(
     typical_ride: float = TYPICAL_RIDE_METRES,
     passes: int = 5,
 ) -> DataFrame:
-    """The estimated `bikes` from each `origin_id` to each `destination_id`, `metres` apart.
+    """The estimated `bikes` from each `origin_id` to each `destination_id`, about `metres` apart.
 
     Every station's rows add up to its observed departures and to its observed arrivals. What rides
     cannot explain, such as bikes taken away for repair or a station with no known position, is on
     a row whose other end is null.
     """
     totals = hourly_movements(fact).groupBy("station_id").agg(*total_movements())
-    points = stations.where(geometry.is_located()).select(
-        "station_id", geometry.to_point().alias("point")
-    )
-    observed = materialize(join_current(totals, points))
-    routes = materialize(
-        _routes(observed.where(F.col("point").isNotNull()), longest_ride).withColumn(
-            "bikes", F.exp(-F.col("metres") / typical_ride)
-        )
-    )
-
-    fitted = routes
-    for _ in range(passes):
-        leaving = _scaled(routes, _factors(fitted, "origin_id"))
-        arriving_factors = _factors(leaving, "destination_id")
-        fitted = _scaled(routes, arriving_factors)
-    # Arrivals are now met exactly. Origins that would have to give more than they had are cut back.
-    rides = materialize(_scaled(leaving, arriving_factors))
-    limits = _factors(rides, "origin_id").withColumn("factor", F.least("factor", F.lit(1.0)))
-    rides = _scaled(rides, limits).select(*_COUNT_AT, "metres", "bikes")
-
-    flows = rides
+    point = geometry.to_point().alias("point")
+    places = stations.where(geometry.is_located()).select("station_id", point)
+    observed = materialize(join_current(totals, _with_sites(places)))
+    located = observed.where(F.col("site").isNotNull())
+
+    routes = _routes(located, longest_ride)
+    rides = _fitted(routes.withColumn("bikes", F.exp(-F.col("metres") / typical_ride)), passes)
+    flows = explained = materialize(_between_stations(rides, located))
     for end in _COUNT_AT:
-        flows = flows.unionByName(_unexplained(observed, rides, end), allowMissingColumns=True)
+        flows = flows.unionByName(_unexplained(observed, explained, end), allowMissingColumns=True)
     return flows
 
 
-def _routes(stations: DataFrame, longest_ride: float) -> DataFrame:
-    """Pairs of distinct stations within riding distance, found through a grid of that width.
+def _with_sites(places: DataFrame) -> DataFrame:
+    """Add `site`: the station's own id or, in a crowded cube, the least id there."""
+    in_cubes = places.withColumn("cube", geometry.cell_of("point", _CUBE_METRES))
+    site = F.when(F.count("*") >= _CROWD_STATIONS, F.min("station_id"))
+    cubes = in_cubes.groupBy("cube").agg(site.alias("site"))
+    return lookup(in_cubes, cubes, ["cube"]).withColumn("site", F.coalesce("site", "station_id"))
 
-    Where two cells are both crowded, their stations are dealt into lanes and paired lane by lane.
-    The number of routes then grows in step with the stations, and every station keeps partners in
-    every cell around it, over which the fit spreads all of its bikes.
-    """
-    placed = stations.withColumn("cell", geometry.cell_of("point", longest_ride))
-    sides = {
-        end: placed.where(F.col(count) > 0).select(
-            F.col("station_id").alias(end),
+
+def _routes(stations: DataFrame, longest_ride: float) -> DataFrame:
+    """Pairs of distinct sites within riding distance, found through a grid of that width."""
+    sites = stations.groupBy("site").agg(F.min("point").alias("point"), *total_movements())
+    block = geometry.cell_of("point", longest_ride)
+    blocks = {"origin": F.explode(geometry.cells_around(block)), "destination": block}
+    origins, destinations = (
+        sites.where(F.col(count) > 0).select(
+            F.col("site").alias(end),
             count,
             F.col("point").alias(f"{end}_point"),
-            F.col("cell").alias(f"{end}_cell"),
+            blocks[end].alias("block"),
         )
         for end, count in _COUNT_AT.items()
-    }
-    origin_cells, destination_cells = (
-        side.groupBy(f"{end}_cell").agg(F.count("*").alias(f"{end}s"))
-        for end, side in sides.items()
-    )
-    around = F.explode(geometry.cells_around("origin_id_cell"))
-    cell_pairs = (
-        origin_cells.withColumn("destination_id_cell", around)
-        .join(destination_cells, "destination_id_cell")
-        .select(
-            "origin_id_cell",
-            "destination_id_cell",
-            F.ceil(F.least("origin_ids", "destination_ids") / _LANE_STATIONS).alias("lanes"),
-        )
     )
-    origins, destinations = (
-        lookup(side, cell_pairs, [f"{end}_cell"], "inner")
-        .withColumn("lane", F.pmod(F.xxhash64(end), "lanes"))
-        .drop("lanes")
-        for end, side in sides.items()
-    )
-    metres = geometry.distance("origin_id_point", "destination_id_point")
+    metres = geometry.distance("origin_point", "destination_point")
     return (
-        origins.join(destinations, ["origin_id_cell", "destination_id_cell", "lane"])
-        .where((F.col("origin_id") != F.col("destination_id")) & (metres <= longest_ride))
+        origins.join(destinations, "block")
+        .where((F.col("origin") != F.col("destination")) & (metres <= longest_ride))
         .select(*_COUNT_AT, *_COUNT_AT.values(), metres.alias("metres"))
     )
 
 
+def _fitted(routes: DataFrame, passes: int) -> DataFrame:
+    """Scale the routes' `bikes` towards the counts at both ends, and never beyond them."""
+    fitted = routes = materialize(routes)
+    for end in [*_COUNT_AT] * passes:
+        before, factors = fitted, _factors(fitted, end)
+        fitted = _scaled(routes, factors, end)
+    rides = materialize(_scaled(before, factors, "destination"))
+    limits = _factors(rides, "origin").withColumn("factor", F.least("factor", F.lit(1.0)))
+    return _scaled(rides, limits, "origin")
+
+
 def _factors(routes: DataFrame, end: str) -> DataFrame:
-    """Per station at one end, the factor that makes its routes add up to its observed count."""
+    """Per site at one end, the factor that makes its routes add up to its observed count."""
     return routes.groupBy(end).agg((F.max(_COUNT_AT[end]) / F.sum("bikes")).alias("factor"))
 
 
-def _scaled(routes: DataFrame, factors: DataFrame) -> DataFrame:
-    scaled = lookup(routes, factors, factors.columns[:1], "inner")
-    return scaled.withColumn("bikes", F.col("bikes") * F.col("factor")).drop("factor")
+def _scaled(routes: DataFrame, factors: DataFrame, end: str) -> DataFrame:
+    scaled = routes.join(factors, end).withColumn("bikes", F.col("bikes") * F.col("factor"))
+    return scaled.drop("factor")
+
+
+def _between_stations(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """Share the rides between sites out among their stations.
+
+    A site's rides are laid end to end from 0 to 1, and so are its stations, each as long as its
+    share. A station gets the part of a ride, from `low` to `high`, that lies alongside it.
+    """
+    parts = rides.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
+    for end in _COUNT_AT:
+        at_site = Window.partitionBy(end)
+        whole = F.sum("bikes").over(at_site)
+        earlier = F.sum("bikes").over(at_site.orderBy(*_COUNT_AT)) - F.col("bikes")
+        parts = parts.withColumns(
+            {f"{end}_start": earlier / whole, f"{end}_share": F.col("bikes") / whole}
+        )
+    for end in _COUNT_AT:
+        parts = _cut_by_station(parts, stations, end)
+    bikes = F.col("bikes") * (F.col("high") - F.col("low"))
+    flows = parts.select("origin_id", "destination_id", "metres", bikes.alias("bikes"))
+    return flows.where(F.col("bikes") > _NEGLIGIBLE_BIKES)
+
+
+def _cut_by_station(parts: DataFrame, stations: DataFrame, end: str) -> DataFrame:
+    """Overlap parts with the stations of one end; a site of n stations joins on n equal steps."""
+    counts = stations.where(F.col(_COUNT_AT[end]) > 0).select(
+        F.col("site").alias(end),
+        F.col("station_id").alias(f"{end}_id"),
+        F.xxhash64("station_id").alias("place"),
+        F.col(_COUNT_AT[end]).alias("count"),
+    )
+    sizes = counts.groupBy(end).agg(F.count("*").alias("steps"))
+
+    def by_step(rows: DataFrame, begins: Column, ends: Column) -> DataFrame:
+        steps = F.explode(F.sequence(_step(begins), _step(ends)))
+        return lookup(rows, sizes, [end], "inner").withColumn("step", steps)
+
+    laid_out = value_positions(counts, [end], "place").selectExpr(
+        end, f"{end}_id", "below / total AS begins", "(below + count) / total AS ends"
+    )
+    start, share = F.col(f"{end}_start"), F.col(f"{end}_share")
+    begins, ends = start + share * F.col("low"), start + share * F.col("high")
+    pairs = by_step(parts, begins, ends).join(
+        by_step(laid_out, F.col("begins"), F.col("ends")), [end, "steps", "step"]
+    )
+    # A pair that shares several steps is kept at the one in which its overlap begins.
+    overlaps = pairs.where(F.col("step") == _step(F.greatest(begins, "begins"))).withColumns(
+        {
+            "low": F.greatest("low", (F.col("begins") - start) / share),
+            "high": F.least("high", (F.col("ends") - start) / share),
+        }
+    )
+    return overlaps.where(F.col("high") > F.col("low")).drop("begins", "ends", "steps", "step")
+
+
+def _step(position: Column) -> Column:
+    return F.floor(position * F.col("steps"))
 
 
-def _unexplained(observed: DataFrame, rides: DataFrame, end: str) -> DataFrame:
-    counts = observed.select(F.col("station_id").alias(end), F.col(_COUNT_AT[end]).alias("bikes"))
-    balance = counts.unionByName(rides.select(end, (-F.col("bikes")).alias("bikes")))
-    left = balance.groupBy(end).agg(F.sum("bikes").alias("bikes"))
+def _unexplained(observed: DataFrame, explained: DataFrame, end: str) -> DataFrame:
+    station = f"{end}_id"
+    counts = observed.selectExpr(f"station_id AS {station}", f"{_COUNT_AT[end]} AS bikes")
+    balance = counts.unionByName(explained.selectExpr(station, "-bikes AS bikes"))
+    left = balance.groupBy(station).agg(F.sum("bikes").alias("bikes"))
     return left.where(F.col("bikes") > _NEGLIGIBLE_BIKES)

@@ -30,8 +30,9 @@ _DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Readings compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Readings compress to a few bytes each, so even a small input is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

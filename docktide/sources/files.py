@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file_under(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the path is a single file of fewer than `size` bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location) and file_system.getFileStatus(location).getLen() < size
+
+
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether the path is free or an empty folder."""
     file_system, location = _locate(spark, path)

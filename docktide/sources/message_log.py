@@ -65,7 +65,12 @@ class KafkaLog:
     ):
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers}
-        self._subscription = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        self._subscription = {
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            # Split offset ranges, so that a busy partition is not read by a single task.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
         if max_messages_per_batch is not None:
             self._subscription["maxOffsetsPerTrigger"] = str(max_messages_per_batch)
 

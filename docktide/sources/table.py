@@ -179,7 +179,9 @@ class Table:
 
     def _declare(self, kept_from: date | None) -> None:
         declaration = {"columns": self.spec.stored_schema, "kept_from": kept_from}
-        files.write_text(self.spark, self._declaration_path, json.dumps(declaration, default=str))
+        text = json.dumps(declaration, default=str)
+        if text != files.read_text(self.spark, self._declaration_path):
+            files.write_text(self.spark, self._declaration_path, text)
 
     def _on_or_after(self, day: date) -> Column:
         return (F.col("month") >= clock.month_number(day)) & (self.day >= day)

@@ -92,10 +92,9 @@ def test_trips_prefer_near_stations_and_report_what_they_cannot_explain(spark):
 
 def test_a_crowd_of_stations_is_not_paired_in_full(spark):
     rows = [row for n in range(1600) for row in moving(f"{n:04}", 10 if n % 2 else -10)]
-    stations = stations_at(spark, [(45.0, 3.0)] * 1600)
-    flows = trips.origin_destination_flows(fact_of(spark, rows), stations).toPandas()
-    assert len(flows) < 800 * 800 / 5
-    assert flows.dropna().bikes.sum() > 0.9 * 8000
+    stations = stations_at(spark, [(45.0, 3.0), (45.01, 3.0)] * 800)
+    flows = trips.origin_destination_flows(fact_of(spark, rows), stations).toPandas().dropna()
+    assert len(flows) < 1600
     for end in ("origin_id", "destination_id"):
         np.testing.assert_allclose(flows.groupby(end).bikes.sum(), [10] * 800)
 

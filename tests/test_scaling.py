@@ -12,8 +12,7 @@ from docktide.operators.fact import build_fact
 from docktide.operators.joins import join_as_of, join_current
 from docktide.plans import inputs
 from docktide.plans.catalog import named_plans
-from docktide.sources.extract import read_extract
-from tests.builders import T0, listing, raw_info
+from tests.builders import T0, call, calls, document, listing, raw_info
 from tests.comparison import data_dir
 
 PLANS = named_plans()
@@ -72,7 +71,7 @@ def test_all_alert_rules_share_one_scan(spark):
 
 
 def test_feed_calls_become_fact_rows_without_a_shuffle(spark):
-    sent = fetches.station_messages(read_extract(spark, data_dir("sf0.001"), "feed_fetches"))
+    sent = fetches.station_messages(calls(spark, [call(document({"station_id": 1}))]))
     raw = messages.raw_rows(messages.decode_messages(sent), feeds.STATUS, inputs.AS_OF)
     assert "Exchange" not in explained(build_fact(raw))
 
