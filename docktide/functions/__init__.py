@@ -1,9 +1,15 @@
 """Column expressions shared by the operators. All of them run inside the JVM."""
 
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -23,3 +29,20 @@ def evaluated_once(expression: Column) -> Column:
     a parsed document would be parsed again for every mention. Filters stop above a generator.
     """
     return F.explode(F.array(expression))
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the columns that a function builds, for as long as the Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, and streams need it in every batch.
+    """
+
+    @lru_cache
+    def remembered(context: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    @wraps(build)
+    def in_current_context(*arguments: Hashable) -> Built:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return in_current_context

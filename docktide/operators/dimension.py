@@ -10,7 +10,6 @@ from docktide import schemas
 from docktide.functions import clock, flag
 from docktide.functions.station_fields import CARD_METHOD, has_creditcard
 from docktide.operators import timeline
-from docktide.operators.joins import join_as_of
 from docktide.operators.zones import assign_zones
 
 # What describes a station. Rows of one poll that disagree are compared in this order.
@@ -102,17 +101,18 @@ def current_versions(dimension: DataFrame) -> DataFrame:
 
 
 def stations_changed_by(load: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The stations for which a load of raw rows says something that the dimension does not.
+    """The stations whose history a load of raw rows may alter.
 
-    A row that agrees with the version in force at its time cannot alter the history, and nearly
-    all rows of a poll do.
+    A row cannot alter it if it falls within the current version and agrees with it, as nearly all
+    rows of a poll do.
     """
-    polls = timeline.latest_version(with_payment_flag(load), _POLL, ATTRIBUTES)
-    known = dimension.withColumn("known", F.struct(*ATTRIBUTES))
-    compared = join_as_of(polls, known, ["valid_to", "known"], time="ingestion_timestamp")
-    in_force = F.when(clock.to_time("ingestion_timestamp") < F.col("valid_to"), F.col("known"))
-    differs = ~in_force.eqNullSafe(F.struct(*ATTRIBUTES))
-    return compared.where(differs).select("station_id").distinct()
+    current = current_versions(dimension).select(
+        "station_id", "valid_from", F.struct(*ATTRIBUTES).alias("known")
+    )
+    is_within = clock.to_time("ingestion_timestamp") >= F.col("valid_from")
+    confirms = F.when(is_within, F.col("known")).eqNullSafe(F.struct(*ATTRIBUTES))
+    compared = with_payment_flag(load).join(current, "station_id", "left")
+    return compared.where(~confirms).select("station_id").distinct()
 
 
 def _deciding(attributes: Sequence[str]) -> Sequence[str]:

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide import schemas
-from docktide.functions import clock, flag
+from docktide.functions import built_once, clock, flag
 from docktide.functions.station_fields import BIKE_TYPE_KEYS, bike_type_counts
 
 BIKES = "num_bikes_available"
@@ -31,9 +30,8 @@ def build_fact(raw_status: DataFrame, zone: str = "UTC", carry: Sequence[str] =
     return raw_status.select(*(columns.get(name, name) for name in schemas.FACT), *carry)
 
 
-@cache
+@built_once
 def _fact_columns(zone: str) -> dict[str, Column]:
-    """Built once, because streams derive the fact anew in every batch."""
     columns = {**calendar_columns(zone), **bike_type_columns(), **rate_columns(), **state_flags()}
     return {name: column.alias(name) for name, column in columns.items()}
 

@@ -3,12 +3,10 @@
 Validation and publishing are narrow: a task works through its documents without a shuffle.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions import clock, evaluated_once, loose_json
+from docktide.functions import built_once, clock, evaluated_once, loose_json
 from docktide.operators import feeds
 from docktide.operators.feeds import Feed
 
@@ -104,7 +102,7 @@ def _has_station_id(entry: Column) -> Column:
     return feeds.STATION_ID.read(entry) != ""
 
 
-@cache
+@built_once
 def _message_value(feed: Feed) -> Column:
     """The feed's fields with their defaults. The list is spliced in as text, to keep its order."""
     defaults = {feeds.LAST_REPORTED: F.col("api_last_updated")}

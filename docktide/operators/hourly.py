@@ -58,10 +58,15 @@ _MAXIMA = {
 _FOLDS = ((F.sum, _SUMS), (F.min, _MINIMA), (F.max, _MAXIMA))
 
 
-def hour_timestamp() -> Column:
-    """The start of the clock hour in which a reading was measured."""
-    start = clock.period_start("last_reported", clock.HOUR)
-    return F.timestamp_seconds(start).alias("hour_timestamp")
+def hour_number() -> Column:
+    """The clock hour of a reading, counted from 1970. Spark groups by it faster than by a time."""
+    return clock.period_index("last_reported", clock.HOUR).alias("hour_number")
+
+
+def with_hour_timestamp(hours: DataFrame) -> DataFrame:
+    """Put the start of the hour in the place of `hour_number`."""
+    start = F.timestamp_seconds(F.col("hour_number") * clock.HOUR)
+    return hours.withColumn("hour_number", start).withColumnRenamed("hour_number", "hour_timestamp")
 
 
 def hourly_stats(fact: DataFrame, as_of: datetime) -> DataFrame:
@@ -71,17 +76,22 @@ def hourly_stats(fact: DataFrame, as_of: datetime) -> DataFrame:
     per hour before any shuffle. Spark leaves that scan out when the median is not asked for.
     """
     histograms = (
-        fact.groupBy("station_id", hour_timestamp(), BIKES)
+        fact.groupBy("station_id", hour_number(), BIKES)
         .count()
-        .groupBy(*KEY)
+        .groupBy("station_id", "hour_number")
         .agg(F.map_from_entries(F.collect_list(F.struct(BIKES, "count"))).alias("bike_histogram"))
     )
-    return _with_median(_finished(hourly_partials(fact)).join(histograms, list(KEY), "left"), as_of)
+    hours = _totals(fact).join(histograms, ["station_id", "hour_number"], "left")
+    return _with_median(_finished(with_hour_timestamp(hours)), as_of)
 
 
 def hourly_partials(fact: DataFrame, *split_by: str) -> DataFrame:
     """One partial row per station, hour and value of the `split_by` columns."""
-    return fact.groupBy("station_id", hour_timestamp(), *split_by).agg(
+    return with_hour_timestamp(_totals(fact, *split_by))
+
+
+def _totals(fact: DataFrame, *split_by: str) -> DataFrame:
+    return fact.groupBy("station_id", hour_number(), *split_by).agg(
         F.count("*").alias("nb_measurements"),
         *(fold(source).alias(name) for fold, group in _FOLDS for name, source in group.items()),
     )

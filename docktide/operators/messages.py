@@ -1,13 +1,12 @@
 """From logged messages to rows of the raw tables."""
 
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide import schemas
-from docktide.functions import clock, evaluated_once, loose_json
+from docktide.functions import built_once, clock, evaluated_once, loose_json
 from docktide.operators import feeds
 from docktide.operators.feeds import Feed
 
@@ -59,7 +58,7 @@ def _text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-@cache
+@built_once
 def _sent_columns(feed: Feed) -> tuple[Column, ...]:
     """The fields with their defaults. A list may also come as a string, which passes unchanged."""
     sent = F.col("document")[feed.list_field]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.functions import clock
 from docktide.operators.fact import BIKES, DOCKS, first_day, last_days, last_minutes, places
-from docktide.operators.hourly import hour_timestamp
+from docktide.operators.hourly import hour_number, with_hour_timestamp
 from docktide.operators.joins import join_current
 from docktide.operators.summary import RELIABLE_SCORE, settled
 
@@ -40,9 +40,15 @@ def last_update(raw_status: DataFrame) -> DataFrame:
 
 
 def latest_readings(raw_status: DataFrame, limit: int = 10) -> DataFrame:
-    """The most recently polled raw rows."""
+    """The most recently polled raw rows.
+
+    Their earliest time is found first, from that column alone, so that the scan of whole rows can
+    skip every row group that is older.
+    """
+    polled = F.col("ingestion_timestamp")
+    cutoff = raw_status.select(polled).orderBy(polled.desc()).limit(limit).agg(F.min(polled))
     ties = [name for name in schemas.RAW_STATUS if name != "ingestion_timestamp"]
-    return raw_status.orderBy(F.desc("ingestion_timestamp"), *ties).limit(limit)
+    return raw_status.where(polled >= cutoff.scalar()).orderBy(polled.desc(), *ties).limit(limit)
 
 
 def recent_activity(raw_status: DataFrame, as_of: datetime, minutes: int = 60) -> DataFrame:
@@ -77,12 +83,12 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def readings_per_hour(fact: DataFrame) -> DataFrame:
     """The readings of all stations per clock hour."""
-    return fact.groupBy(hour_timestamp()).agg(F.count("*").alias("readings"))
+    return with_hour_timestamp(fact.groupBy(hour_number()).agg(F.count("*").alias("readings")))
 
 
 def bikes_per_hour(fact: DataFrame) -> DataFrame:
     """The mean bikes of all readings per clock hour."""
-    return fact.groupBy(hour_timestamp()).agg(F.avg(BIKES).alias("avg_bikes"))
+    return with_hour_timestamp(fact.groupBy(hour_number()).agg(F.avg(BIKES).alias("avg_bikes")))
 
 
 def occupancy_by_hour(fact: DataFrame, as_of: datetime, days: int = WEEK_DAYS) -> DataFrame:

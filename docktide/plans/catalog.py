@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,11 @@ from docktide.plans import feeds, indicators, layers, models, monitoring, report
 MODULES = (feeds, layers, streams, reports, indicators, monitoring, models)
 
 
-def named_plans() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that the plan modules define, by name."""
+def named_plans(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that the given plan modules define, by name; all of them by default."""
     return {
         name: plan
-        for module in MODULES
+        for module in modules or MODULES
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -47,7 +47,7 @@ kept AS (
     SELECT * FROM readings
     QUALIFY row_number() OVER (PARTITION BY station_id, last_reported {_LAST_FIRST}) = 1
 ),
-judged AS (
+flagged AS (
     SELECT station_id, last_reported, measurement_time, unnest(['empty', 'full']) AS kind,
            unnest([bikes = 0, docks = 0]) AS holds
     FROM kept
@@ -55,7 +55,7 @@ judged AS (
 marked AS (
     SELECT *, coalesce(lag(holds) OVER in_time
                        AND last_reported - lag(last_reported) OVER in_time <= 600, false) AS goes_on
-    FROM judged WINDOW in_time AS (PARTITION BY station_id, kind ORDER BY last_reported)
+    FROM flagged WINDOW in_time AS (PARTITION BY station_id, kind ORDER BY last_reported)
 ),
 numbered AS (
     SELECT *, sum((NOT goes_on)::INT) OVER (

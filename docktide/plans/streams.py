@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from docktide import schemas
 from docktide.operators import feeds
+from docktide.operators.alerts import INACTIVITY_RULES
 from docktide.operators.feeds import Feed
+from docktide.operators.rates import selected
 from docktide.plans import inputs
 from docktide.plans.inputs import AS_OF
 from docktide.sources.extract import read_extract, stream_extract
@@ -32,7 +34,7 @@ def availability_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_upsert_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Keep the hourly table right while readings stream in, however late they come."""
     warehouse = inputs.new_warehouse(spark, "hourly-stream")
-    for stream in _polls(spark, data_dir, warehouse, count=3):
+    for stream in _polls(inputs.raw_status(spark, data_dir), warehouse, count=3):
         finish(ingest.start_hourly_stream(stream, warehouse, now=lambda: as_of))
     return warehouse.hourly.read()
 
@@ -40,7 +42,7 @@ def hourly_upsert_stream(spark: SparkSession, data_dir: str, as_of: datetime = A
 def hourly_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each station-hour once, when no reading within the lateness limit can change it."""
     warehouse = inputs.new_warehouse(spark, "closed-hours")
-    for stream in _polls(spark, data_dir, warehouse):
+    for stream in _polls(inputs.raw_status(spark, data_dir), warehouse):
         finish(*closed_hours.start_closed_hours(stream, warehouse))
     return warehouse.table(closed_hours.CLOSED_HOURS).read()
 
@@ -48,7 +50,7 @@ def hourly_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFram
 def reading_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each station report on once, however often it is repeated."""
     warehouse = inputs.new_warehouse(spark, "distinct-reports")
-    for stream in _polls(spark, data_dir, warehouse):
+    for stream in _polls(_counts(spark, data_dir), warehouse):
         finish(stations.start_distinct_reports(stream, warehouse))
     return warehouse.table(stations.REPORTS).read().drop("measurement_date")
 
@@ -56,7 +58,7 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_station_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table with the newest state of every station."""
     warehouse = inputs.new_warehouse(spark, "live-state")
-    for stream in _polls(spark, data_dir, warehouse):
+    for stream in _polls(_counts(spark, data_dir), warehouse):
         finish(stations.start_live_state(stream, warehouse))
     return warehouse.table(stations.LIVE_STATE).read()
 
@@ -65,7 +67,7 @@ def station_state_changes_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Announce, by name, each time a station runs empty, fills up or recovers."""
     warehouse = inputs.new_warehouse(spark, "state-changes")
     names = inputs.stations(spark, data_dir, "name")
-    for stream in _polls(spark, data_dir, warehouse):
+    for stream in _polls(_counts(spark, data_dir), warehouse):
         finish(stations.start_state_changes(stream, lambda: names, warehouse))
     return warehouse.table(stations.STATE_CHANGES).read()
 
@@ -99,19 +101,22 @@ def messages_to_dimension_stream(
 def alert_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise each inactivity alert as soon as arriving samples show that it has fired."""
     warehouse = inputs.new_warehouse(spark, "alerts")
-    samples = read_extract(spark, data_dir, "metric_samples")
+    watched = [selector for rule in INACTIVITY_RULES for selector in rule.selectors]
+    samples = selected(read_extract(spark, data_dir, "metric_samples"), watched)
     for stream in deliveries(samples, F.unix_micros("ts"), warehouse.root):
         finish(alerts.start_alerts(stream, warehouse))
     return warehouse.table(alerts.FIRED_ALERTS).read()
 
 
-def _polls(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse, count: int = 2
-) -> Iterator[DataFrame]:
-    raw_status = inputs.raw_status(spark, data_dir)
+def _polls(raw_status: DataFrame, warehouse: Warehouse, count: int = 2) -> Iterator[DataFrame]:
     return deliveries(raw_status, F.col("ingestion_timestamp"), warehouse.root, count)
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw status rows without their two wide text columns."""
+    return inputs.raw_status(spark, data_dir).drop("num_bikes_available_types", "raw_message")
+
+
 def _consumed(spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime) -> Warehouse:
     warehouse = inputs.new_warehouse(spark, f"live-{feed.topic}")
     topic = read_extract(spark, data_dir, "topic_messages").where(F.col("topic") == feed.topic)

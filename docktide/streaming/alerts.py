@@ -46,10 +46,10 @@ def start_alerts(
     tail_length = F.expr(f"INTERVAL {tail_seconds} SECOND")
 
     def evaluate(batch: Batch) -> None:
-        earlier = tails.before(batch).withColumn("judged_until", F.col("ts"))
+        earlier = tails.before(batch).withColumn("seen_until", F.col("ts"))
         with cached(earlier.unionByName(batch.rows, allowMissingColumns=True)) as known:
             progress = known.groupBy(*SERIES).agg(
-                F.max("judged_until").alias("judged_until"), F.max("ts").alias("known_until")
+                F.max("seen_until").alias("seen_until"), F.max("ts").alias("known_until")
             )
             in_tail = F.col("ts") >= F.col("known_until") - tail_length
             tail = lookup(known, progress, SERIES).where(in_tail)
@@ -72,6 +72,6 @@ def _newly_fired(
         *(F.when(F.col("alert") == rule.name, rule.selectors[0].metric) for rule in rules)
     )
     fired_at = F.col("fired_at")
-    is_new = F.col("judged_until").isNull() | (fired_at >= F.col("judged_until"))
+    is_new = F.col("seen_until").isNull() | (fired_at >= F.col("seen_until"))
     with_progress = incidents.withColumn("metric", metric).join(progress, list(SERIES))
     return with_progress.where(is_new & (fired_at < F.col("known_until")))

@@ -36,7 +36,7 @@ def is_timely(lateness: int = LATENESS_SECONDS) -> Column:
 def closed_hours(raw_status: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """A stream of station-hours, each emitted when the watermark has passed its end.
 
-    Lateness is judged on each row before the watermark sees it. A future-dated reading therefore
+    Lateness is tested on each row before the watermark sees it. A future-dated reading therefore
     cannot close hours early, and with input in polling order the watermark never drops a row.
     """
     return (

@@ -6,13 +6,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.plans import feeds, indicators, inputs, layers, layers_sql, models, reports, streams
+from docktide.plans import (
+    feeds,
+    indicators,
+    inputs,
+    layers,
+    layers_sql,
+    models,
+    monitoring,
+    reports,
+    streams,
+)
 from docktide.plans.catalog import named_plans
 from docktide.plans.inputs_sql import CHANGES, READINGS
 from docktide.plans.streams_sql import DISTINCT_REPORTS
 from tests.comparison import assert_same_rows, data_dir, run_sql
+from tests.odd_extracts import write_odd_extracts
 
 PLANS = named_plans()
+READ_ONLY = named_plans(reports, indicators, monitoring)
 
 
 def statement_of(name):
@@ -29,6 +41,11 @@ def medium():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def odd(spark, tmp_path_factory):
+    return write_odd_extracts(spark, tmp_path_factory.mktemp("odd"))
+
+
 def table(sql, folder):
     return run_sql(sql, folder).to_pandas()
 
@@ -40,11 +57,16 @@ def assert_rank_within(estimate, population, fraction, error):
     assert (population <= estimate).sum() >= (fraction - error) * len(population) - 1
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
-def test_plan_equals_its_sql(spark, small, name):
+@pytest.mark.parametrize("name", [name for name in READ_ONLY if statement_of(name)])
+def test_report_equals_its_sql(spark, small, name):
     assert_same_rows(PLANS[name](spark, small), run_sql(statement_of(name), small))
 
 
+@pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
+def test_plan_equals_its_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(PLANS[name](spark, odd), run_sql(statement_of(name), odd))
+
+
 def test_every_plan_without_sql_has_a_test_of_its_own():
     without_sql = [name for name in PLANS if not statement_of(name)]
     untested = [name for name in without_sql if f"test_{name}" not in globals()]

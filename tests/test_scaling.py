@@ -10,17 +10,12 @@ from docktide.operators import feeds, fetches, messages
 from docktide.operators.dimension import latest_info, station_changes
 from docktide.operators.fact import build_fact
 from docktide.operators.joins import join_as_of, join_current
-from docktide.plans import inputs
+from docktide.plans import indicators, inputs, monitoring, reports
 from docktide.plans.catalog import named_plans
 from tests.builders import T0, call, calls, document, listing, raw_info
 from tests.comparison import data_dir
 
-PLANS = named_plans()
-READ_ONLY = [
-    name
-    for name, plan in PLANS.items()
-    if plan.__module__.endswith(("reports", "indicators", "monitoring"))
-]
+PLANS = named_plans(reports, indicators, monitoring)
 
 
 def explained(rows) -> str:
@@ -44,7 +39,7 @@ def configured(spark, settings):
             spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", PLANS)
 def test_no_python_no_cross_join_and_no_forced_broadcast(spark, name):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("EvalPython|InPandas|Cartesian|Broadcast", plan_of(spark, name))
