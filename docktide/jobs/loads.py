@@ -6,7 +6,7 @@ Applying the same load twice changes nothing, so a stream can retry a batch that
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.operators import daily, dimension, feeds, hourly, messages
@@ -49,12 +49,12 @@ def add_to_hourly(warehouse: Warehouse, fact: DataFrame, load_id: str, as_of: da
 
     Each hourly row remembers the last load added to it, so the latest load can be retried.
     """
-    key = list(hourly.KEY)
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        pending = new.join(stored.where(F.col("last_load_id") == load_id), key, "left_anti")
-        combined = hourly.combine_hourly(stored.select(*new.columns).unionByName(pending), as_of)
-        return combined.withColumn("last_load_id", F.lit(load_id))
+    def merge(stored: Column, new: Column) -> Column:
+        measures = hourly.combined_measures(stored, new)
+        columns = warehouse.hourly.spec.stored_schema
+        combined = F.struct(*(measures.get(name, new[name]).alias(name) for name in columns))
+        return F.when(stored["last_load_id"] == load_id, stored).otherwise(combined)
 
     hours = hourly.hourly_stats(fact, as_of).withColumn("last_load_id", F.lit(load_id))
     warehouse.hourly.upsert(hours, merge)

@@ -11,6 +11,7 @@ from docktide.operators.dimension import build_dimension, current_versions
 from docktide.operators.fact import build_fact, first_day
 from docktide.operators.hourly import hourly_stats
 from docktide.session import run_together
+from docktide.sources.table import Table
 from docktide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,24 +52,24 @@ def rebuild_warehouse(
     register_views(warehouse)
 
 
-def refresh_summary(
-    warehouse: Warehouse,
-    as_of: datetime,
-    scored: bool = False,
-    fact: DataFrame | None = None,
-    stations: DataFrame | None = None,
-) -> int:
+def refresh_summary(warehouse: Warehouse, as_of: datetime, scored: bool = False) -> int:
     """Replace the plain or the scored summary, and return the number of stations written.
 
-    The readings and names come from the warehouse, unless `fact` and `stations` are given.
+    The plain one reads only the hourly table, which makes it cheap enough for every scheduled run.
+    Scores need the readings themselves.
     """
-    if fact is None:
-        fact = warehouse.fact.read(since=first_day(as_of, summary.PERIOD_DAYS))
-    if stations is None:
-        stations = current_versions(warehouse.dimension.read())
-    table = warehouse.scored_summary if scored else warehouse.summary
-    summarise = summary.scored_summary if scored else summary.station_summary
-    table.replace(summarise(fact, stations, as_of))
+    since = first_day(as_of, summary.PERIOD_DAYS)
+    stations = current_versions(warehouse.dimension.read())
+    if scored:
+        rows = summary.scored_summary(warehouse.fact.read(since), stations, as_of)
+        return store_summary(warehouse.scored_summary, rows)
+    rows = summary.summary_of_hours(warehouse.hourly.read(since), stations, as_of)
+    return store_summary(warehouse.summary, rows)
+
+
+def store_summary(table: Table, rows: DataFrame) -> int:
+    """Replace a whole summary table, and report the number of stations written."""
+    table.replace(rows)
     written = table.read().count()
     logger.info("%s now holds %d stations", table.spec.name, written)
     return written

@@ -38,13 +38,13 @@ MEANS = {
     "avg_occupancy_rate": "occupancy_rate",
     "avg_availability_rate": "availability_rate",
 }
-_SUMS = {
+_STATE_COUNTS = {
     "minutes_empty": "is_empty",
     "minutes_full": "is_full",
     "minutes_critical": "is_critical",
     "minutes_operational": "is_operational",
-    **{f"total_{source}": source for source in MEANS.values()},
 }
+_SUMS = _STATE_COUNTS | {f"total_{source}": source for source in MEANS.values()}
 _MINIMA = {
     "min_bikes_available": BIKES,
     "min_docks_available": DOCKS,
@@ -82,7 +82,12 @@ def hourly_stats(fact: DataFrame, as_of: datetime) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct(BIKES, "count"))).alias("bike_histogram"))
     )
     hours = _totals(fact).join(histograms, ["station_id", "hour_number"], "left")
-    return _with_median(_finished(with_hour_timestamp(hours)), as_of)
+    return _finished(with_hour_timestamp(hours)).withColumns(
+        {
+            "median_bikes_available": _median(F.col("bike_histogram"), F.col("nb_measurements")),
+            "computed_at": clock.time_literal(as_of),
+        }
+    )
 
 
 def hourly_partials(fact: DataFrame, *split_by: str) -> DataFrame:
@@ -97,30 +102,38 @@ def _totals(fact: DataFrame, *split_by: str) -> DataFrame:
     )
 
 
-def merge_hourly(partials: DataFrame, *further_measures: Column) -> DataFrame:
+def merge_hourly(partials: DataFrame) -> DataFrame:
     """Fold partial rows into one row per station and hour; `partial_rows` says how many."""
     merged = partials.groupBy(*KEY).agg(
         F.count("*").alias("partial_rows"),
         F.sum("nb_measurements").alias("nb_measurements"),
         *(fold(name).alias(name) for fold, group in _FOLDS for name in group),
-        *further_measures,
     )
     return _finished(merged)
 
 
-def combine_hourly(hourly: DataFrame, as_of: datetime) -> DataFrame:
-    """Combine `hourly_stats` rows of one station and hour, as if built from all their readings."""
-    readings = F.col("nb_measurements")
-    totals = {f"total_{source}": F.col(name) * readings for name, source in MEANS.items()}
-    for source in _MEANS_OF_COUNTS.values():
-        totals[f"total_{source}"] = F.rint(totals[f"total_{source}"])
+def combined_measures(one: Column, other: Column) -> dict[str, Column]:
+    """The joint measures of two `hourly_stats` rows of the same hour, given as structs."""
+    readings = one["nb_measurements"] + other["nb_measurements"]
 
-    def add(one: Column, other: Column) -> Column:
-        return F.map_zip_with(one, other, lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    def total(row: Column, mean: str) -> Column:
+        product = row[mean] * row["nb_measurements"]
+        return F.rint(product) if mean in _MEANS_OF_COUNTS else product
 
-    empty = F.create_map().cast("map<int,bigint>")
-    histogram = F.aggregate(F.collect_list("bike_histogram"), empty, add).alias("bike_histogram")
-    return _with_median(merge_hourly(hourly.withColumns(totals), histogram), as_of)
+    histogram = F.map_zip_with(
+        one["bike_histogram"],
+        other["bike_histogram"],
+        lambda _, some, more: F.zeroifnull(some) + F.zeroifnull(more),
+    )
+    return {
+        "nb_measurements": readings,
+        "bike_histogram": histogram,
+        "median_bikes_available": _median(histogram, readings),
+        **{name: (total(one, name) + total(other, name)) / readings for name in MEANS},
+        **{name: one[name] + other[name] for name in _STATE_COUNTS},
+        **{name: F.least(one[name], other[name]) for name in _MINIMA},
+        **{name: F.greatest(one[name], other[name]) for name in _MAXIMA},
+    }
 
 
 def _finished(totals: DataFrame) -> DataFrame:
@@ -138,18 +151,24 @@ def _finished(totals: DataFrame) -> DataFrame:
     ).drop(*(f"total_{source}" for source in MEANS.values()))
 
 
-def _with_median(hourly: DataFrame, as_of: datetime) -> DataFrame:
+def _median(histogram: Column, readings: Column) -> Column:
     """Walk up the histogram to the two middle readings, which coincide for an odd count."""
-    median = """
-        aggregate(
-            sort_array(map_entries(bike_histogram)),
-            named_struct('seen', 0L, 'low', 0, 'high', 0),
-            (so_far, bar) -> named_struct(
-                'seen', so_far.seen + bar.value,
-                'low', IF(2 * so_far.seen < nb_measurements, bar.key, so_far.low),
-                'high', IF(2 * so_far.seen <= nb_measurements, bar.key, so_far.high)),
-            middle -> (CAST(middle.low AS DOUBLE) + middle.high) / 2)
-    """
-    return hourly.drop("partial_rows").withColumns(
-        {"median_bikes_available": F.expr(median), "computed_at": clock.time_literal(as_of)}
+
+    def position(ahead: Column, low: Column, high: Column) -> Column:
+        return F.struct(ahead.alias("ahead"), low.alias("low"), high.alias("high"))
+
+    def advance(at: Column, bar: Column) -> Column:
+        """`ahead` is twice the number of readings that are left before the middle."""
+        ahead, bikes = at["ahead"], bar["key"]
+        return position(
+            ahead - bar["value"] * 2,
+            F.when(ahead > 0, bikes).otherwise(at["low"]),
+            F.when(ahead >= 0, bikes).otherwise(at["high"]),
+        )
+
+    return F.aggregate(
+        F.sort_array(F.map_entries(histogram)),
+        position(readings, F.lit(0), F.lit(0)),
+        advance,
+        lambda middle: middle["low"] / 2 + middle["high"] / 2,
     )

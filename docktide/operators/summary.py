@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.functions import ColumnOrName, clock, flag
 from docktide.operators.daily import MINUTES_PER_DAY
-from docktide.operators.fact import BIKES, DOCKS, last_days
+from docktide.operators.fact import BIKES, DOCKS, first_day, last_days
 from docktide.operators.joins import with_station_name
 
 PERIOD_DAYS = 30
@@ -41,7 +41,11 @@ def station_totals(fact: DataFrame) -> DataFrame:
         F.sum("is_operational").alias("operational"),
         F.count_if(can_serve).alias("serving"),
     )
+    reliability = F.sum("serving") * 100 / F.sum("readings")
+    return _totals_of_days(days, reliability.alias("reliability_score"))
 
+
+def _totals_of_days(days: DataFrame, *further: Column) -> DataFrame:
     def mean_bikes(weekend: int) -> Column:
         chosen = clock.is_weekend("measurement_date") == weekend
         return F.sum(F.when(chosen, F.col("bikes"))) / F.sum(F.when(chosen, F.col("readings")))
@@ -60,10 +64,10 @@ def station_totals(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("empty") > 0).alias("distinct_days_empty"),
         F.count_if(F.col("full") > 0).alias("distinct_days_full"),
         (F.sum("operational") / readings).alias("avg_operational_rate"),
-        (F.sum("serving") * 100 / readings).alias("reliability_score"),
         F.min("measurement_date").alias("first_seen"),
         F.max("measurement_date").alias("last_seen"),
         F.count("*").alias("nb_days_active"),
+        *further,
     )
 
 
@@ -76,8 +80,29 @@ def station_summary(
     count readings. `station_scores` has the true counts of days.
     """
     totals = station_totals(last_days(fact, as_of, days))
-    placeholders = {name: F.lit(value) for name, value in PLACEHOLDERS.items()}
-    return _published(totals.withColumns(placeholders), stations, as_of)
+    return _published(_with_placeholders(totals), stations, as_of)
+
+
+def summary_of_hours(
+    hourly: DataFrame, stations: DataFrame, as_of: datetime, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """The same rows as `station_summary`, from the far smaller hourly table."""
+    readings = F.col("nb_measurements")
+    station_days = (
+        hourly.where(F.col("date") >= first_day(as_of, days))
+        .groupBy("station_id", F.col("date").alias("measurement_date"))
+        .agg(
+            F.sum(readings).alias("readings"),
+            F.sum(F.rint(F.col("avg_bikes_available") * readings)).alias("bikes"),
+            F.sum(F.col("avg_occupancy_rate") * readings).alias("occupancy"),
+            *(F.sum(f"minutes_{state}").alias(state) for state in ("empty", "full", "operational")),
+        )
+    )
+    return _published(_with_placeholders(_totals_of_days(station_days)), stations, as_of)
+
+
+def _with_placeholders(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: F.lit(value) for name, value in PLACEHOLDERS.items()})
 
 
 def scored_summary(

@@ -132,7 +132,7 @@ def station_summary_refresh(
     """Replace the stored per-station summary of the last 30 days."""
     warehouse = inputs.new_warehouse(spark, "summary")
     fact, names = inputs.fact(spark, data_dir), inputs.stations(spark, data_dir, "name")
-    rebuild.refresh_summary(warehouse, as_of, fact=fact, stations=names)
+    rebuild.store_summary(warehouse.summary, summary.station_summary(fact, names, as_of))
     return warehouse.summary.read()
 
 
@@ -142,7 +142,7 @@ def scored_station_summary(
     """Replace the stored summary that has real scores and best hours."""
     warehouse = inputs.new_warehouse(spark, "scored-summary")
     fact, names = inputs.fact(spark, data_dir), inputs.stations(spark, data_dir, "name")
-    rebuild.refresh_summary(warehouse, as_of, scored=True, fact=fact, stations=names)
+    rebuild.store_summary(warehouse.scored_summary, summary.scored_summary(fact, names, as_of))
     return warehouse.scored_summary.read().select(
         "station_id",
         "station_name",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from docktide.functions import clock
+from docktide.functions import clock, evaluated_once
 from docktide.schemas import Schema, ddl
 from docktide.session import cached
 from docktide.sources import files
@@ -25,7 +25,7 @@ SHARDS = 8
 _PARTITION_TYPES: Schema = {"month": "int", "shard": "int", "load_id": "string"}
 
 Partition = Mapping[str, int | str | date]
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Merge = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -148,20 +148,25 @@ class Table:
     def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
         """Insert rows or replace those of the same key, rewriting only the partitions they touch.
 
-        With `merge`, what gets stored is `merge(stored rows of those keys, rows)`.
+        With `merge`, a key that is already there gets `merge(stored, new)`. Both arguments and the
+        result are structs of all stored columns.
         """
         if not self.create().partition_values():
             self.replace_partitions(rows)
             return
-        key = list(self.spec.key)
-        with cached(self._as_stored(rows)) as rows:
-            touched = self.partitions_of(rows)
-            if not touched:
-                return
-            stored, keys = self.scan_partitions(touched), rows.select(*key)
-            changed = merge(stored.join(keys, key, "left_semi"), rows) if merge else rows
-            untouched = stored.join(keys, key, "left_anti")
-            self.replace_partitions(untouched.unionByName(self._as_stored(changed)))
+
+        def packed(side: DataFrame, name: str) -> DataFrame:
+            return side.select(*self.spec.key, F.struct("*").alias(name))
+
+        stored, new = F.col("stored"), F.col("new")
+        merged = F.when(stored.isNotNull() & new.isNotNull(), merge(stored, new)) if merge else new
+        with cached(self._as_stored(rows)) as incoming:
+            if touched := self.partitions_of(incoming):
+                pairs = packed(self.scan_partitions(touched), "stored").join(
+                    packed(incoming, "new"), list(self.spec.key), "full"
+                )
+                result = evaluated_once(F.coalesce(merged, new, stored)).alias("row")
+                self.replace_partitions(pairs.select(result).select("row.*"))
 
     def kept_from(self) -> date | None:
         """The first date that has not expired, or None if nothing ever has."""

@@ -74,7 +74,7 @@ def start_distinct_reports(
 
     def add_new(batch: Batch) -> None:
         before = newest.before(batch)
-        reports = timeline.latest_version(batch.rows, REPORT_KEY, REPORT_VALUES)
+        reports = batch.rows.dropDuplicates(REPORT_KEY)
         dated = join_current(reports, before).withColumn("measurement_date", day)
         with cached(dated.where(~reported.eqNullSafe(F.col("newest")))) as unsettled:
             is_older = F.coalesce(reported < F.col("newest"), F.lit(False))

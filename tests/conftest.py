@@ -6,11 +6,11 @@ from docktide.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session whose time zone is far from UTC, to show that nothing depends on it."""
+    """A local session that retries a failed task, in a time zone that no result may depend on."""
     session = build_session(
         "docktide tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",

@@ -1,8 +1,10 @@
-"""Stop a job right after one of its writes, as a crash would."""
+"""Faults to inject: a job that stops right after a write, and tasks that die halfway."""
 
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from docktide.sources.table import Table
 
@@ -20,3 +22,14 @@ def crash_after_writing(*table_names: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Table, "_write", write_then_fail)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task fails after handing them on."""
+
+    def hand_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    return rows.mapInArrow(hand_on_then_fail, rows.schema)

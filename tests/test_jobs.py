@@ -12,11 +12,12 @@ from docktide.jobs import gate, loads, maintenance, rebuild, retention, schedule
 from docktide.operators import quality
 from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import build_dimension
+from docktide.operators.hourly import hourly_stats
 from docktide.operators.messages import decode_messages
 from tests import builders
 from tests.builders import DAY, DAY0, NOW, T0, listing, raw_info, raw_status, reading, values
 from tests.comparison import assert_same_rows
-from tests.faults import crash_after_writing
+from tests.faults import crash_after_writing, failing_once
 
 
 def files_of(table, month="*"):
@@ -75,6 +76,17 @@ def test_a_load_recomputes_only_the_days_it_touches(spark, warehouse):
     assert values(daily, "computed_at", "estimated_rotations") == [*[(earlier, 0)] * 2, (NOW, 16)]
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_rows(spark, warehouse):
+    rows = [reading(str(n % 5), T0 + n * 7_000, n % 7) for n in range(60)]
+    for load_id in ("first", "second"):
+        fact = failing_once(builders.fact_of(spark, rows).coalesce(2))
+        warehouse.fact.append(fact, load_id)
+        loads.add_to_hourly(warehouse, fact, load_id, NOW)
+    expected = builders.fact_of(spark, rows * 2)
+    assert_same_rows(warehouse.fact.read(), expected)
+    assert_same_rows(warehouse.hourly.read(), hourly_stats(expected, NOW).select(*schemas.HOURLY))
+
+
 @settings(database=None, max_examples=2_000)
 @given(st.dates(date(2020, 1, 1), date(2025, 12, 31)), st.integers(1, 14))
 def test_the_first_kept_day_is_where_adding_months_passes_the_date(as_of, months):
@@ -132,7 +144,8 @@ def test_a_replay_repairs_its_months_and_leaves_the_others_alone(spark, warehous
 
 def test_a_refresh_drops_stations_that_left_the_period(spark, warehouse):
     warehouse.create_tables()
-    warehouse.fact.replace(builders.fact_of(spark, [reading(), reading("2", T0 - 30 * DAY)]))
+    fact = builders.fact_of(spark, [reading(), reading("2", T0 - 30 * DAY)])
+    warehouse.hourly.replace(hourly_stats(fact, NOW))
     assert rebuild.refresh_summary(warehouse, NOW) == 2
     assert rebuild.refresh_summary(warehouse, NOW + timedelta(days=1)) == 1
 

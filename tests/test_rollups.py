@@ -2,13 +2,15 @@ import random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
-from docktide import schemas
 from docktide.operators import hourly, reports, summary
 from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import latest_info
+from docktide.plans.inputs import AS_OF
 from tests.builders import DAY, HOUR, NOW, T0, fact_of, listing, raw_info, reading, records, values
 from tests.comparison import assert_same_rows
+from tests.odd_extracts import OddRows
 
 FILLING = [
     reading(time=T0 + 8 * HOUR + 60 * index, bikes=bikes, docks=20 - bikes)
@@ -44,10 +46,25 @@ def test_combining_hours_equals_building_them_at_once(spark):
         reading(draw.choice("ab"), T0 + draw.randrange(3 * HOUR), *draw.choices(range(9), k=2))
         for _ in range(120)
     ]
-    parts = [hourly.hourly_stats(fact_of(spark, part), NOW) for part in (rows[:7], rows[7:])]
+    one, other = (
+        hourly.hourly_stats(fact_of(spark, part), NOW).withColumn(name, F.struct("*"))
+        for name, part in (("one", rows[:41]), ("other", rows[41:]))
+    )
+    pairs = one.join(other, list(hourly.KEY)).select(*hourly.KEY, "one", "other")
+    measures = hourly.combined_measures(F.col("one"), F.col("other"))
+    bars = F.to_json(F.sort_array(F.map_entries("bike_histogram")))
+    combined, at_once = (
+        hours.withColumn("bike_histogram", bars).select(*hourly.KEY, *measures)
+        for hours in (pairs.withColumns(measures), hourly.hourly_stats(fact_of(spark, rows), NOW))
+    )
+    assert_same_rows(combined, at_once)
+
+
+def test_the_summary_of_hours_equals_the_summary_of_readings(spark, stations):
+    fact = fact_of(spark, OddRows(seed=3).raw_station_status())
     assert_same_rows(
-        hourly.combine_hourly(parts[0].unionByName(parts[1]), NOW).select(*schemas.HOURLY),
-        hourly.hourly_stats(fact_of(spark, rows), NOW).select(*schemas.HOURLY),
+        summary.summary_of_hours(hourly.hourly_stats(fact, AS_OF), stations, AS_OF),
+        summary.station_summary(fact, stations, AS_OF),
     )
 
 

@@ -27,7 +27,7 @@ def polls(spark, tmp_path):
 
 def scattered_readings(count):
     draw = random.Random(10)
-    times = (0, T0 - 90 * DAY, T0, T0 + 7, T0 + HOUR, T0 + 900 * DAY)
+    times = (-(2**62), 0, T0 - 90 * DAY, T0, T0 + 7, T0 + HOUR, T0 + 900 * DAY, T0 * 1000)
     return [reading(draw.choice("ab"), draw.choice(times), draw.randrange(9)) for _ in range(count)]
 
 
