@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docktide import schemas
 from docktide.functions import clock
-from docktide.jobs import gate, loads, maintenance, rebuild, retention, scheduled
+from docktide.jobs import compaction, gate, loads, maintenance, rebuild, retention, scheduled
 from docktide.operators.dimension import current_versions
 from docktide.operators.feeds import TOPICS
 from docktide.operators.fetches import run_report
@@ -54,6 +54,14 @@ _OPTIONS = {
         "choices": ("fact", "hourly", "closed-hours", "reports", "live-state", "changes", "alerts")
     },
 }
+_STREAM_TABLES = (
+    closed_hours.CLOSED_HOURS,
+    closed_hours.UNTIMELY_READINGS,
+    stations.REPORTS,
+    stations.LIVE_STATE,
+    stations.STATE_CHANGES,
+    alerts.FIRED_ALERTS,
+)
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {}
 
 
@@ -196,10 +204,19 @@ def _replay(spark: SparkSession, options: Options) -> None:
     maintenance.month_totals(warehouse).orderBy("month").show(options.rows)
 
 
+@_command("compact", "--warehouse", "--months")
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small loads of months of the raw tables, the fact and the fetch log."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in (*retention.expiring_tables(warehouse), warehouse.fetch_log):
+        for month in options.months if table.exists() else ():
+            compaction.compact_month(warehouse, table, month)
+
+
 @_command("sql", "statement", "--warehouse", "--output", "--rows")
 def _sql(spark: SparkSession, options: Options) -> None:
     """Query the warehouse with Spark SQL."""
-    rebuild.register_views(Warehouse(spark, options.warehouse))
+    rebuild.register_views(Warehouse(spark, options.warehouse), *_STREAM_TABLES)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -264,7 +281,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"docktide {options.command}")
     try:
         run(spark, options)
-    except CommandFailed as failure:
+    except (CommandFailed, FileExistsError, FileNotFoundError) as failure:
         logger.error("%s", failure)
         return 1
     return 0

@@ -11,7 +11,7 @@ from docktide.operators.dimension import build_dimension, current_versions
 from docktide.operators.fact import build_fact, first_day
 from docktide.operators.hourly import hourly_stats
 from docktide.session import run_together
-from docktide.sources.table import Table
+from docktide.sources.table import Table, TableSpec
 from docktide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -75,12 +75,12 @@ def store_summary(table: Table, rows: DataFrame) -> int:
     return written
 
 
-def register_views(warehouse: Warehouse) -> None:
+def register_views(warehouse: Warehouse, *further: TableSpec) -> None:
     """Make the existing tables, and the two views of raw status, available to SQL by name.
 
     Views see the files that are there now; register them again after a load.
     """
-    for table in warehouse.tables:
+    for table in (*warehouse.tables, *map(warehouse.table, further)):
         if table.exists():
             table.read().createOrReplaceTempView(table.spec.name)
     if warehouse.raw_status.exists():

@@ -80,7 +80,7 @@ class Table:
         if not self.exists():
             if not files.is_vacant(self.spark, self.path):
                 raise FileExistsError(f"{self.path} holds files that are not a docktide table")
-            self._declare(kept_from=None)
+            self._declare()
         files.make_folder(self.spark, self.path)
         return self
 
@@ -126,7 +126,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content. They must not be read from the table."""
         self._write(self._laid_out(rows), "static")
-        self._declare(kept_from=None)
+        self._declare()
 
     def replace_month(self, month: int, rows: DataFrame) -> None:
         """Make these rows the whole content of their month. They must not be read from it."""
@@ -134,6 +134,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make these rows the whole content of the partitions in which they belong."""
+        self.create()._available()
         self._write(self._laid_out(rows), "dynamic")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
@@ -170,21 +171,39 @@ class Table:
 
     def kept_from(self) -> date | None:
         """The first date that has not expired, or None if nothing ever has."""
+        day = self._available()["kept_from"]
+        return day and date.fromisoformat(day)
+
+    def expire_before(self, day: date) -> None:
+        """Detach everything before a date, as dropping partitions of an external table does."""
+        self._declare(kept_from=max(day, self.kept_from() or day))
+
+    def month_in_rewrite(self) -> int | None:
+        """The month that is being rewritten from a copy, if any."""
+        return self._declaration()["in_rewrite"]
+
+    def mark_rewrite(self, month: int | None) -> None:
+        """Refuse reads and appends while a month is incomplete; None allows them again."""
+        self._declare(self._declaration()["kept_from"], in_rewrite=month)
+
+    def _declaration(self) -> dict:
         text = files.read_text(self.spark, self._declaration_path)
         if text is None:
             raise FileNotFoundError(f"there is no docktide table at {self.path}")
         declaration = json.loads(text)
         if declaration["columns"] != self.spec.stored_schema:
             raise ValueError(f"{self.path} was created with other columns than are now declared")
-        return declaration["kept_from"] and date.fromisoformat(declaration["kept_from"])
+        return declaration
 
-    def expire_before(self, day: date) -> None:
-        """Detach everything before a date, as dropping partitions of an external table does."""
-        self._declare(max(day, self.kept_from() or day))
+    def _available(self) -> dict:
+        declaration = self._declaration()
+        if month := declaration["in_rewrite"]:
+            raise RuntimeError(f"the compaction of month {month} in {self.path} must finish first")
+        return declaration
 
-    def _declare(self, kept_from: date | None) -> None:
-        declaration = {"columns": self.spec.stored_schema, "kept_from": kept_from}
-        text = json.dumps(declaration, default=str)
+    def _declare(self, kept_from: date | str | None = None, in_rewrite: int | None = None) -> None:
+        state = {"kept_from": kept_from, "in_rewrite": in_rewrite}
+        text = json.dumps({"columns": self.spec.stored_schema, **state}, default=str)
         if text != files.read_text(self.spark, self._declaration_path):
             files.write_text(self.spark, self._declaration_path, text)
 

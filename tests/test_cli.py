@@ -3,7 +3,6 @@ import json
 import pytest
 
 from docktide.cli import main
-from docktide.streaming.stations import STATE_CHANGES
 from tests.builders import INFO_URL, call, document, raw_status, reading, values
 from tests.comparison import data_dir
 
@@ -29,6 +28,7 @@ def test_a_rebuilt_warehouse_can_be_checked_queried_and_maintained(spark, run, t
 
     for command in ("summary --scored", "daily", "replay --months 202503", "purge"):
         assert run(*command.split(), *now) == 0
+    assert run("compact", "--months", 202504, 209901) == 0
     assert run("stats", *now) == 0
     printed = capsys.readouterr().out
     assert "stations written" in printed and "reclaimable" in printed and "fact_rows" in printed
@@ -47,10 +47,12 @@ def test_produce_then_consume(run, warehouse, tmp_path):
     assert run("scheduled", "--archive", archive) == 1
 
 
-def test_watch(spark, run, warehouse, tmp_path):
+def test_a_watched_stream_can_be_queried(spark, run, tmp_path):
     raw_status(spark, [reading(bikes=0)]).write.parquet(str(tmp_path / "polls"))
     assert run("watch", "changes", "--source", tmp_path / "polls") == 0
-    assert values(warehouse.table(STATE_CHANGES).read(), "new_state") == [("empty",)]
+    assert run("sql", "SELECT * FROM station_state_changes", "--output", tmp_path / "seen") == 0
+    assert values(spark.read.parquet(str(tmp_path / "seen")), "new_state") == [("empty",)]
+    assert run("stats") == 1
 
 
 def test_plans_are_listed_and_take_a_time(spark, tmp_path, capsys):

@@ -8,12 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docktide import schemas
-from docktide.jobs import gate, loads, maintenance, rebuild, retention, scheduled
+from docktide.jobs import compaction, gate, loads, maintenance, rebuild, retention, scheduled
 from docktide.operators import quality
 from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import build_dimension
 from docktide.operators.hourly import hourly_stats
 from docktide.operators.messages import decode_messages
+from docktide.sources.table import Table
 from tests import builders
 from tests.builders import DAY, DAY0, NOW, T0, listing, raw_info, raw_status, reading, values
 from tests.comparison import assert_same_rows
@@ -142,6 +143,32 @@ def test_a_replay_repairs_its_months_and_leaves_the_others_alone(spark, warehous
     assert [files_of(table, 202311) for table in derived] == november
 
 
+def test_compaction_keeps_every_row_through_a_stop_and_a_retried_batch(spark, warehouse):
+    table, load = warehouse.fact, builders.fact_of(spark, [reading(), reading(time=0)])
+    for number in range(8, 12):
+        table.append(load, f"stream-{number}")
+    before, untouched = table.read().toArrow(), files_of(table, 197001)
+
+    replace_month = Table.replace_month
+
+    def lose_the_month(self, month, rows):
+        replace_month(self, month, rows.limit(1))
+        raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Table, "replace_month", lose_the_month)
+        compaction.compact_month(warehouse, table, 202311)
+    for use in (table.read, lambda: table.append(load, "stream-12")):
+        with pytest.raises(RuntimeError, match="must finish"):
+            use()
+
+    compaction.compact_month(warehouse, table, 202311)
+    assert table.partition_values({"month": 202311}) == ["bulk", "stream-11"]
+    assert files_of(table, 197001) == untouched
+    table.append(load, "stream-11")
+    assert_same_rows(table.read(), before)
+
+
 def test_a_refresh_drops_stations_that_left_the_period(spark, warehouse):
     warehouse.create_tables()
     fact = builders.fact_of(spark, [reading(), reading("2", T0 - 30 * DAY)])
