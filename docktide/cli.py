@@ -45,6 +45,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the folder in which Parquet files land"},
     "--scored": {"action": "store_true", "help": "refresh the summary that has real scores"},
     "--keep-months": {"type": int, "default": retention.RETENTION_MONTHS},
+    "--copy-to": {"help": "a new folder that also gets a copy of the kept rows"},
     "--months": {"type": int, "nargs": "+", "required": True, "help": "such as 202502 202503"},
     "--output": {"help": "a new folder for the whole result; otherwise its first rows are shown"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -185,7 +186,7 @@ def _stats(spark: SparkSession, options: Options) -> None:
     scheduled.statistics(Warehouse(spark, options.warehouse), _now(options)).show(vertical=True)
 
 
-@_command("purge", "--warehouse", "--as-of", "--keep-months", "--rows")
+@_command("purge", "--warehouse", "--as-of", "--keep-months", "--copy-to", "--rows")
 def _purge(spark: SparkSession, options: Options) -> None:
     """Expire old raw and fact rows, and list the folders that can then be removed."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -194,6 +195,8 @@ def _purge(spark: SparkSession, options: Options) -> None:
     for table in retention.expiring_tables(warehouse):
         for folder in retention.reclaimable_folders(table):
             print("reclaimable", folder)
+    if options.copy_to:
+        retention.copy_kept(warehouse, Warehouse(spark, options.copy_to))
 
 
 @_command("replay", "--warehouse", "--months", "--as-of", "--rows")

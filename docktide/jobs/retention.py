@@ -3,7 +3,8 @@
 Expiry costs no more than the month in which the cutoff falls. Loads that straddle the cutoff are
 rewritten with their kept rows, and wholly expired partitions are detached from the table, as they
 would be from an external table. The job deletes no folder: `reclaimable_folders` names the detached
-ones, for the storage's lifecycle rules or an operator to remove.
+ones, for the storage's lifecycle rules or an operator to remove. Where that is not possible,
+`copy_kept` writes the tables anew without them.
 """
 
 from datetime import date, timedelta
@@ -66,6 +67,14 @@ def _purge_table(table: Table, cutoff: date) -> DataFrame:
     return months.select(name.alias("table_name"), "*", dropped.alias("rows_dropped"))
 
 
+def copy_kept(warehouse: Warehouse, target: Warehouse) -> None:
+    """Write the kept rows of the expiring tables to another warehouse, with no expired file."""
+    if any(table.exists() for table in expiring_tables(target)):
+        raise FileExistsError(f"{target.root} already holds raw or fact tables")
+    for table in expiring_tables(warehouse):
+        target.table(table.spec).replace(table.scan())
+
+
 def reclaimable_folders(table: Table) -> list[str]:
     """The folders of a table that hold nothing but expired rows."""
     kept_from = table.kept_from()

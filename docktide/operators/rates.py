@@ -71,7 +71,7 @@ def sliding_rates(
         "increase",
         f"tick * {step * _MICROS} AS range_end",
         "(last_at - first_at) / 1e6 AS span",
-        "span / (samples - 1) AS gap",
+        "try_divide(span, samples - 1) AS gap",
         "IF(increase > 0, span * first_value / increase, NULL) AS to_zero",
         f"least((first_at - range_end + {width * _MICROS}) / 1e6, to_zero) AS to_start",
         "(range_end - last_at) / 1e6 AS to_end",
@@ -85,7 +85,7 @@ def sliding_rates(
         "timestamp_micros(range_end) AS eval_time",
         "samples",
         "increase",
-        f"increase * (span + {before} + {after}) / span / {width} AS rate",
+        f"try_divide(increase * (span + {before} + {after}), span) / {width} AS rate",
     )
 
 

@@ -85,7 +85,11 @@ def _routes(stations: DataFrame, longest_ride: float) -> DataFrame:
 
 
 def _fitted(routes: DataFrame, passes: int) -> DataFrame:
-    """Scale the routes' `bikes` towards the counts at both ends, and never beyond them."""
+    """Scale the routes' `bikes` towards the counts at both ends, and never beyond them.
+
+    Each end's factors are found with the other end's applied. The last step meets the arrivals, and
+    origins that would then give more bikes than they did are cut back.
+    """
     fitted = routes = materialize(routes)
     for end in [*_COUNT_AT] * passes:
         before, factors = fitted, _factors(fitted, end)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from docktide.sources import files
 
+_SMALLEST_FILE_ROWS = 20_000
+
 
 def deliveries(rows: DataFrame, time: Column, root: str, count: int = 2) -> Iterator[DataFrame]:
     """Land all rows, unchanged, in `count` deliveries of about equal size in a folder under `root`.
@@ -16,9 +18,11 @@ def deliveries(rows: DataFrame, time: Column, root: str, count: int = 2) -> Iter
     """
     spark, waiting, landing = rows.sparkSession, f"{root}/waiting", f"{root}/landing"
     fractions = [(index + 1) / count for index in range(count)]
-    ends = rows.agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
-    delivery = sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    ends, total = rows.agg(F.percentile_approx(time, fractions, 100), F.count("*")).first()
+    delivery = sum(((time > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    rows_per_core = total // (count * spark.sparkContext.defaultParallelism)
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", max(rows_per_core, _SMALLEST_FILE_ROWS)).parquet(waiting)
 
     files.make_folder(spark, landing)
     for index in range(count):

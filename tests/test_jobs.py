@@ -15,6 +15,7 @@ from docktide.operators.dimension import build_dimension
 from docktide.operators.hourly import hourly_stats
 from docktide.operators.messages import decode_messages
 from docktide.sources.table import Table
+from docktide.sources.warehouse import Warehouse
 from tests import builders
 from tests.builders import DAY, DAY0, NOW, T0, listing, raw_info, raw_status, reading, values
 from tests.comparison import assert_same_rows
@@ -99,7 +100,7 @@ def test_the_first_kept_day_is_where_adding_months_passes_the_date(as_of, months
     assert expiry(kept - timedelta(days=1)) <= as_of < expiry(kept)
 
 
-def test_a_purge_keeps_exactly_the_unexpired_rows(spark, warehouse):
+def test_a_purge_keeps_exactly_the_unexpired_rows(spark, warehouse, tmp_path):
     loaded = {"gone": [(7, 31), (8, 2)], "mixed": [(8, 28), (8, 31)], "kept": [(8, 29), (9, 1)]}
     table = warehouse.raw_status
     for load_id, days in loaded.items():
@@ -118,6 +119,12 @@ def test_a_purge_keeps_exactly_the_unexpired_rows(spark, warehouse):
     assert_same_rows(spark.read.parquet(*remaining).select(*schemas.RAW_STATUS), table.read())
     assert table.read().count() == 3 and files_of(table, 202309) == september
 
+    target = Warehouse(spark, str(tmp_path / "copy"))
+    retention.copy_kept(warehouse, target)
+    assert spark.read.parquet(target.raw_status.path).count() == 3
+    with pytest.raises(FileExistsError):
+        retention.copy_kept(warehouse, warehouse)
+
     assert values(retention.purge(warehouse, date(2024, 2, 28)), "rows_dropped") == [(0,), (0,)]
     retention.purge(warehouse, date(2024, 2, 29))
     retention.purge(warehouse, date(2020, 1, 1))
