@@ -33,6 +33,8 @@ _DEFAULTS = {
     # Readings compress to a few bytes each, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A small cached batch should not keep, and write, as many partitions as a large job needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
