@@ -6,11 +6,13 @@ lists only those of attempts that Spark accepted. So a lost or speculative task
 file but cannot damage a listed one, and a folder without a manifest is unfinished.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -121,24 +123,39 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(self._definition)
-        splitter = tokenizer.pre_tokenizer
-        if splitter is None or len(splitter.pre_tokenize_str("two words")) < 2:
-            raise ValueError(f"{tokenizer_file} does not split texts into words")
         self.size = max(tokenizer.get_vocab().values()) + 1
 
+        def ends_word(character: str) -> bool:
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(f"word{character}s")
+            alone = [tokenizer.encode(text, add_special_tokens=False) for text in ("word", character)]
+            joined = tokenizer.encode(f"word{character}", add_special_tokens=False)
+            return parts[0][1] == (0, 4) and joined.ids == alone[0].ids + alone[1].ids
+
+        if tokenizer.pre_tokenizer is None or not ends_word(" "):
+            raise ValueError(f"{tokenizer_file} does not split texts into words")
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = [ord(mark) for mark in punctuation if mark not in added and ends_word(mark)]
+        self._is_mark = np.isin(np.arange(256), marks)
+        self._is_letter = np.isin(np.arange(256), list(ascii_letters.encode()))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts."""
-        return self._memo.joined(*cut(texts, word_ends))
+        return self._memo.joined(*cut(texts, self._word_ends))
+
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(self._is_mark[data[1:]]) + 1
+        return np.concatenate([word_ends(data), marks[self._is_letter[data[marks - 1]]]])
 
     @cached_property
     def _memo(self) -> FragmentMemo:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
         def encode_words(words: list[str]) -> pa.Array:
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            return ragged.lists_of(pa.array(encoding.ids, pa.int32()), offsets)
+            encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
         return FragmentMemo(encode_words)
