@@ -4,17 +4,24 @@ Each applies one operator, with the settings used in production, to its whole ta
 """
 
 import os
+from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docktide.llm import spans
 from docktide.llm.columns import word_count
+from docktide.llm.language_model import score_documents, train_language_model
 from docktide.llm.line_quality import clean_lines
 from docktide.llm.mixing import mix_sources
+from docktide.llm.personal_data import find_personal_data
+from docktide.llm.personal_kinds import BASE_KINDS
+from docktide.llm.secret_scan import GENERIC_RULES, find_secrets
 from docktide.llm.sentence_pieces import encode_pieces
 from docktide.llm.token_counts import count_tokens
 from docktide.llm.token_files import read_token_files, write_token_files
+from docktide.llm.top_k import quantized, top_inner_products
 from docktide.session import apply_defaults, new_work_folder
 
 CONTEXT_TOKENS = 512
@@ -33,6 +40,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model trained on nine tenths of them."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.value.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and byte-level BPE tokens of each document, and whether it overflows the context."""
     counts = count_tokens(read_table(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
@@ -40,6 +64,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the greatest quantized inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", quantized(F.col("embedding"), scale=64))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text again."""
     encoded = encode_pieces(read_table(spark, data_dir), tokenizer_file(PIECE_MODEL))
@@ -64,6 +95,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the rule-based kinds."""
+    found = find_personal_data(read_table(spark, data_dir))
+    return found.select("doc_id", *_span_report(F.col("pii"), BASE_KINDS))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the generic kinds."""
+    found = find_secrets(read_table(spark, data_dir))
+    kinds = [rule.kind for rule in GENERIC_RULES]
+    return found.select("doc_id", *_span_report(F.col("secrets"), kinds))
+
+
+def _span_report(found: Column, base_kinds: Sequence[str]) -> list[Column]:
+    return [
+        *(F.size(spans.of_kinds(found, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(spans.listed(spans.of_kinds(found, *base_kinds)), 256).alias("base_sha256"),
+        spans.listed(found).alias("spans"),
+    ]
+
+
 def mix_by_source(docs: DataFrame) -> DataFrame:
     """Mix documents by words. The sources, in order of name, take `SOURCE_WEIGHTS` in turn."""
     return mix_sources(
