@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm import spans
 from docktide.llm.columns import word_count
+from docktide.llm.jaccard_join import similarity_classes
 from docktide.llm.language_model import score_documents, train_language_model
 from docktide.llm.line_quality import clean_lines
 from docktide.llm.mixing import mix_sources
@@ -140,3 +141,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT_ID)
     stored = read_token_files(spark, folder, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, where sets of five-word shingles link at a similarity of 0.8."""
+    return similarity_classes(read_table(spark, data_dir))
