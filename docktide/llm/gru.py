@@ -64,7 +64,8 @@ class Network:
         """Parameters that ignore the context, and predict each symbol with its given share."""
         flat = np.zeros(sum(map(prod, self._shapes.values())), np.float32)
         weights, random = self.parts(flat), np.random.default_rng(seed)
-        for name in ("embedding", "input", "recurrent"):
+        weights["embedding"][:] = random.normal(0, 0.5, weights["embedding"].shape)
+        for name in ("input", "recurrent"):
             weights[name][:] = random.normal(0, 0.5 / self.hidden**0.5, weights[name].shape)
         weights["class_bias"][:, 0] = np.log(ragged.sums(shares, self._bounds, np.float64))
         weights["symbol_bias"][:, 0] = np.log(shares)

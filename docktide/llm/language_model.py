@@ -52,7 +52,7 @@ class ModelSettings:
     listed_words: int = 1 << 19
     window: int = 16
     merges: int = 4
-    learning_rate: float = 0.02
+    learning_rate: float = 0.04
     seed: int = 0
 
 
