@@ -4,6 +4,8 @@ The bound on a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact ma
 """
 
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 
@@ -93,18 +95,42 @@ class DualTreeSearch:
         exact = np.float64 if queries.root.max_norm * data.root.max_norm < 2**52 else np.int64
         self._left, self._right = queries.vectors.astype(exact), data.vectors.astype(exact)
 
-        pending = [(np.inf, queries.root, data.root)]
+        pending = [(queries.root, [data.root])]
         while pending:
-            bound, group, node = pending.pop()
-            if bound < self.scores[group.rows, -1].min():
-                continue
-            if node.children and (node.radius >= group.radius or not group.children):
-                pairs = [(_bound(group, child), group, child) for child in node.children]
-                pending += sorted(reversed(pairs), key=lambda pair: group.centre @ pair[2].centre)
-            elif group.children:
-                pending += [(_bound(child, node), child, node) for child in group.children]
+            group, nodes = pending.pop()
+            if group.children:
+                nodes = self._narrowed(group, nodes)
+                pending += [(child, nodes) for child in group.children]
             else:
-                self._compare(group.rows, node.rows)
+                self._settle(group, nodes)
+
+    def _narrowed(self, group: Node, nodes: list[Node]) -> list[Node]:
+        """Descend the data tree to the group's scale, and prune the nodes that no query can need.
+
+        A node of more than k points puts a floor under the kth score of every query in the group.
+        """
+        floor, reached, pending = -np.inf, [], list(nodes)
+        for node in pending:
+            low, high = _bounds(group, node)
+            if node.rows.stop - node.rows.start > self._k:
+                floor = max(floor, low)
+            if high >= floor and node.children and node.radius > group.radius:
+                pending += node.children
+            else:
+                reached.append((high, node))
+        return [node for high, node in reached if high >= floor]
+
+    def _settle(self, group: Node, nodes: list[Node]) -> None:
+        """Open the most promising node first, and skip those below the group's worst kth score."""
+        heap, tie_breaker = [], count()
+        while nodes or heap:
+            for node in nodes:
+                heappush(heap, (-(group.centre @ node.centre), next(tie_breaker), node))
+            node, nodes = heappop(heap)[-1], []
+            if _bounds(group, node)[1] >= self.scores[group.rows, -1].min():
+                nodes = node.children
+                if not nodes:
+                    self._compare(group.rows, node.rows)
 
     def _compare(self, group: slice, rows: slice) -> None:
         products = (self._left[group] @ self._right[rows].T).astype(np.int64)
@@ -126,8 +152,8 @@ class DualTreeSearch:
         best_scores[changed], best_ids[changed] = scores[top], ids[top]
 
 
-def _bound(one: Node, other: Node) -> float:
-    """No point of the one node has a greater inner product with a point of the other."""
+def _bounds(one: Node, other: Node) -> tuple[float, float]:
+    """The range in which the inner products between the points of two nodes must lie."""
+    middle, ceiling = one.centre @ other.centre, one.max_norm * other.max_norm
     spread = one.radius * other.centre_norm + other.radius * (one.centre_norm + one.radius)
-    ceiling = one.max_norm * other.max_norm
-    return min(one.centre @ other.centre + spread, ceiling) + _SLACK * ceiling
+    return middle - spread - _SLACK * ceiling, min(middle + spread, ceiling) + _SLACK * ceiling
