@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docktide.llm import ragged
@@ -37,11 +37,14 @@ def unsettled_sets(texts: DataFrame, similarity: Similarity, total_shingles: int
                     needed = similarity.differences(sets.sizes[rows[part.rows]], part.bands) + 1
                     yield _subset_postings(part, keys[part.rows], needed, shards)
 
-    columns = "shard long, code array<int>, key array<long>, band array<byte>, spare array<int>"
-    shared = texts.select("text").mapInArrow(post, columns).groupBy("shard")
-    shared = shared.applyInArrow(_shared_subsets, "key long, band byte, shared long, spare int")
-    totals = shared.groupBy("key", "band").agg((F.sum("shared") > F.min("spare")).alias("unsettled"))
-    return totals.where("unsettled").select("key")
+    # Few subsets are shared, so the counts go back to their sets through fewer shards.
+    set_shards = _shard_count(texts, total_shingles // 32)
+    sets = "shard int, key array<long>, band array<byte>, spare array<int>"
+    postings = texts.select("text").mapInArrow(post, f"{sets}, code array<int>")
+    counts = _per_shard(postings, shards).applyInArrow(
+        lambda shard: _shared_subsets(shard, set_shards), f"{sets}, shared array<long>"
+    )
+    return _per_shard(counts, set_shards).applyInArrow(_overdrawn, "key long")
 
 
 def _subset_postings(
@@ -59,23 +62,38 @@ def _subset_postings(
     spent, repeated = np.flatnonzero(spare < 0), distinct[counts > 1]
     signatures = np.concatenate([part.signatures[is_open], keys[spent].view(np.uint64), repeated])
     rows = np.concatenate([ragged.owners(part.offsets)[is_open], spent, np.full(len(repeated), -1)])
+    codes = _codes(signatures, shards)
     return _by_shard(
-        _codes(signatures, shards),
+        codes >> 32,
         key=np.append(keys, _NOBODY)[rows],
         band=np.append(part.bands, -1).astype(np.int8)[rows],
         spare=np.append(spare, 0).astype(np.int32)[rows],
+        code=codes.astype(np.int32),
     )
 
 
-def _shared_subsets(shard: pa.Table) -> pa.Table:
+def _shared_subsets(shard: pa.Table, set_shards: int) -> pa.Table:
+    """How many of each set's subsets in this shard another set has too."""
     postings, offsets = _by_code(shard)
     keys, starts = postings["key"], offsets[:-1]
     is_shared = np.minimum.reduceat(keys, starts) != np.maximum.reduceat(keys, starts)
     wanted = np.repeat(is_shared, np.diff(offsets)) | (postings["spare"] < 0)
     found = pa.table(postings).filter(wanted & (postings["band"] >= 0))
-    totals = found.group_by(["key", "band"], use_threads=False)
-    totals = totals.aggregate([("code", "count_distinct"), ("spare", "min")])
-    return totals.rename_columns({"code_count_distinct": "shared", "spare_min": "spare"})
+    totals = _per_set(found, "code", "count_distinct")
+    destinations = _codes(totals["key"].view(np.uint64), set_shards) >> 32
+    return pa.table(_by_shard(destinations, **totals))
+
+
+def _overdrawn(shard: pa.Table) -> pa.Table:
+    totals = _per_set(pa.table(_unpacked(shard)), "shared", "sum")
+    return pa.table({"key": totals["key"][totals["shared"] > totals["spare"]]})
+
+
+def _per_set(rows: pa.Table, column: str, total: str) -> dict[str, np.ndarray]:
+    sets = rows.group_by(["key", "band"], use_threads=False)
+    totals = sets.aggregate([("spare", "min"), (column, total)])
+    sources = {"key": "key", "band": "band", "spare": "spare_min", "shared": f"{column}_{total}"}
+    return {name: totals[source].to_numpy() for name, source in sources.items()}
 
 
 def bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -92,14 +110,7 @@ def bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
             held, packs = Sets.of_binary(batch["shingles"]), batch["pack"].to_numpy()
             for pack in np.unique(packs):
                 for part in similarity.partitions(held.take(np.flatnonzero(packs == pack))):
-                    signatures = np.concatenate([part.signatures, part.deletions()])
-                    codes, which = np.unique(_codes(signatures, shards), return_inverse=True)
-                    subsets, deletions = (
-                        np.bincount(own, minlength=len(codes)).astype(np.int32)
-                        for own in np.split(which, [len(part.signatures)])
-                    )
-                    asker = np.full(len(codes), pack)
-                    yield _by_shard(codes, pack=asker, subsets=subsets, deletions=deletions)
+                    yield _signature_counts(part, pack, shards)
 
     def enter(pack: pa.Table, sizes: pa.Table) -> pa.Table:
         held = Sets.of_binary(pack["shingles"].combine_chunks())
@@ -112,14 +123,27 @@ def bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
             table = table.append_column(name, pack[name].take(table["row"]))
         return table.drop_columns("row")
 
-    columns = "shard long, code array<int>, pack array<long>, subsets array<int>, deletions array<int>"
-    sizes = sets.select("pack", "shingles").mapInArrow(count, columns).groupBy("shard")
-    sizes = sizes.applyInArrow(_bucket_sizes, "pack long, code long, subsets long, deletions long")
+    columns = "shard int, code array<int>, pack array<long>, subsets array<int>, deletions array<int>"
+    counts = _per_shard(sets.select("pack", "shingles").mapInArrow(count, columns), shards)
+    sizes = counts.applyInArrow(_bucket_sizes, "pack long, code long, subsets long, deletions long")
     packs = sets.select("pack", "set_id", "size", "shingles").groupBy("pack")
     packs = packs.cogroup(sizes.groupBy("pack"))
     return packs.applyInArrow(enter, "bucket long, probes boolean, set_id long, size long")
 
 
+def _signature_counts(part: Partition, pack: int, shards: int) -> pa.RecordBatch:
+    signatures = np.concatenate([part.signatures, part.deletions()])
+    codes, which = np.unique(_codes(signatures, shards), return_inverse=True)
+    as_subset, as_deletion = np.split(which, [len(part.signatures)])
+    return _by_shard(
+        codes >> 32,
+        code=codes.astype(np.int32),
+        pack=np.full(len(codes), pack),
+        subsets=np.bincount(as_subset, minlength=len(codes)).astype(np.int32),
+        deletions=np.bincount(as_deletion, minlength=len(codes)).astype(np.int32),
+    )
+
+
 def _bucket_sizes(shard: pa.Table) -> pa.Table:
     """Tell each pack the totals of those of its signatures in which two sets can meet."""
     postings, offsets = _by_code(shard)
@@ -191,23 +215,33 @@ def _codes(signatures: np.ndarray, shards: int) -> np.ndarray:
     return ((signatures >> 32) * shards >> 32 << 32 | signatures & 0xFFFFFFFF).view(np.int64)
 
 
-def _by_shard(codes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    shards = codes >> 32
+def _per_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """One task for each shard; hashing would give some tasks several and others none."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
+
+def _by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard, with the values that go to it as arrays."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     offsets = _run_offsets(shards[order])
-    columns = {"code": codes.astype(np.int32), **columns}
     lists = {name: ragged.lists_of(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[order[offsets[:-1]]], **lists})
+    return pa.record_batch({"shard": shards[order[offsets[:-1]]].astype(np.int32), **lists})
+
+
+def _unpacked(shard: pa.Table) -> dict[str, np.ndarray]:
+    names = (name for name in shard.column_names if name != "shard")
+    return {name: shard[name].combine_chunks().flatten().to_numpy() for name in names}
 
 
 def _by_code(shard: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """A shard's postings in order of code, and the offsets of the codes."""
-    names = (name for name in shard.column_names if name != "shard")
-    postings = {name: shard[name].combine_chunks().flatten().to_numpy() for name in names}
+    postings = _unpacked(shard)
     order = np.argsort(postings["code"])
     postings = {name: values[order] for name, values in postings.items()}
     return postings, _run_offsets(postings["code"])
 
 
 def _run_offsets(ordered: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
+    is_bound = np.ones(len(ordered) + 1, bool)
+    is_bound[1:-1] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_bound)
