@@ -2,7 +2,7 @@
 
 All numbers are little-endian. A shard holds, in this order:
 
-    blocks          up to `block_ids` ids each, `bits` bits an id, lowest bit first, padded to 64 ids
+    blocks          up to `block_ids` ids of `bits` bits, lowest bit first, padded to 64 ids
     block offsets   int64: the byte at which each block begins, and the end of the last one
     doc offsets     int64: the id at which each document begins, and the end of the last one
     doc ids         int64: the number of each document
@@ -102,7 +102,9 @@ class ShardReader:
         self.bits, self._block_ids, blocks, docs, _ = _FOOTER.unpack(footer)
         size = 8 * (blocks + 2 * docs + 2)
         index = np.frombuffer(self._read(footer_at - size, size), "<i8")
-        self._blocks, self.doc_offsets, self.doc_ids = np.split(index, [blocks + 1, blocks + docs + 2])
+        self._blocks, self.doc_offsets, self.doc_ids = np.split(
+            index, [blocks + 1, blocks + docs + 2]
+        )
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from position `start` up to `stop`."""

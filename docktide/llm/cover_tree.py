@@ -1,6 +1,7 @@
 """Cover trees over one block of vectors, and the dual-tree search for greatest inner products.
 
-The bound on a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014).
+The bound on a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact max-kernel search"
+(2014).
 """
 
 from dataclasses import dataclass, field

@@ -1,8 +1,8 @@
 """A gated recurrent network with a class-factored softmax, for the symbols of one batch of texts.
 
-The network is that of Cho et al. (2014). Its output is factored as in Mikolov et al. (2011), into the
-class of the next symbol and the symbol within its class. Many lanes of text advance together; arrays
-are laid out as time by feature by lane, so that every gate is one contiguous block.
+The network is that of Cho et al. (2014). Its output is factored as in Mikolov et al. (2011), into
+the class of the next symbol and the symbol within its class. Many lanes of text advance together;
+arrays are laid out as time by feature by lane, so that every gate is one contiguous block.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ _MIN_WINDOWS = 64
 
 @dataclass(frozen=True)
 class Window:
-    """Some steps of all lanes. `carried` is 0 where a text begins, and `real` is false for padding."""
+    """Some steps of all lanes. `carried` is 0 where a text begins; padding is not `real`."""
 
     places: np.ndarray
     inputs: np.ndarray
@@ -106,7 +106,7 @@ class Network:
     def windows(
         self, symbols: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, steps: int | None = None
     ) -> Iterator[Window]:
-        """Walk the lanes between the cuts, longest first, so that finished lanes drop off the end."""
+        """Walk the lanes between the cuts, longest first, so that finished lanes drop off."""
         inputs = np.roll(symbols, 1)
         inputs[offsets[:-1]] = self.symbols
         order = np.argsort(-np.diff(cuts), kind="stable")
@@ -120,7 +120,9 @@ class Network:
             yield Window(places, given, targets, carried, places < ends)
             starts = starts + length
 
-    def _forward(self, weights: dict, window: Window, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def _forward(
+        self, weights: dict, window: Window, state: np.ndarray
+    ) -> tuple[np.ndarray, tuple]:
         size, recurrent = self.hidden, weights["recurrent"]
         embedded = weights["embedding"].take(window.inputs, axis=0)
         gates = weights["input"] @ embedded.transpose(0, 2, 1)
@@ -149,7 +151,7 @@ class Network:
     def _backward(
         self, weights: dict, window: Window, trace: tuple, state_slopes: np.ndarray, slopes: dict
     ) -> None:
-        """Go back through time. Each step's gates and memories are overwritten with their slopes."""
+        """Go back through time, overwriting each step's gates and memories with their slopes."""
         size, recurrent = self.hidden, np.ascontiguousarray(weights["recurrent"].T)
         embedded, gates, recalled, befores = trace
         from_later = 0

@@ -72,7 +72,9 @@ class StringIndex:
             hit = self._hashes.take(slots, mode="clip") == hashes[sought]
             hit &= slots < len(self._hashes)
             sought, slots = sought[hit], slots[hit]
-            same = np.asarray(pc.equal(strings.take(sought), self.strings.take(self._places[slots])))
+            same = np.asarray(
+                pc.equal(strings.take(sought), self.strings.take(self._places[slots]))
+            )
             places[sought[same]] = self._places[slots[same]]
             sought, slots = sought[~same], slots[~same] + 1
         return places

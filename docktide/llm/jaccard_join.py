@@ -1,7 +1,7 @@
 """Group documents whose sets of word shingles are similar, by an exact Jaccard self-join.
 
 1. Documents with equal sets are represented by one of them.
-2. Sets are hashed into segments by size band (`shingles`). An index of the segments' subsets settles
+2. Sets are hashed into segments by size band (`shingles`). An index of their subsets settles
    those without any partner; the others also index their one-deletion neighbourhoods, and allocate
    their probes to the segments by cost (`segment_index`).
 3. The candidates are verified exactly and connected (`link_tiles`).
@@ -45,7 +45,9 @@ def similarity_classes(
 
     columns = {"n_shingles": "long", "key": "long", "fingerprint": "binary"}
     rows = stored(with_computed(texts, F.col("text"), describe, columns).drop("text"), "set-sizes")
-    firsts = stored(rows.groupBy("fingerprint", "key").agg(F.min("id").alias("id")), "distinct-sets")
+    firsts = stored(
+        rows.groupBy("fingerprint", "key").agg(F.min("id").alias("id")), "distinct-sets"
+    )
 
     texts = texts.where(F.col("id").isNotNull())
     unsettled = unsettled_sets(texts, similarity, rows.agg(F.sum("n_shingles")).first()[0] or 0)
@@ -55,7 +57,9 @@ def similarity_classes(
     entries = stored(bucket_entries(sets, similarity), "bucket-entries")
     components = linked_components(entries, sets, similarity, tile_shingles)
 
-    named = stored(sets.select("set_id", "fingerprint", "id").join(components, "set_id"), "components")
+    named = stored(
+        sets.select("set_id", "fingerprint", "id").join(components, "set_id"), "components"
+    )
     lowest = stored(named.groupBy("component").agg(F.min("id").alias("lowest")), "component-ids")
     reached = named.join(lowest, "component").select("fingerprint", F.col("lowest").alias("id"))
     classes = reached.unionByName(firsts.drop("key")).groupBy("fingerprint")
@@ -86,7 +90,9 @@ def drop_near_duplicates(
     kept, repeated = docs.join(exceptions, id_col, "left_anti"), exceptions.where("stays")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
+    return kept.unionByName(
+        docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    )
 
 
 def _packed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

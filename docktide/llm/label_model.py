@@ -1,7 +1,7 @@
 """Learn how far to trust noisy labelers, and a classifier from their combined verdicts.
 
-The input is a table of distinct vote patterns with their counts. It sums up any number of candidates
-exactly, and its size is bounded by the number of labelers and features.
+The input is a table of distinct vote patterns with their counts. It sums up any number of
+candidates exactly, and its size is bounded by the number of labelers and features.
 """
 
 from dataclasses import dataclass
@@ -60,7 +60,9 @@ def fit_classifier(
     features = np.column_stack([np.ones(len(votes)), votes, traits])
     start = np.concatenate([[_START_BIAS], _log_odds(reliabilities), np.zeros(traits.shape[1])])
     own_rows = (kinds == kind for kind in range(n_kinds))
-    fitted = np.array([_regress(features[own], labels[own], counts[own], start) for own in own_rows])
+    fitted = np.array(
+        [_regress(features[own], labels[own], counts[own], start) for own in own_rows]
+    )
     return SpanClassifier(reliabilities.tolist(), fitted[:, 0].tolist(), fitted[:, 1:].tolist())
 
 

@@ -106,10 +106,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens, then train for one epoch on every token of every document.
 
-    The documents are dealt by a hash of their ids into `merges` portions, each as large as all before
-    it. On a portion every task trains its own copy of the network, and the copies are averaged by the
-    tokens they saw. The result thus depends a little on how the input is partitioned. A null text is
-    empty, and a repeated row counts each time. Without documents, every token has probability 1.
+    The documents are dealt by a hash of their ids into `merges` portions, each as large as all
+    before it. On a portion every task trains its own copy of the network, and the copies are
+    averaged by the tokens they saw. The result thus depends a little on how the input is
+    partitioned. A null text is empty, and a repeated row counts each time. Without documents, every
+    token has probability 1.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -117,7 +118,9 @@ def train_language_model(
     texts = docs.select(text_of(text_col).alias("text"), lot.alias("lot"))
 
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
-    counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    counts = stored(
+        partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts"
+    )
     lexicon = spark.sparkContext.broadcast(_lexicon(counts, settings))
 
     network = Network(lexicon.value.class_sizes, settings.hidden)
@@ -125,7 +128,9 @@ def train_language_model(
     for merge in range(settings.merges):
         portion = texts.where(F.col("lot").between((1 << merge) // 2, (1 << merge) - 1))
         rate = settings.learning_rate * (1 - merge / settings.merges)
-        parameters = _averaged(portion, lexicon, Trainer(network, parameters, rate, settings.window))
+        parameters = _averaged(
+            portion, lexicon, Trainer(network, parameters, rate, settings.window)
+        )
     return LanguageModel(counts, lexicon, network, parameters)
 
 
@@ -135,9 +140,9 @@ def score_documents(
     """For each row: its id, `n_tokens`, `n_known`, `base_score` and `score`.
 
     `score` is the log10 probability of the whole text, the network's state running from its first
-    token to its last. `base_score` is that under the smoothed counts alone, and `n_known` counts the
-    tokens seen in training. A null or empty text is the end token alone. Rows with a repeated or null
-    id are each scored on their own, and other columns are ignored.
+    token to its last. `base_score` is that under the smoothed counts alone, and `n_known` counts
+    the tokens seen in training. A null or empty text is the end token alone. Rows with a repeated
+    or null id are each scored on their own, and other columns are ignored.
     """
     lexicon, network, parameters = model.lexicon, model.network, model.parameters
 
@@ -154,7 +159,9 @@ def score_documents(
             "n_known": np.diff(offsets) - n_unlisted,
             "base_score": ragged.sums(listed.log10_share_at[ranks], offsets, np.float64),
             "context_gain": gains / np.log(10),
-            "unlisted": ragged.lists_of(words.take(codes[is_unlisted]), ragged.offsets_of(n_unlisted)),
+            "unlisted": ragged.lists_of(
+                words.take(codes[is_unlisted]), ragged.offsets_of(n_unlisted)
+            ),
         }
 
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
@@ -208,7 +215,7 @@ def _lexicon(counts: DataFrame, settings: ModelSettings) -> Lexicon:
 
 
 def _averaged(portion: DataFrame, lexicon: Broadcast, trainer: Trainer) -> np.ndarray:
-    """The parameters after every task has trained its copy of the trainer on its part of the texts."""
+    """The mean parameters after every task has trained its own copy on its part of the texts."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = 0

@@ -26,20 +26,50 @@ _MENU_SEPARATOR = r"[|•·›]|\s[>»/]\s"
 
 # Whole lines that are the labels of links and buttons.
 NAVIGATION_LABELS = (
-    "about us", "back to top", "contact us", "home", "log in", "menu", "next page", "previous page",
-    "read more", "search", "share", "sign in", "sign up", "skip to content",
+    "about us",
+    "back to top",
+    "contact us",
+    "home",
+    "log in",
+    "menu",
+    "next page",
+    "previous page",
+    "read more",
+    "search",
+    "share",
+    "sign in",
+    "sign up",
+    "skip to content",
 )
 # Phrases of legal and technical notices.
 BOILERPLATE_PHRASES = (
-    "all rights reserved", "alle rechte vorbehalten", "cookie policy", "enable javascript",
-    "licensed under", "lorem ipsum", "privacy policy", "released under the",
-    "subscribe to our newsletter", "terms of service", "terms of use", "todos los derechos reservados",
-    "tous droits réservés", "use cookies", "uses cookies",
+    "all rights reserved",
+    "alle rechte vorbehalten",
+    "cookie policy",
+    "enable javascript",
+    "licensed under",
+    "lorem ipsum",
+    "privacy policy",
+    "released under the",
+    "subscribe to our newsletter",
+    "terms of service",
+    "terms of use",
+    "todos los derechos reservados",
+    "tous droits réservés",
+    "use cookies",
+    "uses cookies",
 )
 
 _COUNTS = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_punctuation_lines",
-    "n_navigation_lines", "n_boilerplate_lines", "lost_chars",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_punctuation_lines",
+    "n_navigation_lines",
+    "n_boilerplate_lines",
+    "lost_chars",
 )
 _COLUMNS = {
     **dict.fromkeys(_COUNTS, "long"),
@@ -74,7 +104,7 @@ def clean_lines(
 
     - `n_navigation_lines`: it is a link label, or a menu of three or more short items.
     - `n_boilerplate_lines`: it is a short notice, or repeats an earlier line of the document.
-    - `n_punctuation_lines`: no sentence ends in it, or it abounds in `SYMBOLS` or runs such as `!!`.
+    - `n_punctuation_lines`: no sentence ends in it, or it abounds in `SYMBOLS` or runs like `!!`.
 
     `lost_chars` of the document's `word_chars` (code points in words) were in removed lines; a
     repeat of a line that stays loses nothing. `base_failed` marks a text with too few `n_words`, or
@@ -97,7 +127,9 @@ def judge(texts: pa.Array, rules: QualityRules) -> dict:
 
     is_repeat = _repeats_earlier(lines, docs) & (n_words > 0)
     is_menu = _is_navigation(lines, n_words, rules)
-    is_notice = _matches(lines, _any_of(rules.boilerplate_phrases), n_words <= rules.max_notice_words)
+    is_notice = _matches(
+        lines, _any_of(rules.boilerplate_phrases), n_words <= rules.max_notice_words
+    )
     is_noise = (n_words > 0) & (
         ~_matches(lines, _SENTENCE_END)
         | (100 * symbols > rules.max_symbol_percent * chars)

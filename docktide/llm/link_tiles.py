@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm import ragged
 from docktide.llm.cluster import stored
 from docktide.llm.shingles import Sets, Similarity
 from docktide.operators.components import connected_components
@@ -23,7 +22,9 @@ def linked_components(
     entries: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> DataFrame:
     """The `component` of each `set_id` that has a candidate, given the entries of the index."""
-    probed = entries.groupBy("bucket").agg(F.max("probes").alias("on"), F.min("set_id").alias("lead"))
+    probed = entries.groupBy("bucket").agg(
+        F.max("probes").alias("on"), F.min("set_id").alias("lead")
+    )
     # Stored, because Spark splits the hot keys of a join only if neither side is an aggregate.
     probed = stored(probed.where("on").drop("on"), "probed-buckets")
     entries = stored(entries.join(probed, "bucket"), "candidates")
@@ -31,7 +32,9 @@ def linked_components(
     members = stored(entries.groupBy("set_id").agg(F.min("lead").alias("group"), weight), "groups")
 
     def verified(placed: DataFrame) -> DataFrame:
-        tiles = placed.select("tile", "set_id", "node").join(sets.select("set_id", "shingles"), "set_id")
+        tiles = placed.select("tile", "set_id", "node").join(
+            sets.select("set_id", "shingles"), "set_id"
+        )
         links = tiles.groupBy("tile").applyInArrow(
             lambda tile: link_within(tile, similarity), "node long, root long"
         )
@@ -60,7 +63,9 @@ def _chain_tiles(crowds: DataFrame) -> DataFrame:
     """Deal each crowd into blocks, and put each two neighbouring blocks into a tile."""
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     steps = F.sequence(F.greatest(block, F.lit(1)), F.least(block + 1, F.col("blocks") - 1))
-    return crowds.withColumn("step", F.explode(steps)).withColumn("tile", F.xxhash64("group", "step"))
+    return crowds.withColumn("step", F.explode(steps)).withColumn(
+        "tile", F.xxhash64("group", "step")
+    )
 
 
 def _contracted(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -73,15 +78,17 @@ def _regrouped(members: DataFrame, tile_shingles: int) -> DataFrame:
     large = stored(_larger_than_tile(members, "node", tile_shingles), "large-components")
     connected = F.col("blocks").isNotNull()
     group = F.when(connected, -1 - F.col("node")).otherwise(F.col("group"))
-    members = members.join(large, "node", "left").withColumns({"connected": connected, "group": group})
+    members = members.join(large, "node", "left").withColumns(
+        {"connected": connected, "group": group}
+    )
     return stored(members.drop("blocks"), "regrouped")
 
 
 def _meeting_tiles(entries: DataFrame, members: DataFrame, tile_shingles: int) -> DataFrame:
     """Tiles in which each set meets every set in the buckets that it probes.
 
-    Two groups meet where one probes a bucket of the other. The sets involved are dealt into blocks on
-    either side, and each block of the one side shares a tile with each block of the other.
+    Two groups meet where one probes a bucket of the other. The sets involved are dealt into blocks
+    on either side, and each block of the one side shares a tile with each block of the other.
     """
     entries = entries.select("bucket", "probes", "set_id").join(members, "set_id")
     sides = entries.select("bucket", "probes", "group", "connected").distinct()
@@ -146,9 +153,13 @@ def link_within(tile: pa.Table, similarity: Similarity) -> pa.Table:
             row = frontier.pop()
             own = numbers[sets.offsets[row] : sets.offsets[row + 1]]
             is_marked[own] = True
-            shared = np.add.reduceat(is_marked[others.shingles], others.offsets[:-1], dtype=np.int64)
+            shared = np.add.reduceat(
+                is_marked[others.shingles], others.offsets[:-1], dtype=np.int64
+            )
             is_marked[own] = False
-            root_of[node_of[rows[similarity.links(shared, sizes[rows] + len(own)) & is_open]]] = root
+            root_of[
+                node_of[rows[similarity.links(shared, sizes[rows] + len(own)) & is_open]]
+            ] = root
             frontier += rows[is_open & (root_of[node_of[rows]] == root)].tolist()
 
     has_link = np.bincount(root_of)[root_of] > 1

@@ -21,8 +21,8 @@ from docktide.llm.quota_flow import Pool, capped_targets, cheapest_flow
 Weights = Mapping[str | None, float]
 
 _ORDER_BITS = 62
-_PLAN_COLUMNS = """pool array<string>, plan struct<pool_size: long,
-    quotas: array<struct<source: string, source_size: long, target: double, begin: long, end: long>>>"""
+_PLAN_COLUMNS = """pool array<string>, plan struct<pool_size: long, quotas: array<
+    struct<source: string, source_size: long, target: double, begin: long, end: long>>>"""
 
 
 def mix_sources(
@@ -40,15 +40,16 @@ def mix_sources(
 
     `sources` is an array of names, in which null is a name too. `weights` maps names to weights, or
     is a function that does so given all names, by code point with null last; a source without a
-    weight gets nothing. The sources share `budget`, by default the sum of all sizes, and no document
-    is taken more than `max_epochs` times. `draws` has an element for each source of the document:
-    the `source`, its `source_size` and `target`, and the `copies` that count towards that target.
+    weight gets nothing. The sources share `budget`, by default the sum of all sizes, and no
+    document is taken more than `max_epochs` times. `draws` has an element for each source of the
+    document: the `source`, its `source_size` and `target`, and the `copies` that count towards that
+    target.
 
     Documents stay whole, so what a pool gives to a source is off by at most its largest document.
-    The result depends on the seed and the rows, not on their order or partitions. A null or negative
-    size is 0; such documents, and those without sources, are never taken. Repeated rows are separate
-    documents, and input columns named like the results are replaced. The flow is solved in one
-    process, so more than `max_pools` distinct sets of sources are refused.
+    The result depends on the seed and the rows, not on their order or partitions. A null or
+    negative size is 0; such documents, and those without sources, are never taken. Repeated rows
+    are separate documents, and input columns named like the results are replaced. The flow is
+    solved in one process, so more than `max_pools` distinct sets of sources are refused.
     """
     pool, tokens, rank, part, before, plan = map(
         unused_name, ("pool", "tokens", "rank", "part", "before", "plan")
@@ -101,7 +102,9 @@ def _plans(
         weights = weights(sorted(sizes, key=by_name))
     budget = sum(pools.values()) if budget is None else budget
     targets = capped_targets(sizes, weights, budget, max_epochs)
-    flow = cheapest_flow(pools, {name: round(target) for name, target in targets.items()}, max_epochs)
+    flow = cheapest_flow(
+        pools, {name: round(target) for name, target in targets.items()}, max_epochs
+    )
 
     plans = []
     for pool, size in pools.items():

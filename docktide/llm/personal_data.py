@@ -1,9 +1,9 @@
 """Find and mask personal data by weak supervision, with no labelled example and no Python task.
 
-Loose patterns propose candidate spans. Regex, checksum, gazetteer and context labelers vote on each,
-or abstain. One pass counts the vote patterns of the whole corpus; expectation-maximisation estimates
-from their agreement how reliable each labeler is, and its posteriors train the span classifier
-(`label_model`). A second pass applies that classifier as a column expression.
+Loose patterns propose candidate spans. Regex, checksum, gazetteer and context labelers vote on
+each, or abstain. One pass counts the vote patterns of the whole corpus; expectation-maximisation
+estimates from their agreement how reliable each labeler is, and its posteriors train the span
+classifier (`label_model`). A second pass applies that classifier as a column expression.
 """
 
 import numpy as np
@@ -42,8 +42,8 @@ def find_personal_data(
 ) -> DataFrame:
     """Add `pii`: spans with `kind`, `start`, `end` and `probability`, by kind and then by start.
 
-    Candidates of the `BASE_KINDS` are spans if they pass their format and checksum, whatever else is
-    voted. Any other is one if the classifier finds it likelier than not and no span encloses it.
+    Candidates of the `BASE_KINDS` are spans if they pass their format and checksum, whatever else
+    is voted. Any other is one if the classifier finds it likelier than not and no span encloses it.
     Unless a classifier is given, one is fitted to these documents first.
 
     Null and empty texts have no spans, repeated rows stay repeated, and an input column named `pii`
@@ -63,10 +63,14 @@ def find_personal_data(
             candidate["end"].alias("end"),
             (1 / (1 + F.exp(-logit))).alias("probability"),
         )
-        is_valid = F.least(*(features[LABELERS.index(name)] for name in ("format", "checksum"))) >= 0
+        is_valid = F.least(
+            *(features[LABELERS.index(name)] for name in ("format", "checksum"))
+        ) >= 0
         return F.when(F.when(_is_base(span), is_valid).otherwise(logit > 0), span)
 
-    accepted = spans.outermost(F.array_compact(F.transform(_candidates(text_col), judged)), _is_base)
+    accepted = spans.outermost(
+        F.array_compact(F.transform(_candidates(text_col), judged)), _is_base
+    )
     ordered = spans.sorted_by(
         accepted, lambda span: [F.array_position(names, span["kind"]), span["start"]]
     )

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 # Common given names and surnames in English, French, German and Spanish.
 GIVEN_NAMES = """
     Alejandro Alice Andreas Andrew Anna Anthony Antonio Barbara Carlos Carmen Catherine Charles
-    Christopher Daniel David Elizabeth Emily Emma Francisco François George Hans Isabel Jacques James
-    Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa
-    Manuel Margaret Maria María Marie Mary Matthew Michael Michel Monika Nancy Nathalie Olivia Patricia
-    Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William
-    Wolfgang"""
+    Christopher Daniel David Elizabeth Emily Emma Francisco François George Hans Isabel Jacques
+    James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura
+    Linda Lisa Manuel Margaret Maria María Marie Mary Matthew Michael Michel Monika Nancy Nathalie
+    Olivia Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan
+    Thomas Ursula William Wolfgang"""
 SURNAMES = """
     Anderson Becker Bernard Brown Davis Doe Dubois Dupont Durand Fernández Fischer Garcia García
-    González Hernandez Jackson Johnson Jones Lefebvre López Martin Martínez Meyer Miller Moore Moreau
-    Müller Pérez Rodriguez Rodríguez Sánchez Schmidt Schneider Smith Taylor Thompson Wagner Weber
-    Williams Wilson"""
+    González Hernandez Jackson Johnson Jones Lefebvre López Martin Martínez Meyer Miller Moore
+    Moreau Müller Pérez Rodriguez Rodríguez Sánchez Schmidt Schneider Smith Taylor Thompson Wagner
+    Weber Williams Wilson"""
 # Words that make a capitalised phrase the name of a place, a body or a thing.
 IMPERSONAL_WORDS = """
     Airport Avenue Bank Bridge City College Company Corporation Foundation Hospital Inc Institute
-    Island Lake Library License Ltd Museum Park Prize Public River Road Saint San School Square Station
-    Street University"""
+    Island Lake Library License Ltd Museum Park Prize Public River Road Saint San School Square
+    Station Street University"""
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 # Capitalised words that often come before a name without being part of it.
 LEAD_WORDS = "And Ask But By Call Contact Dear Email From Hello Hi Patient Thanks The To When With"
@@ -184,8 +184,10 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        r"(?<![0-9][./-]?)(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][12][0-9]{3}|[12][0-9]{3}-[0-9]{2}-[0-9]{2}"
-        rf"|(?:[0-9]{{1,2}} )?(?=\p{{Lu}}){_one_of(MONTHS)}(?: [0-9]{{1,2}},)? [12][0-9]{{3}})(?![0-9])",
+        r"(?<![0-9][./-]?)(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][12][0-9]{3}"
+        r"|[12][0-9]{3}-[0-9]{2}-[0-9]{2}"
+        rf"|(?:[0-9]{{1,2}} )?(?=\p{{Lu}}){_one_of(MONTHS)}"
+        r"(?: [0-9]{1,2},)? [12][0-9]{3})(?![0-9])",
         before=_cues("birth birthday born dob geboren nacida nacido né née", "published updated"),
     ),
     Kind(

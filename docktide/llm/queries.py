@@ -59,14 +59,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes and byte-level BPE tokens of each document, and whether it overflows the context."""
+    """The bytes and BPE tokens of each document, and whether it overflows the context."""
     counts = count_tokens(read_table(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the twenty others with the greatest quantized inner product."""
+    """For every twentieth embedding, the twenty others of greatest quantized inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     vectors = vectors.withColumn("embedding", quantized(F.col("embedding"), scale=64))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
@@ -111,7 +111,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_report(found: Column, base_kinds: Sequence[str]) -> list[Column]:
     return [
-        *(F.size(spans.of_kinds(found, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        *(
+            F.size(spans.of_kinds(found, kind)).cast("long").alias(f"n_{kind}")
+            for kind in base_kinds
+        ),
         F.sha2(spans.listed(spans.of_kinds(found, *base_kinds)), 256).alias("base_sha256"),
         spans.listed(found).alias("spans"),
     ]
@@ -128,7 +131,7 @@ def mix_by_source(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the weighted mix takes from each document, and its source's size and target."""
+    """The words that the mix takes from each document, and its source's size and target."""
     mixed = mix_by_source(read_table(spark, data_dir))
     draws = mixed.select("doc_id", "size", F.inline("draws"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -136,7 +139,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as bit-packed ids; from the files, give each document's place and checksum."""
+    """Write the corpus as bit-packed ids, and read back each document's place and checksum."""
     docs, folder = read_table(spark, data_dir), new_work_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT_ID)
     stored = read_token_files(spark, folder, as_bytes=True)

@@ -1,7 +1,7 @@
 """Route the tokens of overlapping pools to the quotas of sources at the least cost of repetition.
 
-The network has a node for each pool, that is, each set of sources to which documents jointly belong,
-and one for each source. Its size does not depend on the number of documents.
+The network has a node for each pool, that is, each set of sources to which documents jointly
+belong, and one for each source. Its size does not depend on the number of documents.
 """
 
 from collections import defaultdict, deque

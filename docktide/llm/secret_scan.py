@@ -1,8 +1,8 @@
 """Scan texts for credentials through a trigram inverted index, with no Python task.
 
-Each rule's pattern gives a Boolean query on trigrams. The postings of those trigrams are intersected
-to find the documents that could match, and the pattern runs on these alone. A rule that needs no
-trigram, such as that for long hexadecimal strings, runs on every document.
+Each rule's pattern gives a Boolean query on trigrams. The postings of those trigrams are
+intersected to find the documents that could match, and the pattern runs on these alone. A rule that
+needs no trigram, such as that for long hexadecimal strings, runs on every document.
 """
 
 from collections.abc import Collection, Sequence
@@ -38,7 +38,9 @@ GENERIC_RULES = (
 )
 # The published formats of widely used credentials.
 FORMAT_RULES = (
-    SecretRule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[A-Za-z0-9+/=\\r\\n]*"),
+    SecretRule(
+        "private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[A-Za-z0-9+/=\\r\\n]*"
+    ),
     SecretRule("github_token", r"\b(?:gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
@@ -58,8 +60,8 @@ def trigram_postings(
 ) -> DataFrame:
     """The inverted index: a row for each lower-case `trigram` and `doc_id` whose text holds it.
 
-    An index of all trigrams can be stored and serves any later rule. For a single scan, the postings
-    of the `trigrams` that its rules mention are enough, and far fewer.
+    An index of all trigrams can be stored and serves any later rule. For a single scan, the
+    postings of the `trigrams` that its rules mention are enough, and far fewer.
     """
     wanted = "(?s:...)" if trigrams is None else _as_trie(sorted(trigrams))
     held = F.regexp_extract_all(F.lower(text_of(text_col)), F.lit(f"(?=({wanted}))"), 1)
@@ -87,12 +89,12 @@ def find_secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add `secrets`: spans with `kind`, `start` and `end`, by start and then in the order of the rules.
+    """Add `secrets`: spans with `kind`, `start` and `end`, by start and then by rule.
 
-    The spans are exactly those of running every rule over every whole text; those of different rules
-    may overlap. `postings` is a stored index of these documents; without it, one is built. Null and
-    empty texts have no spans. Rows that share an id, or lack one, share their postings and are each
-    searched on their own. An input column named `secrets` is replaced.
+    The spans are exactly those of running every rule over every whole text; those of different
+    rules may overlap. `postings` is a stored index of these documents; without it, one is built.
+    Null and empty texts have no spans. Rows that share an id, or lack one, share their postings and
+    are each searched on their own. An input column named `secrets` is replaced.
     """
     derived = ((number, trigram_query(rule.pattern)) for number, rule in enumerate(rules))
     queries = {number: query for number, query in derived if query}
@@ -101,7 +103,9 @@ def find_secrets(
         if postings is None:
             postings = trigram_postings(docs, _mentioned(queries), id_col, text_col)
         candidates = stored(candidate_documents(postings, queries), "secret-candidates")
-        docs = docs.join(candidates.toDF(key, possible), F.col(id_col).eqNullSafe(F.col(key)), "left")
+        docs = docs.join(
+            candidates.toDF(key, possible), F.col(id_col).eqNullSafe(F.col(key)), "left"
+        )
 
     def verified(text: Column, number: int) -> Column:
         found = _spans_of(rules[number], number, text)

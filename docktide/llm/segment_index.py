@@ -1,7 +1,8 @@
 """The distributed index of segment subsets, which says which sets may be similar.
 
-Signatures far outnumber documents, so they are summed up within a task and travel as arrays, one row
-for each index shard. However common a signature is, a shard gets it once from each batch of sets.
+Signatures far outnumber documents, so they are summed up within a task and travel as arrays, one
+row for each index shard. However common a signature is, a shard gets it once from each batch of
+sets.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,8 @@ _NOBODY = 0
 def unsettled_sets(texts: DataFrame, similarity: Similarity, total_shingles: int) -> DataFrame:
     """The `key` of each set that has no allocation of cost 0.
 
-    A set with more subsets of its own than a partner may differ by has no partner. That settles most
-    of a corpus, before any set is stored or any deletion is indexed.
+    A set with more subsets of its own than a partner may differ by has no partner. That settles
+    most of a corpus, before any set is stored or any deletion is indexed.
     """
     shards = _shard_count(texts, total_shingles // 2)
 
@@ -97,11 +98,12 @@ def _per_set(rows: pa.Table, column: str, total: str) -> dict[str, np.ndarray]:
 
 
 def bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of `bucket`, `set_id`, `size` and `probes`: the set probes that bucket, or else lies in it.
+    """Rows of `bucket`, `set_id`, `size` and `probes`: a set probes a bucket, or lies in it.
 
-    A bucket holds the sets that have some subset, or have it in a one-deletion neighbourhood. Of two
-    linked sets, the larger probes a bucket in which the smaller lies. `sets` come in bounded `pack`s,
-    to which the sizes of their buckets are sent back so that they can choose the cheapest probes.
+    A bucket holds the sets that have some subset, or have it in a one-deletion neighbourhood. Of
+    two linked sets, the larger probes a bucket in which the smaller lies. `sets` come in bounded
+    `pack`s, to which the sizes of their buckets are sent back so that they can choose the cheapest
+    probes.
     """
     shards = _shard_count(sets, 2 * (sets.agg(F.sum("size")).first()[0] or 0))
 
@@ -123,7 +125,8 @@ def bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
             table = table.append_column(name, pack[name].take(table["row"]))
         return table.drop_columns("row")
 
-    columns = "shard int, code array<int>, pack array<long>, subsets array<int>, deletions array<int>"
+    columns = "shard int, code array<int>, pack array<long>"
+    columns += ", subsets array<int>, deletions array<int>"
     counts = _per_shard(sets.select("pack", "shingles").mapInArrow(count, columns), shards)
     sizes = counts.applyInArrow(_bucket_sizes, "pack long, code long, subsets long, deletions long")
     packs = sets.select("pack", "set_id", "size", "shingles").groupBy("pack")
@@ -182,7 +185,7 @@ def allocate(costs: np.ndarray, offsets: np.ndarray, needed: np.ndarray) -> np.n
 
 
 def _entries(sets: Sets, similarity: Similarity, sizes: _BucketSizes) -> Iterator[tuple]:
-    """Buckets, rows and whether they probe. A deletion bucket is named by the inverted signature."""
+    """Buckets, rows and whether they probe. A deletion bucket has the inverted signature."""
     for band_step, part in enumerate(similarity.partitions(sets)):
         subsets, deletions = part.signatures, part.deletions()
         subset_rows = part.rows[ragged.owners(part.offsets)]

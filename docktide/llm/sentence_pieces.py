@@ -154,7 +154,7 @@ class PieceModel:
 
     @cached_property
     def _is_parted(self) -> np.ndarray:
-        """For each two bytes, as a little-endian number: whether no piece or character holds both."""
+        """For each little-endian pair of bytes: whether no piece or character holds both."""
         parted = np.ones((256, 256), bool)
         parted[0x80:0xC0] = False
         for content in map(str.encode, self._ids):

@@ -119,12 +119,12 @@ class Similarity:
         return 2 * sizes * (100 - self.percent) // (100 + self.percent)
 
     def differences(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """In how many shingles at most a set differs from any linked one that it meets in a band."""
+        """In how many shingles at most a set differs from any linked one met in a band."""
         to_any = sizes * (100 - self.percent) // self.percent
         return np.minimum(to_any, self.differences_to_smaller(self._band_tops[bands]))
 
     def partitions(self, sets: Sets) -> Iterator[Partition]:
-        """Partition the non-empty sets in their own bands, then in each higher band that they reach.
+        """Partition the non-empty sets in their own bands, then in each higher one they reach.
 
         A pair meets in the band of its larger set, so both sets are cut into the same segments.
         """

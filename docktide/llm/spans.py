@@ -79,7 +79,7 @@ def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in `[EMAIL]`. A null text stays null."""
 
     def rebuilt(wide: Column, outer: Column) -> Column:
-        # With four bytes to a character a part is cut out at once; a string is walked from its start.
+        # UTF-32 is cut at any offset at once, whereas a string is walked from its start.
         def part(start: Column, end: Column) -> Column:
             content = F.substring(wide, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), content), "UTF-32")
@@ -99,7 +99,9 @@ def masked(text: Column, spans: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(each, ",")
 
 

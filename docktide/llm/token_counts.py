@@ -139,7 +139,11 @@ def _is_plain_byte_level(definition: dict) -> bool:
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("lstrip", "rstrip", "single_word")
     return (
-        (model["type"], splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        (model["type"], splitter.get("type"), definition["normalizer"]) == (
+            "BPE",
+            "ByteLevel",
+            None,
+        )
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, model_options))

@@ -2,8 +2,8 @@
 
 A token folder holds `shards/`, in the format of `docktide.llm.bit_packing`, and `manifest/`, a
 Parquet table with a row per shard. Every task attempt writes a file of a new name, and the manifest
-lists only those of attempts that Spark accepted. So a lost or speculative task can leave an unlisted
-file but cannot damage a listed one, and a folder without a manifest is unfinished.
+lists only those of attempts that Spark accepted. So a lost or speculative task can leave an
+unlisted file but cannot damage a listed one, and a folder without a manifest is unfinished.
 """
 
 import os
@@ -40,11 +40,12 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> None:
-    """Encode every whole text, append `end_id`, and write shards to a new folder that all tasks share.
+    """Encode every whole text, append `end_id`, and write shards to a new shared folder.
 
     Each range of document numbers becomes one shard. A null or empty text is the end id alone. Rows
-    that share a number are all written, in order of their texts. A row without a number has no place
-    in the order and is left out. Other columns are ignored, and an empty table gives no shard.
+    that share a number are all written, in order of their texts. A row without a number has no
+    place in the order and is left out. Other columns are ignored, and an empty table gives no
+    shard.
     """
     spark = docs.sparkSession
     if not files.is_vacant(spark, folder):
@@ -68,7 +69,9 @@ def write_token_files(
                     writer.add(part["doc_id"].to_numpy(), ended, np.diff(offsets) + 1)
             doc_ids, n_ids = writer.finish()
         bounds = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
-        yield pa.record_batch({"file": [name], **bounds, "n_docs": [len(doc_ids)], "n_ids": [n_ids]})
+        yield pa.record_batch(
+            {"file": [name], **bounds, "n_docs": [len(doc_ids)], "n_ids": [n_ids]}
+        )
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     ranges = texts.where("doc_id IS NOT NULL").repartitionByRange("doc_id")
@@ -84,7 +87,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
-    """A row per document: `doc_id`, `start` (the ids before it in the corpus), `n_tokens` and `ids`.
+    """A row per document: `doc_id`, `start` (all ids before it), `n_tokens` and `ids`.
 
     The ids come as an array, or with `as_bytes` as little-endian unsigned 32-bit integers.
     """
@@ -97,9 +100,9 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
             with store.open_input_file(path) as file:
                 yield from _documents(ShardReader(file), entry["start"], as_bytes)
 
-    columns = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
+    ids_type = "binary" if as_bytes else "array<int>"
     shards = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
-    return shards.mapInArrow(read_shards, columns)
+    return shards.mapInArrow(read_shards, f"doc_id long, start long, n_tokens long, ids {ids_type}")
 
 
 def _documents(shard: ShardReader, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,9 @@ class WordEncoder:
 
         def ends_word(character: str) -> bool:
             parts = tokenizer.pre_tokenizer.pre_tokenize_str(f"word{character}s")
-            alone = [tokenizer.encode(text, add_special_tokens=False) for text in ("word", character)]
+            alone = [
+                tokenizer.encode(text, add_special_tokens=False) for text in ("word", character)
+            ]
             joined = tokenizer.encode(f"word{character}", add_special_tokens=False)
             return parts[0][1] == (0, 4) and joined.ids == alone[0].ids + alone[1].ids
 

@@ -40,12 +40,12 @@ def top_inner_products(
     block_rows: int = 16_384,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
-    """For each query, its `k` best rows of another id: `query_id`, `rank` from 1, `vec_id`, `score`.
+    """Each query's `k` best rows of another id: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     Vectors are arrays of integers, scores are exact, and ties go to the smaller id. A row takes no
     part if its id, its vector or a component is null, or if its norm reaches `MAX_NORM`. A short
-    vector counts as padded with zeros. Rows that share an id count once, with their greatest vector.
-    Other columns are ignored, and an empty side gives no rows.
+    vector counts as padded with zeros. Rows that share an id count once, with their greatest
+    vector. Other columns are ignored, and an empty side gives no rows.
     """
     spark = data.sparkSession
     prepare_workers(spark)

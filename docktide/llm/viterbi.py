@@ -92,7 +92,7 @@ def _meeting_point(steps: list[Step]) -> Step:
 
 
 def _commit(last: Step) -> list[str]:
-    """The pieces between the previous commit and this step, which becomes the start of all paths."""
+    """The pieces between the previous commit and this step, from which all paths now start."""
     pieces, step = [], last
     while step[3] is not None:
         pieces.append(step[1])

@@ -21,7 +21,9 @@ def prose(seed, words=120, per_line=30):
     draw, parts = random.Random(seed), []
     for number in range(1, words + 1):
         word = "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 3)))
-        parts.append(word + (".\n" if number % per_line == 0 else ". " if number % 10 == 0 else " "))
+        parts.append(
+            word + (".\n" if number % per_line == 0 else ". " if number % 10 == 0 else " ")
+        )
     return "".join(parts).strip()
 
 

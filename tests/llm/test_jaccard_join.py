@@ -50,7 +50,9 @@ def near_the_threshold(seed, width):
 
 def test_set_sizes_equal_plain_shingling():
     texts = [text or "" for text in ODD_TEXTS] + ["a a a a a a a", "a b c d e", "a b c d e f"]
-    assert Sets.of_texts(pa.array(texts), 5).sizes.tolist() == [len(shingles(text)) for text in texts]
+    assert Sets.of_texts(pa.array(texts), 5).sizes.tolist() == [
+        len(shingles(text)) for text in texts
+    ]
 
 
 def test_units_go_to_the_cheapest_segments_and_never_skip_the_first():
@@ -62,7 +64,13 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, tmp_path):
     words = [f"w{number}" for number in range(300)]
     chain = [" ".join(words[start : start + 94]) for start in range(0, 200, 10)]
     exactly_and_not_quite = ["a b c d e f g h i", "A b c d e f g h", "b c d e f g h i j"]
-    texts = [*near_the_threshold(1, 5), *ODD_TEXTS, *ODD_TEXTS, *chain[::-1], *exactly_and_not_quite]
+    texts = [
+        *near_the_threshold(1, 5),
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        *chain[::-1],
+        *exactly_and_not_quite,
+    ]
     report = queries.near_duplicate_classes(spark, corpus_folder(documents(spark, texts), tmp_path))
     assert values(report, *report.columns) == brute_force(texts)
 

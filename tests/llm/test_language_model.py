@@ -28,7 +28,10 @@ def plain_distributions(network, flat, class_sizes, symbols):
         update, reset = (1 / (1 + np.exp(-2 * (given + recalled)[: 2 * size]))).reshape(2, size)
         state = update * state + (1 - update) * np.tanh(given[-size:] + reset * recalled[-size:])
         classes, members = (
-            np.exp(weights[name] @ state + weights[f"{name}_bias"][:, 0]) for name in ("class", "symbol")
+            np.exp(weights[name] @ state + weights[f"{name}_bias"][:, 0]) for name in (
+                "class",
+                "symbol",
+            )
         )
         parts = zip(classes / classes.sum(), np.split(members, np.cumsum(class_sizes)))
         yield np.concatenate([share * part / part.sum() for share, part in parts])
@@ -64,7 +67,9 @@ def patterned(seed):
     """Made-up sentences whose last word repeats the first, across two words of noise."""
     draw = random.Random(seed)
     topics = draw.choices(["Red", "green", "blue", "grey"], k=40)
-    return " ".join(f"{topic} n{draw.randrange(5)} m{draw.randrange(5)} {topic}." for topic in topics)
+    return " ".join(
+        f"{topic} n{draw.randrange(5)} m{draw.randrange(5)} {topic}." for topic in topics
+    )
 
 
 def test_the_report_has_exact_counts_and_learns_from_distant_context(spark, tmp_path):
@@ -76,7 +81,9 @@ def test_the_report_has_exact_counts_and_learns_from_distant_context(spark, tmp_
     held_out = [zlib.crc32(str(index).encode()) % 10 == 0 for index in range(len(texts))]
     counts = Counter(token for own, held in zip(tokens, held_out) if not held for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
-    assert [(row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) for row in rows] == [
+    assert [
+        (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) for row in rows
+    ] == [
         (held, len(own), sum(token in counts for token in own), counts.total())
         for own, held in zip(tokens, held_out)
     ]

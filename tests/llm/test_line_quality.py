@@ -20,10 +20,14 @@ def plain_counts(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def judged(*texts, **rules):
@@ -58,7 +62,12 @@ def test_a_failing_line_is_removed_and_its_document_survives(line, rule):
 
 
 @pytest.mark.parametrize(
-    "line", ['She said: "No."', "これは文です。", "It ends. Then a tail", prose(2, 30) + " See terms of use."]
+    "line", [
+        'She said: "No."',
+        "これは文です。",
+        "It ends. Then a tail",
+        prose(2, 30) + " See terms of use.",
+    ]
 )
 def test_a_line_of_prose_stays(line):
     assert judged(f"{GOOD}\n{line}")[0]["clean_text"] == f"{GOOD}\n{line}"

@@ -35,7 +35,9 @@ def test_the_flow_is_the_greatest_and_cheapest_of_all_flows(seed):
             got[source] += amount
         if any(used[pool] > 2 * pools[pool] for pool in pools) or got - Counter(quotas):
             return (-1, 0)
-        steps = (-n * STEPS_PER_EPOCH // pools[pool] for pool in used for n in range(used[pool] + 1))
+        steps = (
+            -n * STEPS_PER_EPOCH // pools[pool] for pool in used for n in range(used[pool] + 1)
+        )
         return got.total(), sum(steps)
 
     amounts = product(*(range(2 * pools[pool] + 1) for pool, _ in arcs))
@@ -57,7 +59,9 @@ def test_sources_come_near_their_targets_in_any_partitioning(spark, tmp_path):
     targets = capped_targets(sizes, {"B": 5, "a": 2, "é": 1, None: 5}, sum(sizes.values()), 3)
     assert targets["B"] == 3 * sizes["B"]
     for name, own in by_source.items():
-        assert {(row["source_size"], row["target"]) for row in own} == {(sizes[name], float(targets[name]))}
+        assert {(row["source_size"], row["target"]) for row in own} == {
+            (sizes[name], float(targets[name]))
+        }
         assert abs(sum(row["taken"] for row in own) - targets[name]) <= 21
 
     again = queries.mix_by_source(docs.repartition(5))
@@ -70,21 +74,40 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
 
     def mixed(**options):
         docs = frame(spark, OVERLAPPING, rows)
-        return mix_sources(docs, F.col("sources"), F.col("tokens"), {"web": 1, "books": 1}, **options)
+        return mix_sources(
+            docs, F.col("sources"), F.col("tokens"), {"web": 1, "books": 1}, **options
+        )
 
     draws = mixed().select(F.size("sources").alias("listed"), F.inline("draws")).where("copies > 0")
-    assert Counter(values(draws, "listed", "source", "copies")) == {(1, "web", 1): 100, (3, "books", 1): 100}
+    assert Counter(values(draws, "listed", "source", "copies")) == {
+        (1, "web", 1): 100,
+        (3, "books", 1): 100,
+    }
     one, other = (values(repeat_copies(mixed(budget=500, seed=seed)), "doc_id") for seed in (1, 2))
     assert len(one) == len(other) == 50 and one != other
 
 
 def test_nulls_repeated_rows_clashing_columns_and_no_rows(spark):
-    odd = [(1, ["a"], 5), (1, ["a"], 5), (None, ["a"], 5), (2, None, 5), (3, ["a"], None), (4, ["b"], -1)]
+    odd = [
+        (1, ["a"], 5),
+        (1, ["a"], 5),
+        (None, ["a"], 5),
+        (2, None, 5),
+        (3, ["a"], None),
+        (4, ["b"], -1),
+    ]
     docs = frame(spark, OVERLAPPING, [dict(zip(OVERLAPPING, row)) for row in odd])
     docs = docs.withColumns({"size": F.lit("old"), "pool": F.lit("mine")})
     mixed = mix_sources(docs, F.col("sources"), F.col("tokens"), {"a": 1, "b": 1}, budget=30)
     assert values(mixed, "doc_id", "size", "copies", "pool") == [
-        (*row, "mine") for row in [(None, 5, 2), (1, 5, 2), (1, 5, 2), (2, 5, 0), (3, 0, 0), (4, 0, 0)]
+        (*row, "mine") for row in [
+            (None, 5, 2),
+            (1, 5, 2),
+            (1, 5, 2),
+            (2, 5, 0),
+            (3, 0, 0),
+            (4, 0, 0),
+        ]
     ]
     with pytest.raises(ValueError, match="distinct sets"):
         mix_sources(docs, F.col("sources"), F.col("tokens"), {}, max_pools=2)

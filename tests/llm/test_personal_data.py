@@ -26,7 +26,10 @@ def luhn(numbers):
 BASE_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": ("[0-9]([ -]?[0-9])+", lambda text: 16 <= len(digits(text)) <= 19 and luhn(digits(text))),
+    "card": (
+        "[0-9]([ -]?[0-9])+",
+        lambda text: 16 <= len(digits(text)) <= 19 and luhn(digits(text)),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
 PARTS = [
@@ -75,7 +78,9 @@ def test_base_spans_equal_plain_matching_and_all_stay(spark, tmp_path):
         listed = [span for span in row["spans"].split(",") if span.split(":")[0] in BASE_RULES]
         assert listed == expected, text
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == sum(kind in span for span in expected) for kind in BASE_RULES)
+        assert all(
+            row[f"n_{kind}"] == sum(kind in span for span in expected) for kind in BASE_RULES
+        )
     assert not re.search("Python|Arrow|Exchange", explained(report))
 
 

@@ -25,8 +25,22 @@ from tests.test_scaling import explained
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # For each generic kind: its pattern, and which group must have how many characters.
-BASE_RULES = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
-PARTS = [*"=:'\" \né😀İK", "ToKen", "token=", "api_key", "ſecret", "AKIA", "EXAMPLE0", "0a1b2c3d", "abcde"]
+BASE_RULES = {
+    "assign": (ASSIGN, 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
+PARTS = [
+    *"=:'\" \né😀İK",
+    "ToKen",
+    "token=",
+    "api_key",
+    "ſecret",
+    "AKIA",
+    "EXAMPLE0",
+    "0a1b2c3d",
+    "abcde",
+]
 EXAMPLES = {
     "private_key": "-----BEGIN RSA PRIVATE KEY-----\nTUFERVVQ",
     "github_token": "ghp_" + "X" * 36,
@@ -60,7 +74,9 @@ def test_queries_reject_near_misses_and_only_hex_needs_a_full_scan():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) is None] == ["hex"]
 
 
-@pytest.mark.parametrize("pattern", ["ab", "abc|x", "(abc)*", r"\p{L}abc", "[a[b]]cde", "(?iu)secret"])
+@pytest.mark.parametrize(
+    "pattern", ["ab", "abc|x", "(abc)*", r"\p{L}abc", "[a[b]]cde", "(?iu)secret"]
+)
 def test_patterns_without_a_sure_trigram_have_no_query(pattern):
     assert trigram_query(pattern) is None
 
@@ -80,7 +96,10 @@ def test_base_spans_equal_a_plain_scan_of_every_text(spark, tmp_path):
             if len(match[group]) >= least
         )
         listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert (row["spans"], row["base_sha256"]) == (
+            listed,
+            hashlib.sha256(listed.encode()).hexdigest(),
+        )
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in BASE_RULES)
     assert all(sum(row[f"n_{kind}"] > 0 for row in rows) > 50 for kind in BASE_RULES)
     assert not re.search("Python|Arrow", explained(report))
@@ -94,7 +113,9 @@ def test_a_full_index_serves_every_rule_and_narrows_the_candidates(spark):
         [{"kind": kind, "start": 4, "end": 4 + len(secret)}] for kind, secret in EXAMPLES.items()
     ]
     asked = {number: trigram_query(rule.pattern) for number, rule in enumerate(FORMAT_RULES)}
-    assert values(candidate_documents(postings, asked), "doc_id", "rules") == [(n, [n]) for n in asked]
+    assert values(candidate_documents(postings, asked), "doc_id", "rules") == [
+        (n, [n]) for n in asked
+    ]
 
 
 def test_repeated_and_null_ids_clashing_columns_and_no_rows(spark):

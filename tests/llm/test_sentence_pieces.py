@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, corpus_folder, documents, prose
 
 FILE = queries.tokenizer_file(queries.PIECE_MODEL)
 LIBRARY, MODEL = SentencePieceProcessor(model_file=FILE), PieceModel(FILE)
-PARTS = st.sampled_from([" ", " " * 9, "\n", "▁", "inter", "nation", "al", "ss", "--", "é", "語", "😀"])
+PARTS = st.sampled_from(
+    [" ", " " * 9, "\n", "▁", "inter", "nation", "al", "ss", "--", "é", "語", "😀"]
+)
 SCORES = {"a": -2.0, "b": -2.1, "ab": -2.5, "ba": -2.2, "aab": -3.1, "abab": -4.3}
 
 
@@ -53,7 +55,9 @@ def test_the_path_is_the_best_of_all_segmentations(text):
     scores = SCORES | {"c": -9.0}
 
     def best(rest):
-        options = [score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p)]
+        options = [
+            score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p)
+        ]
         return max(options, default=0.0)
 
     pieces = list(StreamingViterbi(SCORES, unknown_score=-9.0).pieces(text))
@@ -74,7 +78,9 @@ def test_odd_texts_are_encoded_whole_and_decode_to_themselves(spark, tmp_path):
     report = queries.sentence_piece_ids(spark, corpus_folder(documents(spark, ODD_TEXTS), tmp_path))
     texts = [text or "" for text in ODD_TEXTS]
     assert values(decode_pieces(report, FILE), *report.columns, "text") == [
-        (index, len(ids), True, ids, texts[index]) for index, ids in enumerate(LIBRARY.encode(texts))
+        (index, len(ids), True, ids, texts[index]) for index, ids in enumerate(
+            LIBRARY.encode(texts)
+        )
     ]
 
 
@@ -86,5 +92,7 @@ def test_repeated_rows_lossy_texts_clashing_columns_and_no_rows(spark):
 
 
 def test_null_and_foreign_ids_decode_to_something(spark):
-    rows = frame(spark, {"ids": "array<int>"}, [{"ids": ids} for ids in (None, [], [None], [99_999])])
+    rows = frame(
+        spark, {"ids": "array<int>"}, [{"ids": ids} for ids in (None, [], [None], [99_999])]
+    )
     assert values(decode_pieces(rows, FILE), "text") == [("",), ("",), (" ⁇ ",), (" ⁇ ",)]

@@ -32,7 +32,14 @@ def test_each_sequence_merges_its_own_lowest_pair_from_the_left():
     table = MergeTable([(a, a, aa), (a, b, ab), (aa, aa, aaaa)])
     sequences = [[a], [a, a, a, b], [a, a, b], [a] * 5, [b, a], [a, b]]
     lengths = np.array([len(sequence) for sequence in sequences])
-    assert table.surviving_symbols(np.concatenate(sequences), lengths).tolist() == [1, 2, 2, 2, 2, 1]
+    assert table.surviving_symbols(np.concatenate(sequences), lengths).tolist() == [
+        1,
+        2,
+        2,
+        2,
+        2,
+        1,
+    ]
 
 
 def test_the_report_covers_odd_texts_and_the_limit(spark, tmp_path):

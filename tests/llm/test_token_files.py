@@ -82,7 +82,11 @@ def test_repeated_and_null_ids_clashing_columns_and_stray_files(spark, tmp_path)
     (shard,) = (tmp_path / "shards").iterdir()
     shard.with_name("left-by-a-lost-task.tokens").write_bytes(shard.read_bytes())
     a, b = ([*library_ids(text), 70_000] for text in "ab")
-    assert values(read_token_files(spark, str(tmp_path)), "start", "ids") == [(0, a), (2, a), (4, b)]
+    assert values(read_token_files(spark, str(tmp_path)), "start", "ids") == [
+        (0, a),
+        (2, a),
+        (4, b),
+    ]
     assert values(read_manifest(spark, str(tmp_path)), "file", "n_docs") == [(shard.name, 3)]
     with shard.open("rb") as file:
         assert ShardReader(file).bits == 17

@@ -14,7 +14,9 @@ from tests.llm.corpus import corpus_folder
 def brute_force(vectors, query_ids, k):
     found = []
     for query in sorted(query_ids):
-        products = {id_: sum(a * b for a, b in zip(vectors[query], vectors[id_])) for id_ in vectors}
+        products = {
+            id_: sum(a * b for a, b in zip(vectors[query], vectors[id_])) for id_ in vectors
+        }
         best = sorted((-score, id_) for id_, score in products.items() if id_ != query)[:k]
         found += [(query, rank, id_, -score) for rank, (score, id_) in enumerate(best, 1)]
     return found
@@ -50,11 +52,15 @@ def test_children_are_nested_in_cover_and_are_separated_within_their_parent():
     nodes = [tree.root]
     for node in nodes:
         nodes += node.children
-        assert np.linalg.norm(tree.vectors[node.rows] - node.centre, axis=1).max() <= node.radius + 1e-9
+        assert np.linalg.norm(
+            tree.vectors[node.rows] - node.centre, axis=1
+        ).max() <= node.radius + 1e-9
         assert not node.children or (node.children[0].centre == node.centre).all()
         for index, child in enumerate(node.children):
             for other in node.children[:index]:
-                assert np.linalg.norm(child.centre - other.centre) >= max(child.radius, other.radius)
+                assert np.linalg.norm(child.centre - other.centre) >= max(
+                    child.radius, other.radius
+                )
 
 
 def test_many_blocks_with_one_very_common_vector(spark):
@@ -76,6 +82,9 @@ def test_the_report_floors_components_and_skips_unusable_vectors(spark, tmp_path
 
 def test_repeated_ids_clashing_columns_and_no_rows(spark):
     data = table(spark, [(1, [1]), (1, [1]), (2, [2]), (2, [3])]).withColumn("score", F.lit("old"))
-    assert values(top_inner_products(data, data, 3), "query_id", "vec_id", "score") == [(1, 2, 3), (2, 1, 3)]
+    assert values(top_inner_products(data, data, 3), "query_id", "vec_id", "score") == [
+        (1, 2, 3),
+        (2, 1, 3),
+    ]
     assert top_inner_products(data, table(spark, []), 3).isEmpty()
     assert top_inner_products(table(spark, []), data, 3).isEmpty()
