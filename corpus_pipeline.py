@@ -31,7 +31,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace personal data by the name of its kind. Every row stays; a null text stays null."""
     return _restored(mask_personal_data(_carrying_rest(docs)), F.col("text"), like=docs)
 
 
@@ -72,7 +72,7 @@ def _quoted(name: str) -> Column:
 
 
 def _carrying_rest(docs: DataFrame, *needed: str) -> DataFrame:
-    """Put the columns beside the text into one struct, where no operator's result can replace them."""
+    """Put the other columns into one struct, where no operator's result can replace them."""
     rest = F.struct(*(_quoted(name) for name in docs.columns if name != "text"))
     return docs.select("text", *needed, rest.alias("rest"))
 
@@ -80,4 +80,6 @@ def _carrying_rest(docs: DataFrame, *needed: str) -> DataFrame:
 def _restored(rows: DataFrame, text: Column, like: DataFrame) -> DataFrame:
     """The original columns with a new text, and its length in `n_chars`."""
     rows = rows.select(text.alias("text"), "rest.*")
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*map(_quoted, like.columns))
+    return rows.withColumn("n_chars", F.length("text").cast("long")).select(
+        *map(_quoted, like.columns)
+    )
