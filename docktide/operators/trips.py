@@ -1,174 +1,188 @@
-"""Estimate where bikes go, with a doubly constrained gravity model.
+"""Estimate where bikes go, by matching departures with the nearest arrivals.
 
-The feeds show only how many bikes left and reached each station. Rides are taken to fall off with
-distance, and are scaled by a factor per origin and per destination until they add up to those
-counts (iterative proportional fitting).
+The feeds show only how many bikes left and reached each station. These are matched first within
+small cells of a grid, then what is left within larger ones, and last within the whole town.
 
-The model is fitted between sites. A site is one station, or all stations of a small cube that is
-crowded, so geometry bounds how many sites lie within a ride. A site's rides are then shared out
-exactly among its stations, in a number of rows that grows in step with the stations.
+In a cell, the stations' departures are laid end to end along a line, and so are their arrivals.
+Bikes travel between the stations that lie alongside each other, so there are at most two flows per
+station and level, however crowded the cell. The order is that of Gonzalez and Sahni, "Open Shop
+Scheduling to Minimize Finish Time" (1976), which matches as many bikes as possible while no station
+meets itself.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import geometry
+from docktide.operators.components import connected_components
 from docktide.operators.joins import join_current, lookup
 from docktide.operators.movements import hourly_movements, total_movements
-from docktide.operators.ranking import value_positions
 from docktide.session import materialize
 
-LONGEST_RIDE_METRES = 3_000.0
-TYPICAL_RIDE_METRES = 1_000.0
+CELL_METRES = (1_500.0, 4_500.0)
+# Stations nearer than this are in one town, and so is any chain of them.
+TOWN_GAP_METRES = 10_000.0
 
-_COUNT_AT = {"origin": "departures", "destination": "arrivals"}
-_CUBE_METRES = 100.0
-_CROWD_STATIONS = 5
-_NEGLIGIBLE_BIKES = 1e-9
+_END_OF = {"departures": "origin", "arrivals": "destination"}
+_BANDS = 1_024
 
 
 def origin_destination_flows(
     fact: DataFrame,
     stations: DataFrame,
-    longest_ride: float = LONGEST_RIDE_METRES,
-    typical_ride: float = TYPICAL_RIDE_METRES,
-    passes: int = 5,
+    cell_metres: Sequence[float] = CELL_METRES,
+    town_gap: float = TOWN_GAP_METRES,
 ) -> DataFrame:
-    """The estimated `bikes` from each `origin_id` to each `destination_id`, about `metres` apart.
+    """The estimated `bikes` from each `origin_id` to each `destination_id`, `metres` apart.
 
-    Every station's rows add up to its observed departures and to its observed arrivals. What rides
-    cannot explain, such as bikes taken away for repair or a station with no known position, is on
-    a row whose other end is null.
+    Every station's rows add up exactly to its observed departures and to its observed arrivals. A
+    row's other end is null only for a station without a known position, or for bikes that no other
+    station of the town can have given or taken, such as those removed for repair.
     """
     totals = hourly_movements(fact).groupBy("station_id").agg(*total_movements())
-    point = geometry.to_point().alias("point")
-    places = stations.where(geometry.is_located()).select("station_id", point)
-    observed = materialize(join_current(totals, _with_sites(places)))
-    located = observed.where(F.col("site").isNotNull())
-
-    routes = _routes(located, longest_ride)
-    rides = _fitted(routes.withColumn("bikes", F.exp(-F.col("metres") / typical_ride)), passes)
-    flows = explained = materialize(_between_stations(rides, located))
-    for end in _COUNT_AT:
-        flows = flows.unionByName(_unexplained(observed, explained, end), allowMissingColumns=True)
-    return flows
-
-
-def _with_sites(places: DataFrame) -> DataFrame:
-    """Add `site`: the station's own id or, in a crowded cube, the least id there."""
-    in_cubes = places.withColumn("cube", geometry.cell_of("point", _CUBE_METRES))
-    site = F.when(F.count("*") >= _CROWD_STATIONS, F.min("station_id"))
-    cubes = in_cubes.groupBy("cube").agg(site.alias("site"))
-    return lookup(in_cubes, cubes, ["cube"]).withColumn("site", F.coalesce("site", "station_id"))
-
-
-def _routes(stations: DataFrame, longest_ride: float) -> DataFrame:
-    """Pairs of distinct sites within riding distance, found through a grid of that width."""
-    sites = stations.groupBy("site").agg(F.min("point").alias("point"), *total_movements())
-    block = geometry.cell_of("point", longest_ride)
-    blocks = {"origin": F.explode(geometry.cells_around(block)), "destination": block}
-    origins, destinations = (
-        sites.where(F.col(count) > 0).select(
-            F.col("site").alias(end),
-            count,
-            F.col("point").alias(f"{end}_point"),
-            blocks[end].alias("block"),
-        )
-        for end, count in _COUNT_AT.items()
+    places = stations.where(geometry.is_located()).select(
+        "station_id", geometry.to_point().alias("point")
     )
-    metres = geometry.distance("origin_point", "destination_point")
-    return (
-        origins.join(destinations, "block")
-        .where((F.col("origin") != F.col("destination")) & (metres <= longest_ride))
-        .select(*_COUNT_AT, *_COUNT_AT.values(), metres.alias("metres"))
+    observed = materialize(join_current(totals, _with_towns(places, town_gap)))
+    left = observed.where(F.col("town").isNotNull())
+
+    levels = []
+    for cell in (*(geometry.cell_of("point", side) for side in cell_metres), F.lit(0)):
+        lined = _lined_up(left.withColumn("cell", F.struct("town", cell)))
+        levels.append(materialize(_alongside(lined)))
+        left = materialize(_less(left, levels[-1]))
+    rides = materialize(_with_stopovers(reduce(DataFrame.unionByName, levels), left))
+
+    flows = rides.select(
+        *(F.col(f"{end}.station_id").alias(f"{end}_id") for end in _END_OF.values()),
+        geometry.distance("origin.point", "destination.point").alias("metres"),
+        "bikes",
     )
+    for count, end in _END_OF.items():
+        unmatched = _less(observed, rides).selectExpr(
+            f"station_id AS {end}_id", f"{count} AS bikes"
+        )
+        flows = flows.unionByName(unmatched, allowMissingColumns=True)
+    return flows.where(F.col("bikes") > 0)
 
 
-def _fitted(routes: DataFrame, passes: int) -> DataFrame:
-    """Scale the routes' `bikes` towards the counts at both ends, and never beyond them.
+def _with_towns(places: DataFrame, gap: float) -> DataFrame:
+    """Add `town`: a connected set of occupied cubes, each as wide as the gap."""
+    places = materialize(places.withColumn("node", geometry.cell_of("point", gap)))
+    cubes = places.select(F.col("node").alias("one")).distinct()
+    around = cubes.withColumn("other", F.explode(geometry.cells_around("one")))
+    towns = connected_components(around.join(cubes.toDF("other"), "other", "semi"))
+    town = F.coalesce("component", "node").alias("town")
+    return lookup(places, towns, ["node"]).select("station_id", "point", town)
 
-    Each end's factors are found with the other end's applied. The last step meets the arrivals, and
-    origins that would then give more bikes than they did are cut back.
-    """
-    fitted = routes = materialize(routes)
-    for end in [*_COUNT_AT] * passes:
-        before, factors = fitted, _factors(fitted, end)
-        fitted = _scaled(routes, factors, end)
-    rides = materialize(_scaled(before, factors, "destination"))
-    limits = _factors(rides, "origin").withColumn("factor", F.least("factor", F.lit(1.0)))
-    return _scaled(rides, limits, "origin")
 
+def _lined_up(stations: DataFrame) -> DataFrame:
+    """Add where each station's departures and arrivals `_begin` on its cell's line of `length`.
 
-def _factors(routes: DataFrame, end: str) -> DataFrame:
-    """Per site at one end, the factor that makes its routes add up to its observed count."""
-    return routes.groupBy(end).agg((F.max(_COUNT_AT[end]) / F.sum("bikes")).alias("factor"))
+    The pivot is the station whose lesser count is greatest. Its arrivals open the line and its
+    departures close it. In between, gaining stations are packed to the left, losing ones to the
+    right.
+    """
+    departures, arrivals, pivot = F.col("departures"), F.col("arrivals"), F.col("pivot")
+    cells = stations.groupBy("cell").agg(
+        F.max(F.struct(F.least(*_END_OF), "station_id", *_END_OF)).alias("pivot"),
+        F.greatest(
+            F.sum(departures), F.sum(arrivals), F.max(departures + arrivals)
+        ).alias("length"),
+        F.count("*").alias("stations"),
+    )
+    side = F.when(F.col("station_id") == pivot["station_id"], "pivot")
+    side = side.when(departures <= arrivals, "left").otherwise("right")
+    sided = lookup(stations, cells, ["cell"]).withColumn("side", side)
+    lined = _with_running_totals(sided, ["cell", "side"], ["station_id"], list(_END_OF))
+
+    length, is_left, is_right = F.col("length"), F.col("side") == "left", F.col("side") == "right"
+    departed, arrived = F.col("departures_so_far"), F.col("arrivals_so_far")
+    closing = length - pivot["departures"]
+    begins = {
+        "departures_begin": F.when(is_left, departed - departures)
+        .when(is_right, closing - departed)
+        .otherwise(closing),
+        "arrivals_begin": F.when(is_left, pivot["arrivals"] + arrived - arrivals)
+        .when(is_right, length - arrived)
+        .otherwise(0),
+    }
+    return materialize(lined.withColumns(begins).drop("pivot"))
+
+
+def _with_running_totals(
+    rows: DataFrame, groups: list[str], identity: list[str], counts: list[str]
+) -> DataFrame:
+    """Add each count's total `_so_far` in its group: within bands of rows, then across them."""
+    keys = [*groups, "band"]
+    banded = rows.withColumn("band", F.pmod(F.xxhash64(*identity), F.lit(_BANDS)))
+    bands = banded.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in counts))
+    across = Window.partitionBy(*groups).orderBy("band")
+    earlier = ((F.sum(n).over(across) - F.col(n)).alias(f"{n}_so_far") for n in counts)
+    within = Window.partitionBy(*keys).orderBy(*identity)
+    return banded.join(bands.select(*keys, *earlier), keys).withColumns(
+        {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(within) for n in counts}
+    )
 
 
-def _scaled(routes: DataFrame, factors: DataFrame, end: str) -> DataFrame:
-    scaled = routes.join(factors, end).withColumn("bikes", F.col("bikes") * F.col("factor"))
-    return scaled.drop("factor")
+def _alongside(lined: DataFrame) -> DataFrame:
+    """Overlap departures with arrivals. A line of n stations is joined on n equal steps."""
 
+    def step(position: Column) -> Column:
+        return F.floor(position / F.col("length") * F.col("stations"))
 
-def _between_stations(rides: DataFrame, stations: DataFrame) -> DataFrame:
-    """Share the rides between sites out among their stations.
+    def stretches(count: str, end: str) -> DataFrame:
+        first = F.col(f"{count}_begin")
+        last = first + F.col(count) - 1
+        station = F.struct("station_id", "point").alias(end)
+        bounds = first.alias(f"{end}_first"), last.alias(f"{end}_last")
+        steps = F.posexplode(F.sequence(step(first), step(last))).alias(f"{end}_steps", "step")
+        return lined.where(F.col(count) > 0).select("cell", station, *bounds, steps)
+
+    origins, destinations = (stretches(count, end) for count, end in _END_OF.items())
+    last = F.least("origin_last", "destination_last")
+    bikes = last - F.greatest("origin_first", "destination_first") + 1
+    # A pair that shares several steps is kept at the first of them.
+    is_first = F.least("origin_steps", "destination_steps") == 0
+    pairs = origins.join(destinations, ["cell", "step"]).where(is_first & (bikes > 0))
+    return pairs.select("cell.town", "origin", "destination", bikes.alias("bikes"))
 
-    A site's rides are laid end to end from 0 to 1, and so are its stations, each as long as its
-    share. A station gets the part of a ride, from `low` to `high`, that lies alongside it.
-    """
-    parts = rides.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
-    for end in _COUNT_AT:
-        at_site = Window.partitionBy(end)
-        whole = F.sum("bikes").over(at_site)
-        earlier = F.sum("bikes").over(at_site.orderBy(*_COUNT_AT)) - F.col("bikes")
-        parts = parts.withColumns(
-            {f"{end}_start": earlier / whole, f"{end}_share": F.col("bikes") / whole}
-        )
-    for end in _COUNT_AT:
-        parts = _cut_by_station(parts, stations, end)
-    bikes = F.col("bikes") * (F.col("high") - F.col("low"))
-    flows = parts.select("origin_id", "destination_id", "metres", bikes.alias("bikes"))
-    return flows.where(F.col("bikes") > _NEGLIGIBLE_BIKES)
-
-
-def _cut_by_station(parts: DataFrame, stations: DataFrame, end: str) -> DataFrame:
-    """Overlap parts with the stations of one end; a site of n stations joins on n equal steps."""
-    counts = stations.where(F.col(_COUNT_AT[end]) > 0).select(
-        F.col("site").alias(end),
-        F.col("station_id").alias(f"{end}_id"),
-        F.xxhash64("station_id").alias("place"),
-        F.col(_COUNT_AT[end]).alias("count"),
-    )
-    sizes = counts.groupBy(end).agg(F.count("*").alias("steps"))
 
-    def by_step(rows: DataFrame, begins: Column, ends: Column) -> DataFrame:
-        steps = F.explode(F.sequence(_step(begins), _step(ends)))
-        return lookup(rows, sizes, [end], "inner").withColumn("step", steps)
+def _with_stopovers(rides: DataFrame, left: DataFrame) -> DataFrame:
+    """Serve the one station of a town that may have both departures and arrivals left.
 
-    laid_out = value_positions(counts, [end], "place").selectExpr(
-        end, f"{end}_id", "below / total AS begins", "(below + count) / total AS ends"
+    Its possible partners were matched among themselves, so some of their rides are cut in two
+    there.
+    """
+    stranded = left.where(F.least(*_END_OF) > 0).select(
+        "town", F.struct("station_id", "point").alias("stop"), F.least(*_END_OF).alias("wanted")
     )
-    start, share = F.col(f"{end}_start"), F.col(f"{end}_share")
-    begins, ends = start + share * F.col("low"), start + share * F.col("high")
-    pairs = by_step(parts, begins, ends).join(
-        by_step(laid_out, F.col("begins"), F.col("ends")), [end, "steps", "step"]
+    origin, destination, stop = F.col("origin"), F.col("destination"), F.col("stop")
+    passing = F.when((origin != stop) & (destination != stop), F.col("bikes")).otherwise(0)
+    rides = rides.join(stranded, "town", "left").withColumn("passing", passing)
+    rides = _with_running_totals(rides, ["town"], ["origin", "destination"], ["passing"])
+    cut = F.expr("least(passing, greatest(wanted - passing_so_far + passing, 0))")
+
+    def leg(start: Column, end: Column, bikes: Column) -> Column:
+        return F.struct(start.alias("origin"), end.alias("destination"), bikes.alias("bikes"))
+
+    direct = leg(origin, destination, F.col("bikes") - cut)
+    legs = rides.select(
+        F.inline(F.array(direct, leg(origin, stop, cut), leg(stop, destination, cut)))
     )
-    # A pair that shares several steps is kept at the one in which its overlap begins.
-    overlaps = pairs.where(F.col("step") == _step(F.greatest(begins, "begins"))).withColumns(
-        {
-            "low": F.greatest("low", (F.col("begins") - start) / share),
-            "high": F.least("high", (F.col("ends") - start) / share),
-        }
+    return legs.where("bikes > 0").groupBy("origin", "destination").agg(
+        F.sum("bikes").alias("bikes")
     )
-    return overlaps.where(F.col("high") > F.col("low")).drop("begins", "ends", "steps", "step")
-
-
-def _step(position: Column) -> Column:
-    return F.floor(position * F.col("steps"))
 
 
-def _unexplained(observed: DataFrame, explained: DataFrame, end: str) -> DataFrame:
-    station = f"{end}_id"
-    counts = observed.selectExpr(f"station_id AS {station}", f"{_COUNT_AT[end]} AS bikes")
-    balance = counts.unionByName(explained.selectExpr(station, "-bikes AS bikes"))
-    left = balance.groupBy(station).agg(F.sum("bikes").alias("bikes"))
-    return left.where(F.col("bikes") > _NEGLIGIBLE_BIKES)
+def _less(stations: DataFrame, rides: DataFrame) -> DataFrame:
+    """The stations that still have bikes to match after these rides, with what they have left."""
+    for count, end in _END_OF.items():
+        spent = rides.selectExpr(f"{end}.station_id", f"-bikes AS {count}")
+        stations = stations.unionByName(spent, allowMissingColumns=True)
+    place = (F.max(name).alias(name) for name in ("point", "town"))
+    left = stations.groupBy("station_id").agg(*total_movements(), *place)
+    return left.where("departures > 0 OR arrivals > 0")

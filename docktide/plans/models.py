@@ -19,7 +19,7 @@ def problem_station_areas(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated bikes between stations, fitted to the observed departures and arrivals."""
+    """Estimated bikes between stations, matching the observed departures and arrivals."""
     positions = inputs.stations(spark, data_dir, "lat", "lon")
     return trips.origin_destination_flows(inputs.raw_status(spark, data_dir), positions)
 

@@ -71,23 +71,46 @@ def moving(station, change):
     return [reading(station, T0, 50), reading(station, T0 + 60, 50 + change)]
 
 
-def test_trips_prefer_near_stations_and_report_what_they_cannot_explain(spark):
-    points = [(45 + metres * METRE, 3.0) for metres in (0, 200, 2000, 2200, 50_000)]
-    changes = {"0000": -10, "0001": 10, "0002": 10, "0003": -10, "0004": -4, "unlisted": 3}
-    fact = fact_of(spark, [row for pair in changes.items() for row in moving(*pair)])
-    flows = records(trips.origin_destination_flows(fact, stations_at(spark, points)))
-    near = 10 / (1 + math.exp(-1.8))
-    bikes = {(row["origin_id"], row["destination_id"]): row["bikes"] for row in flows}
-    assert bikes == pytest.approx(
-        {
-            ("0000", "0001"): near,
-            ("0003", "0002"): near,
-            ("0000", "0002"): 10 - near,
-            ("0003", "0001"): 10 - near,
-            ("0004", None): 4,
-            (None, "unlisted"): 3,
-        }
-    )
+def flows_of(spark, readings, points):
+    flows = trips.origin_destination_flows(fact_of(spark, readings), stations_at(spark, points))
+    return values(flows, "origin_id", "destination_id", "bikes")
+
+
+def test_trips_prefer_near_stations_and_leave_only_real_imbalance(spark):
+    points = [(45 + metres * METRE, 3.0) for metres in (0, 1, 9000, 9001, 90_000)]
+    points += [(10 + metres * METRE, 3.0) for metres in (0, 3_100)] + [(20.0, 3.0)] * 5
+    changes = [-10, 10, 10, -10, -4, -10, 10, -12, 3, 3, 3, 3]
+    rows = [row for n, change in enumerate(changes) for row in moving(f"{n:04}", change)]
+    assert flows_of(spark, rows + moving("unlisted", 3), points) == [
+        (None, "unlisted", 3),
+        ("0000", "0001", 10),
+        ("0003", "0002", 10),
+        ("0004", None, 4),
+        ("0005", "0006", 10),
+        *(("0007", f"{n:04}", 3) for n in range(8, 12)),
+    ]
+
+
+def test_every_town_matches_as_many_bikes_as_it_possibly_can(spark):
+    draw, points, counts, possible = random.Random(13), [], [], 0
+    for town in range(60):
+        own = [draw.choices((0, 1, 2, 5, 9, 40), k=2) for _ in range(draw.randint(1, 7))]
+        departed, arrived = map(sum, zip(*own))
+        possible += min(departed, arrived, departed + arrived - max(map(sum, own)))
+        points += [(1 + town + draw.choice((0, 5, 2000, 9000)) * METRE, 3.0) for _ in own]
+        counts += own
+    rows = [
+        reading(f"{n:04}", T0 + step, bikes)
+        for n, (departed, arrived) in enumerate(counts)
+        for step, bikes in enumerate((50, 50 - departed, 50 - departed + arrived))
+    ]
+    flows = flows_of(spark, rows, points)
+    assert sum(bikes for origin, destination, bikes in flows if origin and destination) == possible
+    assert len({flow[:2] for flow in flows if flow[0] != flow[1]}) == len(flows)
+    for n, observed in enumerate(counts):
+        assert [
+            sum(flow[2] for flow in flows if flow[end] == f"{n:04}") for end in (0, 1)
+        ] == observed
 
 
 def test_a_crowd_of_stations_is_not_paired_in_full(spark):
