@@ -6,7 +6,6 @@ costs no more than any other from then on. Ranges then slide over the panes in b
 with a copy of the panes that reach into it, so no task holds a series' whole history.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -58,9 +57,9 @@ def sliding_rates(
 ) -> DataFrame:
     """Per series, named by `keys`, and `eval_time`: its `samples`, `increase` and `rate`.
 
-    Values that are null or not finite are skipped, and repeats of one time count once with their
-    greatest value. A drop is a restart from 0. The rate stretches the increase towards the edges
-    of the range, but not back beyond the moment at which the counter would have been 0.
+    Null values are skipped, and repeats of one time count once with their greatest value. A drop is
+    a restart from 0. The rate stretches the increase towards the edges of the range, but not back
+    beyond the moment at which the counter would have been 0.
     """
     if width % step:
         raise ValueError(f"the range of {width} s is not a multiple of the step of {step} s")
@@ -96,7 +95,7 @@ def _growth(before: str, value: str) -> Column:
 def _panes(samples: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     """One row per series and `tick`, for the samples after the previous step and up to this one."""
     distinct = (
-        samples.where(F.abs("sample_value") < math.inf)
+        samples.where(F.col("sample_value").isNotNull())
         .groupBy(*keys, F.unix_micros("ts").alias("at"))
         .agg(F.max("sample_value").alias("value"))
         .withColumn("tick", F.ceil(F.col("at") / (step * _MICROS)))
@@ -119,53 +118,41 @@ def _panes(samples: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
 def _slide(panes: DataFrame, keys: Sequence[str], ticks: int, step: int) -> DataFrame:
     """For every tick within reach of a pane, the same measures over its range of `ticks` steps.
 
-    Samples are numbered and their growth is added up along the block. A range's measures are then
-    the differences between its last and first sample, at a cost that its width does not affect.
+    Each pane is added to the ranges that hold it, inside its block's task and with no further
+    shuffle. Nothing is ever subtracted, so an extreme sample cannot disturb a range that it is not
+    in.
     """
-    block_ticks = max(_BLOCK_SECONDS // step, ticks)
+    block_ticks, tick_micros = max(_BLOCK_SECONDS // step, ticks), step * _MICROS
     blocks = f"sequence(floor(tick / {block_ticks}), floor((tick + {ticks}) / {block_ticks}))"
     in_block = Window.partitionBy(*keys, "block").orderBy("tick")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    growth = F.col("increase") + _growth("before", "first_value")
-    marked = (
+    previous = {f"previous_{n}": F.lag(f"last_{n}").over(in_block) for n in ("at", "value")}
+    # A sample right on a tick is also on the opening edge of one more range, without its pane.
+    reach = f"sequence(0, IF(last_at = tick * {tick_micros}, {ticks}, {ticks - 1}))"
+    shares = (
         panes.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("before", F.lag("last_value").over(in_block))
-        .withColumns({"number": F.sum("samples").over(so_far), "grown": F.sum(growth).over(so_far)})
+        .withColumns(previous)
+        .withColumn("step_in", _growth("previous_value", "first_value"))
+        .withColumn("age", F.explode(F.expr(reach)))
+        .where(f"floor((tick + age) / {block_ticks}) = block")
         .selectExpr(
             *keys,
             "block",
-            "tick",
-            "struct(last_at AS at, last_value AS value, number, grown) AS closing",
-            """struct(first_at AS at, first_value AS value,
-                      number - samples + 1 AS number, grown - increase AS grown) AS opening""",
+            "tick + age AS tick",
+            f"IF(age < {ticks}, samples, 1) AS samples",
+            f"""IF(age < {ticks}, increase, 0)
+                + IF(previous_at >= (tick + age - {ticks}) * {tick_micros}, step_in, 0)
+                AS increase""",
+            f"IF(age < {ticks}, first_at, last_at) AS first_at",
+            f"IF(age < {ticks}, first_value, last_value) AS first_value",
+            "last_at",
         )
     )
-
-    # A pane is repeated over the empty ticks that follow it, for as long as a range still holds it.
-    until = F.least(F.lead("tick").over(in_block), F.col("tick") + ticks) - 1
-    dense = marked.withColumns(
-        {"until": until, "next_opening": F.lead("opening").over(in_block)}
-    ).withColumn("tick", F.explode(F.sequence("tick", "until")))
-
-    # The row `ticks` earlier is the last one outside the range, but for a sample right on its edge.
-    outside = F.lag("closing", ticks).over(in_block)
-    first = F.coalesce(
-        F.when(outside["at"] == (F.col("tick") - ticks) * (step * _MICROS), outside),
-        F.lag("next_opening", ticks).over(in_block),
-        F.first("opening").over(so_far),
-    )
-    return (
-        dense.withColumn("opening", first)
-        .where(f"floor(tick / {block_ticks}) = block")
-        .selectExpr(
-            *keys,
-            "tick",
-            "closing.number - opening.number + 1 AS samples",
-            "closing.grown - opening.grown AS increase",
-            "opening.at AS first_at",
-            "opening.value AS first_value",
-            "closing.at AS last_at",
-        )
+    return shares.groupBy(*keys, "block", "tick").agg(
+        F.sum("samples").alias("samples"),
+        F.sum("increase").alias("increase"),
+        F.min("first_at").alias("first_at"),
+        F.min_by("first_value", "first_at").alias("first_value"),
+        F.max("last_at").alias("last_at"),
     )
 
 

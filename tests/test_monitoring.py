@@ -48,6 +48,15 @@ def test_rates_equal_their_definition_across_edges_gaps_and_blocks(spark, width)
     ]
 
 
+@pytest.mark.parametrize("spike", [1e20, float("inf")])
+def test_an_extreme_sample_changes_only_the_ranges_that_hold_it(spark, spike):
+    rows = [sample(time, spike if time == 100 else time / 10) for time in range(0, 1500, 10)]
+    increases = dict(values(rates.counter_rates(samples(spark, rows)), "eval_time", "increase"))
+    assert increases[at(T0 + 390)] >= spike
+    assert {increases[at(T0 + end)] for end in range(420, 1500, 30)} == {30}
+    assert alerts.alert_states(samples(spark, rows), alerts.CONSUMER_INACTIVE).isEmpty()
+
+
 def test_a_range_must_be_whole_steps(spark):
     with pytest.raises(ValueError, match="multiple"):
         rates.counter_rates(samples(spark, []), width=100)
