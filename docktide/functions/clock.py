@@ -15,9 +15,9 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-# The first and last second of the years 1 to 9999.
-FIRST_EPOCH = -62_135_596_800
-LAST_EPOCH = 253_402_300_799
+# A timestamp holds 64 bits of microseconds. A year is spared at each end, for sums and time zones.
+LAST_EPOCH = 2**63 // 1_000_000 - 366 * DAY
+FIRST_EPOCH = -LAST_EPOCH
 
 
 def epoch_of(moment: datetime | date) -> int:
@@ -55,7 +55,7 @@ def time_literal(moment: datetime | date) -> Column:
 
 
 def on_calendar(epoch: ColumnOrName) -> Column:
-    """Hold an epoch within the years 1 to 9999, so that one absurd value cannot fail a job."""
+    """Hold an epoch to what a timestamp can represent, so that no overflow can fail a job."""
     return F.least(F.greatest(as_column(epoch), F.lit(FIRST_EPOCH)), F.lit(LAST_EPOCH))
 
 

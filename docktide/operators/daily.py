@@ -1,5 +1,6 @@
 """The daily table: each station's averages, peaks, hours in each state and rotations."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from docktide import schemas
 from docktide.functions import clock
 from docktide.operators.fact import BIKES
 from docktide.operators.hourly import MEANS
-from docktide.operators.movements import RUSH_HOURS, hourly_movements
+from docktide.operators.movements import RUSH_HOURS, changes
 
 KEY = ["station_id", "date"]
 STATES = ("empty", "full", "critical", "operational")
@@ -17,16 +18,29 @@ MINUTES_PER_DAY = 1_440
 
 
 def daily_stats(fact: DataFrame, as_of: datetime, sample_minutes: int = 1) -> DataFrame:
-    """One row of `schemas.DAILY` per station and date; a reading stands for `sample_minutes`."""
-    days = _by_station_day(fact).agg(
-        *(F.avg(source).alias(name) for name, source in MEANS.items()),
-        F.min(BIKES).alias("min_bikes_available"),
-        F.max(BIKES).alias("max_bikes_available"),
-        *((F.sum(f"is_{name}") * sample_minutes / 60).alias(f"hours_{name}") for name in STATES),
-        F.count("*").alias("nb_measurements"),
+    """One row of `schemas.DAILY` per station and date; a reading stands for `sample_minutes`.
+
+    All measures ride along with the ordering that rotations need, so the fact is scanned once.
+    """
+    summed = (*MEANS.values(), *(f"is_{name}" for name in STATES))
+    carried = [
+        *(F.sum(name).alias(f"total_{name}") for name in summed),
+        F.min(BIKES).alias("fewest"),
+        F.max(BIKES).alias("most"),
+        F.max(F.struct("occupancy_rate", BIKES)).alias("fullest"),
+    ]
+    readings = F.sum("readings")
+    stints = changes(fact, [BIKES], carry=carried)
+    days = stints.groupBy(*KEY).agg(
+        *((F.sum(f"total_{source}") / readings).alias(name) for name, source in MEANS.items()),
+        F.min("fewest").alias("min_bikes_available"),
+        F.max("most").alias("max_bikes_available"),
+        *_peaks(),
+        *((F.sum(f"total_is_{s}") * sample_minutes / 60).alias(f"hours_{s}") for s in STATES),
+        F.sum(F.col(f"{BIKES}_falls") + F.col(f"{BIKES}_rises")).alias("estimated_rotations"),
+        readings.alias("nb_measurements"),
     )
-    described = days.join(daily_peaks(fact), KEY, "left").join(rotations(fact), KEY, "left")
-    return described.withColumns(
+    return days.withColumns(
         {
             "day_of_week": clock.day_of_week("date"),
             "is_weekend": clock.is_weekend("date"),
@@ -36,23 +50,11 @@ def daily_stats(fact: DataFrame, as_of: datetime, sample_minutes: int = 1) -> Da
     ).selectExpr(*schemas.DAILY)
 
 
-def daily_peaks(fact: DataFrame) -> DataFrame:
+def _peaks() -> Iterator[Column]:
     """The hour and bikes of the fullest reading of each rush period; ties go to the earliest."""
-    reading = F.struct("occupancy_rate", F.bitwise_not("last_reported"), BIKES, "hour")
-    in_period = {name: F.col("hour").between(*hours) for name, hours in RUSH_HOURS.items()}
-    measures: list[Column] = []
-    for name, inside in in_period.items():
-        peak = F.max(F.when(inside, reading))
-        measures.append(peak["hour"].alias(f"peak_hour_{name}"))
-        measures.append(peak[BIKES].alias(f"peak_bikes_{name}"))
-    return _by_station_day(fact.where(F.greatest(*in_period.values()))).agg(*measures)
-
-
-def rotations(fact: DataFrame) -> DataFrame:
-    """`estimated_rotations`: how many bikes left or reached each station on each date."""
-    moved = F.sum(F.col("departures") + F.col("arrivals"))
-    return hourly_movements(fact).groupBy(*KEY).agg(moved.alias("estimated_rotations"))
-
-
-def _by_station_day(fact: DataFrame):
-    return fact.groupBy("station_id", F.col("measurement_date").alias("date"))
+    earliest = F.bitwise_not("last_reported")
+    reading = F.struct("fullest.occupancy_rate", earliest, f"fullest.{BIKES}", "hour")
+    for name, hours in RUSH_HOURS.items():
+        peak = F.max(F.when(F.col("hour").between(*hours), reading))
+        yield peak["hour"].alias(f"peak_hour_{name}")
+        yield peak[BIKES].alias(f"peak_bikes_{name}")

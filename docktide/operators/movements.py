@@ -22,51 +22,45 @@ RUSH_HOURS = {"morning": (6, 11), "evening": (16, 21)}
 BIKE_TYPES = {"mechanical": "num_bikes_mechanical", "electric": "num_bikes_electric"}
 
 
-def hourly_changes(fact: DataFrame, counts: Sequence[str], zone: str = "UTC") -> DataFrame:
-    """Per station and local hour: its `readings`, and each count's `_total`, `_falls` and `_rises`.
-
-    Readings are ordered by measurement, ingestion, bikes and then the counts. So that no task has
-    to sort a busy station's whole day, copies are merged before the first shuffle, each hour is
-    ordered on its own, and only the hours' opening and closing counts are lined up across the day.
+def changes(
+    fact: DataFrame, counts: Sequence[str], zone: str = "UTC", carry: Sequence[Column] = ()
+) -> DataFrame:
+    """Per stint: its local `date` and `hour`, `readings`, and each count's `_falls` and `_rises`.
+
+    Readings are ordered by measurement, ingestion, bikes and then the counts. A stint is all
+    readings of one station and measurement that were polled in one hour. It is reduced to its
+    opening and closing counts and its inner changes, and only then lined up with the day's other
+    stints. Copies merge before the shuffle, and a reading that stays frozen for months is spread
+    over many tasks. `carry` are further aggregates to take over each stint's readings.
     """
-    order = list(dict.fromkeys(("last_reported", "ingestion_timestamp", BIKES, *counts)))
-    local = clock.wall_clock("last_reported", zone)
-    into_hour = F.pmod(clock.on_calendar(local), F.lit(clock.HOUR))
-    readings = (
-        fact.groupBy("station_id", *order)
-        .agg(F.count("*").alias("readings"))
-        .withColumn("hour_start", clock.on_calendar("last_reported") - into_hour)
+    order = dict.fromkeys(("ingestion_timestamp", BIKES, *counts))
+    polled_in = clock.period_index("ingestion_timestamp", clock.HOUR).alias("polled_in")
+    stints = fact.groupBy("station_id", "last_reported", polled_in).agg(
+        F.count("*").alias("readings"),
+        # At most one element for each second of the hour and each distinct count.
+        F.sort_array(F.collect_set(F.struct(*order))).alias("polls"),
+        *carry,
     )
-
-    in_hour = Window.partitionBy("station_id", "hour_start").orderBy(*order)
-    steps = readings.withColumns({f"{name}_before": F.lag(name).over(in_hour) for name in counts})
-    measures = [F.sum("readings").alias("readings")]
+    local = clock.wall_clock("last_reported", zone)
+    outline = {"date": clock.to_date(local), "hour": clock.hour_of_day(local)}
     for name in counts:
-        count, before = F.col(name).cast("long"), F.col(f"{name}_before")
-        measures += [
-            F.sum(count * F.col("readings")).alias(f"{name}_total"),
-            F.max(F.when(before.isNull(), count)).alias(f"{name}_opening"),
-            F.sum(_positive(before - count)).alias(f"{name}_falls"),
-            F.sum(_positive(count - before)).alias(f"{name}_rises"),
-        ]
-    local_start = clock.wall_clock("hour_start", zone)
-    hours = (
-        steps.groupBy("station_id", "hour_start")
-        .agg(*measures)
-        .withColumns({"date": clock.to_date(local_start), "hour": clock.hour_of_day(local_start)})
-    )
+        values = F.col("polls")[name].cast("array<long>")
+        outline[f"{name}_opening"], outline[f"{name}_closing"] = values[0], F.element_at(values, -1)
+        outline[f"{name}_rises"] = F.when(F.size("polls") > 1, _rises_within(values)).otherwise(0)
 
-    in_day = Window.partitionBy("station_id", "date").orderBy("hour_start")
-    changes = []
+    in_day = Window.partitionBy("station_id", "date").orderBy("last_reported", "polled_in")
+    lined_up = {}
     for name in counts:
-        opening, falls, rises = (F.col(f"{name}_{part}") for part in ("opening", "falls", "rises"))
-        closing_before = F.lag(opening - falls + rises).over(in_day)
-        changes += [
-            f"{name}_total",
-            (falls + _positive(closing_before - opening)).alias(f"{name}_falls"),
-            (rises + _positive(opening - closing_before)).alias(f"{name}_rises"),
-        ]
-    return hours.select("station_id", "date", "hour", "readings", *changes)
+        opening, closing = F.col(f"{name}_opening"), F.col(f"{name}_closing")
+        before = F.coalesce(F.lag(closing).over(in_day), opening)
+        rises = F.col(f"{name}_rises") + _positive(opening - before)
+        lined_up |= {f"{name}_rises": rises, f"{name}_falls": rises + before - closing}
+    return stints.withColumns(outline).drop("polls").withColumns(lined_up)
+
+
+def _rises_within(values: Column) -> Column:
+    steps = F.zip_with(F.slice(values, 2, F.size(values)), values, lambda new, old: new - old)
+    return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + _positive(step))
 
 
 def _positive(change: Column) -> Column:
@@ -76,7 +70,9 @@ def _positive(change: Column) -> Column:
 def hourly_movements(fact: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per station, date and hour: its `readings`, `departures` and `arrivals`."""
     names = {f"{BIKES}_falls": "departures", f"{BIKES}_rises": "arrivals"}
-    return hourly_changes(fact, [BIKES], zone).withColumnsRenamed(names)
+    stints = changes(fact, [BIKES], zone).withColumnsRenamed(names)
+    readings = F.sum("readings").alias("readings")
+    return stints.groupBy("station_id", "date", "hour").agg(readings, *total_movements())
 
 
 def total_movements() -> list[Column]:
@@ -150,7 +146,7 @@ def fleet_mix(fact: DataFrame) -> DataFrame:
     """
     counts = list(BIKE_TYPES.values())
     station_days = (
-        hourly_changes(fact, counts)
+        changes(fact, counts, carry=[F.sum(name).alias(f"{name}_total") for name in counts])
         .groupBy("station_id", "date")
         .agg(
             *((F.sum(f"{name}_total") / F.sum("readings")).alias(name) for name in counts),
