@@ -12,17 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docktide import schemas
 from docktide.functions import clock
-from docktide.jobs import compaction, gate, loads, maintenance, rebuild, retention, scheduled
+from docktide.jobs import (
+    compaction,
+    gate,
+    loads,
+    maintenance,
+    monitoring,
+    producer,
+    rebuild,
+    recovery,
+    retention,
+    scheduled,
+)
 from docktide.operators.dimension import current_versions
 from docktide.operators.feeds import TOPICS
-from docktide.operators.fetches import run_report
 from docktide.operators.quality import MIN_STATIONS
 from docktide.plans.catalog import named_plans
 from docktide.session import build_session
-from docktide.sources import archive
+from docktide.sources import archive, files
 from docktide.sources.extract import read_extract
 from docktide.sources.message_log import FolderLog, KafkaLog, MessageLog
-from docktide.sources.warehouse import Warehouse
+from docktide.sources.warehouse import UnfinishedBatch, Warehouse
 from docktide.streaming import alerts, closed_hours, ingest, stations
 from docktide.streaming.runner import finish, run_for
 
@@ -45,7 +55,9 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the folder in which Parquet files land"},
     "--scored": {"action": "store_true", "help": "refresh the summary that has real scores"},
     "--keep-months": {"type": int, "default": retention.RETENTION_MONTHS},
-    "--copy-to": {"help": "a new folder that also gets a copy of the kept rows"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "the time to begin at"},
+    "--batch-size": {"type": int, "help": "load about this many messages at a time"},
+    "--tasks": {"type": int, "help": "deal each batch out to this many tasks, if files are few"},
     "--months": {"type": int, "nargs": "+", "required": True, "help": "such as 202502 202503"},
     "--output": {"help": "a new folder for the whole result; otherwise its first rows are shown"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -55,6 +67,8 @@ _OPTIONS = {
         "choices": ("fact", "hourly", "closed-hours", "reports", "live-state", "changes", "alerts")
     },
 }
+_ARCHIVE = ("--archive", "--format", "--tasks")
+_LOG = ("--warehouse", "--log", "--kafka", "--batch-size")
 _STREAM_TABLES = (
     closed_hours.CLOSED_HOURS,
     closed_hours.UNTIMELY_READINGS,
@@ -79,39 +93,41 @@ def _command(name: str, *options: str):
 
 
 @_command(
-    "scheduled", "--archive", "--format", "--warehouse", "--as-of", "--zones", "--min-stations"
+    "scheduled", *_ARCHIVE, "--warehouse", "--as-of", "--zones", "--min-stations", "--batch-size"
 )
 def _scheduled(spark: SparkSession, options: Options) -> None:
     """Publish and load new feed calls, check quality, and refresh the rollups."""
     result = scheduled.run_once(
-        archive.read_fetches(spark, options.archive, options.format, streaming=True),
+        _calls(spark, options),
         Warehouse(spark, options.warehouse),
         _now(options),
         _zones(spark, options),
         options.min_stations,
+        options.batch_size,
     )
     result.statistics.show(vertical=True)
     _require_passed(result.failed_checks)
 
 
-@_command("produce", "--archive", "--format", "--warehouse", "--log", "--kafka", "--continuous")
+@_command("produce", *_ARCHIVE, *_LOG, "--continuous")
 def _produce(spark: SparkSession, options: Options) -> None:
-    """Publish new feed calls as messages, and show the runs in which a feed gave nothing."""
-    warehouse = Warehouse(spark, options.warehouse)
-    calls = archive.read_fetches(spark, options.archive, options.format, streaming=True)
+    """Publish new feed calls. The exit status is 1 if a feed gave nothing in one of their runs."""
+    warehouse, calls = Warehouse(spark, options.warehouse), _calls(spark, options)
+    earlier_loads = warehouse.fetch_log.create().loads()
     finish(ingest.start_producer(calls, _log(spark, options), warehouse, not options.continuous))
-    run_report(warehouse.fetch_log.read()).where(~F.col("passed")).orderBy(F.desc("run_id")).show()
+    failed = producer.failed_runs(warehouse, earlier_loads)
+    if count := failed.count():
+        failed.orderBy(F.desc("run_id")).show()
+        raise CommandFailed(f"a feed gave no message in {count} of the new runs")
 
 
-@_command(
-    "consume", "--warehouse", "--log", "--kafka", "--zones", "--as-of", "--continuous", "--seconds"
-)
+@_command("consume", *_LOG, "--tasks", "--zones", "--as-of", "--continuous", "--seconds")
 def _consume(spark: SparkSession, options: Options) -> None:
     """Load new messages into the raw tables, the fact, the hourly table and the dimension."""
 
     def start(drain: bool) -> StreamingQuery:
         return ingest.start_consumer(
-            _log(spark, options).stream(),
+            _dealt_out(_log(spark, options).stream(), options),
             Warehouse(spark, options.warehouse),
             zones=_zones(spark, options),
             now=lambda: _now(options),
@@ -129,7 +145,7 @@ def _watch(spark: SparkSession, options: Options) -> None:
     """Run one stream on landing raw status rows or, for alerts, on landing metric samples."""
     warehouse, drain = Warehouse(spark, options.warehouse), not options.continuous
     schema = schemas.METRIC_SAMPLES if options.stream == "alerts" else schemas.RAW_STATUS
-    rows = spark.readStream.schema(schemas.ddl(schema)).parquet(options.source)
+    rows = files.stream_reader(spark).schema(schemas.ddl(schema)).parquet(options.source)
     if options.stream == "closed-hours":
         finish(*closed_hours.start_closed_hours(rows, warehouse, drain=drain))
     elif options.stream == "changes":
@@ -167,16 +183,16 @@ def _summary(spark: SparkSession, options: Options) -> None:
 @_command("daily", "--warehouse", "--as-of")
 def _daily(spark: SparkSession, options: Options) -> None:
     """Recompute the station-days that have gained readings."""
-    warehouse = Warehouse(spark, options.warehouse)
-    loads.refresh_days(warehouse, loads.outdated_days(warehouse), _now(options))
+    loads.refresh_outdated_days(Warehouse(spark, options.warehouse), _now(options))
 
 
 @_command("check", "--warehouse", "--log", "--as-of", "--min-stations")
 def _check(spark: SparkSession, options: Options) -> None:
     """Run the quality gate. The exit status is 1 if an error-level check fails."""
-    warehouse = Warehouse(spark, options.warehouse)
-    messages = FolderLog(spark, options.log).read() if options.log else None
-    report = scheduled.warehouse_checks(warehouse, _now(options), messages, options.min_stations)
+    warehouse, now = Warehouse(spark, options.warehouse), _now(options)
+    figures = scheduled.statistics(warehouse, now)
+    log = FolderLog(spark, options.log or options.warehouse)
+    report = scheduled.warehouse_checks(warehouse, figures, log, now, options.min_stations)
     _require_passed(gate.failed_checks(report))
 
 
@@ -186,17 +202,12 @@ def _stats(spark: SparkSession, options: Options) -> None:
     scheduled.statistics(Warehouse(spark, options.warehouse), _now(options)).show(vertical=True)
 
 
-@_command("purge", "--warehouse", "--as-of", "--keep-months", "--copy-to", "--rows")
+@_command("purge", "--warehouse", "--as-of", "--keep-months", "--rows")
 def _purge(spark: SparkSession, options: Options) -> None:
-    """Expire old raw and fact rows, and list the folders that can then be removed."""
+    """Take old raw and fact rows out of their tables, into the warehouse's archive."""
     warehouse = Warehouse(spark, options.warehouse)
     report = retention.purge(warehouse, clock.date_of(_now(options)), options.keep_months)
     report.orderBy("table_name", "month").show(options.rows, truncate=False)
-    for table in retention.expiring_tables(warehouse):
-        for folder in retention.reclaimable_folders(table):
-            print("reclaimable", folder)
-    if options.copy_to:
-        retention.copy_kept(warehouse, Warehouse(spark, options.copy_to))
 
 
 @_command("replay", "--warehouse", "--months", "--as-of", "--rows")
@@ -207,13 +218,34 @@ def _replay(spark: SparkSession, options: Options) -> None:
     maintenance.month_totals(warehouse).orderBy("month").show(options.rows)
 
 
-@_command("compact", "--warehouse", "--months")
+@_command("recover", "--warehouse", "--log", "--since", "--as-of", "--rows")
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Consume what is pending in a folder log, then restore the messages that no table holds."""
+    warehouse, now = Warehouse(spark, options.warehouse), _now(options)
+    log = FolderLog(spark, options.log or options.warehouse)
+    messages = log.read(options.since)
+    finish(ingest.start_consumer(log.stream(), warehouse, now=lambda: now))
+    totals = recovery.station_totals(
+        warehouse, recovery.replay_log(messages, warehouse, options.since, now)
+    )
+    totals.where(F.col("restored_rows") > 0).show(options.rows)
+
+
+@_command("monitor", "--warehouse", "--since", "--output", "--rows")
+def _monitor(spark: SparkSession, options: Options) -> None:
+    """Sample the counters of this warehouse's producer and consumer, and list their incidents."""
+    warehouse = Warehouse(spark, options.warehouse)
+    monitoring.store_samples(warehouse, options.since)
+    _deliver(monitoring.own_incidents(warehouse).orderBy(F.desc("fired_at")), options)
+
+
+@_command("compact", "--warehouse", "--months", "--as-of")
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Merge the small loads of months of the raw tables, the fact and the fetch log."""
+    """Merge the small loads of months, in every table and in the warehouse's own message log."""
     warehouse = Warehouse(spark, options.warehouse)
-    for table in (*retention.expiring_tables(warehouse), warehouse.fetch_log):
-        for month in options.months if table.exists() else ():
-            compaction.compact_month(warehouse, table, month)
+    compaction.compact_warehouse(warehouse, options.months, _now(options), _STREAM_TABLES)
+    if not compaction.compact_log(FolderLog(spark, warehouse.root), warehouse, options.months):
+        logger.warning("the message log was left as it is, because it is not fully consumed")
 
 
 @_command("sql", "statement", "--warehouse", "--output", "--rows")
@@ -235,10 +267,19 @@ def _now(options: Options) -> datetime:
     return options.as_of or clock.now()
 
 
+def _calls(spark: SparkSession, options: Options) -> DataFrame:
+    calls = archive.read_fetches(spark, options.archive, options.format, streaming=True)
+    return _dealt_out(calls, options)
+
+
+def _dealt_out(stream: DataFrame, options: Options) -> DataFrame:
+    return stream.repartition(options.tasks) if options.tasks else stream
+
+
 def _log(spark: SparkSession, options: Options) -> MessageLog:
     if options.kafka:
-        return KafkaLog(spark, options.kafka, TOPICS)
-    return FolderLog(spark, options.log or options.warehouse)
+        return KafkaLog(spark, options.kafka, TOPICS, options.batch_size)
+    return FolderLog(spark, options.log or options.warehouse, options.batch_size)
 
 
 def _zones(spark: SparkSession, options: Options) -> DataFrame | None:
@@ -284,7 +325,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"docktide {options.command}")
     try:
         run(spark, options)
-    except (CommandFailed, FileExistsError, FileNotFoundError) as failure:
+    except (CommandFailed, UnfinishedBatch, FileExistsError, FileNotFoundError) as failure:
         logger.error("%s", failure)
         return 1
     return 0

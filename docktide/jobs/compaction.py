@@ -1,41 +1,56 @@
 """Merge the many small loads of a month, which otherwise slow down every listing of their table.
 
-The month is first copied aside and then overwritten from that copy. In between, the table is marked
-as unavailable, so a job that stops there leaves an error rather than missing rows; running it again
-finishes from the copy. Run it while nothing else writes to the table.
+A month is rewritten by way of a copy, so a job that stops loses nothing and the next write finishes
+its work. Run it while nothing else writes to the tables.
 """
 
+from collections.abc import Collection, Iterable
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from docktide.sources.table import BULK_LOAD, Table
+from docktide.jobs.loads import refresh_outdated_days
+from docktide.operators.collectors import MESSAGES_CONSUMED
+from docktide.sources import load_ids
+from docktide.sources.message_log import FolderLog
+from docktide.sources.table import BULK_LOAD, Table, TableSpec
 from docktide.sources.warehouse import Warehouse
 
 
-def compact_month(warehouse: Warehouse, table: Table, month: int) -> None:
-    """Rewrite a month of a table that is partitioned by load, with the same rows in fewer files."""
-    copy = Table(warehouse.spark, f"{warehouse.root}/_compaction", table.spec)
-    if (unfinished := table.month_in_rewrite()) is not None:
-        _restore(table, copy, unfinished)
-
-    rows = table.scan().where(F.col("month") == month)
-    if rows.isEmpty():
-        return
-    last_loads = _last_of_each_stream(table.partition_values({"month": month}))
-    merged = F.when(F.col("load_id").isin(last_loads), F.col("load_id")).otherwise(BULK_LOAD)
-    copy.replace(rows.withColumn("load_id", merged))
-    _restore(table, copy, month)
+def compact_warehouse(
+    warehouse: Warehouse, months: Collection[int], as_of: datetime, further: Iterable[
+        TableSpec
+    ] = ()
+) -> None:
+    """Compact these months of every table that is stored by load.
 
+    The daily table learns of new readings from their loads, so it is brought up to date first.
+    """
+    if warehouse.fact.exists() and warehouse.daily.exists():
+        refresh_outdated_days(warehouse, as_of)
+    for table in (*warehouse.tables, *map(warehouse.table, further)):
+        if "load_id" in table.spec.partitions and table.exists():
+            for month in months:
+                compact_month(table, month)
 
-def _restore(table: Table, copy: Table, month: int) -> None:
-    table.mark_rewrite(month)
-    table.replace_month(month, copy.scan())
-    table.mark_rewrite(None)
 
-
-def _last_of_each_stream(load_ids: list[str]) -> list[str]:
-    """A stream may yet retry its last batch, which must then find its own folder to replace."""
-    last: dict[str, int] = {}
-    for stream, _, number in (load_id.rpartition("-") for load_id in load_ids):
-        if number.isdigit():
-            last[stream] = max(int(number), last.get(stream, 0))
-    return [f"{stream}-{number}" for stream, number in last.items()]
+def compact_month(table: Table, month: int) -> None:
+    """Rewrite a month of a table that is stored by load, with the same content in fewer files."""
+    loads = table.resume().partition_values({"month": month})
+    if len(loads) < 2:
+        return
+    rows = table.stored([month]).withColumn("load_id", load_ids.settled(loads))
+    if fold := table.spec.fold:
+        is_bulk = F.col("load_id") == BULK_LOAD
+        rows = rows.where(~is_bulk).unionByName(table.as_stored(fold(rows.where(is_bulk))))
+    table.rewrite(rows, within={"month": month})
+
+
+def compact_log(log: FolderLog, warehouse: Warehouse, months: Collection[int]) -> bool:
+    """Compact these months of a log if the warehouse has consumed it all; say whether it had."""
+    counts = warehouse.consumer_counts.create().read().where(MESSAGES_CONSUMED.matches())
+    consumed = counts.agg(F.sum("amount")).first()[0] or 0
+    is_drained = consumed == log.read().count() and not warehouse.unfinished_streams()
+    if is_drained:
+        log.compact(months)
+    return is_drained

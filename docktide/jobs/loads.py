@@ -3,18 +3,24 @@
 Applying the same load twice changes nothing, so a stream can retry a batch that stopped halfway.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.operators import daily, dimension, feeds, hourly, messages
+from docktide.functions import clock
+from docktide.jobs.retention import kept_from
+from docktide.operators import collectors, daily, dimension, feeds, hourly, messages
 from docktide.operators.fact import build_fact
 from docktide.operators.feeds import Feed
 from docktide.session import cached, materialize, run_together
-from docktide.sources.table import Partition
-from docktide.sources.warehouse import Warehouse
+from docktide.sources import load_ids
+from docktide.sources.table import BULK_LOAD, Partition, Table
+from docktide.sources.warehouse import RAW_INFO, RAW_STATUS, Warehouse
+
+_RAW_TABLES = {feeds.STATUS.topic: RAW_STATUS.name, feeds.INFO.topic: RAW_INFO.name}
 
 
 def load_messages(
@@ -23,41 +29,66 @@ def load_messages(
     load_id: str,
     as_of: datetime,
     derive: Sequence[Feed] = feeds.FEEDS,
-    zones: DataFrame | None = None,
 ) -> None:
-    """Route messages to the raw tables and, for the feeds in `derive`, on to the layers above."""
+    """Decode and load a batch of messages, and then record what it consumed and inserted."""
     with cached(messages.decode_messages(batch)) as decoded:
-        status = messages.raw_rows(decoded, feeds.STATUS, as_of)
-        info = messages.raw_rows(decoded, feeds.INFO, as_of)
-        steps = [
-            lambda: warehouse.raw_status.append(status, load_id),
-            lambda: warehouse.unloaded_messages.append(messages.unloaded(decoded), load_id),
-        ]
-        if feeds.STATUS in derive:
-            fact = build_fact(status)
-            steps.append(lambda: warehouse.fact.append(fact, load_id))
-            steps.append(lambda: add_to_hourly(warehouse, fact, load_id, as_of))
+        load_decoded(decoded, warehouse, load_id, as_of, derive)
+        warehouse.consumer_counts.append(collectors.consumer_counts(decoded, _RAW_TABLES), load_id)
+
+
+def load_decoded(
+    decoded: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+    as_of: datetime,
+    derive: Sequence[Feed] = feeds.FEEDS,
+) -> None:
+    """Route messages to the raw tables and, for the feeds in `derive`, on to the layers above."""
+
+    def insert(table: Table, rows: DataFrame) -> None:
+        try:
+            table.append(rows, load_id)
+        except Exception:
+            _count_failed_insert(warehouse, table, as_of)
+            raise
+
+    def load_info() -> None:
+        insert(warehouse.raw_info, info)
         if feeds.INFO in derive:
-            steps.append(lambda: load_station_info(warehouse, info, load_id, zones))
-        else:
-            steps.append(lambda: warehouse.raw_info.append(info, load_id))
-        run_together(warehouse.spark, *steps)
+            _merge_into_dimension(warehouse, info)
+
+    status = messages.raw_rows(decoded, feeds.STATUS, as_of)
+    info = messages.raw_rows(decoded, feeds.INFO, as_of)
+    steps = [
+        lambda: insert(warehouse.raw_status, status),
+        load_info,
+        lambda: warehouse.unloaded_messages.append(messages.unloaded(decoded), load_id),
+    ]
+    if feeds.STATUS in derive:
+        fact = build_fact(status)
+        steps.append(lambda: insert(warehouse.fact, fact))
+        steps.append(lambda: insert(warehouse.hourly, hourly.hourly_stats(fact, as_of)))
+    run_together(warehouse.spark, *steps)
+
+
+def _count_failed_insert(warehouse: Warehouse, table: Table, as_of: datetime) -> None:
+    """Each failure is a load of its own, so the retry of its batch does not erase it."""
+    error = collectors.increment(
+        collectors.INSERTION_ERRORS, "table", F.lit(table.spec.name), F.lit(1)
+    )
+    row = warehouse.spark.range(1).select(
+        clock.time_literal(as_of).alias("ts"), F.inline(F.array(error))
+    )
+    warehouse.consumer_counts.append(row, f"{uuid.uuid4().hex}-failed")
 
 
 def add_to_hourly(warehouse: Warehouse, fact: DataFrame, load_id: str, as_of: datetime) -> None:
-    """Add new fact rows, however late, to their hours, without reading any earlier fact row.
+    """Add new fact rows, however late, to their hours, without reading or rewriting a stored row.
 
-    Each hourly row remembers the last load added to it, so the latest load can be retried.
+    The load writes one partial row for each station-hour that it touches. Readers of the table see
+    the parts merged, and compaction stores them so.
     """
-
-    def merge(stored: Column, new: Column) -> Column:
-        measures = hourly.combined_measures(stored, new)
-        columns = warehouse.hourly.spec.stored_schema
-        combined = F.struct(*(measures.get(name, new[name]).alias(name) for name in columns))
-        return F.when(stored["last_load_id"] == load_id, stored).otherwise(combined)
-
-    hours = hourly.hourly_stats(fact, as_of).withColumn("last_load_id", F.lit(load_id))
-    warehouse.hourly.upsert(hours, merge)
+    warehouse.hourly.append(hourly.hourly_stats(fact, as_of), load_id)
 
 
 def load_daily(warehouse: Warehouse, raw_status: DataFrame, load_id: str, as_of: datetime) -> None:
@@ -79,27 +110,61 @@ def refresh_days(warehouse: Warehouse, touched: DataFrame, as_of: datetime) -> N
 
 
 def outdated_days(warehouse: Warehouse) -> DataFrame:
-    """The station-days for which the hourly table has seen more readings than the daily table."""
-    counted = [*daily.KEY, "nb_measurements"]
-    seen = warehouse.hourly.read(since=warehouse.fact.kept_from()).groupBy(*daily.KEY)
-    seen = seen.agg(F.sum("nb_measurements").alias("nb_measurements"))
-    behind = seen.join(warehouse.daily.read(), counted, "left_anti")
-    return behind.select("station_id", F.col("date").alias("measurement_date"))
+    """The station-days of the fact's loads that came after the daily table's last refresh.
+
+    Days whose earlier readings have expired are left as they were.
+    """
+    fact, reached = warehouse.fact, warehouse.daily.note("fact_loads")
+    new = [load for load in fact.loads() if load_ids.is_after(load[1], reached)]
+    rows = fact.scan_partitions([dict(zip(fact.spec.partitions, load)) for load in new])
+    if first_day := kept_from(fact):
+        rows = rows.where(fact.day >= first_day)
+    return rows.select("station_id", "measurement_date").distinct()
+
+
+def refresh_outdated_days(warehouse: Warehouse, as_of: datetime) -> None:
+    """Recompute the `outdated_days`. Their loads are then done with, unless one may be retried."""
+    loads = [load_id for _, load_id in warehouse.fact.loads()]
+    are_final = not warehouse.unfinished_streams()
+    refresh_days(warehouse, outdated_days(warehouse), as_of)
+    reached = {stream: last - (not are_final) for stream, last in load_ids.latest(loads).items()}
+    mark_days_current(warehouse, reached)
+
+
+def mark_days_current(warehouse: Warehouse, reached: dict[str, int] | None = None) -> None:
+    """Note that the daily table covers the fact's bulk rows, and streams up to these batches."""
+    warehouse.daily.set_note("fact_loads", (reached or {}) | load_ids.latest([BULK_LOAD]))
+
+
+def remember_zones(warehouse: Warehouse, zones: DataFrame | None) -> None:
+    """Store the zones, if any are given, for all later changes to the dimension."""
+    if zones is not None:
+        warehouse.zones.rewrite(zones)
+
+
+def stored_zones(warehouse: Warehouse) -> DataFrame | None:
+    """The zones that the warehouse was last given."""
+    return warehouse.zones.read() if warehouse.zones.exists() else None
 
 
 def load_station_info(
     warehouse: Warehouse, raw_info: DataFrame, load_id: str, zones: DataFrame | None = None
 ) -> None:
-    """Add raw information rows to their table, and merge them into the dimension.
+    """Add raw information rows to their table, and merge them into the dimension."""
+    remember_zones(warehouse, zones)
+    warehouse.raw_info.append(raw_info, load_id)
+    _merge_into_dimension(warehouse, raw_info)
+
+
+def _merge_into_dimension(warehouse: Warehouse, raw_info: DataFrame) -> None:
+    """Rebuild the few stations that a load changes, rewriting only the months of their versions.
 
     A late row can split an old version, and the dimension alone cannot tell when the station was
-    next polled. So the few stations that the load changes are rebuilt from their raw rows, and
-    only the months that hold their versions are rewritten.
+    next polled. That is why these stations' raw rows are read again.
     """
-    table = warehouse.dimension.create()
+    table, zones = warehouse.dimension.resume(), stored_zones(warehouse)
     if raw_info.isEmpty():
         return
-    warehouse.raw_info.append(raw_info, load_id)
     if not table.partition_values():
         table.replace(dimension.build_dimension(warehouse.raw_info.read(), zones))
         return
@@ -122,4 +187,5 @@ def load_station_info(
         # The last write would pass over a month that is left without any version.
         if partition not in receiving and others_in([partition]).isEmpty():
             table.replace_month(partition["month"], rebuilt)
-    table.replace_partitions(others_in(receiving + losing).drop("month").unionByName(rebuilt))
+    touched = receiving + losing
+    table.rewrite_partitions(touched, others_in(touched).drop("month").unionByName(rebuilt))

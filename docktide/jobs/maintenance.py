@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
+from docktide.jobs.retention import require_unexpired
 from docktide.operators.daily import daily_stats
 from docktide.operators.fact import build_fact
 from docktide.operators.hourly import hourly_stats
 from docktide.session import run_together
+from docktide.sources import load_ids
+from docktide.sources.table import BULK_LOAD
 from docktide.sources.warehouse import Warehouse
 
 
@@ -25,22 +28,31 @@ def replay_months(
 
     A reading belongs to the month in which it was measured, whenever it was loaded. Other months
     are neither read nor written. Raw rows come from the warehouse unless `raw_status` is given.
+
+    Rows of a batch that may be retried keep its load id, so that the retry replaces them. Rows from
+    elsewhere have no such id, and are refused while any batch is unfinished.
     """
     months = sorted(set(months))
+    if months:
+        require_unexpired(warehouse, clock.month_epochs(months[0])[0])
     if raw_status is None:
-        raw_status = warehouse.raw_status.read()
-    _require_unexpired(warehouse, months)
-    rollups = ((warehouse.hourly, hourly_stats), (warehouse.daily, daily_stats))
-    rollups = [(table, roll_up) for table, roll_up in rollups if table.exists()]
+        raw_status = warehouse.raw_status.stored()
+        load_id = load_ids.settled(each for _, each in warehouse.raw_status.loads())
+    else:
+        warehouse.require_finished_streams()
+        load_id = F.lit(BULK_LOAD)
 
-    steps = []
+    raw_status, steps = raw_status.withColumn("load_id", load_id), []
     for month in months:
         in_month = F.col("last_reported").between(*clock.month_epochs(month))
-        fact = build_fact(raw_status.where(in_month))
-        steps.append(partial(warehouse.fact.create().replace_month, month, fact))
-        steps += [
-            partial(table.replace_month, month, roll_up(fact, as_of)) for table, roll_up in rollups
-        ]
+        fact = build_fact(raw_status.where(in_month), carry=["load_id"])
+        layers = (
+            (warehouse.fact.create(), fact),
+            (warehouse.hourly, hourly_stats(fact, as_of, "load_id")),
+            (warehouse.daily, daily_stats(fact, as_of)),
+        )
+        existing = ((table.resume(), rows) for table, rows in layers if table.exists())
+        steps += [partial(table.replace_month, month, rows) for table, rows in existing]
     run_together(warehouse.spark, *steps)
 
 
@@ -62,10 +74,3 @@ def month_totals(warehouse: Warehouse) -> DataFrame:
     return totals.fillna(0).select(
         "month", "fact_rows", "hourly_rows", "mechanical_bikes", "electric_bikes", "hourly_electric"
     )
-
-
-def _require_unexpired(warehouse: Warehouse, months: list[int]) -> None:
-    """Rollups outlive raw rows; rebuilding them from what is left of a month would lose history."""
-    kept_from = warehouse.raw_status.exists() and warehouse.raw_status.kept_from()
-    if months and kept_from and clock.month_epochs(months[0])[0] < clock.epoch_of(kept_from):
-        raise ValueError(f"cannot replay {months[0]}: raw rows before {kept_from} have expired")

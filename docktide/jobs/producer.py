@@ -1,8 +1,11 @@
 """Publish archived feed calls as station messages."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docktide.operators.fetches import fetch_log, station_messages
+from docktide.operators.fetches import fetch_log, run_report, station_messages
 from docktide.session import run_together
 from docktide.sources.message_log import MessageLog
 from docktide.sources.table import BULK_LOAD
@@ -21,3 +24,14 @@ def publish(
         lambda: log.send(station_messages(fetches), load_id),
         lambda: warehouse.fetch_log.append(fetch_log(fetches), load_id),
     )
+
+
+def failed_runs(warehouse: Warehouse, earlier_loads: Collection[tuple[str, str]]) -> DataFrame:
+    """The runs in which a feed gave nothing, among those with a call outside the earlier loads."""
+    table = warehouse.fetch_log
+    new = {*table.loads()} - {*earlier_loads}
+    calls = table.scan_partitions([dict(zip(table.spec.partitions, load)) for load in new])
+    # A run's other calls may have come in an earlier load, even at the end of the month before.
+    months = {int(month) for month, _ in new}
+    nearby = table.stored(months | {month - (89 if month % 100 == 1 else 1) for month in months})
+    return run_report(nearby.join(calls, "run_id", "semi")).where(~F.col("passed"))

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from docktide.jobs import loads, retention
 from docktide.operators import reports, summary
 from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import build_dimension, current_versions
@@ -31,6 +32,8 @@ def rebuild_warehouse(
 ) -> None:
     """Replace all seven tables from raw rows kept outside the warehouse, and register the views."""
     warehouse.create_tables()
+    loads.remember_zones(warehouse, zones)
+    zones = loads.stored_zones(warehouse)
 
     def status_layers() -> None:
         warehouse.fact.replace(build_fact(raw_status))
@@ -48,6 +51,8 @@ def rebuild_warehouse(
         lambda: warehouse.raw_status.replace(raw_status),
         lambda: warehouse.raw_info.replace(raw_info),
     )
+    loads.mark_days_current(warehouse)
+    retention.forget_purges(warehouse)
     refresh_summary(warehouse, as_of)
     register_views(warehouse)
 
@@ -68,8 +73,8 @@ def refresh_summary(warehouse: Warehouse, as_of: datetime, scored: bool = False)
 
 
 def store_summary(table: Table, rows: DataFrame) -> int:
-    """Replace a whole summary table, and report the number of stations written."""
-    table.replace(rows)
+    """Replace a whole summary table, or else keep the old one. Return the stations written."""
+    table.rewrite(rows)
     written = table.read().count()
     logger.info("%s now holds %d stations", table.spec.name, written)
     return written

@@ -1,10 +1,9 @@
 """Expire raw and fact rows once they are six months old.
 
-Expiry costs no more than the month in which the cutoff falls. Loads that straddle the cutoff are
-rewritten with their kept rows, and wholly expired partitions are detached from the table, as they
-would be from an external table. The job deletes no folder: `reclaimable_folders` names the detached
-ones, for the storage's lifecycle rules or an operator to remove. Where that is not possible,
-`copy_kept` writes the tables anew without them.
+Expiry costs no more than the month in which the cutoff falls. Earlier months leave their table as
+whole folders, and that one month is rewritten with its kept rows. Afterwards any Parquet reader
+finds only kept rows in the table. The job destroys no row: the expired ones are in the warehouse's
+archive, `expired/<table>/`, for as long as its owner wants them.
 """
 
 from datetime import date, timedelta
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.session import materialize, run_together
+from docktide.sources import files
 from docktide.sources.table import Table
 from docktide.sources.warehouse import Warehouse
 
@@ -41,52 +41,58 @@ def expiring_tables(warehouse: Warehouse) -> tuple[Table, ...]:
 def purge(warehouse: Warehouse, as_of: date, months: int = RETENTION_MONTHS) -> DataFrame:
     """Expire each table by its own date, and report per month how many rows went and stayed."""
     cutoff = first_kept_day(as_of, months)
-    steps = (partial(_purge_table, table.create(), cutoff) for table in expiring_tables(warehouse))
+    steps = (
+        partial(_purge_table, warehouse, table, cutoff) for table in expiring_tables(warehouse)
+    )
     report = reduce(DataFrame.unionByName, run_together(warehouse.spark, *steps))
     return report.select(F.lit(as_of).alias("as_of"), "*")
 
 
-def _purge_table(table: Table, cutoff: date) -> DataFrame:
-    is_kept = table.day >= cutoff
-    loads = materialize(
-        table.scan()
-        .groupBy(*table.spec.partitions)
-        .agg(F.count("*").alias("before"), F.count_if(is_kept).alias("kept"))
+def archive_of(warehouse: Warehouse, table: Table) -> str:
+    """The folder that holds a table's expired rows, by purge and then in the table's own layout."""
+    return f"{warehouse.root}/expired/{table.spec.name}"
+
+
+def kept_from(table: Table) -> date | None:
+    """The first date from which the table is complete, or None if it was never purged."""
+    day = table.note("retention").get("kept_from")
+    return day and date.fromisoformat(day)
+
+
+def forget_purges(warehouse: Warehouse) -> None:
+    """Note that the expiring tables are complete again, having been replaced."""
+    for table in expiring_tables(warehouse):
+        table.set_note("retention", {})
+
+
+def require_unexpired(warehouse: Warehouse, epoch: int) -> None:
+    """Rollups outlive raw rows, so what is left of these cannot stand for an earlier time."""
+    first_day = kept_from(warehouse.raw_status)
+    if first_day and epoch < clock.epoch_of(first_day):
+        raise ValueError(f"cannot replay that far back: raw rows before {first_day} have expired")
+
+
+def _purge_table(warehouse: Warehouse, table: Table, cutoff: date) -> DataFrame:
+    def counted(name: str) -> DataFrame:
+        return materialize(table.stored().groupBy("month").agg(F.count("*").alias(name)))
+
+    table.resume().set_note(
+        "retention", {"kept_from": str(max(cutoff, kept_from(table) or cutoff))}
     )
-    straddling = loads.where(F.col("kept").between(1, F.col("before") - 1))
-    partitions = [row.asDict() for row in straddling.select(*table.spec.partitions).collect()]
-    if partitions:
-        table.replace_partitions(table.scan_partitions(partitions).where(is_kept))
-    table.expire_before(cutoff)
-
-    before = loads.groupBy("month").agg(F.sum("before").alias("rows_before"))
-    after = materialize(table.scan().groupBy("month").agg(F.count("*").alias("rows_kept")))
-    months = before.join(after, "month", "left").fillna(0)
+    before = counted("rows_before")
+    archive = archive_of(warehouse, table)
+    archive += f"/purge={len(files.names_in(table.spark, archive))}"
+    boundary, is_kept = clock.month_number(cutoff), table.day >= cutoff
+
+    straddling = table.stored([boundary])
+    if not straddling.where(~is_kept).isEmpty():
+        straddling.where(~is_kept).write.partitionBy(*table.spec.partitions).parquet(archive)
+        table.rewrite(straddling.where(is_kept), within={"month": boundary})
+    for month in table.partition_values():
+        if int(month) < boundary:
+            files.move(table.spark, table.folder_of({"month": month}), f"{archive}/month={month}")
+
+    months = before.join(counted("rows_kept"), "month", "left").fillna(0)
     dropped = F.col("rows_before") - F.col("rows_kept")
     name = F.lit(table.spec.name)
     return months.select(name.alias("table_name"), "*", dropped.alias("rows_dropped"))
-
-
-def copy_kept(warehouse: Warehouse, target: Warehouse) -> None:
-    """Write the kept rows of the expiring tables to another warehouse, with no expired file."""
-    if any(table.exists() for table in expiring_tables(target)):
-        raise FileExistsError(f"{target.root} already holds raw or fact tables")
-    for table in expiring_tables(warehouse):
-        target.table(table.spec).replace(table.scan())
-
-
-def reclaimable_folders(table: Table) -> list[str]:
-    """The folders of a table that hold nothing but expired rows."""
-    kept_from = table.kept_from()
-    if kept_from is None:
-        return []
-    boundary = clock.month_number(kept_from)
-    kept = table.scan().where(F.col("month") == boundary).select("load_id").distinct()
-    kept_loads = {row.load_id for row in kept.collect()}
-    expired = [{"month": month} for month in table.partition_values() if int(month) < boundary]
-    expired += [
-        {"month": boundary, "load_id": load_id}
-        for load_id in table.partition_values({"month": boundary})
-        if load_id not in kept_loads
-    ]
-    return [table.folder_of(partition) for partition in expired]

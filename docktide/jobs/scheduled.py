@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.jobs.gate import failed_checks
-from docktide.jobs.loads import outdated_days, refresh_days
+from docktide.jobs.loads import outdated_days, refresh_outdated_days
 from docktide.jobs.rebuild import refresh_summary
 from docktide.operators import quality, reports
+from docktide.operators.fact import first_day, last_minutes
 from docktide.operators.messages import decode_messages
-from docktide.session import run_together
+from docktide.session import materialize, run_together
 from docktide.sources.message_log import FolderLog
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.ingest import start_consumer, start_producer
@@ -33,55 +34,73 @@ def run_once(
     as_of: datetime,
     zones: DataFrame | None = None,
     min_stations: int = quality.MIN_STATIONS,
+    batch_size: int | None = None,
 ) -> RunResult:
     """Publish and load the calls in the `fetches` stream that no earlier run has handled.
 
     Both steps keep checkpoints in the warehouse, so a run that was stopped is simply started again.
-    The daily table and the summary are refreshed only if the quality gate passes.
+    The daily table and the summary are refreshed only if the quality gate passes. A run reads no
+    raw month but the current one, and `batch_size` paces the loading of a backlog.
     """
     warehouse.create_tables()
-    log = FolderLog(warehouse.spark, warehouse.root)
+    log = FolderLog(warehouse.spark, warehouse.root, batch_size)
     finish(start_producer(fetches, log, warehouse))
     finish(start_consumer(log.stream(), warehouse, zones=zones, now=lambda: as_of))
 
-    an_hour_ago = clock.time_literal(as_of - timedelta(hours=1))
-    last_hour = log.read().where(F.col("appended_at") > an_hour_ago)
-    failed = failed_checks(warehouse_checks(warehouse, as_of, last_hour, min_stations))
+    figures = statistics(warehouse, as_of)
+    failed = failed_checks(warehouse_checks(warehouse, figures, log, as_of, min_stations))
     if not failed:
-        run_together(
+        written, _ = run_together(
             warehouse.spark,
             lambda: refresh_summary(warehouse, as_of),
-            lambda: refresh_days(warehouse, outdated_days(warehouse), as_of),
+            lambda: refresh_outdated_days(warehouse, as_of),
         )
-    figures = statistics(warehouse, as_of).withColumn("gate_passed", F.lit(not failed))
-    return RunResult(failed, figures)
+        figures = figures.withColumn("summary_rows", F.lit(written).cast("long"))
+    return RunResult(failed, figures.withColumn("gate_passed", F.lit(not failed)))
 
 
 def warehouse_checks(
     warehouse: Warehouse,
+    figures: DataFrame,
+    log: FolderLog,
     as_of: datetime,
-    messages: DataFrame | None = None,
     min_stations: int = quality.MIN_STATIONS,
 ) -> DataFrame:
-    """The quality report of the stored tables. Both feeds must have delivered."""
-    decoded = None if messages is None else decode_messages(messages)
-    raw_status, fact = warehouse.raw_status.read(), warehouse.fact.read()
-    report = quality.quality_report(raw_status, fact, decoded, as_of, min_stations)
-    report = report.unionByName(quality.check_populated(warehouse.raw_info.read(), "raw_info"))
-    if warehouse.fetch_log.exists():
-        report = report.unionByName(quality.check_feed_health(warehouse.fetch_log.read()))
-    return report
+    """The quality report, from the `statistics`, an hour of messages and calls since yesterday."""
+    last_hour = decode_messages(log.read(since=as_of - timedelta(hours=1)))
+    calls = warehouse.fetch_log.create().read(since=first_day(as_of, 1))
+    return (
+        quality.check_figures(figures, min_stations)
+        .unionByName(quality.check_missing_counts(last_hour, as_of))
+        .unionByName(quality.check_feed_health(calls))
+    )
 
 
 def statistics(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """One row with the size of each stored layer, the stations and the last hour's activity."""
-    raw_status = warehouse.raw_status.read()
+    """One row with the size of each stored layer, the stations ever seen and recent activity.
+
+    Stations are counted in the daily table and the loads that it still lacks. A reading is loaded
+    after it is polled, so recent ones are sought among recent loads.
+    """
     layers = {
-        "raw_status_rows": raw_status,
-        "raw_info_rows": warehouse.raw_info.read(),
-        "fact_rows": warehouse.fact.read(),
-        "hourly_rows": warehouse.hourly.read(),
-        "summary_rows": warehouse.summary.read(),
+        "raw_status_rows": warehouse.raw_status,
+        "raw_info_rows": warehouse.raw_info,
+        "fact_rows": warehouse.fact,
+        "hourly_rows": warehouse.hourly,
+        "summary_rows": warehouse.summary,
     }
-    stations = raw_status.agg(F.count_distinct("station_id").alias("stations"))
-    return reports.layer_counts(layers, stations, reports.recent_activity(raw_status, as_of))
+    lately = warehouse.raw_status.read(since=clock.date_of(as_of - timedelta(hours=1)))
+    fresh = last_minutes(lately, "ingestion_timestamp", as_of, quality.FRESHNESS_MINUTES)
+    seen = warehouse.daily.read().select("station_id").union(
+        outdated_days(warehouse).select("station_id")
+    )
+    activity = reports.layer_counts(
+        {"fresh_rows": fresh},
+        seen.agg(F.count_distinct("station_id").alias("stations")),
+        reports.recent_activity(lately, as_of),
+    )
+    counters = (table.row_count for table in layers.values())
+    activity, *sizes = run_together(warehouse.spark, lambda: materialize(activity), *counters)
+    return activity.select(
+        *(F.lit(n).cast("long").alias(name) for name, n in zip(layers, sizes)), "*"
+    )

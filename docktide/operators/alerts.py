@@ -85,13 +85,16 @@ INACTIVITY_RULES = (PRODUCER_INACTIVE, CONSUMER_INACTIVE)
 RULES = (*INACTIVITY_RULES, HIGH_ERROR_RATE, API_DOWN)
 
 
-def watched_samples(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The samples that the rules look at, with their `series` in place of their labels."""
+def watched_samples(
+    samples: DataFrame, rules: Sequence[Rule], series: Column | None = None
+) -> DataFrame:
+    """The samples that the rules look at, with a `series` name, by default that of all labels."""
+    series = series_name() if series is None else series
     selectors = {selector for rule in rules for selector in rule.selectors}
     if len({selector.metric for selector in selectors}) < len(selectors):
         raise ValueError("rules that are evaluated together must select a metric in the same way")
     chosen = selected(samples, sorted(selectors, key=lambda selector: selector.metric))
-    return chosen.select("metric", series_name().alias("series"), "ts", "sample_value")
+    return chosen.select("metric", series.alias("series"), "ts", "sample_value")
 
 
 def alert_states(samples: DataFrame, rule: Rule) -> DataFrame:

@@ -3,6 +3,7 @@
 Events can be delivered twice, so every operator here counts each `event_id` once.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,6 +70,73 @@ def producer_events(fetch_log: DataFrame) -> DataFrame:
     return logged.where(F.col("amount").isNotNull()).select(*schemas.COLLECTOR_EVENTS)
 
 
+def consumer_counts(decoded: DataFrame, tables: Mapping[str, str]) -> DataFrame:
+    """What a batch adds to the consumer's counters in each scrape interval, by `appended_at`.
+
+    Every message counts as consumed from its topic, and a readable one also as inserted into the
+    table that `tables` names for the topic.
+    """
+    ticks = decoded.groupBy("topic", _tick("appended_at")).agg(
+        F.count("*").alias("consumed"), F.count("document").alias("inserted")
+    )
+    table = F.coalesce(*(F.when(F.col("topic") == topic, name) for topic, name in tables.items()))
+    counts = F.array(
+        increment(MESSAGES_CONSUMED, "topic", F.col("topic"), F.col("consumed")),
+        increment(ROWS_INSERTED, "table", table, F.col("inserted")),
+    )
+    ts = F.timestamp_seconds(F.col("tick") * SCRAPE_SECONDS).alias("ts")
+    return ticks.select(ts, F.inline(counts)).where(F.col("amount") > 0)
+
+
+def increment(counter: Selector, label: str, value: Column, amount: Column) -> Column:
+    """The `metric`, `labels` and `amount` of an increment to a counter that has one label."""
+    labels = F.create_map(F.lit(label), value).alias("labels")
+    return F.struct(F.lit(counter.metric).alias("metric"), labels, amount.alias("amount"))
+
+
+def counter_samples(increments: DataFrame) -> DataFrame:
+    """Increments as `schemas.METRIC_SAMPLES`: running totals at each scrape, idle ones included.
+
+    A series begins with its first positive total, and all end with the scrape after the last
+    increment. Totals run within days, each opening with the sum of the days before, so no task
+    holds the whole history of a series.
+    """
+    series, day_ticks = ("metric", "pairs"), clock.DAY // SCRAPE_SECONDS
+    last_tick = increments.select(_tick("ts")).agg(F.max("tick")).first()[0] or 0
+    ticks = (
+        increments.where(F.col("metric").endswith("_total") & (F.col("amount") > 0))
+        .groupBy("metric", F.sort_array(F.map_entries("labels")).alias("pairs"), _tick("ts"))
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("day", F.floor(F.col("tick") / day_ticks))
+    )
+
+    def carried(rows: DataFrame, groups: tuple[str, ...], unit: str, last: Column) -> DataFrame:
+        """The running total at each unit of time up to the last, from the first that has a row."""
+        in_order = Window.partitionBy(*groups).orderBy(unit)
+        summed = rows.where(F.col(unit) <= last).groupBy(*groups, unit).agg(
+            F.sum("amount").alias("own")
+        )
+        until = F.coalesce(F.lead(unit).over(in_order) - 1, last)
+        running = summed.withColumns({"amount": F.sum("own").over(in_order), "until": until})
+        return running.select(*groups, F.explode(F.sequence(unit, "until")).alias(unit), "amount")
+
+    next_days = ticks.withColumn("day", F.col("day") + 1)
+    openings = carried(next_days, series, "day", F.lit(last_tick // day_ticks))
+    ticks = ticks.unionByName(openings.withColumn("tick", F.col("day") * day_ticks))
+    day_end = F.least((F.col("day") + 1) * day_ticks - 1, F.lit(last_tick))
+    return carried(ticks, (*series, "day"), "tick", day_end).select(
+        "metric",
+        F.map_from_entries("pairs").alias("labels"),
+        F.timestamp_seconds(F.col("tick") * SCRAPE_SECONDS).alias("ts"),
+        F.col("amount").cast("double").alias("sample_value"),
+    )
+
+
+def _tick(time: str) -> Column:
+    """The number of the first scrape at or after a time."""
+    return F.ceil(F.unix_micros(time) / (SCRAPE_SECONDS * 1_000_000)).alias("tick")
+
+
 def _once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The wanted columns of each event. Copies agree in all columns, so `distinct` finds them."""
     return events.select("event_id", "amount", *columns).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docktide.functions import built_once, clock, evaluated_once, loose_json
 from docktide.operators import feeds
-from docktide.operators.feeds import Feed
+from docktide.operators.feeds import Feed, Field
 
 OK = "ok"
 HTTP_OK = 200
@@ -98,6 +98,30 @@ def station_messages(fetches: DataFrame) -> DataFrame:
     )
 
 
+def station_records(fetches: DataFrame, feed: Feed) -> DataFrame:
+    """The fields that a feed's messages would carry, as columns, without writing any JSON."""
+    return explode_stations(fetches.where(feeds.is_url_of(feed))).select(
+        *(value.alias(field.column) for field, value in _scalars(feed).items()),
+        _list_text(feed).alias(feed.list_field),
+    )
+
+
+@built_once
+def _scalars(feed: Feed) -> dict[Field, Column]:
+    defaults = {feeds.LAST_REPORTED: F.col("api_last_updated")}
+    return {
+        **{field: field.read("entry.parsed", defaults.get(field)) for field in feed.fields},
+        feeds.INGESTION_TIMESTAMP: F.col("fetched_at"),
+        feeds.API_LAST_UPDATED: F.col("api_last_updated"),
+    }
+
+
+@built_once
+def _list_text(feed: Feed) -> Column:
+    listed = loose_json.array_text(f"entry.parsed.{feed.list_field}", "entry.text", feed.list_field)
+    return F.coalesce(listed, F.lit(feeds.EMPTY_LIST))
+
+
 def _has_station_id(entry: Column) -> Column:
     return feeds.STATION_ID.read(entry) != ""
 
@@ -105,17 +129,11 @@ def _has_station_id(entry: Column) -> Column:
 @built_once
 def _message_value(feed: Feed) -> Column:
     """The feed's fields with their defaults. The list is spliced in as text, to keep its order."""
-    defaults = {feeds.LAST_REPORTED: F.col("api_last_updated")}
-    scalars = F.struct(
-        *(each.read("entry.parsed", defaults.get(each)).alias(each.key) for each in feed.fields),
-        F.col("fetched_at").alias(feeds.INGESTION_TIMESTAMP.key),
-        F.col("api_last_updated").alias(feeds.API_LAST_UPDATED.key),
-    )
-    listed = loose_json.array_text(f"entry.parsed.{feed.list_field}", "entry.text", feed.list_field)
+    scalars = F.struct(*(value.alias(field.key) for field, value in _scalars(feed).items()))
     return F.concat(
         F.rtrim(F.to_json(scalars), F.lit("}")),
         F.lit(f',"{feed.list_field}":'),
-        F.coalesce(listed, F.lit(feeds.EMPTY_LIST)),
+        _list_text(feed),
         F.lit("}"),
     )
 

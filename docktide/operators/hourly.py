@@ -69,25 +69,18 @@ def with_hour_timestamp(hours: DataFrame) -> DataFrame:
     return hours.withColumn("hour_number", start).withColumnRenamed("hour_number", "hour_timestamp")
 
 
-def hourly_stats(fact: DataFrame, as_of: datetime) -> DataFrame:
+def hourly_stats(fact: DataFrame, as_of: datetime, *split_by: str) -> DataFrame:
     """The columns of `schemas.HOURLY`, and the `bike_histogram` that lets later rows be added.
 
     The histogram has its own scan of three columns, so the other measures are reduced to one row
-    per hour before any shuffle. Spark leaves that scan out when the median is not asked for.
+    per hour before any shuffle. Spark leaves that scan out when the median is not asked for. With
+    `split_by`, an hour has one part for each value of those columns.
     """
-    histograms = (
-        fact.groupBy("station_id", hour_number(), BIKES)
-        .count()
-        .groupBy("station_id", "hour_number")
-        .agg(F.map_from_entries(F.collect_list(F.struct(BIKES, "count"))).alias("bike_histogram"))
-    )
-    hours = _totals(fact).join(histograms, ["station_id", "hour_number"], "left")
-    return _finished(with_hour_timestamp(hours)).withColumns(
-        {
-            "median_bikes_available": _median(F.col("bike_histogram"), F.col("nb_measurements")),
-            "computed_at": clock.time_literal(as_of),
-        }
-    )
+    key = ["station_id", "hour_number", *split_by]
+    bars = fact.groupBy("station_id", hour_number(), *split_by, BIKES).count()
+    hours = _totals(fact, *split_by).join(bars.groupBy(*key).agg(_histogram()), key, "left")
+    hours = _with_median(_finished(with_hour_timestamp(hours)))
+    return hours.withColumn("computed_at", clock.time_literal(as_of))
 
 
 def hourly_partials(fact: DataFrame, *split_by: str) -> DataFrame:
@@ -112,28 +105,35 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
     return _finished(merged)
 
 
-def combined_measures(one: Column, other: Column) -> dict[str, Column]:
-    """The joint measures of two `hourly_stats` rows of the same hour, given as structs."""
-    readings = one["nb_measurements"] + other["nb_measurements"]
+def fold_hours(parts: DataFrame) -> DataFrame:
+    """Merge `hourly_stats` rows of the same hour into the row that all their readings give."""
+    totals = {}
+    for name, source in MEANS.items():
+        total = F.col(name) * F.col("nb_measurements")
+        totals[f"total_{source}"] = F.rint(total) if name in _MEANS_OF_COUNTS else total
+    bars = parts.withColumns(totals).select(
+        "*", F.posexplode("bike_histogram").alias("bar", BIKES, "count")
+    )
+    # A part's sums travel with the first bar of its histogram, so one scan serves both.
+    bars = bars.withColumns({name: F.when(F.col("bar") == 0, F.col(name)) for name in _SUMS})
+    measures = [fold(name).alias(name) for fold, group in _FOLDS for name in group]
+    measures.append(F.max("computed_at").alias("computed_at"))
+    hours = (
+        bars.groupBy(*KEY, BIKES)
+        .agg(F.sum("count").alias("count"), *measures)
+        .groupBy(*KEY)
+        .agg(F.sum("count").alias("nb_measurements"), _histogram(), *measures)
+    )
+    return _with_median(_finished(hours))
 
-    def total(row: Column, mean: str) -> Column:
-        product = row[mean] * row["nb_measurements"]
-        return F.rint(product) if mean in _MEANS_OF_COUNTS else product
 
-    histogram = F.map_zip_with(
-        one["bike_histogram"],
-        other["bike_histogram"],
-        lambda _, some, more: F.zeroifnull(some) + F.zeroifnull(more),
-    )
-    return {
-        "nb_measurements": readings,
-        "bike_histogram": histogram,
-        "median_bikes_available": _median(histogram, readings),
-        **{name: (total(one, name) + total(other, name)) / readings for name in MEANS},
-        **{name: one[name] + other[name] for name in _STATE_COUNTS},
-        **{name: F.least(one[name], other[name]) for name in _MINIMA},
-        **{name: F.greatest(one[name], other[name]) for name in _MAXIMA},
-    }
+def _histogram() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(BIKES, "count"))).alias("bike_histogram")
+
+
+def _with_median(hours: DataFrame) -> DataFrame:
+    median = _median(F.col("bike_histogram"), F.col("nb_measurements"))
+    return hours.withColumn("median_bikes_available", median)
 
 
 def _finished(totals: DataFrame) -> DataFrame:

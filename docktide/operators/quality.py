@@ -41,6 +41,18 @@ def check_populated(rows: DataFrame, name: str) -> DataFrame:
     return _verdicts(rows, _at_least(f"{name}_populated", F.count("*"), 1))
 
 
+def check_figures(figures: DataFrame, min_stations: int = MIN_STATIONS) -> DataFrame:
+    """The blocking checks, from one row of a warehouse's statistics. Both feeds must have rows."""
+    minimums = {
+        "freshness": ("fresh_rows", 1),
+        "coverage": ("stations", min_stations),
+        "fact_populated": ("fact_rows", 1),
+        "raw_info_populated": ("raw_info_rows", 1),
+    }
+    verdicts = (_at_least(name, F.max(figure), least) for name, (figure, least) in minimums.items())
+    return _verdicts(figures, *verdicts)
+
+
 def check_feed_health(fetch_log: DataFrame) -> DataFrame:
     """Warn about feeds whose latest call was unhealthy. The other networks still get loaded."""
     down = F.count_if(~F.col("healthy_now"))

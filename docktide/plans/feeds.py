@@ -62,8 +62,7 @@ def publish_info_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_calls_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows straight from archived status documents, to backfill without the message log."""
-    sent = fetches.station_messages(_calls(spark, data_dir).where(feeds.is_url_of(feeds.STATUS)))
-    return build_fact(messages.raw_rows(messages.decode_messages(sent), feeds.STATUS, AS_OF))
+    return build_fact(fetches.station_records(_calls(spark, data_dir), feeds.STATUS))
 
 
 def feed_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

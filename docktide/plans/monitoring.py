@@ -4,9 +4,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docktide.functions.labels import series_name
+from docktide.jobs import monitoring
 from docktide.operators import alerts, collectors, dashboard, fetches, rates
+from docktide.plans import inputs
 from docktide.plans.inputs import AS_OF
-from docktide.sources.extract import read_extract
+from docktide.sources.extract import read_extract, stream_extract
+from docktide.sources.message_log import FolderLog
+from docktide.streaming.ingest import start_consumer
+from docktide.streaming.runner import finish
 
 
 def counter_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -21,6 +27,26 @@ def producer_counters(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return collectors.counter_series(events, as_of - timedelta(hours=1), as_of)
 
 
+def consumer_counters(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, batch_size: int = 1_000_000
+) -> DataFrame:
+    """Consume the whole log in batches, and sample the consumer's counters every ten seconds."""
+    warehouse = inputs.new_warehouse(spark, "consumer-counters")
+    log = FolderLog(spark, warehouse.root, batch_size)
+    log.send(read_extract(spark, data_dir, "topic_messages"), "extract")
+    finish(start_consumer(log.stream(), warehouse, derive=(), now=lambda: as_of))
+    monitoring.store_samples(warehouse)
+    counters = (collectors.MESSAGES_CONSUMED, collectors.ROWS_INSERTED)
+    samples = rates.selected(warehouse.own_samples.read(), counters)
+    return samples.select("metric", series_name().alias("series"), "ts", "sample_value")
+
+
+def self_monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run the producer and the consumer, and list the incidents in their own counters."""
+    calls, logged = (stream_extract(spark, data_dir, n) for n in ("feed_fetches", "topic_messages"))
+    return monitoring.run_monitored(calls, logged, inputs.new_warehouse(spark, "monitored"), as_of)
+
+
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, batches and errors of every collector run."""
     return collectors.run_totals(_events(spark, data_dir))

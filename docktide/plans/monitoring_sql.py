@@ -1,7 +1,7 @@
 """The results of `docktide.plans.monitoring` in plain SQL."""
 
 from docktide.plans.feeds_sql import CALLS
-from docktide.plans.inputs_sql import NOW, json_text
+from docktide.plans.inputs_sql import DOCUMENTS, NOW, json_text
 
 
 def _series(without: str = "NULL") -> str:
@@ -96,6 +96,48 @@ GROUP BY metric, series, t
 """
 
 
+def _sampled(increments: str) -> str:
+    """Ten-second running totals of a query with metric, labels, micros and amount."""
+    return f"""
+    WITH ticks AS (
+        SELECT metric, labels, (micros + 9999999) // 10000000 AS tick, sum(amount) AS amount
+        FROM ({increments}) GROUP BY ALL
+    ),
+    grid AS (
+        SELECT metric, labels,
+               unnest(generate_series(min(tick), (SELECT max(tick) FROM ticks))) AS tick
+        FROM ticks GROUP BY metric, labels
+    )
+    SELECT metric, labels, make_timestamp(tick * 10000000) AS ts,
+           (sum(amount) OVER (PARTITION BY metric, labels ORDER BY tick))::DOUBLE AS sample_value
+    FROM grid LEFT JOIN ticks USING (metric, labels, tick) QUALIFY sample_value > 0"""
+
+
+_CONSUMER_SAMPLES = _sampled(f"""
+    WITH {DOCUMENTS}
+    SELECT 'messages_consumed_total' AS metric, map(['topic'], [topic]) AS labels,
+           epoch_us(appended_at) AS micros, 1 AS amount
+    FROM logged
+    UNION ALL
+    SELECT 'rows_inserted_total', map(['table'], ['raw_' || replace(topic, '-', '_')]),
+           epoch_us(appended_at), 1
+    FROM documents""")
+
+_PRODUCER_SAMPLES = _sampled(f"""
+    WITH {CALLS}
+    SELECT unnest(['api_calls_total', 'api_errors_total', 'messages_produced_total']) AS metric,
+           map(['status', 'url'], ['success', url]) AS labels, fetched_at * 1000000 AS micros,
+           unnest([1, (outcome <> 'ok')::INT, CASE WHEN outcome = 'ok' THEN
+               len(list_filter(entries, lambda doc: {json_text("station_id")} <> '')) END])
+               AS amount
+    FROM (SELECT fetched_at, url, outcome, json_extract(doc, '$.data.stations[*]') AS entries
+          FROM calls)""")
+
+CONSUMER_COUNTERS = f"""
+SELECT metric, {_series()} AS series, ts, sample_value FROM ({_CONSUMER_SAMPLES})
+"""
+
+
 def _total(condition: str) -> str:
     return f"coalesce(sum(amount) FILTER ({condition}), 0)"
 
@@ -230,6 +272,13 @@ FROM (
 WHERE state = 'firing' GROUP BY alert, series, active_since, severity
 """
 
+SELF_MONITORING_RUN = f"""
+WITH metric_samples AS (FROM ({_PRODUCER_SAMPLES}) UNION ALL FROM ({_CONSUMER_SAMPLES}))
+SELECT alert, regexp_replace(series, '^(status=success,url|topic)=', '') AS subject,
+       * EXCLUDE (alert, series)
+FROM ({ALERT_INCIDENTS})
+"""
+
 LAST_WATCHED_SAMPLES = f"""
 SELECT CASE WHEN {_SENT} THEN 'ProducerInactive' WHEN {_CONSUMED} THEN 'ConsumerInactive' END
            AS alert,

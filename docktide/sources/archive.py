@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docktide import schemas
 from docktide.functions import clock
 from docktide.session import apply_defaults
+from docktide.sources import files
 
 FORMATS = ("json", "parquet", "documents")
 
@@ -14,7 +15,8 @@ def read_fetches(
     spark: SparkSession, folder: str, file_format: str = "json", streaming: bool = False
 ) -> DataFrame:
     """Rows of `schemas.FEED_FETCHES` from JSON lines, Parquet files or bare feed documents."""
-    reader = apply_defaults(spark).readStream if streaming else apply_defaults(spark).read
+    apply_defaults(spark)
+    reader = files.stream_reader(spark) if streaming else spark.read
     if file_format == "documents":
         return _as_calls(reader.text(folder, wholetext=True))
     reader = reader.schema(schemas.ddl(schemas.FEED_FETCHES)).option("mode", "FAILFAST")

@@ -16,15 +16,11 @@ SCHEMAS = {
     "metric_samples": schemas.METRIC_SAMPLES,
 }
 
-# The tables of JSON documents, and a column that spreads their rows evenly.
-_DOCUMENT_KEYS = {"feed_fetches": "fetch_id", "topic_messages": "msg_offset"}
-_SMALL_FILE_BYTES = 32 * 1024 * 1024
-
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored at `<data_dir>/<name>.parquet`, with its declared schema."""
     reader = apply_defaults(spark).read.schema(schemas.ddl(SCHEMAS[name]))
-    return _spread(reader.parquet(f"{data_dir}/{name}.parquet"), data_dir, name)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,16 +29,5 @@ def stream_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A file stream refuses the path of a single file. The braces turn the path into a pattern, which
     matches a file as well as a folder.
     """
-    reader = apply_defaults(spark).readStream.schema(schemas.ddl(SCHEMAS[name]))
-    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
-
-
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal a small file of documents out to all cores. Anything larger splits without a shuffle.
-
-    JSON compresses so well that a single row group, which one task must read, takes long to parse.
-    """
-    spark, path = rows.sparkSession, f"{data_dir}/{name}.parquet"
-    if name in _DOCUMENT_KEYS and files.is_file_under(spark, path, _SMALL_FILE_BYTES):
-        return rows.repartition(spark.sparkContext.defaultParallelism, _DOCUMENT_KEYS[name])
-    return rows
+    reader = files.stream_reader(apply_defaults(spark)).schema(schemas.ddl(SCHEMAS[name]))
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,10 +1,19 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files. Left alone, Spark skips those dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "3650000d")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,24 +29,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file_under(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the path is a single file of fewer than `size` bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.isFile(location) and file_system.getFileStatus(location).getLen() < size
-
-
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether the path is free or an empty folder."""
     file_system, location = _locate(spark, path)
     return not (file_system.exists(location) and file_system.listStatusIterator(location).hasNext())
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern."""
+    escaped = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{escaped}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
+    return sorted(path.rpartition("/")[2] for path in matching(spark, folder, "*"))
+
+
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A text that changes when the paths or times of a folder's entries do."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    listing = sorted((entry.getPath().toString(), entry.getModificationTime()) for entry in entries)
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -47,9 +62,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, path: str, destination: str) -> None:
-    """Give a file or folder a new path on the same file system."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, destination)[1]):
+    """Give a file or folder a new, unused path on the same file system."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
         raise OSError(f"could not move {path} to {destination}")
 
 

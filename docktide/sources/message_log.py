@@ -1,15 +1,26 @@
 """The log between the producer and the consumer: Kafka topics, or a folder in their place."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide import schemas
+from docktide.functions import clock
+from docktide.sources import files, load_ids
 from docktide.sources.table import Table, TableSpec
 
-MESSAGES = TableSpec("topic_messages", schemas.TOPIC_MESSAGES, ("load_id",))
+# A load is filed under the date of its newest message.
+MESSAGES = TableSpec(
+    "topic_messages", schemas.TOPIC_MESSAGES, ("until", "load_id"), bookkeeping={"until": "date"}
+)
+MAX_FILE_MESSAGES = 1_000_000
+
+# Compaction writes new files. This start of their load id tells streams that they are not news.
+_COMPACTED = "compacted-"
 
 # Wait for all replicas, and keep one request in flight so that retries cannot reorder a station.
 KAFKA_PRODUCER_OPTIONS = {
@@ -31,26 +42,61 @@ class MessageLog(Protocol):
 
 
 class FolderLog:
-    """Messages in Parquet files. A load that is sent again takes the place of its first attempt."""
+    """Messages in Parquet files, delivered exactly once.
+
+    `batch_size` paces a stream to about so many messages at a time. It works through the size of
+    the files, so it is exact if the sender was given the same.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, max_files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, batch_size: int | None = None):
         self._table = Table(spark, root, MESSAGES).create()
-        self._max_files_per_batch = max_files_per_batch
+        self._outbox = f"{root.rstrip('/')}/_outbox"
+        self._batch_size, self._file_messages = batch_size, MAX_FILE_MESSAGES
+        if batch_size is not None:
+            per_core = max(1, batch_size // spark.sparkContext.defaultParallelism)
+            self._file_messages = min(per_core, MAX_FILE_MESSAGES)
 
     def send(self, messages: DataFrame, load_id: str) -> None:
-        """Add the messages of one load."""
-        self._table.append(messages, load_id)
-
-    def read(self) -> DataFrame:
-        """All messages sent so far."""
-        return self._table.read()
+        """Write a load aside and publish it with one rename, unless it is published already."""
+        spark, staged = self._table.spark, f"{self._outbox}/{uuid.uuid4().hex}"
+        published = f"until=*/load_id={{{load_id},{_COMPACTED}{load_id}}}"
+        if files.matching(spark, self._table.resume().path, published):
+            return
+        writer = messages.select(*schemas.TOPIC_MESSAGES).write
+        writer.option("maxRecordsPerFile", self._file_messages).parquet(staged)
+
+        written = spark.read.schema("appended_at timestamp").parquet(staged)
+        newest = written.agg(F.max(F.unix_seconds("appended_at"))).first()[0] or 0
+        days = min(date(1970, 1, 1).toordinal() + max(newest, 0) // clock.DAY, date.max.toordinal())
+        place = {"until": str(date.fromordinal(days)), "load_id": load_id}
+        files.move(spark, staged, self._table.folder_of(place))
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All messages sent so far, or those from a time onward. Earlier days stay unlisted."""
+        if since is None:
+            return self._table.read()
+        days = [day for day in self._table.partition_values() if day >= str(clock.date_of(since))]
+        recent = self._table.stored(days).where(F.col("appended_at") >= clock.time_literal(since))
+        return recent.select(*schemas.TOPIC_MESSAGES)
 
     def stream(self) -> DataFrame:
-        """All messages from the start of the log, as a stream."""
-        reader = self._table.spark.readStream.schema(schemas.ddl(schemas.TOPIC_MESSAGES))
-        if self._max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
-        return reader.option("recursiveFileLookup", True).parquet(self._table.path)
+        """All messages that have not been compacted, as a stream."""
+        reader = files.stream_reader(self._table.spark).schema(schemas.ddl(schemas.TOPIC_MESSAGES))
+        if self._batch_size is not None:
+            reader = reader.option("maxFilesPerTrigger", self._batch_size // self._file_messages)
+        messages = reader.option("recursiveFileLookup", True).parquet(self._table.path)
+        return messages.where(~F.col("_metadata.file_path").contains(f"/load_id={_COMPACTED}"))
+
+    def compact(self, months: Collection[int]) -> None:
+        """Merge each day's loads in these months. Streams pass over them, so consume them first."""
+        table = self._table.resume()
+        sent = (load_id.removeprefix(_COMPACTED) for _, load_id in table.loads())
+        original = F.replace("load_id", F.lit(_COMPACTED))
+        merged = F.concat(F.lit(_COMPACTED), load_ids.settled(sent, original))
+        for day in table.partition_values():
+            is_wanted = clock.month_number(date.fromisoformat(day)) in months
+            if is_wanted and len(table.partition_values({"until": day})) > 1:
+                table.rewrite(table.stored([day]).withColumn("load_id", merged), {"until": day})
 
 
 class KafkaLog:
@@ -61,7 +107,7 @@ class KafkaLog:
         spark: SparkSession,
         servers: str,
         topics: Sequence[str],
-        max_messages_per_batch: int | None = None,
+        batch_size: int | None = None,
     ):
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers}
@@ -71,8 +117,8 @@ class KafkaLog:
             # Split offset ranges, so that a busy partition is not read by a single task.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
-        if max_messages_per_batch is not None:
-            self._subscription["maxOffsetsPerTrigger"] = str(max_messages_per_batch)
+        if batch_size is not None:
+            self._subscription["maxOffsetsPerTrigger"] = str(batch_size)
 
     def send(self, messages: DataFrame, load_id: str) -> None:
         """Add the messages of one load. The broker assigns their positions."""

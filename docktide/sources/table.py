@@ -1,11 +1,12 @@
 """Partitioned Parquet tables with declared schemas, and writes that are safe to repeat.
 
 Rows change only through Spark's overwrite of a table or partition with its new content, and only
-in folders that `Table.create` set up. Appends and upserts swap their partitions in after all tasks
-have finished, so they may read the table that they change, and a lost executor only repeats tasks.
+in folders that `Table.create` set up. Content that is made from the rows it replaces is first
+written aside in full, so a job that is killed at any point loses nothing.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from docktide.functions import clock, evaluated_once
+from docktide.functions import clock
 from docktide.schemas import Schema, ddl
 from docktide.session import cached
 from docktide.sources import files
@@ -24,8 +25,7 @@ SHARDS = 8
 
 _PARTITION_TYPES: Schema = {"month": "int", "shard": "int", "load_id": "string"}
 
-Partition = Mapping[str, int | str | date]
-Merge = Callable[[Column, Column], Column]
+Partition = Mapping[str, int | str]
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class TableSpec:
     `partitions` may name columns of the schema and three that the table adds itself: `month`, of
     the `dated_by` column; `shard`, a hash of the key; and `load_id`, the load that appended a row.
     Files are sorted by `key`, which is also what `Table.upsert` matches on. `bookkeeping` columns
-    are stored for the jobs that maintain the table and hidden from its readers.
+    are stored for the jobs that maintain the table and hidden from its readers. Where several loads
+    may each hold a part of one row, `fold` merges the parts.
     """
 
     name: str
@@ -44,6 +45,7 @@ class TableSpec:
     dated_by: str | None = None
     key: tuple[str, ...] = ()
     bookkeeping: Schema = field(default_factory=dict)
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def stored_schema(self) -> Schema:
@@ -61,7 +63,8 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
-        self._declaration_path = f"{root.rstrip('/')}/_tables/{spec.name}.json"
+        self._copy_path = f"{root.rstrip('/')}/_rewrites/{spec.name}"
+        self._notes_path = f"{root.rstrip('/')}/_tables/{spec.name}"
 
     @property
     def day(self) -> Column:
@@ -73,44 +76,81 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return files.exists(self.spark, self._declaration_path)
+        return files.exists(self.spark, f"{self._notes_path}.json")
 
     def create(self) -> "Table":
         """Create the table if it is missing. A folder that holds other files is refused."""
         if not self.exists():
             if not files.is_vacant(self.spark, self.path):
                 raise FileExistsError(f"{self.path} holds files that are not a docktide table")
-            self._declare()
+            self._declare(rewrite=None)
         files.make_folder(self.spark, self.path)
         return self
 
-    def scan(self) -> DataFrame:
-        """All rows, with their bookkeeping and partition columns."""
-        kept_from = self.kept_from()
-        rows = self.spark.read.schema(ddl(self.spec.stored_schema)).parquet(self.path)
-        return rows if kept_from is None else rows.where(self._on_or_after(kept_from))
+    def resume(self) -> "Table":
+        """Create the table, or finish a rewrite that was stopped. A writer does this first."""
+        if rewrite := self.create()._unfinished_rewrite():
+            self._write(self._files(self._copy_path), rewrite["mode"], rewrite["within"])
+            self._declare(rewrite=None)
+        return self
+
+    def note(self, name: str) -> dict:
+        """What a job last noted about the table under this name."""
+        return json.loads(files.read_text(self.spark, f"{self._notes_path}.{name}.json") or "{}")
+
+    def set_note(self, name: str, content: dict) -> None:
+        """Keep a small note about the table for later runs."""
+        files.write_text(self.spark, f"{self._notes_path}.{name}.json", json.dumps(content))
+
+    def stored(self, among: Collection[int | str] | None = None) -> DataFrame:
+        """The rows as they lie in the files, with their bookkeeping and partition columns.
+
+        `among` gives values of the first partition column; other folders are not even listed.
+        """
+        if rewrite := self._unfinished_rewrite():
+            rest = self.create()._files(self.path).where(f"NOT ({rewrite['scope']})")
+            rows = rest.unionByName(self._files(self._copy_path))
+            return rows if among is None else rows.where(self._in(self.spec.partitions[0], among))
+        if among is None:
+            return self._files(self.path)
+        wanted = sorted({*map(str, among)} & {*self.partition_values()})
+        folders = [self.folder_of({self.spec.partitions[0]: value}) for value in wanted]
+        return self._files(self.path, folders)
+
+    def scan(self, among: Collection[int | str] | None = None) -> DataFrame:
+        """As `stored`, with the parts of a row folded into one in months of several loads."""
+        rows = self.stored(among)
+        loads = Counter(month for month, _ in self.loads()) if self.spec.fold else {}
+        if not (split := [month for month, count in loads.items() if count > 1]):
+            return rows
+        is_split = F.expr(self._in("month", split))
+        folded = self.as_stored(self.spec.fold(rows.where(is_split)))
+        return rows.where(~is_split).unionByName(folded)
 
     def read(self, since: date | None = None) -> DataFrame:
         """The declared columns, optionally from a date onward. Earlier months stay unread."""
-        rows = self.scan() if since is None else self.scan().where(self._on_or_after(since))
-        return rows.selectExpr(*self.spec.schema)
+        if since is None:
+            return self.scan().selectExpr(*self.spec.schema)
+        months = [
+            each for each in self.partition_values() if int(each) >= clock.month_number(since)
+        ]
+        return self.scan(months).where(self.day >= since).selectExpr(*self.spec.schema)
 
     def scan_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows on the dates that occur in `rows`. Other months stay unread."""
-        days = {day for (day,) in rows.select(self.spec.dated_by).distinct().collect()}
-        months = {clock.month_number(day) for day in days}
-        return self.scan().where(_among("month", months) & _among(self.spec.dated_by, days))
+        found = rows.select(clock.month_of(self.day), self.day.cast("string")).distinct().collect()
+        on_days = self._in(self.spec.dated_by, [day for _, day in found])
+        return self.scan({month for month, _ in found}).where(on_days)
 
     def scan_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The stored rows whose partition values each occur among the given partitions."""
-        rows = self.scan()
-        for name in self.spec.partitions:
-            rows = rows.where(_among(name, {partition[name] for partition in partitions}))
-        return rows
+        leading = {partition[self.spec.partitions[0]] for partition in partitions}
+        return self.stored(leading).where(self._scope_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which these rows belong."""
-        found = self._with_partitions(rows).select(*self.spec.partitions).distinct().collect()
+        values = (F.col(name).cast("string") for name in self.spec.partitions)
+        found = self._with_partitions(rows).select(*values).distinct().collect()
         return [partition.asDict() for partition in found]
 
     def folder_of(self, partition: Partition) -> str:
@@ -123,92 +163,110 @@ class Table:
         names = files.names_in(self.spark, self.folder_of(within or {}))
         return [name.partition("=")[2] for name in names if "=" in name]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table's whole content. They must not be read from the table."""
-        self._write(self._laid_out(rows), "static")
-        self._declare()
+    def loads(self) -> list[tuple[str, str]]:
+        """The month, or other leading value, and the load id of each folder of loads."""
+        paths = files.matching(self.spark, self.path, "*=*/load_id=*")
+        return [tuple(step.partition("=")[2] for step in path.split("/")[-2:]) for path in paths]
+
+    def row_count(self) -> int:
+        """The number of rows. A month is counted again only if its folder has changed."""
+        if "month" not in self.spec.partitions or self._unfinished_rewrite():
+            return self.scan().count()
+        known, months = self.note("row_counts"), self.partition_values()
+        states = {
+            files.listing_digest(self.spark, self.folder_of({"month": month})): int(month)
+            for month in months
+        }
+        if changed := [month for state, month in states.items() if state not in known]:
+            counted = dict(self.scan(changed).groupBy("month").count().collect())
+            known = {state: known.get(state, counted.get(states[state], 0)) for state in states}
+            self.set_note("row_counts", known)
+        return sum(known[state] for state in states)
 
-    def replace_month(self, month: int, rows: DataFrame) -> None:
-        """Make these rows the whole content of their month. They must not be read from it."""
-        self._write(self._laid_out(rows).where(F.col("month") == month), "static", {"month": month})
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the table's whole content, in place. They must come from elsewhere."""
+        self.create()._write(self._laid_out(rows), "static")
+        self._declare(rewrite=None)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make these rows the whole content of the partitions in which they belong."""
-        self.create()._available()
-        self._write(self._laid_out(rows), "dynamic")
+    def replace_month(self, month: int | str, rows: DataFrame) -> None:
+        """As `replace`, for one month."""
+        in_month = self._laid_out(rows).where(self._in("month", [month]))
+        self.resume()._write(in_month, "static", {"month": month})
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of one load. A repeated load takes the place of its first attempt."""
-        self.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))
+        self.resume()._write(self._laid_out(rows.withColumn("load_id", F.lit(load_id))), "dynamic")
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's exactly-once file sink, for a table that nothing but this stream writes."""
-        writer = self._as_stored(stream).writeStream.format("parquet")
+        writer = self.as_stored(stream).writeStream.format("parquet")
         return writer.partitionBy(*self.spec.partitions).option("path", self.create().path)
 
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
-        """Insert rows or replace those of the same key, rewriting only the partitions they touch.
+    def rewrite(self, rows: DataFrame, within: Partition | None = None) -> None:
+        """Replace the whole table, or all `within` one folder, by way of a copy.
 
-        With `merge`, a key that is already there gets `merge(stored, new)`. Both arguments and the
-        result are structs of all stored columns.
+        Readers see the old rows until the copy is complete and the new ones from then on. Rows that
+        are read from this table must have been read after `resume`.
         """
-        if not self.create().partition_values():
-            self.replace_partitions(rows)
-            return
+        scope = " AND ".join(self._in(name, [value]) for name, value in (within or {}).items())
+        self._through_copy(rows, scope or "true", "static", within)
 
-        def packed(side: DataFrame, name: str) -> DataFrame:
-            return side.select(*self.spec.key, F.struct("*").alias(name))
+    def rewrite_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """As `rewrite`, for the rows of `scan_partitions`. No partition may be left empty."""
+        self._through_copy(rows, self._scope_of(partitions), "dynamic", None)
 
-        stored, new = F.col("stored"), F.col("new")
-        merged = F.when(stored.isNotNull() & new.isNotNull(), merge(stored, new)) if merge else new
-        with cached(self._as_stored(rows)) as incoming:
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows or replace those of the same key, rewriting only their partitions."""
+        if not self.resume().partition_values():
+            self._write(self._laid_out(rows), "dynamic")
+            return
+        with cached(self.as_stored(rows)) as incoming:
             if touched := self.partitions_of(incoming):
-                pairs = packed(self.scan_partitions(touched), "stored").join(
-                    packed(incoming, "new"), list(self.spec.key), "full"
-                )
-                result = evaluated_once(F.coalesce(merged, new, stored)).alias("row")
-                self.replace_partitions(pairs.select(result).select("row.*"))
-
-    def kept_from(self) -> date | None:
-        """The first date that has not expired, or None if nothing ever has."""
-        day = self._available()["kept_from"]
-        return day and date.fromisoformat(day)
-
-    def expire_before(self, day: date) -> None:
-        """Detach everything before a date, as dropping partitions of an external table does."""
-        self._declare(kept_from=max(day, self.kept_from() or day))
-
-    def month_in_rewrite(self) -> int | None:
-        """The month that is being rewritten from a copy, if any."""
-        return self._declaration()["in_rewrite"]
-
-    def mark_rewrite(self, month: int | None) -> None:
-        """Refuse reads and appends while a month is incomplete; None allows them again."""
-        self._declare(self._declaration()["kept_from"], in_rewrite=month)
-
-    def _declaration(self) -> dict:
-        text = files.read_text(self.spark, self._declaration_path)
+                others = self.scan_partitions(touched).join(incoming, list(self.spec.key), "anti")
+                self.rewrite_partitions(touched, others.unionByName(incoming))
+
+    def _through_copy(
+        self, rows: DataFrame, scope: str, mode: str, within: Partition | None
+    ) -> None:
+        if files.is_vacant(self.spark, self.resume().path):
+            self._write(self._laid_out(rows), mode)
+            return
+        writer = self._laid_out(rows).write.partitionBy(*self.spec.partitions).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._copy_path)
+        self._declare(rewrite={"scope": scope, "mode": mode, "within": within})
+        self.resume()
+
+    def _unfinished_rewrite(self) -> dict | None:
+        text = files.read_text(self.spark, f"{self._notes_path}.json")
         if text is None:
             raise FileNotFoundError(f"there is no docktide table at {self.path}")
         declaration = json.loads(text)
-        if declaration["columns"] != self.spec.stored_schema:
+        if [*declaration["columns"].items()] != [*self.spec.stored_schema.items()]:
             raise ValueError(f"{self.path} was created with other columns than are now declared")
-        return declaration
-
-    def _available(self) -> dict:
-        declaration = self._declaration()
-        if month := declaration["in_rewrite"]:
-            raise RuntimeError(f"the compaction of month {month} in {self.path} must finish first")
-        return declaration
-
-    def _declare(self, kept_from: date | str | None = None, in_rewrite: int | None = None) -> None:
-        state = {"kept_from": kept_from, "in_rewrite": in_rewrite}
-        text = json.dumps({"columns": self.spec.stored_schema, **state}, default=str)
-        if text != files.read_text(self.spark, self._declaration_path):
-            files.write_text(self.spark, self._declaration_path, text)
-
-    def _on_or_after(self, day: date) -> Column:
-        return (F.col("month") >= clock.month_number(day)) & (self.day >= day)
+        return declaration.get("rewrite")
+
+    def _declare(self, rewrite: dict | None) -> None:
+        text = json.dumps({"columns": self.spec.stored_schema, "rewrite": rewrite})
+        if text != files.read_text(self.spark, f"{self._notes_path}.json"):
+            files.write_text(self.spark, f"{self._notes_path}.json", text)
+
+    def _files(self, base: str, folders: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.spec.stored_schema))
+        if folders is None:
+            return reader.parquet(base)
+        return reader.option("basePath", base).parquet(*folders)
+
+    def _in(self, name: str, values: Collection[int | str]) -> str:
+        """An `IN` list as one SQL text, because `Column.isin` calls the JVM for each value."""
+        sql_type = self.spec.stored_schema[name]
+        literals = sorted(f"CAST({str(value)!r} AS {sql_type})" for value in {*values})
+        return f"{name} IN ({', '.join(literals)})" if literals else "false"
+
+    def _scope_of(self, partitions: Collection[Partition]) -> str:
+        lists = (
+            self._in(name, [each[name] for each in partitions]) for name in self.spec.partitions
+        )
+        return " AND ".join(lists)
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         if "month" in self.spec.partitions:
@@ -217,7 +275,7 @@ class Table:
             rows = rows.withColumn("shard", F.pmod(F.xxhash64(*self.spec.key), F.lit(SHARDS)))
         return rows
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
+    def as_stored(self, rows: DataFrame) -> DataFrame:
         """Exactly the stored columns and types. Bookkeeping and the load id may be missing."""
         rows = self._with_partitions(rows)
         values = {**dict.fromkeys(self.spec.bookkeeping, "NULL"), "load_id": f"'{BULK_LOAD}'"}
@@ -232,20 +290,14 @@ class Table:
         are regrouped into well-sized files; rebalancing splits a large partition over many tasks.
         """
         partitions = self.spec.partitions
-        rows = self._as_stored(rows)
+        rows = self.as_stored(rows)
         if partitions and "load_id" not in partitions:
             rows = rows.hint("rebalance", *partitions)
-        return rows.sortWithinPartitions(*partitions, *self.spec.key) if self.spec.key else rows
+        order = dict.fromkeys((*partitions, *self.spec.key))
+        return rows.sortWithinPartitions(*order) if self.spec.key else rows
 
     def _write(self, rows: DataFrame, overwrite_mode: str, within: Partition | None = None) -> None:
-        self.create()
         within = within or {}
         writer = rows.drop(*within).write.partitionBy(*self.spec.partitions[len(within) :])
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.folder_of(within))
-
-
-def _among(name: str, values: Collection[int | str | date]) -> Column:
-    """An `IN` list, passed as one SQL text because `Column.isin` calls the JVM for each value."""
-    literals = [f"DATE '{value}'" if isinstance(value, date) else repr(value) for value in values]
-    return F.expr(f"{name} IN ({', '.join(sorted(literals))})") if literals else F.lit(False)

@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 from docktide import schemas
+from docktide.operators.hourly import fold_hours
 from docktide.session import apply_defaults
+from docktide.sources import files
 from docktide.sources.table import Table, TableSpec
 
 BY_MONTH_AND_LOAD = ("month", "load_id")
@@ -38,17 +40,18 @@ FACT = TableSpec(
     dated_by="measurement_date",
     key=("measurement_date", "station_id", "last_reported"),
 )
-# Streams rewrite parts of this table every few seconds, so its partitions are single days.
+# A load appends its own part of each hour that it touches, so its cost does not grow with history.
 HOURLY = TableSpec(
     "agg_hourly_stats",
     schemas.HOURLY,
-    ("month", "date"),
+    BY_MONTH_AND_LOAD,
     dated_by="date",
-    key=("station_id", "hour_timestamp"),
-    bookkeeping={"bike_histogram": "map<int,bigint>", "last_load_id": "string"},
+    key=("date", "station_id", "hour_timestamp"),
+    bookkeeping={"bike_histogram": "map<int,bigint>"},
+    fold=fold_hours,
 )
 DAILY = TableSpec(
-    "agg_daily_stats", schemas.DAILY, ("month",), dated_by="date", key=("date", "station_id")
+    "agg_daily_stats", schemas.DAILY, ("month", "date"), dated_by="date", key=("date", "station_id")
 )
 SUMMARY = TableSpec("agg_station_summary", schemas.SUMMARY, key=("station_id",))
 SCORED_SUMMARY = TableSpec("agg_scored_station_summary", schemas.SUMMARY, key=("station_id",))
@@ -73,8 +76,23 @@ FETCH_LOG = TableSpec(
     dated_by="fetched_at",
 )
 UNLOADED_MESSAGES = TableSpec(
-    "unloaded_messages", {**schemas.TOPIC_MESSAGES, "outcome": "string"}, ("load_id",)
+    "unloaded_messages",
+    {**schemas.TOPIC_MESSAGES, "outcome": "string"},
+    BY_MONTH_AND_LOAD,
+    dated_by="appended_at",
 )
+CONSUMER_COUNTS = TableSpec(
+    "consumer_counts",
+    {name: schemas.COLLECTOR_EVENTS[name] for name in ("metric", "labels", "ts", "amount")},
+    BY_MONTH_AND_LOAD,
+    dated_by="ts",
+)
+OWN_SAMPLES = TableSpec("metric_samples", schemas.METRIC_SAMPLES, ("month",), dated_by="ts")
+ZONES = TableSpec("city_zones", schemas.CITY_ZONES)
+
+
+class UnfinishedBatch(RuntimeError):
+    """A stream was stopped inside a batch, which it will write again when it is restarted."""
 
 
 class Warehouse:
@@ -93,6 +111,9 @@ class Warehouse:
         self.scored_summary = self.table(SCORED_SUMMARY)
         self.fetch_log = self.table(FETCH_LOG)
         self.unloaded_messages = self.table(UNLOADED_MESSAGES)
+        self.consumer_counts = self.table(CONSUMER_COUNTS)
+        self.own_samples = self.table(OWN_SAMPLES)
+        self.zones = self.table(ZONES)
 
     @property
     def layers(self) -> tuple[Table, ...]:
@@ -103,7 +124,8 @@ class Warehouse:
     @property
     def tables(self) -> tuple[Table, ...]:
         """The layer tables, and those kept beside them."""
-        return (*self.layers, self.scored_summary, self.fetch_log, self.unloaded_messages)
+        records = (self.fetch_log, self.unloaded_messages, self.consumer_counts, self.own_samples)
+        return (*self.layers, self.scored_summary, self.zones, *records)
 
     def table(self, spec: TableSpec) -> Table:
         """A table in this warehouse."""
@@ -117,3 +139,18 @@ class Warehouse:
     def checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream that writes to this warehouse saves its progress."""
         return f"{self.root}/_checkpoints/{stream_name}"
+
+    def unfinished_streams(self) -> list[str]:
+        """The streams whose checkpoint has a batch that was begun and not committed."""
+
+        def last(stream_name: str, log: str) -> int:
+            names = files.names_in(self.spark, f"{self.checkpoint(stream_name)}/{log}")
+            return max((int(name) for name in names if name.isdigit()), default=-1)
+
+        streams = files.names_in(self.spark, f"{self.root}/_checkpoints")
+        return [name for name in streams if last(name, "offsets") > last(name, "commits")]
+
+    def require_finished_streams(self) -> None:
+        """Refuse work that the retry of an unfinished batch would double."""
+        if unfinished := self.unfinished_streams():
+            raise UnfinishedBatch(f"first let these streams finish their batch: {unfinished}")

@@ -41,14 +41,17 @@ def start_consumer(
     """Load messages into the raw tables, and set aside those that cannot be loaded.
 
     For the feeds in `derive`, each batch also reaches the tables built on their raw table: the
-    fact and the hourly table for the status feed, the dimension for the information feed.
+    fact and the hourly table for the status feed, the dimension for the information feed. Without
+    `zones`, districts come from those that the warehouse was last given.
     """
 
     def load(batch: Batch) -> None:
-        loads.load_messages(batch.rows, warehouse, batch.load_id, now(), derive, zones)
+        loads.load_messages(batch.rows, warehouse, batch.load_id, now(), derive)
 
     warehouse.create_tables()
     warehouse.unloaded_messages.create()
+    warehouse.consumer_counts.create()
+    loads.remember_zones(warehouse, zones)
     return for_each_batch(messages, load, warehouse.checkpoint("consumer"), drain)
 
 

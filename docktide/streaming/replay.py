@@ -28,5 +28,5 @@ def deliveries(rows: DataFrame, time: Column, root: str, count: int = 2) -> Iter
     for index in range(count):
         if files.exists(spark, f"{waiting}/delivery={index}"):
             files.move(spark, f"{waiting}/delivery={index}", f"{landing}/{index}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = files.stream_reader(spark).schema(rows.schema).option("recursiveFileLookup", True)
         yield reader.parquet(landing)

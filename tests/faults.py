@@ -1,4 +1,4 @@
-"""Faults to inject: a job that stops right after a write, and tasks that die halfway."""
+"""Faults to inject: a job that stops after or inside a write, and tasks that die halfway."""
 
 from contextlib import contextmanager
 
@@ -24,6 +24,21 @@ def crash_after_writing(*table_names: str):
         yield
 
 
+@contextmanager
+def crash_inside_write(table_name: str):
+    """Expect the block to fail when a write to the table has left only one of its rows."""
+    write = Table._write
+
+    def write_part_then_fail(table, rows, *arguments):
+        write(table, rows.limit(1) if table.spec.name == table_name else rows, *arguments)
+        if table.spec.name == table_name:
+            raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Table, "_write", write_part_then_fail)
+        yield
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, but the first attempt of every task fails after handing them on."""
 

@@ -31,7 +31,7 @@ def test_a_rebuilt_warehouse_can_be_checked_queried_and_maintained(spark, run, t
     assert run("compact", "--months", 202504, 209901) == 0
     assert run("stats", *now) == 0
     printed = capsys.readouterr().out
-    assert "stations written" in printed and "reclaimable" in printed and "fact_rows" in printed
+    assert "stations written" in printed and "rows_dropped" in printed and "fact_rows" in printed
 
 
 def test_produce_then_consume(run, warehouse, tmp_path):
@@ -39,9 +39,12 @@ def test_produce_then_consume(run, warehouse, tmp_path):
     archive.mkdir()
     rows = [call(document({"station_id": 7})), call("<html>", 2, INFO_URL)]
     (archive / "calls.json").write_text("\n".join(map(json.dumps, rows)))
-    for _ in range(2):
-        assert run("produce", "--archive", archive) == 0
-        assert run("consume") == 0
+    # The run lacks its information feed, which fails the call that publishes it and no later one.
+    for status in (1, 0):
+        assert run("produce", "--archive", archive, "--tasks", 2) == status
+        assert run("consume", "--batch-size", 1) == 0
+    for command in ("recover", "monitor"):
+        assert run(command, "--since", "2023-11-01") == 0
     assert values(warehouse.hourly.read(), "station_id", "nb_measurements") == [("7", 1)]
     assert values(warehouse.fetch_log.read(), "outcome") == [("bad_json",), ("ok",)]
     assert run("scheduled", "--archive", archive) == 1

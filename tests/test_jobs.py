@@ -14,12 +14,10 @@ from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import build_dimension
 from docktide.operators.hourly import hourly_stats
 from docktide.operators.messages import decode_messages
-from docktide.sources.table import Table
-from docktide.sources.warehouse import Warehouse
 from tests import builders
 from tests.builders import DAY, DAY0, NOW, T0, listing, raw_info, raw_status, reading, values
 from tests.comparison import assert_same_rows
-from tests.faults import crash_after_writing, failing_once
+from tests.faults import crash_after_writing, crash_inside_write, failing_once
 
 
 def files_of(table, month="*"):
@@ -65,13 +63,53 @@ def test_history_outlives_its_raw_rows_and_an_unchanged_poll_rewrites_nothing(sp
     assert_same_rows(warehouse.dimension.read(), build_dimension(raw_info(spark, [*old, renamed])))
 
 
+def test_a_load_without_zones_keeps_the_districts(spark, warehouse):
+    city = builders.zones(spark, [builders.zone(1, 48.0, 49.0, 2.0, 3.0)])
+    rebuild.rebuild_warehouse(
+        warehouse, raw_status(spark, []), raw_info(spark, [listing()]), city, NOW
+    )
+    loads.load_station_info(
+        warehouse, raw_info(spark, [listing(polled=T0 + 1, name="New")]), "next"
+    )
+    assert values(warehouse.dimension.read(), "arrondissement") == [("district 1",)] * 2
+
+
+def test_a_poll_writes_only_the_hours_it_touches_and_medians_stay_exact(spark, warehouse):
+    history = [reading(str(n % 7), T0 - n * 9_000, n % 11) for n in range(400)] * 2
+    poll = [
+        reading("0", T0, 9),
+        reading("0", T0 + 1, 10),
+        reading("1", T0 - 351 * 9_000),
+        reading("9"),
+    ]
+    table = warehouse.hourly
+    table.replace(hourly_stats(builders.fact_of(spark, history), NOW))
+    written = files_of(table)
+
+    with crash_inside_write(table.spec.name):
+        loads.add_to_hourly(warehouse, builders.fact_of(spark, poll), "stream-0", NOW)
+    for load_id in ("stream-0", "stream-1"):
+        loads.add_to_hourly(warehouse, builders.fact_of(spark, poll), load_id, NOW)
+    assert set(written) < set(files_of(table)) and table.stored().count() == 400 + 3 + 3
+
+    expected = hourly_stats(builders.fact_of(spark, history + poll * 2), NOW).select(
+        *schemas.HOURLY
+    )
+    assert_same_rows(table.read(), expected)
+    compaction.compact_warehouse(warehouse, [202310, 202311], NOW)
+    assert_same_rows(table.read(), expected)
+    assert (table.stored().count(), table.row_count()) == (401 + 3, 401)
+
+
 def test_a_load_recomputes_only_the_days_it_touches(spark, warehouse):
     first = [reading(bikes=1), reading(time=T0 + 20, bikes=1), reading("2"), reading(time=T0 - DAY)]
     late = [reading(time=T0 + 10, bikes=9)]
     earlier = NOW - timedelta(hours=1)
     loads.load_daily(warehouse, raw_status(spark, first), "first", earlier)
+    day_before, _ = files_of(warehouse.daily)
     for _ in range(2):
         loads.load_daily(warehouse, raw_status(spark, late), "late", NOW)
+    assert day_before.exists()
     daily = warehouse.daily.read()
     expected = daily_stats(builders.fact_of(spark, first + late), NOW)
     assert_same_rows(daily.drop("computed_at"), expected.drop("computed_at"))
@@ -100,7 +138,7 @@ def test_the_first_kept_day_is_where_adding_months_passes_the_date(as_of, months
     assert expiry(kept - timedelta(days=1)) <= as_of < expiry(kept)
 
 
-def test_a_purge_keeps_exactly_the_unexpired_rows(spark, warehouse, tmp_path):
+def test_a_purge_keeps_exactly_the_unexpired_rows(spark, warehouse):
     loaded = {"gone": [(7, 31), (8, 2)], "mixed": [(8, 28), (8, 31)], "kept": [(8, 29), (9, 1)]}
     table = warehouse.raw_status
     for load_id, days in loaded.items():
@@ -114,21 +152,14 @@ def test_a_purge_keeps_exactly_the_unexpired_rows(spark, warehouse, tmp_path):
         (202308, 2, 2),
         (202309, 1, 0),
     ]
-    reclaimable = tuple(retention.reclaimable_folders(table))
-    remaining = [str(path) for path in files_of(table) if not str(path).startswith(reclaimable)]
-    assert_same_rows(spark.read.parquet(*remaining).select(*schemas.RAW_STATUS), table.read())
+    assert_same_rows(spark.read.parquet(table.path).select(*schemas.RAW_STATUS), table.read())
     assert table.read().count() == 3 and files_of(table, 202309) == september
-
-    target = Warehouse(spark, str(tmp_path / "copy"))
-    retention.copy_kept(warehouse, target)
-    assert spark.read.parquet(target.raw_status.path).count() == 3
-    with pytest.raises(FileExistsError):
-        retention.copy_kept(warehouse, warehouse)
+    assert spark.read.parquet(retention.archive_of(warehouse, table)).count() == 3
 
     assert values(retention.purge(warehouse, date(2024, 2, 28)), "rows_dropped") == [(0,), (0,)]
     retention.purge(warehouse, date(2024, 2, 29))
     retention.purge(warehouse, date(2020, 1, 1))
-    assert values(table.read(), "ingestion_date") == [(date(2023, 9, 1),)]
+    assert values(spark.read.parquet(table.path), "ingestion_date") == [(date(2023, 9, 1),)]
     with pytest.raises(ValueError, match="expired"):
         maintenance.replay_months(warehouse, [202308], NOW)
 
@@ -156,20 +187,11 @@ def test_compaction_keeps_every_row_through_a_stop_and_a_retried_batch(spark, wa
         table.append(load, f"stream-{number}")
     before, untouched = table.read().toArrow(), files_of(table, 197001)
 
-    replace_month = Table.replace_month
-
-    def lose_the_month(self, month, rows):
-        replace_month(self, month, rows.limit(1))
-        raise OSError("simulated crash")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated"):
-        patch.setattr(Table, "replace_month", lose_the_month)
-        compaction.compact_month(warehouse, table, 202311)
-    for use in (table.read, lambda: table.append(load, "stream-12")):
-        with pytest.raises(RuntimeError, match="must finish"):
-            use()
+    with crash_inside_write(table.spec.name):
+        compaction.compact_month(table, 202311)
+    assert_same_rows(table.read(), before)
 
-    compaction.compact_month(warehouse, table, 202311)
+    compaction.compact_month(table, 202311)
     assert table.partition_values({"month": 202311}) == ["bulk", "stream-11"]
     assert files_of(table, 197001) == untouched
     table.append(load, "stream-11")
@@ -183,6 +205,13 @@ def test_a_refresh_drops_stations_that_left_the_period(spark, warehouse):
     assert rebuild.refresh_summary(warehouse, NOW) == 2
     assert rebuild.refresh_summary(warehouse, NOW + timedelta(days=1)) == 1
 
+    failing = warehouse.summary.read().where(
+        "raise_error(concat('simulated ', station_id)) IS NULL"
+    )
+    with pytest.raises(Exception, match="simulated"):
+        rebuild.store_summary(warehouse.summary, failing)
+    assert values(warehouse.summary.read(), "station_id") == [("1",)]
+
 
 @pytest.mark.parametrize(("stations", "missing", "passed"), [(1000, 100, True), (999, 101, False)])
 def test_only_errors_block_the_gate(spark, stations, missing, passed):
@@ -211,7 +240,7 @@ def test_scheduled_runs_resume_add_up_and_respect_the_gate(spark, warehouse, tmp
 
     urls = (builders.STATUS_URL, builders.INFO_URL)
     first = [builders.call(body, index, url, **recent) for index, url in enumerate(urls)]
-    with crash_after_writing("topic_messages"):
+    with crash_after_writing("fetch_log"):
         run(landing.deliver(first))
     assert run(landing.stream()) == ([], 2, 2, 2)
     assert values(warehouse.summary.read(), "station_name") == [("",), ("Mill Lane",)]
@@ -220,3 +249,23 @@ def test_scheduled_runs_resume_add_up_and_respect_the_gate(spark, warehouse, tmp
     second = builders.call(builders.document({"station_id": 1}, {"station_id": 3}), 5, **recent)
     assert run(landing.deliver([second]), NOW + timedelta(hours=1)) == (["freshness"], 4, 3, 2)
     assert values(loads.outdated_days(warehouse), "station_id") == [("1",), ("3",)]
+
+
+def test_a_later_scheduled_run_opens_no_file_of_an_earlier_month(spark, warehouse, tmp_path):
+    landing = builders.Landing(spark, tmp_path / "archive", schemas.FEED_FETCHES)
+
+    def run(epoch, station):
+        body = builders.document({"station_id": station}, last_updated=epoch)
+        urls = (builders.STATUS_URL, builders.INFO_URL)
+        calls = [
+            builders.call(body, epoch + n, url, fetched_at=epoch) for n, url in enumerate(urls)
+        ]
+        result = scheduled.run_once(landing.deliver(calls), warehouse, builders.at(epoch), None, 1)
+        return values(result.statistics, "raw_status_rows", "stations", "gate_passed")
+
+    assert run(T0, "old") == [(1, 1, True)]
+    for table in (warehouse.raw_status, warehouse.fact, warehouse.hourly, warehouse.fetch_log):
+        for path in files_of(table, 202311):
+            path.write_text("corrupted on purpose for this test")
+    assert run(T0 + 90 * DAY, "new") == [(2, 2, True)]
+    assert values(warehouse.daily.read(), "station_id") == [("new",), ("old",)]

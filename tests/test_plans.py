@@ -1,6 +1,7 @@
 """Every named plan against its plain SQL, or against the bounds that its estimate must keep."""
 
 import importlib
+import shutil
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from docktide.plans import (
 from docktide.plans.catalog import named_plans
 from docktide.plans.inputs_sql import CHANGES, READINGS
 from docktide.plans.streams_sql import DISTINCT_REPORTS
+from docktide.sources.extract import read_extract
 from tests.comparison import assert_same_rows, data_dir, run_sql
 from tests.odd_extracts import write_odd_extracts
 
@@ -63,7 +65,14 @@ def test_report_equals_its_sql(spark, small, name):
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
-def test_plan_equals_its_sql_on_odd_rows(spark, odd, name):
+def test_plan_equals_its_sql_on_odd_rows(spark, odd, name, tmp_path):
+    if name == "self_monitoring_run":
+        # Counters are sampled every ten seconds, so the calls are moved from decades into an hour.
+        calls = read_extract(spark, odd, "feed_fetches")
+        calls = calls.withColumn("fetched_at", F.pmod("fetched_at", F.lit(3_001)))
+        calls.write.parquet(f"{tmp_path}/feed_fetches.parquet")
+        others = shutil.ignore_patterns("feed_fetches.parquet")
+        odd = str(shutil.copytree(odd, tmp_path, ignore=others, dirs_exist_ok=True))
     assert_same_rows(PLANS[name](spark, odd), run_sql(statement_of(name), odd))
 
 
@@ -163,7 +172,7 @@ def test_origin_destination_flows(spark, medium):
     counts = [observed.loc[list(town)] for town in towns]
     possible = sum(min(*each.sum(), each.values.sum() - each.sum(axis=1).max()) for each in counts)
     assert sum(map(len, towns)) > 0.9 * len(observed)
-    assert rides.bikes.sum() > 0.99 * possible
+    assert rides.bikes.sum() == possible
 
 
 def test_station_profile_clusters(spark, medium):

@@ -4,6 +4,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from docktide import schemas
 from docktide.operators import hourly, reports, summary
 from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import latest_info
@@ -46,16 +47,14 @@ def test_combining_hours_equals_building_them_at_once(spark):
         reading(draw.choice("ab"), T0 + draw.randrange(3 * HOUR), *draw.choices(range(9), k=2))
         for _ in range(120)
     ]
-    one, other = (
-        hourly.hourly_stats(fact_of(spark, part), NOW).withColumn(name, F.struct("*"))
-        for name, part in (("one", rows[:41]), ("other", rows[41:]))
-    )
-    pairs = one.join(other, list(hourly.KEY)).select(*hourly.KEY, "one", "other")
-    measures = hourly.combined_measures(F.col("one"), F.col("other"))
+    one, other = (hourly.hourly_stats(fact_of(spark, part), NOW) for part in (rows[:41], rows[41:]))
     bars = F.to_json(F.sort_array(F.map_entries("bike_histogram")))
     combined, at_once = (
-        hours.withColumn("bike_histogram", bars).select(*hourly.KEY, *measures)
-        for hours in (pairs.withColumns(measures), hourly.hourly_stats(fact_of(spark, rows), NOW))
+        hours.select(*schemas.HOURLY, bars.alias("bars"))
+        for hours in (
+            hourly.fold_hours(one.union(other)),
+            hourly.hourly_stats(fact_of(spark, rows), NOW),
+        )
     )
     assert_same_rows(combined, at_once)
 
@@ -76,6 +75,29 @@ def test_a_day_counts_rotations_and_scales_with_the_polling_interval(spark):
     assert (row["peak_hour_evening"], row["peak_bikes_evening"]) == (None, None)
 
 
+def test_rotations_run_through_a_reading_that_stays_frozen_for_days(spark):
+    draw = random.Random(12)
+    rows = [
+        reading(
+            "1", T0 + draw.randrange(3), draw.randrange(9), polled=T0 + 1_200 * draw.randrange(150)
+        )
+        for _ in range(600)
+    ]
+    order = ("last_reported", "ingestion_timestamp", "num_bikes_available")
+    bikes = [counts[-1] for counts in sorted([row[name] for name in order] for row in rows)]
+    moved = sum(abs(new - old) for old, new in zip(bikes, bikes[1:]))
+    assert values(daily_stats(fact_of(spark, rows), NOW), "estimated_rotations") == [(moved,)]
+
+
+def test_epochs_in_milliseconds_keep_their_own_hours_and_days(spark, warehouse):
+    times = (-(2**63), T0 * 1000, T0 * 1000 + HOUR, T0 * 1000 + DAY, 2**63 - 1)
+    fact = fact_of(spark, [reading(time=time) for time in times])
+    assert hourly.hourly_stats(fact, NOW).count() == 5
+    for _ in range(2):
+        warehouse.daily.upsert(daily_stats(fact, NOW))
+    assert values(warehouse.daily.read(), "nb_measurements") == [(1,), (1,), (1,), (2,)]
+
+
 def test_equal_peaks_go_to_the_earliest_and_then_to_most_bikes(spark):
     levels = [(15, 9, 0), (16, 1, 1), (16, 3, 3), (21, 8, 8), (22, 9, 0)]
     rows = [reading("1", T0 + hour * HOUR, bikes, docks) for hour, bikes, docks in levels]

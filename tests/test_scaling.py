@@ -6,10 +6,12 @@ from contextlib import contextmanager, redirect_stdout
 
 import pytest
 
-from docktide.operators import feeds, fetches, messages
+from docktide.operators import feeds, fetches
+from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import latest_info, station_changes
-from docktide.operators.fact import build_fact
+from docktide.operators.fact import BIKES, build_fact
 from docktide.operators.joins import join_as_of, join_current
+from docktide.operators.movements import changes
 from docktide.plans import indicators, inputs, monitoring, reports
 from docktide.plans.catalog import named_plans
 from tests.builders import T0, call, calls, document, listing, raw_info
@@ -61,13 +63,31 @@ def test_a_report_computes_only_the_part_of_its_rollup_that_it_shows(spark, name
     assert "num_bikes_available_types" not in plan and "raw_message" not in plan
 
 
+def test_the_daily_table_takes_one_scan_two_shuffles_and_no_join(spark):
+    plan = explained(daily_stats(inputs.fact(spark, data_dir("sf0.001")), inputs.AS_OF))
+    assert [plan.count(part) for part in ("Location: ", ") Exchange", "Join")] == [1, 2, 0]
+
+
+def test_a_station_frozen_at_time_zero_is_reduced_by_many_tasks(spark):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "'' AS station_id",
+        "0L AS last_reported",
+        "id * 10 AS ingestion_timestamp",
+        f"id % 2 AS {BIKES}",
+    )
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stints = changes(rows, [BIKES])
+        tasks = stints.selectExpr("spark_partition_id() AS task", "readings").groupBy("task").sum()
+        assert max(row["sum(readings)"] for row in tasks.collect()) < 20_000
+        assert stints.selectExpr("count(*)", f"sum({BIKES}_rises)").first() == (250, 45_000)
+
+
 def test_all_alert_rules_share_one_scan(spark):
     assert len(re.findall(r"Location: ", plan_of(spark, "alert_incidents"))) == 1
 
 
 def test_feed_calls_become_fact_rows_without_a_shuffle(spark):
-    sent = fetches.station_messages(calls(spark, [call(document({"station_id": 1}))]))
-    raw = messages.raw_rows(messages.decode_messages(sent), feeds.STATUS, inputs.AS_OF)
+    raw = fetches.station_records(calls(spark, [call(document({"station_id": 1}))]), feeds.STATUS)
     assert "Exchange" not in explained(build_fact(raw))
 
 

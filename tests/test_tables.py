@@ -8,6 +8,7 @@ import pytest
 from docktide.session import shared_folder
 from docktide.sources.table import Table, TableSpec
 from tests.builders import frame, values
+from tests.faults import crash_inside_write
 
 NOTES = TableSpec(
     "notes", {"id": "string", "day": "date", "text": "string"}, ("month",), "day", key=("id",)
@@ -62,6 +63,17 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(warehouse, notes):
     assert data_files(table.folder_of({"month": 202405})) == may_files
 
 
+def test_an_upsert_that_is_killed_inside_its_swap_loses_nothing(spark, warehouse, notes):
+    table = warehouse.table(NOTES)
+    table.upsert(notes(("a", MAY, "old"), ("b", JUNE, "old"), ("c", JUNE, "old")))
+    with crash_inside_write("notes"):
+        table.upsert(notes(("d", JUNE, "new")))
+    expected = dict(a="old", b="old", c="old", d="new")
+    assert dict(values(table.read(), "id", "text")) == expected
+    table.upsert(notes(("d", JUNE, "new")))
+    assert values(spark.read.parquet(table.path), "id", "text") == list(expected.items())
+
+
 def test_a_repeated_load_replaces_itself_and_an_empty_one_writes_nothing(warehouse, notes):
     table = warehouse.table(replace(NOTES, partitions=("month", "load_id")))
     table.append(notes(), "empty")
