@@ -28,6 +28,9 @@ from docktide.llm.columns import text_of
 from docktide.llm.fragments import FragmentMemo, cut, word_ends
 from docktide.sources import files
 
+# In the files, this number stands for a null `doc_id`.
+NO_DOC_ID = -(2**63)
+
 _SHARD_COLUMNS = "file string, first_doc_id long, last_doc_id long, n_docs long, n_ids long"
 
 
@@ -43,9 +46,8 @@ def write_token_files(
     """Encode every whole text, append `end_id`, and write shards to a new shared folder.
 
     Each range of document numbers becomes one shard. A null or empty text is the end id alone. Rows
-    that share a number are all written, in order of their texts. A row without a number has no
-    place in the order and is left out. Other columns are ignored, and an empty table gives no
-    shard.
+    that share a number are all written, in order of their texts, and rows without a number come
+    first. Other columns are ignored, and an empty table gives no shard.
     """
     spark = docs.sparkSession
     if not files.is_vacant(spark, folder):
@@ -73,8 +75,8 @@ def write_token_files(
             {"file": [name], **bounds, "n_docs": [len(doc_ids)], "n_ids": [n_ids]}
         )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    ranges = texts.where("doc_id IS NOT NULL").repartitionByRange("doc_id")
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_DOC_ID)).alias("doc_id")
+    ranges = docs.select(number, text_of(text_col).alias("text")).repartitionByRange("doc_id")
     shards = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _SHARD_COLUMNS)
     # This window sees one row for each task.
     ids_so_far = F.sum("n_ids").over(Window.orderBy("first_doc_id"))
@@ -102,7 +104,8 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     ids_type = "binary" if as_bytes else "array<int>"
     shards = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
-    return shards.mapInArrow(read_shards, f"doc_id long, start long, n_tokens long, ids {ids_type}")
+    docs = shards.mapInArrow(read_shards, f"doc_id long, start long, n_tokens long, ids {ids_type}")
+    return docs.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_DOC_ID)))
 
 
 def _documents(shard: ShardReader, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:

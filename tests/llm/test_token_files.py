@@ -81,13 +81,10 @@ def test_repeated_and_null_ids_clashing_columns_and_stray_files(spark, tmp_path)
     write_token_files(docs, str(tmp_path), FILE, end_id=70_000)
     (shard,) = (tmp_path / "shards").iterdir()
     shard.with_name("left-by-a-lost-task.tokens").write_bytes(shard.read_bytes())
-    a, b = ([*library_ids(text), 70_000] for text in "ab")
-    assert values(read_token_files(spark, str(tmp_path)), "start", "ids") == [
-        (0, a),
-        (2, a),
-        (4, b),
-    ]
-    assert values(read_manifest(spark, str(tmp_path)), "file", "n_docs") == [(shard.name, 3)]
+    a, b, c = ([*library_ids(text), 70_000] for text in "abc")
+    found = values(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids")
+    assert found == [(0, None, c), (2, 5, a), (4, 5, a), (6, 5, b)]
+    assert values(read_manifest(spark, str(tmp_path)), "file", "n_docs") == [(shard.name, 4)]
     with shard.open("rb") as file:
         assert ShardReader(file).bits == 17
     with pytest.raises(FileExistsError):
