@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm.cluster import slices, stored, with_computed
 from docktide.llm.columns import text_of
-from docktide.llm.link_tiles import linked_components
+from docktide.llm.link_tiles import Candidates
 from docktide.llm.segment_index import bucket_entries, unsettled_sets
 from docktide.llm.shingles import Sets, Similarity
 
@@ -29,10 +29,14 @@ def similarity_classes(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
     tile_shingles: int = 1 << 18,
 ) -> DataFrame:
     """For each row: its id, `n_shingles`, and `component_id`, the lowest id that its links reach.
 
+    `count_links` adds `n_links`, the number of other rows that a row links with directly. Unlike
+    the classes, that takes a comparison of all candidate pairs, even within a crowd of near copies.
+
     A null text, or one without words, has no shingle and no link. A row without an id takes no part
     and has a null component. Rows that share an id are each reported by their own text, and other
     columns are ignored. `tile_shingles` bounds a task's memory and does not change the result.
@@ -45,31 +49,25 @@ def similarity_classes(
 
     columns = {"n_shingles": "long", "key": "long", "fingerprint": "binary"}
     rows = stored(with_computed(texts, F.col("text"), describe, columns).drop("text"), "set-sizes")
-    firsts = stored(
-        rows.groupBy("fingerprint", "key").agg(F.min("id").alias("id")), "distinct-sets"
-    )
+    first, copies = F.min("id").alias("id"), F.count("id").alias("copies")
+    distinct = stored(rows.groupBy("fingerprint", "key").agg(first, copies), "distinct-sets")
 
     texts = texts.where(F.col("id").isNotNull())
     unsettled = unsettled_sets(texts, similarity, rows.agg(F.sum("n_shingles")).first()[0] or 0)
-    wanted = firsts.join(unsettled, "key", "left_semi").select("id").hint("rebalance")
+    wanted = distinct.join(unsettled, "key", "left_semi").select("id").hint("rebalance")
     wanted = stored(wanted, "unsettled")
     sets = stored(_packed_sets(texts.join(wanted, "id", "left_semi"), similarity), "sets")
     entries = stored(bucket_entries(sets, similarity), "bucket-entries")
-    components = linked_components(entries, sets, similarity, tile_shingles)
+    candidates = Candidates(entries, sets, similarity, tile_shingles)
 
-    named = stored(
-        sets.select("set_id", "fingerprint", "id").join(components, "set_id"), "components"
-    )
-    lowest = stored(named.groupBy("component").agg(F.min("id").alias("lowest")), "component-ids")
-    reached = named.join(lowest, "component").select("fingerprint", F.col("lowest").alias("id"))
-    classes = reached.unionByName(firsts.drop("key")).groupBy("fingerprint")
-    classes = stored(classes.agg(F.min("id").alias("lowest")), "classes")
     takes_part = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
-    return rows.join(classes, "fingerprint").select(
-        F.col("id").alias(id_col),
-        "n_shingles",
-        F.when(takes_part, F.col("lowest")).otherwise(F.col("id")).alias("component_id"),
-    )
+    classes = _lowest_ids(distinct, sets, candidates)
+    results = [F.when(takes_part, F.col("lowest")).otherwise(F.col("id")).alias("component_id")]
+    if count_links:
+        classes = classes.join(_link_counts(distinct, sets, candidates), "fingerprint")
+        results.append(F.when(takes_part, F.col("links")).otherwise(0).alias("n_links"))
+    classified = rows.join(stored(classes, "classes"), "fingerprint")
+    return classified.select(F.col("id").alias(id_col), "n_shingles", *results)
 
 
 def drop_near_duplicates(
@@ -95,6 +93,26 @@ def drop_near_duplicates(
     )
 
 
+def _lowest_ids(distinct: DataFrame, sets: DataFrame, candidates: Candidates) -> DataFrame:
+    """The `lowest` document id that each `fingerprint` reaches."""
+    named = sets.select("set_id", "fingerprint", "id").join(candidates.components(), "set_id")
+    named = stored(named, "components")
+    lowest = stored(named.groupBy("component").agg(F.min("id").alias("lowest")), "component-ids")
+    reached = named.join(lowest, "component").select("fingerprint", "lowest")
+    reached = reached.union(distinct.select("fingerprint", "id"))
+    return reached.groupBy("fingerprint").agg(F.min("lowest").alias("lowest"))
+
+
+def _link_counts(distinct: DataFrame, sets: DataFrame, candidates: Candidates) -> DataFrame:
+    """The `links` of a document of each `fingerprint`, to its own copies and to other texts."""
+    numbers = sets.groupBy("fingerprint").agg(F.min("set_id").alias("set_id"))
+    numbered = stored(distinct.join(numbers, "fingerprint"), "copies")
+    to_others = numbered.join(candidates.link_counts(numbered.select("set_id", "copies")), "set_id")
+    to_copies = distinct.select("fingerprint", F.col("copies") - 1)
+    links = to_others.select("fingerprint", "links").union(to_copies)
+    return links.groupBy("fingerprint").agg(F.sum("links").alias("links"))
+
+
 def _packed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Number the sets. Those of one slice of text form a pack, named after the first of them."""
 

@@ -18,37 +18,53 @@ from docktide.operators.components import connected_components
 _SET_OVERHEAD = 32
 
 
-def linked_components(
-    entries: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
-) -> DataFrame:
-    """The `component` of each `set_id` that has a candidate, given the entries of the index."""
-    probed = entries.groupBy("bucket").agg(
-        F.max("probes").alias("on"), F.min("set_id").alias("lead")
-    )
-    # Stored, because Spark splits the hot keys of a join only if neither side is an aggregate.
-    probed = stored(probed.where("on").drop("on"), "probed-buckets")
-    entries = stored(entries.join(probed, "bucket"), "candidates")
-    weight = (F.min("size") + _SET_OVERHEAD).alias("weight")
-    members = stored(entries.groupBy("set_id").agg(F.min("lead").alias("group"), weight), "groups")
-
-    def verified(placed: DataFrame) -> DataFrame:
-        tiles = placed.select("tile", "set_id", "node").join(
-            sets.select("set_id", "shingles"), "set_id"
+class Candidates:
+    """The sets that meet in probed buckets, each in the group of the lowest set that it meets."""
+
+    def __init__(
+        self, entries: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
+    ):
+        self._shingles = sets.select("set_id", "shingles")
+        self._similarity, self._tile_shingles = similarity, tile_shingles
+        lead, is_probed = F.min("set_id").alias("lead"), F.max("probes").alias("is_probed")
+        probed = entries.groupBy("bucket").agg(lead, is_probed).where("is_probed")
+        # Stored, because Spark splits the hot keys of a join only if neither side is an aggregate.
+        probed = stored(probed.select("bucket", "lead"), "probed-buckets")
+        self._entries = stored(entries.join(probed, "bucket"), "candidates")
+        members = self._entries.groupBy("set_id").agg(
+            F.min("lead").alias("group"), (F.min("size") + _SET_OVERHEAD).alias("weight")
+        )
+        unlinked = {"node": F.col("set_id"), "connected": F.lit(False)}
+        self._members = stored(members, "groups").withColumns(unlinked)
+
+    def components(self) -> DataFrame:
+        """The `component` of each `set_id` that has a candidate."""
+        members, size = self._members, self._tile_shingles
+        crowds = stored(_larger_than_tile(members, "group", size), "crowds")
+        if not crowds.isEmpty():
+            chained = self._connected(_chain_tiles(members.join(crowds, "group")))
+            members = _regrouped(stored(_contracted(members, chained), "contracted"), size)
+        linked = self._connected(_meeting_tiles(self._entries, members, size))
+        return _contracted(members, linked).select("set_id", F.col("node").alias("component"))
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """The `links` of each `set_id`, where a partner counts for its number of `copies`."""
+        similarity = self._similarity
+        placed = _meeting_tiles(self._entries, self._members, self._tile_shingles)
+        tiles = placed.join(copies, "set_id").join(self._shingles, "set_id").groupBy("tile")
+        counts = tiles.applyInArrow(
+            lambda tile: count_within(tile, similarity), "set_id long, links long"
         )
+        return counts.groupBy("set_id").agg(F.sum("links").alias("links"))
+
+    def _connected(self, placed: DataFrame) -> DataFrame:
+        similarity = self._similarity
+        tiles = placed.select("tile", "set_id", "node").join(self._shingles, "set_id")
         links = tiles.groupBy("tile").applyInArrow(
             lambda tile: link_within(tile, similarity), "node long, root long"
         )
         return _components(stored(links, "links"))
 
-    members = members.withColumns({"node": F.col("set_id"), "connected": F.lit(False)})
-    crowds = stored(_larger_than_tile(members, "group", tile_shingles), "crowds")
-    if not crowds.isEmpty():
-        chained = verified(_chain_tiles(members.join(crowds, "group")))
-        members = _regrouped(stored(_contracted(members, chained), "contracted"), tile_shingles)
-
-    linked = verified(_meeting_tiles(entries, members, tile_shingles))
-    return _contracted(members, linked).select("set_id", F.col("node").alias("component"))
-
 
 def _blocks(weight: Column, tile_shingles: int) -> Column:
     return F.ceil(F.sum(weight) / tile_shingles)
@@ -116,7 +132,9 @@ def _meeting_tiles(entries: DataFrame, members: DataFrame, tile_shingles: int) -
     cells = F.when(asks, F.sequence(own * columns, (own + 1) * columns - 1))
     cells = cells.otherwise(F.sequence(own, rows * columns - 1, columns))
     placed = attending.join(stored(grid, "grid"), "meeting").withColumn("cell", F.explode(cells))
-    return placed.select(F.xxhash64("meeting", "cell").alias("tile"), "set_id", "node").distinct()
+    return placed.groupBy(F.xxhash64("meeting", "cell").alias("tile"), "set_id", "node").agg(
+        F.max(asks).alias("asks"), F.max(~asks).alias("holds")
+    )
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -128,39 +146,66 @@ def _components(links: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("component", "other").alias("component"))
 
 
+class _Overlaps:
+    """Exact comparisons of one set of a tile with the sets in `rows`, at first all of them."""
+
+    def __init__(self, tile: pa.Table, similarity: Similarity):
+        sets = Sets.of_binary(tile["shingles"].combine_chunks())
+        universe, numbers = np.unique(sets.shingles, return_inverse=True)
+        self._sets = self._others = Sets(numbers, sets.offsets)
+        self._is_marked, self._similarity = np.zeros(len(universe), bool), similarity
+        self.sizes, self.rows = sets.sizes, np.arange(len(tile))
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Compare with only some of the `rows` from now on."""
+        self.rows = self.rows[wanted]
+        self._others = self._sets.take(self.rows)
+
+    def linked_with(self, row: int) -> np.ndarray:
+        """Those of the `rows` whose sets link with that of this row."""
+        start, stop = self._sets.offsets[row : row + 2]
+        own, others = self._sets.shingles[start:stop], self._others
+        self._is_marked[own] = True
+        is_shared = self._is_marked[others.shingles]
+        self._is_marked[own] = False
+        shared = np.add.reduceat(is_shared, others.offsets[:-1], dtype=np.int64)
+        return self.rows[self._similarity.links(shared, self.sizes[self.rows] + len(own))]
+
+
 def link_within(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Each `node` that has a link within the tile, with the lowest node it reaches there as `root`.
 
     Sets of one node are known to be connected. A search grows one component at a time, and counts
     exact overlaps only with sets that it has not reached yet.
     """
-    sets = Sets.of_binary(tile["shingles"].combine_chunks())
+    overlaps = _Overlaps(tile, similarity)
     names, node_of = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    universe, numbers = np.unique(sets.shingles, return_inverse=True)
-    sets, sizes, is_marked = Sets(numbers, sets.offsets), sets.sizes, np.zeros(len(universe), bool)
     root_of = np.full(len(names), -1)
-    rows, others = np.arange(len(node_of)), sets
-
     for root in range(len(names)):
         if root_of[root] >= 0:
             continue
         root_of[root] = root
         frontier = np.flatnonzero(node_of == root).tolist()
-        while frontier and (is_open := root_of[node_of[rows]] < 0).any():
-            if 4 * is_open.sum() <= 3 * len(rows):
-                rows, is_open = rows[is_open], True
-                others = sets.take(rows)
-            row = frontier.pop()
-            own = numbers[sets.offsets[row] : sets.offsets[row + 1]]
-            is_marked[own] = True
-            shared = np.add.reduceat(
-                is_marked[others.shingles], others.offsets[:-1], dtype=np.int64
-            )
-            is_marked[own] = False
-            root_of[
-                node_of[rows[similarity.links(shared, sizes[rows] + len(own)) & is_open]]
-            ] = root
-            frontier += rows[is_open & (root_of[node_of[rows]] == root)].tolist()
+        while frontier and (is_open := root_of[node_of] < 0).any():
+            if 4 * is_open.sum() <= 3 * len(overlaps.rows):
+                overlaps.keep(is_open[overlaps.rows])
+            linked = overlaps.linked_with(frontier.pop())
+            root_of[node_of[linked[is_open[linked]]]] = root
+            frontier += np.flatnonzero(is_open & (root_of[node_of] == root)).tolist()
 
     has_link = np.bincount(root_of)[root_of] > 1
     return pa.table({"node": names[has_link], "root": names[root_of[has_link]]})
+
+
+def count_within(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Each set's links in the tile. A pair counts in the one tile where its larger set asks."""
+    overlaps = _Overlaps(tile, similarity)
+    ids, copies, holds = (tile[name].to_numpy() for name in ("set_id", "copies", "holds"))
+    rank = np.argsort(np.lexsort((ids, overlaps.sizes)))
+    links = np.zeros(len(tile), np.int64)
+    for row in np.flatnonzero(tile["asks"].to_numpy()):
+        linked = overlaps.linked_with(row)
+        smaller = linked[holds[linked] & (rank[linked] < rank[row])]
+        links[row] += copies[smaller].sum()
+        links[smaller] += copies[row]
+    return pa.table({"set_id": ids, "links": links})

@@ -20,14 +20,15 @@ def shingles(text, width=5):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
-def brute_force(texts, width=5, percent=80):
+def brute_force(texts, width=5, percent=80, count_links=False):
     sets = [shingles(text, width) for text in texts]
-    lowest = np.arange(len(texts))
+    lowest, links = np.arange(len(texts)), np.zeros(len(texts), int)
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared):
             low, high = sorted(lowest[[one, other]])
             lowest[lowest == high] = low
-    return [(index, len(own), lowest[index]) for index, own in enumerate(sets)]
+            links[[one, other]] += 1
+    return list(zip(range(len(texts)), map(len, sets), lowest, *[links] * count_links))
 
 
 def edited(text, edits, draw):
@@ -77,10 +78,12 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, tmp_path):
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 55)])
 def test_other_settings_with_tiny_tiles_and_failing_tasks(spark, width, percent):
-    texts = near_the_threshold(percent, width)
+    texts = [*near_the_threshold(percent, width), None, None]
     docs = failing_once(documents(spark, texts))
-    found = similarity_classes(docs, Similarity(width, percent), tile_shingles=500)
-    assert values(found, *found.columns) == brute_force(texts, width, percent)
+    found = similarity_classes(
+        docs, Similarity(width, percent), count_links=True, tile_shingles=500
+    )
+    assert values(found, *found.columns) == brute_force(texts, width, percent, count_links=True)
 
 
 def test_a_crowd_of_near_copies_is_linked_without_comparing_all_its_blocks(spark, monkeypatch):
