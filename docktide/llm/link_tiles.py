@@ -42,8 +42,11 @@ class Candidates:
         members, size = self._members, self._tile_shingles
         crowds = stored(_larger_than_tile(members, "group", size), "crowds")
         if not crowds.isEmpty():
-            chained = self._connected(_chain_tiles(members.join(crowds, "group")))
-            members = _regrouped(stored(_contracted(members, chained), "contracted"), size)
+            members = self._merged(members, _chain_tiles(members.join(crowds, "group")))
+            # A crowd may span several groups. One block of each part is enough to find that out.
+            envoys = members.where(_own_block() == 0)
+            if envoys.select("group").distinct().count() > 1:
+                members = self._merged(members, _meeting_tiles(self._entries, envoys, size))
         linked = self._connected(_meeting_tiles(self._entries, members, size))
         return _contracted(members, linked).select("set_id", F.col("node").alias("component"))
 
@@ -57,6 +60,15 @@ class Candidates:
         )
         return counts.groupBy("set_id").agg(F.sum("links").alias("links"))
 
+    def _merged(self, members: DataFrame, placed: DataFrame) -> DataFrame:
+        """Link in these tiles, and make each component larger than a tile a `connected` group."""
+        members = stored(_contracted(members.drop("blocks"), self._connected(placed)), "contracted")
+        large = stored(_larger_than_tile(members, "node", self._tile_shingles), "large-components")
+        connected = F.col("blocks").isNotNull()
+        group = F.when(connected, -1 - F.col("node")).otherwise(F.col("group"))
+        members = members.join(large, "node", "left")
+        return stored(members.withColumns({"connected": connected, "group": group}), "regrouped")
+
     def _connected(self, placed: DataFrame) -> DataFrame:
         similarity = self._similarity
         tiles = placed.select("tile", "set_id", "node").join(self._shingles, "set_id")
@@ -70,6 +82,10 @@ def _blocks(weight: Column, tile_shingles: int) -> Column:
     return F.ceil(F.sum(weight) / tile_shingles)
 
 
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+
+
 def _larger_than_tile(members: DataFrame, key: str, tile_shingles: int) -> DataFrame:
     blocks = _blocks(F.col("weight"), tile_shingles).alias("blocks")
     return members.groupBy(key).agg(blocks).where(F.col("blocks") > 1)
@@ -77,7 +93,7 @@ def _larger_than_tile(members: DataFrame, key: str, tile_shingles: int) -> DataF
 
 def _chain_tiles(crowds: DataFrame) -> DataFrame:
     """Deal each crowd into blocks, and put each two neighbouring blocks into a tile."""
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    block = _own_block()
     steps = F.sequence(F.greatest(block, F.lit(1)), F.least(block + 1, F.col("blocks") - 1))
     return crowds.withColumn("step", F.explode(steps)).withColumn(
         "tile", F.xxhash64("group", "step")
@@ -89,17 +105,6 @@ def _contracted(members: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("node", F.coalesce("component", "node")).drop("component")
 
 
-def _regrouped(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Make each component that is larger than a tile a `connected` group of its own."""
-    large = stored(_larger_than_tile(members, "node", tile_shingles), "large-components")
-    connected = F.col("blocks").isNotNull()
-    group = F.when(connected, -1 - F.col("node")).otherwise(F.col("group"))
-    members = members.join(large, "node", "left").withColumns(
-        {"connected": connected, "group": group}
-    )
-    return stored(members.drop("blocks"), "regrouped")
-
-
 def _meeting_tiles(entries: DataFrame, members: DataFrame, tile_shingles: int) -> DataFrame:
     """Tiles in which each set meets every set in the buckets that it probes.
 

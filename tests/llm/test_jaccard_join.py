@@ -86,11 +86,16 @@ def test_other_settings_with_tiny_tiles_and_failing_tasks(spark, width, percent)
     assert values(found, *found.columns) == brute_force(texts, width, percent, count_links=True)
 
 
-def test_a_crowd_of_near_copies_is_linked_without_comparing_all_its_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("groups", [1, 3])
+def test_a_crowd_of_near_copies_is_not_compared_block_by_block(spark, monkeypatch, groups):
     draw, text = random.Random(2), prose("crowd", 200)
     texts = [f"{text} x{n}" for n in range(3_000)] + [text] * 1_000
     strays = [edited(text, edits, draw) for edits in range(3, 12)]
-    placements, tiles_of = [], link_tiles._meeting_tiles
+    placements, tiles_of, connect = [], link_tiles._meeting_tiles, link_tiles.Candidates.components
+
+    def connect_in_groups(self):
+        self._members = self._members.withColumn("group", F.col("set_id") % groups)
+        return connect(self)
 
     def counted(*arguments):
         tiles = tiles_of(*arguments)
@@ -98,11 +103,12 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_all_its_blocks(spark
         return tiles
 
     monkeypatch.setattr(link_tiles, "_meeting_tiles", counted)
+    monkeypatch.setattr(link_tiles.Candidates, "components", connect_in_groups)
     found = similarity_classes(documents(spark, strays + texts), tile_shingles=10_000)
     classes = [component for _, component in values(found, "doc_id", "component_id")]
     expected = [component for _, _, component in brute_force([*strays, text])]
     assert classes == expected + expected[-1:] * (len(texts) - 1)
-    assert placements[0] < 4 * len(texts)
+    assert sum(placements) < 4 * groups * len(texts)
 
 
 def test_repeated_and_null_ids_and_clashing_columns(spark):
