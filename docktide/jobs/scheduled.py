@@ -40,7 +40,7 @@ def run_once(
 
     Both steps keep checkpoints in the warehouse, so a run that was stopped is simply started again.
     The daily table and the summary are refreshed only if the quality gate passes. A run reads no
-    raw month but the current one, and `batch_size` paces the loading of a backlog.
+    old month of readings, and `batch_size` paces the loading of a backlog.
     """
     warehouse.create_tables()
     log = FolderLog(warehouse.spark, warehouse.root, batch_size)
