@@ -66,15 +66,19 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts or of lists of ids into runs of whole rows, within `SLICE_BYTES`."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch of texts or of lists of ids into runs of whole rows, within `size` bytes."""
     is_list = pa.types.is_nested(values.type)
     offsets = 4 * ragged.flattened(values)[1] if is_list else ragged.bytes_of(values)[1]
-    return (slice(*run) for run in ragged.runs(offsets, SLICE_BYTES))
+    return (slice(*run) for run in ragged.runs(offsets, size))
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Mapping], schema: Schema
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Mapping],
+    schema: Schema,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that `compute` derives from slices of `source`, replacing namesakes.
 
@@ -84,7 +88,10 @@ def with_computed(
 
     @F.arrow_udf(ddl(schema))
     def computed(values: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(dict(compute(values[run]))) for run in slices(values)]
+        parts = [pa.record_batch(dict(compute(values[run]))) for run in slices(values, slice_bytes)]
+        # Workers outlive their tasks, and both allocators would keep their peak for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         return pa.concat_batches(parts).select(list(schema)).to_struct_array()
 
     return with_fields(rows, computed(source))

@@ -30,6 +30,9 @@ _UNKNOWN_PENALTY = 10.0
 _PIECES, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 
+_MEMO_BYTES = 8 << 20
+# Encoding takes some twenty times the size of its text.
+_SLICE_BYTES = 1 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -51,7 +54,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
         }
 
     schema = {"ids": "array<int>", "n_tokens": "long", "round_trip": "boolean"}
-    return with_computed(docs, text_of(text_col), encode, schema)
+    return with_computed(docs, text_of(text_col), encode, schema, _SLICE_BYTES)
 
 
 def decode_pieces(
@@ -141,7 +144,6 @@ class PieceModel:
     def _has_text(self) -> np.ndarray:
         return pc.binary_length(self._surfaces).to_numpy() > 0
 
-    @cached_property
     def _search(self) -> StreamingViterbi:
         scores = {piece: self._processor.get_score(id_) for piece, id_ in self._ids.items()}
         if self._type == _BPE:
@@ -150,7 +152,21 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> FragmentMemo:
-        return FragmentMemo(lambda texts: pa.array(map(self._ids_of, texts), pa.list_(pa.int32())))
+        # The memo does not refer back to the model, so both are freed as soon as a job is done.
+        search, known, byte_ids = self._search(), self._ids, self._byte_ids
+        unknown_id = self._processor.unk_id()
+
+        def ids_of(text: str) -> list[int]:
+            ids = []
+            for piece in search.pieces(text):
+                if piece in known or not byte_ids:
+                    ids.append(known.get(piece, unknown_id))
+                else:
+                    ids += [byte_ids[byte] for byte in piece.encode()]
+            return ids
+
+        lists = pa.list_(pa.int32())
+        return FragmentMemo(lambda texts: pa.array(map(ids_of, texts), lists), _MEMO_BYTES)
 
     @cached_property
     def _is_parted(self) -> np.ndarray:
@@ -164,17 +180,6 @@ class PieceModel:
     def _sure_boundaries(self, data: np.ndarray) -> np.ndarray:
         return np.flatnonzero(self._is_parted[data[1:].astype(np.uint16) << 8 | data[:-1]]) + 1
 
-    def _ids_of(self, text: str) -> list[int]:
-        ids, known = [], self._ids
-        for piece in self._search.pieces(text):
-            if piece in known:
-                ids.append(known[piece])
-            elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in piece.encode()]
-            else:
-                ids.append(self._processor.unk_id())
-        return ids
-
 
 def _decoded(content: bytes) -> str:
     try:

@@ -1,12 +1,15 @@
 """Cut a stream of characters into vocabulary pieces with a streaming Viterbi search."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
 from math import inf
+from sys import intern
 
 # A path's last step: the position that it reaches, its piece, the path's score, the step before.
 Step = list
 
+_MAX_TRANSITIONS = 1 << 19
+
 
 class StreamingViterbi:
     """The search of a unigram model: the path whose pieces have the greatest total score.
@@ -24,7 +27,7 @@ class StreamingViterbi:
         # For each beginning of a piece: the pieces with which it ends, longest first.
         beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
         self._endings = {
-            text: [*(text[at:] for at in range(len(text) - 1) if text[at:] in scores), text[-1]]
+            text: tuple(intern(end) for end in _suffixes(text) if end in scores or len(end) == 1)
             for text in beginnings
         }
 
@@ -64,14 +67,23 @@ class MergeOrderViterbi(StreamingViterbi):
 
     def __init__(self, scores: Mapping[str, float]):
         super().__init__(scores)
-        self._may_follow = lru_cache(maxsize=1 << 18)(self._survives_merging)
+        self._transitions: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._learned = 0
 
     def _extend(self, window: list[Step], position: int, candidates: Iterable[str]) -> Step:
         for piece in candidates:
             before = window[-len(piece)]
-            if len(piece) == 1 or self._may_follow(before[1], piece):
+            # The last candidate, a single character, needs no test: some path must get here.
+            may_follow = len(piece) == 1 or self._transitions[piece].get(before[1])
+            if may_follow or may_follow is None and self._learn(before[1], piece):
                 return [position, piece, 0.0, before]
 
+    def _learn(self, left: str, right: str) -> bool:
+        self._learned += 1
+        if self._learned % _MAX_TRANSITIONS == 0:
+            self._transitions.clear()
+        return self._transitions[right].setdefault(left, self._survives_merging(left, right))
+
     def _survives_merging(self, left: str, right: str) -> bool:
         symbols, score_of = list(left + right), self._scores.get
         while scores := [score_of(a + b, -inf) for a, b in zip(symbols, symbols[1:])]:
@@ -82,6 +94,10 @@ class MergeOrderViterbi(StreamingViterbi):
         return symbols == ([left, right] if left else [right])
 
 
+def _suffixes(text: str) -> Iterator[str]:
+    return (text[start:] for start in range(len(text)))
+
+
 def _meeting_point(steps: list[Step]) -> Step:
     """The latest step that lies on the paths of all these steps."""
     heads = {step[0]: step for step in steps}
