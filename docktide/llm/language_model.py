@@ -63,11 +63,14 @@ class Lexicon:
         self._words = listed["word"].combine_chunks()
         counts = listed["count"].to_numpy()
         self.tokens, self.size = tokens, len(counts)
-        short = min(settings.shortlist, self.size)
-        bands = np.log2(np.arange(short, self.size) // max(short, 1)).astype(np.int32)
+        # Words seen once share the last band, which teaches the network what a new word is like.
+        repeated = np.count_nonzero(counts > 1)
+        short = min(settings.shortlist, repeated)
+        bands = np.log2(np.arange(short, repeated) // max(short, 1)).astype(np.int32)
         symbols = np.concatenate([np.arange(short), short + bands])
         # What is looked up at rank -1 applies to every word that is not listed.
-        self.symbol_at = np.append(symbols, symbols.max(initial=-1) + 1).astype(np.int32)
+        self.symbol_at = np.full(self.size + 1, symbols.max(initial=-1) + 1, np.int32)
+        self.symbol_at[:repeated] = symbols
         total = tokens + SMOOTHING * (distinct + 1)
         self.log10_share_at = np.log10((np.append(counts, 0) + SMOOTHING) / total)
 

@@ -11,6 +11,7 @@ from docktide.llm import queries, ragged
 from docktide.llm.gru import Network
 from docktide.llm.language_model import ModelSettings, score_documents, train_language_model
 from tests.builders import records, values
+from tests.comparison import data_dir
 from tests.llm.corpus import ODD_TEXTS, corpus_folder, documents, lower_words_of
 
 CLASS_SIZES = np.array([1, 3, 2, 1])
@@ -95,6 +96,11 @@ def test_the_report_has_exact_counts_and_learns_from_distant_context(spark, tmp_
     assert np.mean([row["perplexity"] for row in tested]) < 400**0.25
 
 
+def test_held_out_prose_with_many_new_words_scores_better_than_by_counts_alone(spark):
+    scores = queries.language_model_scores(spark, data_dir("sf0.001")).where("held_out")
+    assert scores.agg(F.sum("score") > F.sum("base_score")).first()[0]
+
+
 def test_scores_are_those_of_one_distribution_over_all_words(spark):
     texts = ["a a a a a a b b b b b c c c c d d d e e f g", "a b"]
     settings = ModelSettings(hidden=4, shortlist=2, classes=1, listed_words=4, merges=2)
