@@ -95,9 +95,8 @@ def _chain_tiles(crowds: DataFrame) -> DataFrame:
     """Deal each crowd into blocks, and put each two neighbouring blocks into a tile."""
     block = _own_block()
     steps = F.sequence(F.greatest(block, F.lit(1)), F.least(block + 1, F.col("blocks") - 1))
-    return crowds.withColumn("step", F.explode(steps)).withColumn(
-        "tile", F.xxhash64("group", "step")
-    )
+    placed = crowds.withColumn("step", F.explode(steps))
+    return placed.withColumn("tile", F.xxhash64("group", "step"))
 
 
 def _contracted(members: DataFrame, components: DataFrame) -> DataFrame:

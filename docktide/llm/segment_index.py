@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docktide.llm import ragged
-from docktide.llm.cluster import slices
+from docktide.llm.cluster import shuffle_partitions, slices
 from docktide.llm.shingles import Partition, Sets, Similarity
 
 # A shard of the index gets about this many signatures.
@@ -219,8 +219,9 @@ def _codes(signatures: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _per_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """One task for each shard; hashing would give some tasks several and others none."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """Deal the shards to tasks in turn; hashing would give some tasks several and others none."""
+    tasks = min(shards, 4 * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
