@@ -5,7 +5,7 @@ Applying the same load twice changes nothing, so a stream can retry a batch that
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +57,9 @@ def load_decoded(
         if feeds.INFO in derive:
             _merge_into_dimension(warehouse, info)
 
-    status = messages.raw_rows(decoded, feeds.STATUS, as_of)
-    info = messages.raw_rows(decoded, feeds.INFO, as_of)
+    loaded_at = _time_of_first_attempt(warehouse, load_id, as_of)
+    status = messages.raw_rows(decoded, feeds.STATUS, loaded_at)
+    info = messages.raw_rows(decoded, feeds.INFO, loaded_at)
     steps = [
         lambda: insert(warehouse.raw_status, status),
         load_info,
@@ -71,14 +72,18 @@ def load_decoded(
     run_together(warehouse.spark, *steps)
 
 
+def _time_of_first_attempt(warehouse: Warehouse, load_id: str, as_of: datetime) -> datetime:
+    """Raw rows are filed by when they are loaded, and a retry must land on its first attempt."""
+    epoch = warehouse.raw_status.note("last_load").get(load_id, clock.epoch_of(as_of))
+    warehouse.raw_status.set_note("last_load", {load_id: epoch})
+    return datetime.fromtimestamp(epoch, UTC)
+
+
 def _count_failed_insert(warehouse: Warehouse, table: Table, as_of: datetime) -> None:
     """Each failure is a load of its own, so the retry of its batch does not erase it."""
-    error = collectors.increment(
-        collectors.INSERTION_ERRORS, "table", F.lit(table.spec.name), F.lit(1)
-    )
-    row = warehouse.spark.range(1).select(
-        clock.time_literal(as_of).alias("ts"), F.inline(F.array(error))
-    )
+    name, moment = F.lit(table.spec.name), clock.time_literal(as_of)
+    error = collectors.increment(collectors.INSERTION_ERRORS, "table", name, F.lit(1))
+    row = warehouse.spark.range(1).select(moment.alias("ts"), F.inline(F.array(error)))
     warehouse.consumer_counts.append(row, f"{uuid.uuid4().hex}-failed")
 
 

@@ -91,9 +91,8 @@ def statistics(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     }
     lately = warehouse.raw_status.read(since=clock.date_of(as_of - timedelta(hours=1)))
     fresh = last_minutes(lately, "ingestion_timestamp", as_of, quality.FRESHNESS_MINUTES)
-    seen = warehouse.daily.read().select("station_id").union(
-        outdated_days(warehouse).select("station_id")
-    )
+    known, new = warehouse.daily.read(), outdated_days(warehouse)
+    seen = known.select("station_id").union(new.select("station_id"))
     activity = reports.layer_counts(
         {"fresh_rows": fresh},
         seen.agg(F.count_distinct("station_id").alias("stations")),

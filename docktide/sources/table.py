@@ -160,13 +160,12 @@ class Table:
 
     def partition_values(self, within: Partition | None = None) -> list[str]:
         """The values that the first partition column, or the one after `within`, has on disk."""
-        names = files.names_in(self.spark, self.folder_of(within or {}))
-        return [name.partition("=")[2] for name in names if "=" in name]
+        steps = "".join(f"{name}={value}/" for name, value in (within or {}).items())
+        return [values[-1] for values in self._folders(f"{steps}*=*")]
 
     def loads(self) -> list[tuple[str, str]]:
         """The month, or other leading value, and the load id of each folder of loads."""
-        paths = files.matching(self.spark, self.path, "*=*/load_id=*")
-        return [tuple(step.partition("=")[2] for step in path.split("/")[-2:]) for path in paths]
+        return self._folders("*=*/load_id=*")
 
     def row_count(self) -> int:
         """The number of rows. A month is counted again only if its folder has changed."""
@@ -250,6 +249,13 @@ class Table:
         if text != files.read_text(self.spark, f"{self._notes_path}.json"):
             files.write_text(self.spark, f"{self._notes_path}.json", text)
 
+    def _folders(self, pattern: str) -> list[tuple[str, ...]]:
+        """The values in the names of matching folders, those of an unfinished rewrite included."""
+        bases = [self.path, self._copy_path] if self._unfinished_rewrite() else [self.path]
+        paths = (path for base in bases for path in files.matching(self.spark, base, pattern))
+        steps = (path.split("/")[-1 - pattern.count("/") :] for path in paths)
+        return sorted({tuple(step.partition("=")[2] for step in own) for own in steps})
+
     def _files(self, base: str, folders: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.spec.stored_schema))
         if folders is None:

@@ -68,6 +68,12 @@ def test_a_load_that_is_sent_again_after_it_was_consumed_is_not_doubled(log, war
     assert layer_sizes(warehouse) == (2, 2, 2)
 
 
+def test_a_batch_that_is_retried_in_the_next_month_is_not_doubled(spark, warehouse):
+    for moment in (NOW, at(T0 + 30 * DAY)):
+        loads.load_messages(readings(spark, range(2)), warehouse, "consumer-0", moment)
+    assert layer_sizes(warehouse) == (2, 2, 2)
+
+
 def test_replaying_months_before_a_batch_is_retried_doubles_nothing(spark, log, warehouse):
     log.send(readings(spark, range(5)), "sent")
     with crash_after_writing("agg_hourly_stats"):
