@@ -86,10 +86,9 @@ def test_a_station_is_operational_when_it_rents_and_returns(spark):
 def test_absurd_values_do_not_fail_the_job(spark):
     largest = 2**31 - 1
     rows = [reading(time=2**63 - 1, bikes=largest, docks=largest), reading(time=-(2**63))]
-    assert column(spark, rows, "measurement_date", "occupancy_rate") == [
-        (date.max, 0.5),
-        (date.min, 0.25),
-    ]
+    fact = fact_of(spark, rows).selectExpr("*", "string(measurement_date) AS day").toArrow()
+    assert fact["day"].to_pylist() == ["+294246-01-09", "-290307-12-22"]
+    assert fact["occupancy_rate"].to_pylist() == [0.5, 0.25]
 
 
 def test_date_cutoffs_are_inclusive_and_time_cutoffs_strict(spark):
