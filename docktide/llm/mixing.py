@@ -4,6 +4,7 @@
 2. A min-cost flow decides how many tokens each pool gives to each quota (`quota_flow`).
 3. A pool's documents are laid around a circle in a seeded order, each as long as its size. The
    quotas take consecutive stretches of it, and with them each document whose middle they pass.
+4. A few documents are exchanged, so that whole documents add up to each quota (`exchanges`).
 
 A pool is cut into ranges of the seeded order, so a source of any size is spread over many tasks.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm.cluster import shuffle_partitions, stored
 from docktide.llm.columns import unused_name
+from docktide.llm.exchanges import exchanged_copies
 from docktide.llm.quota_flow import Pool, capped_targets, cheapest_flow
 
 Weights = Mapping[str | None, float]
@@ -45,15 +47,18 @@ def mix_sources(
     document: the `source`, its `source_size` and `target`, and the `copies` that count towards that
     target.
 
-    Documents stay whole, so what a pool gives to a source is off by at most its largest document.
+    Documents stay whole. A pool with a few dozen different sizes usually meets its quotas to the
+    token, and none is off by more than its largest document.
+
     The result depends on the seed and the rows, not on their order or partitions. A null or
     negative size is 0; such documents, and those without sources, are never taken. Repeated rows
     are separate documents, and input columns named like the results are replaced. The flow is
     solved in one process, so more than `max_pools` distinct sets of sources are refused.
     """
-    pool, tokens, rank, part, before, plan = map(
-        unused_name, ("pool", "tokens", "rank", "part", "before", "plan")
-    )
+    purposes = ("pool", "tokens", "rank", "part", "before", "start", "plan", "exchanged")
+    pool, tokens, rank, part, before, start, plan, exchanged = working = [
+        unused_name(purpose) for purpose in purposes
+    ]
     names = F.coalesce(sources.cast("array<string>"), F.array().cast("array<string>"))
     part_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     placed = docs.withColumns(
@@ -64,20 +69,35 @@ def mix_sources(
         }
     ).withColumn(part, F.shiftright(rank, _ORDER_BITS - part_bits))
 
-    parts = stored(placed.groupBy(pool, part).agg(F.sum(tokens).alias(tokens)), "pool-sizes")
+    sizes = stored(placed.select(pool, part, rank, tokens), "document-sizes")
+    parts = stored(sizes.groupBy(pool, part).agg(F.sum(tokens).alias(tokens)), "pool-sizes")
     totals = parts.groupBy(pool).agg(F.sum(tokens)).take(max_pools + 1)
     if len(totals) > max_pools:
         raise ValueError(f"the documents belong to more than {max_pools} distinct sets of sources")
     rows = _plans({tuple(names): total for names, total in totals}, weights, budget, max_epochs)
     plans = docs.sparkSession.createDataFrame(rows, _PLAN_COLUMNS).toDF(pool, plan)
     parts = parts.select(pool, part, _sum_before(tokens, [pool], [part]).alias(before))
+    parts = stored(parts.join(plans, pool), "pool-plans")
 
-    start = F.col(before) + _sum_before(tokens, [pool, part], [rank, id_col, tokens])
-    placed = placed.join(parts.join(plans, pool), [pool, part]).withColumn(before, start)
-    draws = _draws(F.col(plan), F.col(before), F.col(tokens))
-    copies = F.aggregate(draws["copies"], F.lit(0), lambda total, count: total + count)
-    chosen = placed.withColumns({"size": F.col(tokens), "copies": copies, "draws": draws})
-    return chosen.drop(pool, tokens, rank, part, before, plan)
+    def on_circle(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(start, _sum_before(tokens, [pool, part], [rank, tokens]))
+        return rows.join(parts, [pool, part]).withColumn(start, F.col(before) + F.col(start))
+
+    first_draw = _copies_passed(F.col(plan), F.col(start), F.col(tokens))
+    drawn = on_circle(sizes).select(
+        pool, part, start, tokens, f"{plan}.pool_size", f"{plan}.quotas.end", first_draw
+    )
+    drawn = drawn.toDF("pool", "part", "start", "size", "pool_size", "ends", "copies")
+    changes = stored(exchanged_copies(drawn, seed), "exchanges").toDF(pool, part, exchanged)
+
+    changed = F.when(F.col(tokens) > 0, F.try_element_at(exchanged, start))
+    copies = F.coalesce(changed, first_draw)
+    results = {
+        "size": F.col(tokens),
+        "copies": F.aggregate(copies, F.lit(0), lambda total, count: total + count),
+        "draws": F.zip_with(F.col(plan)["quotas"], copies, _draw),
+    }
+    return on_circle(placed).join(changes, [pool, part], "left").withColumns(results).drop(*working)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -121,14 +141,19 @@ def _sum_before(name: str, groups: list[str], order: list[str]) -> Column:
     return F.sum(name).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
 
 
-def _draws(plan: Column, start: Column, size: Column) -> Column:
+def _copies_passed(plan: Column, start: Column, size: Column) -> Column:
+    """How often the stretch of each quota passes the middle of a document."""
     circle, middle = plan["pool_size"], start + F.shiftright(size, 1)
 
     def passes_before(position: Column) -> Column:
         return F.call_function("div", position + circle - 1 - middle, circle)
 
-    def draw(quota: Column) -> Column:
+    def passes(quota: Column) -> Column:
         copies = F.when(size > 0, passes_before(quota["end"]) - passes_before(quota["begin"]))
-        return quota.dropFields("begin", "end").withField("copies", copies.otherwise(0).cast("int"))
+        return copies.otherwise(0).cast("int")
+
+    return F.transform(plan["quotas"], passes)
+
 
-    return F.transform(plan["quotas"], draw)
+def _draw(quota: Column, copies: Column) -> Column:
+    return quota.dropFields("begin", "end").withField("copies", copies)

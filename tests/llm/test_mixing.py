@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm import queries
 from docktide.llm.columns import word_count
+from docktide.llm.exchanges import EXCHANGEABLE, nearest_subset
 from docktide.llm.mixing import mix_sources, repeat_copies
 from docktide.llm.quota_flow import STEPS_PER_EPOCH, capped_targets, cheapest_flow
 from tests.builders import frame, records, values
@@ -62,12 +63,41 @@ def test_sources_come_near_their_targets_in_any_partitioning(spark, tmp_path):
         assert {(row["source_size"], row["target"]) for row in own} == {
             (sizes[name], float(targets[name]))
         }
-        assert abs(sum(row["taken"] for row in own) - targets[name]) <= 21
+        assert abs(sum(row["taken"] for row in own) - targets[name]) <= 0.5
 
     again = queries.mix_by_source(docs.repartition(5))
     assert values(again, "doc_id", "copies") == [(row["doc_id"], row["copies"]) for row in rows]
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_the_subset_sum_is_the_nearest_of_all(seed):
+    draw = random.Random(seed)
+    steps = [draw.randint(-90, 90) for _ in range(seed % 9)]
+    goal = draw.randint(-200, 200)
+    sums = (sum(taken) for taken in product(*((0, step) for step in steps)))
+    chosen = nearest_subset(steps, goal)
+    assert len(set(chosen)) == len(chosen)
+    assert abs(goal - sum(steps[at] for at in chosen)) == min(abs(goal - each) for each in sums)
+
+
+def test_huge_steps_are_summed_in_coarser_units():
+    assert sorted(nearest_subset([7 * 10**12, -(10**12), 3 * 10**12, 5], 6 * 10**12)) == [0, 1]
+
+
+def test_quotas_that_end_in_long_documents_are_met_without_more_repeats(spark):
+    draw = random.Random(5)
+    sizes = [draw.randint(20, 400) for _ in range(4 * EXCHANGEABLE)] + [30_000] * 40
+    rows = [{"doc_id": n, "sources": ["a", "b"], "tokens": size} for n, size in enumerate(sizes)]
+    docs, third = frame(spark, OVERLAPPING, rows), sum(sizes) // 2
+    mixed = mix_sources(docs, F.col("sources"), F.col("tokens"), {"a": 1, "b": 2}, budget=3 * third)
+
+    rows, taken = records(mixed), Counter()
+    for row in rows:
+        taken.update({each["source"]: each["copies"] * row["size"] for each in row["draws"]})
+    assert taken["a"] == third and abs(taken["b"] - 2 * third) <= 1
+    assert {row["copies"] for row in rows} == {1, 2}
+
+
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     memberships = [["web"]] * 100 + [["web", "books", "web"]] * 100
     rows = [{"doc_id": n, "sources": own, "tokens": 10} for n, own in enumerate(memberships)]
