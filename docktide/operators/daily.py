@@ -10,7 +10,7 @@ from docktide import schemas
 from docktide.functions import clock
 from docktide.operators.fact import BIKES
 from docktide.operators.hourly import MEANS
-from docktide.operators.movements import RUSH_HOURS, changes
+from docktide.operators.movements import RUSH_HOURS, Carried, changes
 
 KEY = ["station_id", "date"]
 STATES = ("empty", "full", "critical", "operational")
@@ -23,15 +23,16 @@ def daily_stats(fact: DataFrame, as_of: datetime, sample_minutes: int = 1) -> Da
     All measures ride along with the ordering that rotations need, so the fact is scanned once.
     """
     summed = (*MEANS.values(), *(f"is_{name}" for name in STATES))
+    earliest = F.bitwise_not("last_reported").alias("earliest")
     carried = [
-        *(F.sum(name).alias(f"total_{name}") for name in summed),
-        F.min(BIKES).alias("fewest"),
-        F.max(BIKES).alias("most"),
-        F.max(F.struct("occupancy_rate", BIKES)).alias("fullest"),
+        *(Carried(f"total_{name}", F.sum, name) for name in summed),
+        Carried("fewest", F.min, BIKES),
+        Carried("most", F.max, BIKES),
+        Carried("fullest", F.max, F.struct("occupancy_rate", earliest, BIKES)),
     ]
     readings = F.sum("readings")
-    stints = changes(fact, [BIKES], carry=carried)
-    days = stints.groupBy(*KEY).agg(
+    hours = changes(fact, [BIKES], carry=carried)
+    days = hours.groupBy(*KEY).agg(
         *((F.sum(f"total_{source}") / readings).alias(name) for name, source in MEANS.items()),
         F.min("fewest").alias("min_bikes_available"),
         F.max("most").alias("max_bikes_available"),
@@ -52,8 +53,7 @@ def daily_stats(fact: DataFrame, as_of: datetime, sample_minutes: int = 1) -> Da
 
 def _peaks() -> Iterator[Column]:
     """The hour and bikes of the fullest reading of each rush period; ties go to the earliest."""
-    earliest = F.bitwise_not("last_reported")
-    reading = F.struct("fullest.occupancy_rate", earliest, f"fullest.{BIKES}", "hour")
+    reading = F.struct("fullest.occupancy_rate", "fullest.earliest", f"fullest.{BIKES}", "hour")
     for name, hours in RUSH_HOURS.items():
         peak = F.max(F.when(F.col("hour").between(*hours), reading))
         yield peak["hour"].alias(f"peak_hour_{name}")

@@ -5,12 +5,13 @@ which misses movements that cancel out between two polls and includes those of s
 day starts afresh, with no change at its first reading.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktide.functions import clock
+from docktide.functions import ColumnOrName, clock
 from docktide.operators.fact import BIKES
 from docktide.operators.joins import lookup, with_station_name
 from docktide.operators.ranking import descending_ranks
@@ -21,44 +22,90 @@ from docktide.session import materialize
 RUSH_HOURS = {"morning": (6, 11), "evening": (16, 21)}
 BIKE_TYPES = {"mechanical": "num_bikes_mechanical", "electric": "num_bikes_electric"}
 
+_STATION_HOUR = ("station_id", "date", "hour", "measured_in")
+
+
+class Carried(NamedTuple):
+    """A value to reduce along with the changes, by an aggregate that can merge its own results."""
+
+    name: str
+    aggregate: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
+
 
 def changes(
-    fact: DataFrame, counts: Sequence[str], zone: str = "UTC", carry: Sequence[Column] = ()
+    fact: DataFrame, counts: Sequence[str], zone: str = "UTC", carry: Sequence[Carried] = ()
 ) -> DataFrame:
-    """Per stint: its local `date` and `hour`, `readings`, and each count's `_falls` and `_rises`.
+    """Per station, local `date` and `hour`: `readings`, and each count's `_falls` and `_rises`.
 
-    Readings are ordered by measurement, ingestion, bikes and then the counts. A stint is all
-    readings of one station and measurement that were polled in one hour. It is reduced to its
-    opening and closing counts and its inner changes, and only then lined up with the day's other
-    stints. Copies merge before the shuffle, and a reading that stays frozen for months is spread
-    over many tasks. `carry` are further aggregates to take over each stint's readings.
+    Readings are ordered by measurement, ingestion, bikes and then the counts. They are reduced to
+    `stints` first, and only the edges of those meet to be lined up. A local hour that overlaps two
+    hours of UTC has a row for each.
     """
-    order = dict.fromkeys(("ingestion_timestamp", BIKES, *counts))
-    polled_in = clock.period_index("ingestion_timestamp", clock.HOUR).alias("polled_in")
-    stints = fact.groupBy("station_id", "last_reported", polled_in).agg(
-        F.count("*").alias("readings"),
-        # At most one element for each second of the hour and each distinct count.
-        F.sort_array(F.collect_set(F.struct(*order))).alias("polls"),
-        *carry,
+    by_day = stints(fact, counts, zone, carry).repartition("station_id", "date")
+    hours = by_day.groupBy(*_STATION_HOUR).agg(
+        F.sum("readings").alias("readings"),
+        F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"),
+        *(F.sum(f"{name}_inner").alias(f"{name}_rises") for name in counts),
+        *(each.aggregate(each.name).alias(each.name) for each in carry),
     )
-    local = clock.wall_clock("last_reported", zone)
-    outline = {"date": clock.to_date(local), "hour": clock.hour_of_day(local)}
+    edges = F.col("edges")
+    outline = {"opened_at": edges[0]["last_reported"]}
     for name in counts:
-        values = F.col("polls")[name].cast("array<long>")
-        outline[f"{name}_opening"], outline[f"{name}_closing"] = values[0], F.element_at(values, -1)
-        outline[f"{name}_rises"] = F.when(F.size("polls") > 1, _rises_within(values)).otherwise(0)
+        outline[f"{name}_opening"] = edges[0][name].cast("long")
+        outline[f"{name}_closing"] = F.element_at(edges, -1)[name].cast("long")
+        outline[f"{name}_rises"] = F.col(f"{name}_rises") + _rises_within(edges[name])
 
-    in_day = Window.partitionBy("station_id", "date").orderBy("last_reported", "polled_in")
+    in_day = Window.partitionBy("station_id", "date").orderBy("opened_at")
     lined_up = {}
     for name in counts:
         opening, closing = F.col(f"{name}_opening"), F.col(f"{name}_closing")
         before = F.coalesce(F.lag(closing).over(in_day), opening)
         rises = F.col(f"{name}_rises") + _positive(opening - before)
         lined_up |= {f"{name}_rises": rises, f"{name}_falls": rises + before - closing}
-    return stints.withColumns(outline).drop("polls").withColumns(lined_up)
+    return hours.withColumns(outline).drop("edges").withColumns(lined_up)
+
+
+def stints(
+    fact: DataFrame, counts: Sequence[str], zone: str = "UTC", carry: Sequence[Carried] = ()
+) -> DataFrame:
+    """One row for the readings of a station that were measured in one hour and polled in one hour.
+
+    Copies merge before the shuffle, and a reading that stays frozen for months is spread over many
+    tasks. `edges` are the first and the last poll of each measurement. No other stint has a reading
+    between those two, so the polls between them are kept only as the `_inner` rises that they add.
+    """
+    order = dict.fromkeys(("last_reported", "ingestion_timestamp", BIKES, *counts))
+    local = clock.wall_clock("last_reported", zone)
+    periods = {
+        "date": clock.to_date(local),
+        "hour": clock.hour_of_day(local),
+        "measured_in": clock.period_index("last_reported", clock.HOUR),
+        "polled_in": clock.period_index("ingestion_timestamp", clock.HOUR),
+    }
+    grouped = fact.withColumns(periods).groupBy(*_STATION_HOUR, "polled_in")
+    reduced = grouped.agg(
+        F.count("*").alias("readings"),
+        # One element for each distinct answer that the station gave to the polls of one hour.
+        F.sort_array(F.collect_set(F.struct(*order))).alias("polls"),
+        *(each.aggregate(each.value).alias(each.name) for each in carry),
+    )
+    polls, edges = F.col("polls"), F.col("edges")
+
+    def is_edge(_: Column, at: Column) -> Column:
+        before, after = (F.get(polls, at + step)["last_reported"] for step in (-1, 1))
+        return F.coalesce(before != after, F.lit(True))
+
+    def inner_rises(name: str) -> Column:
+        added = _rises_within(polls[name]) - _rises_within(edges[name])
+        return F.when(F.size(edges) < F.size(polls), added).otherwise(0)
+
+    inner = {f"{name}_inner": inner_rises(name) for name in counts}
+    return reduced.withColumn("edges", F.filter(polls, is_edge)).withColumns(inner).drop("polls")
 
 
 def _rises_within(values: Column) -> Column:
+    values = values.cast("array<long>")
     steps = F.zip_with(F.slice(values, 2, F.size(values)), values, lambda new, old: new - old)
     return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + _positive(step))
 
@@ -70,9 +117,9 @@ def _positive(change: Column) -> Column:
 def hourly_movements(fact: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per station, date and hour: its `readings`, `departures` and `arrivals`."""
     names = {f"{BIKES}_falls": "departures", f"{BIKES}_rises": "arrivals"}
-    stints = changes(fact, [BIKES], zone).withColumnsRenamed(names)
+    hours = changes(fact, [BIKES], zone).withColumnsRenamed(names)
     readings = F.sum("readings").alias("readings")
-    return stints.groupBy("station_id", "date", "hour").agg(readings, *total_movements())
+    return hours.groupBy("station_id", "date", "hour").agg(readings, *total_movements())
 
 
 def total_movements() -> list[Column]:
@@ -146,7 +193,7 @@ def fleet_mix(fact: DataFrame) -> DataFrame:
     """
     counts = list(BIKE_TYPES.values())
     station_days = (
-        changes(fact, counts, carry=[F.sum(name).alias(f"{name}_total") for name in counts])
+        changes(fact, counts, carry=[Carried(f"{name}_total", F.sum, name) for name in counts])
         .groupBy("station_id", "date")
         .agg(
             *((F.sum(f"{name}_total") / F.sum("readings")).alias(name) for name in counts),

@@ -1,3 +1,9 @@
+import random
+from collections import Counter
+from zoneinfo import ZoneInfo
+
+import pytest
+
 from docktide.operators import audits, indicators, movements
 from tests.builders import DAY, HOUR, T0, at, fact_of, raw_status, reading, values
 
@@ -9,6 +15,29 @@ def test_a_change_belongs_to_the_later_hour_and_never_crosses_midnight(spark):
     assert values(flows, "hour", "departures", "arrivals") == [(0, 3, 4), (5, 5, 0), (23, 0, 2)]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Pacific/Chatham"])
+def test_measurements_polled_again_in_later_hours_equal_one_plain_ordering(spark, zone):
+    # On the Chatham Islands, this is when clocks went back from 03:45 to 02:45 on 7 April 2024.
+    draw, shift, polls = random.Random(1), 1_712_412_000, []
+    for time in draw.sample(range(shift - 5 * HOUR, shift + 2 * HOUR), 60):
+        lags = draw.choices(range(-HOUR, 3 * HOUR, 600), k=draw.choice((1, 2, 25)))
+        polls += [(time, time + lag, draw.randrange(9)) for lag in lags]
+
+    falls, rises, last = Counter(), Counter(), {}
+    for time, _, bikes in sorted(polls):
+        local = at(time).astimezone(ZoneInfo(zone))
+        step = bikes - last.get(local.date(), bikes)
+        last[local.date()] = bikes
+        falls[local.date(), local.hour] += max(-step, 0)
+        rises[local.date(), local.hour] += max(step, 0)
+
+    rows = [reading(time=time, polled=polled, bikes=bikes) for time, polled, bikes in polls]
+    found = movements.hourly_movements(fact_of(spark, rows), zone)
+    assert values(found, "date", "hour", "departures", "arrivals") == [
+        (*hour, falls[hour], rises[hour]) for hour in sorted(falls)
+    ]
+
+
 def test_both_passes_of_the_autumn_hour_count_as_that_hour(spark):
     first_pass = 1_729_987_200  # 02:00 summer time in Paris on Sunday 27 October 2024
     rows = [reading(time=first_pass + n * HOUR, bikes=bikes) for n, bikes in enumerate((9, 5, 6))]

@@ -11,7 +11,7 @@ from docktide.operators.daily import daily_stats
 from docktide.operators.dimension import latest_info, station_changes
 from docktide.operators.fact import BIKES, build_fact
 from docktide.operators.joins import join_as_of, join_current
-from docktide.operators.movements import changes
+from docktide.operators.movements import changes, stints
 from docktide.plans import indicators, inputs, monitoring, reports
 from docktide.plans.catalog import named_plans
 from tests.builders import T0, call, calls, document, listing, raw_info
@@ -76,10 +76,11 @@ def test_a_station_frozen_at_time_zero_is_reduced_by_many_tasks(spark):
         f"id % 2 AS {BIKES}",
     )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stints = changes(rows, [BIKES])
-        tasks = stints.selectExpr("spark_partition_id() AS task", "readings").groupBy("task").sum()
+        reduced = stints(rows, [BIKES])
+        tasks = reduced.selectExpr("spark_partition_id() AS task", "readings").groupBy("task").sum()
         assert max(row["sum(readings)"] for row in tasks.collect()) < 20_000
-        assert stints.selectExpr("count(*)", f"sum({BIKES}_rises)").first() == (250, 45_000)
+        assert reduced.selectExpr("count(*)", "max(size(edges))").first() == (250, 2)
+        assert changes(rows, [BIKES]).selectExpr(f"sum({BIKES}_rises)").first() == (45_000,)
 
 
 def test_all_alert_rules_share_one_scan(spark):
