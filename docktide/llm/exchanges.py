@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm.cluster import prepare_workers
+from docktide.llm.cluster import prepare_workers, stored
 
-# Of the documents of a pool that were drawn alike, this many may be exchanged.
+# Of the documents of a pool that were drawn alike, a seeded lot offers about this many for
+# exchange, so a task's work does not grow with its pool.
 EXCHANGEABLE = 256
 
 # A subset sum tells at most about this many totals apart, which bounds its memory.
@@ -30,10 +31,9 @@ def exchanged_copies(drawn: DataFrame, seed: int) -> DataFrame:
     prepare_workers(drawn.sparkSession)
     is_cut = F.exists("ends", lambda end: F.pmod(end - F.col("start"), "pool_size") < F.col("size"))
     drawn = drawn.where("size > 0").withColumn("lot", F.xxhash64(F.lit(seed), "start"))
-    # Spark applies this limit before the shuffle too, so a large pool does not reach one task.
-    place = F.row_number().over(Window.partitionBy("pool", "copies").orderBy("lot", "start"))
-    spare = drawn.where(~is_cut).withColumn("place", place).where(F.col("place") <= EXCHANGEABLE)
-    offered = drawn.where(is_cut).unionByName(spare.drop("place"))
+    alike = stored(drawn.groupBy("pool", "copies").agg(F.count("*").alias("alike")), "drawn-alike")
+    is_spare = F.pmod("lot", "alike") < EXCHANGEABLE
+    offered = drawn.join(alike, ["pool", "copies"]).where(is_cut | is_spare)
     changed = offered.groupBy("pool").applyInArrow(
         _exchange, "pool array<string>, part long, start long, copies array<int>"
     )
