@@ -10,26 +10,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docktide.llm import ragged
 from docktide.llm.cluster import stored
 from docktide.llm.shingles import Sets, Similarity
 from docktide.operators.components import connected_components
 
 # The work that a set causes in a tile besides that of its shingles, counted in shingles.
 _SET_OVERHEAD = 32
+# Up to this many holders, a list of them is cheap in a tile of any size.
+_FEW_HOLDERS = 8
 
 
 class Candidates:
-    """The sets that meet in probed buckets, each in the group of the lowest set that it meets."""
+    """The sets in probed buckets, grouped by the lowest set that probes one of theirs."""
 
     def __init__(
         self, entries: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
     ):
         self._shingles = sets.select("set_id", "shingles")
         self._similarity, self._tile_shingles = similarity, tile_shingles
-        lead, is_probed = F.min("set_id").alias("lead"), F.max("probes").alias("is_probed")
-        probed = entries.groupBy("bucket").agg(lead, is_probed).where("is_probed")
+        probed = entries.where("probes").groupBy("bucket").agg(F.min("set_id").alias("lead"))
         # Stored, because Spark splits the hot keys of a join only if neither side is an aggregate.
-        probed = stored(probed.select("bucket", "lead"), "probed-buckets")
+        probed = stored(probed, "probed-buckets")
         self._entries = stored(entries.join(probed, "bucket"), "candidates")
         members = self._entries.groupBy("set_id").agg(
             F.min("lead").alias("group"), (F.min("size") + _SET_OVERHEAD).alias("weight")
@@ -151,36 +153,48 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 class _Overlaps:
-    """Exact comparisons of one set of a tile with the sets in `rows`, at first all of them."""
+    """Exact comparisons of one set of a tile with all of them, at the cost of what they share.
+
+    A rare shingle has a list of its holders. One that more than a 64th of the sets hold, like those
+    of a crowd, has a bit in each set instead, and 64 of these are compared at a time.
+    """
 
     def __init__(self, tile: pa.Table, similarity: Similarity):
         sets = Sets.of_binary(tile["shingles"].combine_chunks())
-        universe, numbers = np.unique(sets.shingles, return_inverse=True)
-        self._sets = self._others = Sets(numbers, sets.offsets)
-        self._is_marked, self._similarity = np.zeros(len(universe), bool), similarity
-        self.sizes, self.rows = sets.sizes, np.arange(len(tile))
-
-    def keep(self, wanted: np.ndarray) -> None:
-        """Compare with only some of the `rows` from now on."""
-        self.rows = self.rows[wanted]
-        self._others = self._sets.take(self.rows)
+        self.sizes, self._offsets, self._similarity = sets.sizes, sets.offsets, similarity
+        order = np.argsort(sets.shingles)
+        bounds = ragged.run_offsets(sets.shingles[order])
+        self._holders, self._starts = ragged.owners(sets.offsets)[order], bounds[:-1]
+        self._numbers = np.empty_like(order)
+        self._numbers[order] = ragged.owners(bounds)
+
+        self._listed = np.diff(bounds)
+        common = np.flatnonzero(self._listed > max(_FEW_HOLDERS, len(tile) // 64))
+        # In the order of their first holders, the shingles of one crowd fill few words.
+        common = common[np.argsort(np.minimum.reduceat(self._holders, self._starts)[common])]
+        counts = self._listed[common]
+        word, bit = np.divmod(np.repeat(np.arange(len(common)), counts), 64)
+        cells = word * len(tile) + self._holders[ragged.ranges(self._starts[common], counts)]
+        self._bits = np.zeros((len(common) // 64 + 1, len(tile)), np.uint64)
+        np.add.at(self._bits.ravel(), cells, np.uint64(1) << bit.astype(np.uint64))
+        self._listed[common] = 0
 
     def linked_with(self, row: int) -> np.ndarray:
-        """Those of the `rows` whose sets link with that of this row."""
-        start, stop = self._sets.offsets[row : row + 2]
-        own, others = self._sets.shingles[start:stop], self._others
-        self._is_marked[own] = True
-        is_shared = self._is_marked[others.shingles]
-        self._is_marked[own] = False
-        shared = np.add.reduceat(is_shared, others.offsets[:-1], dtype=np.int64)
-        return self.rows[self._similarity.links(shared, self.sizes[self.rows] + len(own))]
+        """The rows whose sets link with that of this row."""
+        start, stop = self._offsets[row : row + 2]
+        own = self._numbers[start:stop]
+        holders = self._holders[ragged.ranges(self._starts[own], self._listed[own])]
+        shared = np.bincount(holders, minlength=len(self.sizes))
+        words = self._bits[self._bits[:, row] != 0]
+        shared += np.bitwise_count(words & words[:, [row]]).sum(axis=0, dtype=np.int64)
+        return np.flatnonzero(self._similarity.links(shared, self.sizes + len(own)))
 
 
 def link_within(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Each `node` that has a link within the tile, with the lowest node it reaches there as `root`.
 
-    Sets of one node are known to be connected. A search grows one component at a time, and counts
-    exact overlaps only with sets that it has not reached yet.
+    Sets of one node are known to be connected. A search grows one component at a time, and ends as
+    soon as every set has been reached.
     """
     overlaps = _Overlaps(tile, similarity)
     names, node_of = np.unique(tile["node"].to_numpy(), return_inverse=True)
@@ -191,8 +205,6 @@ def link_within(tile: pa.Table, similarity: Similarity) -> pa.Table:
         root_of[root] = root
         frontier = np.flatnonzero(node_of == root).tolist()
         while frontier and (is_open := root_of[node_of] < 0).any():
-            if 4 * is_open.sum() <= 3 * len(overlaps.rows):
-                overlaps.keep(is_open[overlaps.rows])
             linked = overlaps.linked_with(frontier.pop())
             root_of[node_of[linked[is_open[linked]]]] = root
             frontier += np.flatnonzero(is_open & (root_of[node_of] == root)).tolist()

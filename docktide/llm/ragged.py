@@ -12,6 +12,13 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_offsets(ordered: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    is_bound = np.ones(len(ordered) + 1, bool)
+    is_bound[1:-1] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """The row of each element."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -128,7 +128,8 @@ def bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     columns = "shard int, code array<int>, pack array<long>"
     columns += ", subsets array<int>, deletions array<int>"
     counts = _per_shard(sets.select("pack", "shingles").mapInArrow(count, columns), shards)
-    sizes = counts.applyInArrow(_bucket_sizes, "pack long, code long, subsets long, deletions long")
+    totals = "pack long, code array<long>, subsets array<long>, deletions array<long>"
+    sizes = counts.applyInArrow(_bucket_sizes, totals)
     packs = sets.select("pack", "set_id", "size", "shingles").groupBy("pack")
     packs = packs.cogroup(sizes.groupBy("pack"))
     return packs.applyInArrow(enter, "bucket long, probes boolean, set_id long, size long")
@@ -148,26 +149,33 @@ def _signature_counts(part: Partition, pack: int, shards: int) -> pa.RecordBatch
 
 
 def _bucket_sizes(shard: pa.Table) -> pa.Table:
-    """Tell each pack the totals of those of its signatures in which two sets can meet."""
+    """One row for each pack, with the totals of its signatures in which two sets can meet."""
     postings, offsets = _by_code(shard)
     for name in ("subsets", "deletions"):
         postings[name] = np.repeat(ragged.sums(postings[name], offsets), np.diff(offsets))
     postings["code"] = postings["code"].view(np.uint32) | np.int64(shard["shard"][0].as_py() << 32)
     meets = (postings["subsets"] > 0) & (postings["subsets"] + postings["deletions"] > 1)
-    return pa.table(postings).filter(meets)
+    packs, rows = postings.pop("pack"), np.flatnonzero(meets)
+    rows = rows[np.argsort(packs[rows])]
+    offsets = ragged.run_offsets(packs[rows])
+    lists = {name: ragged.lists_of(values[rows], offsets) for name, values in postings.items()}
+    return pa.table({"pack": packs[rows[offsets[:-1]]], **lists})
 
 
 class _BucketSizes:
     """How many sets have a signature as a subset and as a deletion; 0 where no two sets meet."""
 
     def __init__(self, sizes: pa.Table, shards: int):
-        sizes, self._shards = sizes.sort_by("code"), shards
-        self._codes = np.append(sizes["code"].to_numpy(), np.iinfo(np.int64).max)
-        self._counts = [np.append(sizes[name].to_numpy(), 0) for name in ("subsets", "deletions")]
+        totals, self._shards = _unpacked(sizes.drop_columns("pack")), shards
+        order = np.argsort(totals["code"])
+        self._codes = np.append(totals["code"][order], np.iinfo(np.int64).max)
+        self._counts = [np.append(totals[name][order], 0) for name in ("subsets", "deletions")]
 
     def of(self, signatures: np.ndarray) -> list[np.ndarray]:
         codes = _codes(signatures, self._shards)
-        slots = np.searchsorted(self._codes, codes)
+        # Searching in order keeps to the processor's cache.
+        order, slots = np.argsort(codes), np.empty_like(codes)
+        slots[order] = np.searchsorted(self._codes, codes[order])
         slots[self._codes[slots] != codes] = -1
         return [counts[slots] for counts in self._counts]
 
@@ -227,7 +235,7 @@ def _per_shard(rows: DataFrame, shards: int) -> GroupedData:
 def _by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each shard, with the values that go to it as arrays."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    offsets = _run_offsets(shards[order])
+    offsets = ragged.run_offsets(shards[order])
     lists = {name: ragged.lists_of(values[order], offsets) for name, values in columns.items()}
     return pa.record_batch({"shard": shards[order[offsets[:-1]]].astype(np.int32), **lists})
 
@@ -242,10 +250,4 @@ def _by_code(shard: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
     postings = _unpacked(shard)
     order = np.argsort(postings["code"])
     postings = {name: values[order] for name, values in postings.items()}
-    return postings, _run_offsets(postings["code"])
-
-
-def _run_offsets(ordered: np.ndarray) -> np.ndarray:
-    is_bound = np.ones(len(ordered) + 1, bool)
-    is_bound[1:-1] = ordered[1:] != ordered[:-1]
-    return np.flatnonzero(is_bound)
+    return postings, ragged.run_offsets(postings["code"])

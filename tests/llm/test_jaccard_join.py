@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.llm import link_tiles, queries
+from docktide.llm import link_tiles, queries, segment_index
 from docktide.llm.jaccard_join import similarity_classes
 from docktide.llm.segment_index import allocate
 from docktide.llm.shingles import Sets, Similarity
@@ -116,3 +116,23 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [text, text, "other", text + " more", text], ids=[5, 5, 5, 2, None])
     found = similarity_classes(docs.withColumns({"id": F.lit(0), "component_id": F.lit(0)}))
     assert values(found, "doc_id", "component_id") == [(None, None), (2, 2), (5, 2), (5, 2), (5, 5)]
+
+
+def test_a_tile_of_near_misses_is_compared_exactly_in_a_few_words_per_pair():
+    draw, text = random.Random(3), prose("near misses", 200)
+    texts = [edited(text, draw.randint(2, 12), draw) for _ in range(150)] + [prose(4), "a b"]
+    tile = pa.table({"shingles": Sets.of_texts(pa.array(texts), 5).binary()})
+    overlaps = link_tiles._Overlaps(tile, Similarity())
+    links = [len(overlaps.linked_with(row)) - 1 for row in range(len(texts))]
+    assert links == [row[-1] for row in brute_force(texts, count_links=True)]
+    assert len(overlaps._bits) == 4
+
+
+def test_a_shard_answers_each_pack_in_one_row():
+    sets = Sets.of_texts(pa.array([prose(1, 300)]), 5)
+    part = next(Similarity().partitions(sets))
+    posted = [segment_index._signature_counts(part, pack, 1) for pack in (0, 1 << 32)]
+    sizes = segment_index._bucket_sizes(pa.Table.from_batches(posted))
+    assert sizes["pack"].to_pylist() == [0, 1 << 32]
+    for answer, holders in ((sizes[:1], 2), (sizes.schema.empty_table(), 0)):
+        assert {*segment_index._BucketSizes(answer, 1).of(part.signatures)[0]} == {holders}
