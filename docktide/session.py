@@ -33,6 +33,10 @@ _DEFAULTS = {
     # Readings compress to a few bytes each, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A million readings fit into 8 MB of a file, and take forty times that when a task sorts them.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    # For the same reason, a join must split a busy station long before it has 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     # A small cached batch should not keep, and write, as many partitions as a large job needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
