@@ -30,6 +30,8 @@ _DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Sorted readings take a third less room than with Snappy.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Readings compress to a few bytes each, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

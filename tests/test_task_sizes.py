@@ -64,3 +64,9 @@ def test_the_daily_upsert_sorts_a_large_file_in_several_tasks(one_core, large_fi
 def test_the_owner_of_a_session_may_choose_larger_tasks(one_core):
     one_core.conf.set("spark.sql.files.maxPartitionBytes", "64m")
     assert apply_defaults(one_core).conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+def test_stored_rows_are_compressed_with_zstd(spark, warehouse):
+    warehouse.raw_status.replace(builders.raw_status(spark, [reading()]))
+    (stored,) = warehouse.raw_status.read().inputFiles()
+    assert stored.endswith(".zstd.parquet")
