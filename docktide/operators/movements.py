@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docktide.functions import ColumnOrName, clock
 from docktide.operators.fact import BIKES
 from docktide.operators.joins import lookup, with_station_name
+from docktide.operators.poll_codes import PollCodes
 from docktide.operators.ranking import descending_ranks
 from docktide.operators.zones import ZONE_COLUMNS
 from docktide.session import materialize
@@ -42,7 +43,10 @@ def changes(
     `stints` first, and only the edges of those meet to be lined up. A local hour that overlaps two
     hours of UTC has a row for each.
     """
-    by_day = stints(fact, counts, zone, carry).repartition("station_id", "date")
+    coding = PollCodes(fact, (BIKES, *counts))
+    packed = stints(fact, counts, zone, carry).withColumn("edges", coding.packed(F.col("edges")))
+    by_day = packed.repartition("station_id", "date")
+    by_day = by_day.withColumn("edges", coding.unpacked(F.col("edges")))
     hours = by_day.groupBy(*_STATION_HOUR).agg(
         F.sum("readings").alias("readings"),
         F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"),
@@ -69,25 +73,20 @@ def changes(
 def stints(
     fact: DataFrame, counts: Sequence[str], zone: str = "UTC", carry: Sequence[Carried] = ()
 ) -> DataFrame:
-    """One row for the readings of a station that were measured in one hour and polled in one hour.
+    """One row for the readings of a station from one hour that `waited` as many hours for a poll.
 
     Copies merge before the shuffle, and a reading that stays frozen for months is spread over many
     tasks. `edges` are the first and the last poll of each measurement. No other stint has a reading
     between those two, so the polls between them are kept only as the `_inner` rises that they add.
     """
-    order = dict.fromkeys(("last_reported", "ingestion_timestamp", BIKES, *counts))
+    coding = PollCodes(fact, (BIKES, *counts))
     local = clock.wall_clock("last_reported", zone)
-    periods = {
-        "date": clock.to_date(local),
-        "hour": clock.hour_of_day(local),
-        "measured_in": clock.period_index("last_reported", clock.HOUR),
-        "polled_in": clock.period_index("ingestion_timestamp", clock.HOUR),
-    }
-    grouped = fact.withColumns(periods).groupBy(*_STATION_HOUR, "polled_in")
+    periods = {"date": clock.to_date(local), "hour": clock.hour_of_day(local), **coding.periods()}
+    grouped = fact.withColumns(periods).groupBy(*_STATION_HOUR, "waited")
     reduced = grouped.agg(
         F.count("*").alias("readings"),
-        # One element for each distinct answer that the station gave to the polls of one hour.
-        F.sort_array(F.collect_set(F.struct(*order))).alias("polls"),
+        # One element for each distinct answer that the station gave to the polls of the stint.
+        F.sort_array(coding.unpacked(coding.collected())).alias("polls"),
         *(each.aggregate(each.value).alias(each.name) for each in carry),
     )
     polls, edges = F.col("polls"), F.col("edges")

@@ -70,3 +70,23 @@ def test_stored_rows_are_compressed_with_zstd(spark, warehouse):
     warehouse.raw_status.replace(builders.raw_status(spark, [reading()]))
     (stored,) = warehouse.raw_status.read().inputFiles()
     assert stored.endswith(".zstd.parquet")
+
+
+def test_a_poll_just_after_the_hour_opens_no_further_stint(spark):
+    rows = [reading(time=T0 + second, polled=T0 + second + 90) for second in (0, HOUR - 30)]
+    assert values(movements.stints(builders.raw_status(spark, rows), [BIKES]), "readings") == [(2,)]
+
+
+def test_polls_with_and_without_a_code_are_lined_up_together(spark):
+    times = (T0, T0 + HOUR - 1, T0 + HOUR)
+    waits = (-(2**62), -HOUR - 1, -1, 0, 1, HOUR - 1, HOUR, 2**62)
+    levels = (0, 127, 128, -1, 2**31 - 1, 5, 126)
+    pairs = [(time, time + wait) for time in times for wait in waits] * 2
+    polls = sorted((*pair, levels[index % 7]) for index, pair in enumerate(pairs))
+    rows = [reading(time=time, polled=polled, bikes=bikes) for time, polled, bikes in polls]
+    steps = [new[2] - old[2] for old, new in zip(polls, polls[1:])]
+    found = movements.hourly_movements(builders.raw_status(spark, rows[::-1]))
+    assert found.agg(*movements.total_movements()).first() == (
+        sum(-step for step in steps if step < 0),
+        sum(step for step in steps if step > 0),
+    )
