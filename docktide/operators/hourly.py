@@ -78,6 +78,8 @@ def hourly_stats(fact: DataFrame, as_of: datetime, *split_by: str) -> DataFrame:
     """
     key = ["station_id", "hour_number", *split_by]
     bars = fact.groupBy("station_id", hour_number(), *split_by, BIKES).count()
+    # The bars of an hour lie in different tasks, so partial histograms would only wrap each one.
+    bars = bars.repartition(*key)
     hours = _totals(fact, *split_by).join(bars.groupBy(*key).agg(_histogram()), key, "left")
     hours = _with_median(_finished(with_hour_timestamp(hours)))
     return hours.withColumn("computed_at", clock.time_literal(as_of))

@@ -90,3 +90,9 @@ def test_polls_with_and_without_a_code_are_lined_up_together(spark):
         sum(-step for step in steps if step < 0),
         sum(step for step in steps if step > 0),
     )
+
+
+def test_histograms_are_put_together_only_after_their_last_shuffle(spark):
+    plan = explained(hourly.hourly_stats(builders.fact_of(spark, [reading()]), NOW))
+    _, between_partial_and_final, *_ = plan.split("ObjectHashAggregate")
+    assert "Exchange" not in between_partial_and_final
