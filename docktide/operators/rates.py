@@ -94,13 +94,15 @@ def _growth(before: str, value: str) -> Column:
 
 def _panes(samples: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     """One row per series and `tick`, for the samples after the previous step and up to this one."""
-    distinct = (
+    timed = (
         samples.where(F.col("sample_value").isNotNull())
-        .groupBy(*keys, F.unix_micros("ts").alias("at"))
-        .agg(F.max("sample_value").alias("value"))
+        .select(*keys, F.unix_micros("ts").alias("at"), F.col("sample_value").alias("value"))
         .withColumn("tick", F.ceil(F.col("at") / (step * _MICROS)))
     )
-    in_pane = Window.partitionBy("tick", *keys).orderBy("at")
+    # Repeats are rare, so they are dropped here, in order, and a scan holds no samples in memory.
+    in_pane = Window.partitionBy("tick", *keys).orderBy("at", F.desc("value"))
+    is_repeat = F.lag("at").over(in_pane).eqNullSafe(F.col("at"))
+    distinct = timed.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
     return (
         distinct.withColumn("before", F.lag("value").over(in_pane))
         .groupBy("tick", *keys)

@@ -39,6 +39,8 @@ _DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "8m",
     # For the same reason, a join must split a busy station long before it has 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    # Shuffled samples repeat their labels, and swell as much.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # A small cached batch should not keep, and write, as many partitions as a large job needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -96,3 +96,9 @@ def test_histograms_are_put_together_only_after_their_last_shuffle(spark):
     plan = explained(hourly.hourly_stats(builders.fact_of(spark, [reading()]), NOW))
     _, between_partial_and_final, *_ = plan.split("ObjectHashAggregate")
     assert "Exchange" not in between_partial_and_final
+
+
+def test_samples_are_not_held_in_memory_before_their_first_shuffle(spark):
+    found = rates.counter_rates(builders.samples(spark, [builders.sample(0, 1)]))
+    *later_stages, scan = explained(found).partition("\n\n")[0].split("Exchange")
+    assert len(later_stages) == 2 and "Aggregate" not in scan and "Sort" not in scan
