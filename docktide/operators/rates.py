@@ -120,42 +120,66 @@ def _panes(samples: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
 def _slide(panes: DataFrame, keys: Sequence[str], ticks: int, step: int) -> DataFrame:
     """For every tick within reach of a pane, the same measures over its range of `ticks` steps.
 
-    Each pane is added to the ranges that hold it, inside its block's task and with no further
-    shuffle. Nothing is ever subtracted, so an extreme sample cannot disturb a range that it is not
-    in.
+    Ranges are frames over a block's sorted panes. Each is summed afresh and nothing is ever
+    subtracted, so an extreme sample cannot disturb a range that it is not in.
+
+    The growth from one pane to the next counts while the range still holds the earlier sample: for
+    `reach` more ticks. Between adjacent panes that is one of two numbers, which have a frame each.
+    Growth across a pause is copied to the ticks that it counts for.
     """
     block_ticks, tick_micros = max(_BLOCK_SECONDS // step, ticks), step * _MICROS
     blocks = f"sequence(floor(tick / {block_ticks}), floor((tick + {ticks}) / {block_ticks}))"
     in_block = Window.partitionBy(*keys, "block").orderBy("tick")
-    previous = {f"previous_{n}": F.lag(f"last_{n}").over(in_block) for n in ("at", "value")}
+    longest, usual = ticks - 1, max(ticks - 2, 0)
     # A sample right on a tick is also on the opening edge of one more range, without its pane.
-    reach = f"sequence(0, IF(last_at = tick * {tick_micros}, {ticks}, {ticks - 1}))"
+    on_tick = f"last_at = tick * {tick_micros}"
+    held_until = F.expr(f"tick + IF({on_tick}, {ticks}, {longest})")
+    neighbours = {
+        "previous_value": F.lag("last_value").over(in_block),
+        "reach": F.lag(held_until).over(in_block) - F.col("tick"),
+        "to_next": F.least(F.lead("tick").over(in_block) - F.col("tick"), F.lit(ticks)),
+    }
+    ages = f"sequence(0, greatest(to_next - 1, IF(reach < {usual}, reach, 0)))"
+    own = ("samples", "first_at", "first_value", "last_at")
     shares = (
         panes.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumns(previous)
+        .withColumns(neighbours)
         .withColumn("step_in", _growth("previous_value", "first_value"))
-        .withColumn("age", F.explode(F.expr(reach)))
-        .where(f"floor((tick + age) / {block_ticks}) = block")
+        .withColumn("age", F.explode(F.expr(ages)))
         .selectExpr(
             *keys,
             "block",
+            "age < to_next AS is_latest",
+            *(f"IF(age = 0, {name}, NULL) AS {name}" for name in own),
+            f"IF(age = 0, increase + IF(reach = {longest}, step_in, 0), 0) AS increase",
+            f"IF(age = 0 AND reach = {usual} AND reach < {longest}, step_in, 0) AS adjacent",
+            f"IF(age <= reach AND reach < {usual}, step_in, 0) AS across_pause",
+            *(f"IF(age = 0 AND {on_tick}, last_{n}, NULL) AS edge_{n}" for n in ("at", "value")),
             "tick + age AS tick",
-            f"IF(age < {ticks}, samples, 1) AS samples",
-            f"""IF(age < {ticks}, increase, 0)
-                + IF(previous_at >= (tick + age - {ticks}) * {tick_micros}, step_in, 0)
-                AS increase""",
-            f"IF(age < {ticks}, first_at, last_at) AS first_at",
-            f"IF(age < {ticks}, first_value, last_value) AS first_value",
-            "last_at",
         )
     )
-    return shares.groupBy(*keys, "block", "tick").agg(
-        F.sum("samples").alias("samples"),
-        F.sum("increase").alias("increase"),
-        F.min("first_at").alias("first_at"),
-        F.min_by("first_value", "first_at").alias("first_value"),
-        F.max("last_at").alias("last_at"),
+    whole, edge = in_block.rangeBetween(-longest, 0), in_block.rangeBetween(-ticks, -ticks)
+
+    def earliest(name: str) -> Column:
+        inside = F.first(f"first_{name}", ignorenulls=True).over(whole)
+        return F.coalesce(F.max(f"edge_{name}").over(edge), inside).alias(f"first_{name}")
+
+    increase = (
+        F.sum("increase").over(whole)
+        + F.sum("adjacent").over(in_block.rangeBetween(-usual, 0))
+        + F.sum("across_pause").over(in_block.rangeBetween(0, 0))
+    )
+    ranges = shares.select(
+        *keys,
+        "tick",
+        F.expr(f"is_latest AND floor(tick / {block_ticks}) = block").alias("is_wanted"),
+        (F.sum("samples").over(whole) + F.count("edge_at").over(edge)).alias("samples"),
+        increase.alias("increase"),
+        earliest("at"),
+        earliest("value"),
+        F.max("last_at").over(whole).alias("last_at"),
     )
+    return ranges.where("is_wanted").drop("is_wanted")
 
 
 def match_series(rates: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -102,3 +102,8 @@ def test_samples_are_not_held_in_memory_before_their_first_shuffle(spark):
     found = rates.counter_rates(builders.samples(spark, [builders.sample(0, 1)]))
     *later_stages, scan = explained(found).partition("\n\n")[0].split("Exchange")
     assert len(later_stages) == 2 and "Aggregate" not in scan and "Sort" not in scan
+
+
+def test_ranges_slide_without_regrouping_a_copy_of_each_pane_per_range(spark):
+    found = rates.counter_rates(builders.samples(spark, [builders.sample(0, 1)]))
+    assert "Aggregate" not in explained(found).partition("Exchange")[0]
