@@ -108,7 +108,12 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
 
 
 def fold_hours(parts: DataFrame) -> DataFrame:
-    """Merge `hourly_stats` rows of the same hour into the row that all their readings give."""
+    """Merge `hourly_stats` rows of the same hour into the row that all their readings give.
+
+    An hour has one part per load at most, so whole parts are shuffled, once, and their histograms
+    are taken apart only afterwards.
+    """
+    parts = parts.repartition(*KEY)
     totals = {}
     for name, source in MEANS.items():
         total = F.col(name) * F.col("nb_measurements")

@@ -107,3 +107,12 @@ def test_samples_are_not_held_in_memory_before_their_first_shuffle(spark):
 def test_ranges_slide_without_regrouping_a_copy_of_each_pane_per_range(spark):
     found = rates.counter_rates(builders.samples(spark, [builders.sample(0, 1)]))
     assert "Aggregate" not in explained(found).partition("Exchange")[0]
+
+
+def test_the_parts_of_an_hour_are_folded_with_one_shuffle(spark, warehouse):
+    for load, bikes in enumerate((2, 5)):
+        fact = builders.fact_of(spark, [reading(bikes=bikes)])
+        warehouse.hourly.append(hourly.hourly_stats(fact, NOW), f"load-{load}")
+    folded = warehouse.hourly.read()
+    assert explained(folded).count(") Exchange") == 1
+    assert values(folded, "nb_measurements", "median_bikes_available") == [(2, 3.5)]
