@@ -116,3 +116,7 @@ def test_the_parts_of_an_hour_are_folded_with_one_shuffle(spark, warehouse):
     folded = warehouse.hourly.read()
     assert explained(folded).count(") Exchange") == 1
     assert values(folded, "nb_measurements", "median_bikes_available") == [(2, 3.5)]
+
+
+def test_collection_gaps_reduce_a_large_file_in_several_tasks(one_core, large_files):
+    assert widest_stage(one_core, indicators.collection_gaps, large_files) >= 4
