@@ -120,3 +120,7 @@ def test_the_parts_of_an_hour_are_folded_with_one_shuffle(spark, warehouse):
 
 def test_collection_gaps_reduce_a_large_file_in_several_tasks(one_core, large_files):
     assert widest_stage(one_core, indicators.collection_gaps, large_files) >= 4
+
+
+def test_network_availability_sorts_a_large_file_in_several_tasks(one_core, large_files):
+    assert widest_stage(one_core, indicators.network_availability, large_files) >= 4
