@@ -124,3 +124,7 @@ def test_collection_gaps_reduce_a_large_file_in_several_tasks(one_core, large_fi
 
 def test_network_availability_sorts_a_large_file_in_several_tasks(one_core, large_files):
     assert widest_stage(one_core, indicators.network_availability, large_files) >= 4
+
+
+def test_zone_availability_sorts_a_large_file_in_several_tasks(one_core, large_files):
+    assert widest_stage(one_core, indicators.zone_hourly_availability, large_files) >= 4
