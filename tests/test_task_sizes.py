@@ -133,3 +133,7 @@ def test_zone_availability_sorts_a_large_file_in_several_tasks(one_core, large_f
 def test_the_consumer_decodes_a_large_file_in_several_tasks(one_core, large_files):
     loaded = feeds.load_raw_status(one_core, large_files)
     assert loaded.count() == 2_000 and len(loaded.inputFiles()) >= 4
+
+
+def test_shortage_episodes_sort_a_large_file_in_several_tasks(one_core, large_files):
+    assert widest_stage(one_core, indicators.shortage_episodes, large_files) >= 4
