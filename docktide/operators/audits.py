@@ -11,7 +11,7 @@ from docktide.operators.dimension import latest_info
 from docktide.operators.fact import BIKES, DOCKS, places
 from docktide.operators.quality import FRESHNESS_MINUTES
 from docktide.operators.ranking import exact_percentiles
-from docktide.session import materialize
+from docktide.session import in_small_tasks, materialize
 
 FRESHNESS_SECONDS = FRESHNESS_MINUTES * clock.MINUTE
 LAG_PERCENTILES = {"median_lag": 50, "p95_lag": 95}
@@ -65,10 +65,12 @@ def collection_gaps(
     """Every pause of more than `longer_than` seconds between a station's polls, or since its last.
 
     No such pause fits inside a period of that length, so only the first and last poll of each
-    period matter, and a station is reduced to those before the first shuffle.
+    period matter, and a station is reduced to those, in small tasks, before they are lined up.
     """
     polled = clock.on_calendar("ingestion_timestamp")
-    periods = raw_status.groupBy("station_id", F.floor(polled / longer_than)).agg(
+    keys = ["station_id", "period"]
+    polls = in_small_tasks(raw_status.withColumn("period", F.floor(polled / longer_than)), keys)
+    periods = polls.groupBy(*keys).agg(
         F.min(polled).alias("first_poll"), F.max(polled).alias("last_poll")
     )
     is_long = F.col("first_poll") - F.col("previous.last_poll") > longer_than

@@ -2,18 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The largest share of a file that a task may sort or group as it reads it.
+_SMALL_SPLIT_BYTES = 16 << 20
+
 _AT_START = {
     "spark.ui.enabled": "false",
     # Streams checkpoint a little in every batch; Spark drops what is no longer referenced.
@@ -69,6 +73,21 @@ def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, in tasks that can hold them while they reduce them by `keys`.
+
+    Small file splits need nothing. Where the session reads larger ones, the scan only passes its
+    rows on, and Spark cuts them into tasks by size. They are dealt by a hash and not by the keys
+    themselves, because Spark then stays free to split a hot key over many tasks.
+    """
+    spark = rows.sparkSession
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    if to_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")) <= _SMALL_SPLIT_BYTES:
+        return rows
+    short_hash = F.pmod(F.xxhash64(*keys), F.lit(1 << 16))
+    return rows.withColumn("_hash", short_hash).hint("rebalance", "_hash").drop("_hash")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
