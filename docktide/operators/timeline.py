@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
+from docktide.session import in_small_tasks
 
 
 def latest_version(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that is greatest in them, compared left to right.
 
-    As an aggregate it is reduced before the shuffle, so a hot key sends one row per task.
+    As an aggregate it is reduced before the shuffle, so a hot key sends one row per task. Each
+    task sorts its rows for that, so it must not be given many.
     """
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_newest"))
+    newest = in_small_tasks(rows, keys).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_newest"))
     return newest.select(*keys, "_newest.*")
 
 

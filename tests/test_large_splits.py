@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.operators import audits
+from docktide.operators import audits, indicators
 from docktide.session import in_small_tasks
 from tests import builders
 from tests.builders import T0, at, reading, values
@@ -43,3 +43,10 @@ def test_collection_gaps_hold_no_periods_in_the_scan(spark):
     gaps = audits.collection_gaps(builders.raw_status(spark, rows), at(T0 + 2_400))
     assert not holds_its_split(gaps)
     assert values(gaps, "gap_seconds", "is_open") == [(601, False), (899, True)]
+
+
+def test_network_availability_sorts_nothing_in_the_scan(spark):
+    rows = [reading(), reading(time=T0 + 60, bikes=0), reading("2"), reading("2", bikes=0)]
+    found = indicators.network_availability(builders.raw_status(spark, rows))
+    assert not holds_its_split(found)
+    assert values(found, "stations", "pct_empty", "pct_full") == [(2, 50.0, 0.0)]
