@@ -38,7 +38,7 @@ def network_availability(fact: DataFrame, seconds: int = 5 * clock.MINUTE) -> Da
 
 def zone_hourly_availability(fact: DataFrame, zoned_versions: DataFrame) -> DataFrame:
     """Each zone's bikes and docks at the end of each hour, with stations where they then stood."""
-    closing = materialize(last_reading_per_period(fact, clock.HOUR))
+    closing = materialize(last_reading_per_period(fact, clock.HOUR).drop("ingestion_timestamp"))
     placed = join_as_of(closing, zoned_versions, ["zone_id"]).where(F.col("zone_id").isNotNull())
     return placed.groupBy("zone_id", F.col("period_start").alias("hour_timestamp")).agg(
         F.count("*").alias("stations"),

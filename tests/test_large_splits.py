@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docktide.operators import audits, indicators
-from docktide.session import in_small_tasks
+from docktide.session import in_small_tasks, materialize
 from tests import builders
 from tests.builders import T0, at, reading, values
 from tests.test_scaling import configured, explained
@@ -50,3 +50,18 @@ def test_network_availability_sorts_nothing_in_the_scan(spark):
     found = indicators.network_availability(builders.raw_status(spark, rows))
     assert not holds_its_split(found)
     assert values(found, "stations", "pct_empty", "pct_full") == [(2, 50.0, 0.0)]
+
+
+def test_zone_availability_sorts_nothing_in_the_scan_and_stores_no_poll_times(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append((holds_its_split(rows), "ingestion_timestamp" in rows.columns))
+        return materialize(rows)
+
+    monkeypatch.setattr(indicators, "materialize", recorded)
+    rows = builders.raw_status(spark, [reading(bikes=9), reading(polled=T0 + 60, bikes=2)])
+    versions = spark.sql("SELECT '1' station_id, timestamp_seconds(0) valid_from, 7L zone_id")
+    found = indicators.zone_hourly_availability(rows, versions)
+    assert stored == [(False, False)]
+    assert values(found, "zone_id", "stations", "bikes") == [(7, 1, 2)]
