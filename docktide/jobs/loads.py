@@ -31,7 +31,7 @@ def load_messages(
     derive: Sequence[Feed] = feeds.FEEDS,
 ) -> None:
     """Decode and load a batch of messages, and then record what it consumed and inserted."""
-    with cached(messages.decode_messages(batch)) as decoded:
+    with cached(messages.condensed(messages.decode_messages(batch))) as decoded:
         load_decoded(decoded, warehouse, load_id, as_of, derive)
         warehouse.consumer_counts.append(collectors.consumer_counts(decoded, _RAW_TABLES), load_id)
 

@@ -12,7 +12,7 @@ from docktide.jobs import loads
 from docktide.jobs.retention import require_unexpired
 from docktide.operators import feeds
 from docktide.operators.fact import BIKES
-from docktide.operators.messages import decode_messages
+from docktide.operators.messages import condensed, decode_messages
 from docktide.session import cached, materialize
 from docktide.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def replay_log(messages: DataFrame, warehouse: Warehouse, since: datetime, as_of
     missing = materialize(
         replayed.join(stored.where(F.col("load_id") != load_id), _IDENTITY, "anti")
     )
-    with cached(decode_messages(missing)) as decoded:
+    with cached(condensed(decode_messages(missing))) as decoded:
         loads.load_decoded(decoded, warehouse, load_id, as_of)
     warehouse.raw_status.set_note("replay", {})
     return load_id

@@ -13,6 +13,7 @@ from docktide import schemas
 from docktide.functions import clock
 from docktide.functions.labels import series_name
 from docktide.operators.fetches import OK
+from docktide.operators.messages import READABLE, condensed
 from docktide.operators.rates import SERIES, Selector
 
 API_CALLS = Selector("api_calls_total")
@@ -76,8 +77,9 @@ def consumer_counts(decoded: DataFrame, tables: Mapping[str, str]) -> DataFrame:
     Every message counts as consumed from its topic, and a readable one also as inserted into the
     table that `tables` names for the topic.
     """
-    ticks = decoded.groupBy("topic", _tick("appended_at")).agg(
-        F.count("*").alias("consumed"), F.count("document").alias("inserted")
+    outcomes = condensed(decoded)
+    ticks = outcomes.groupBy("topic", _tick("appended_at")).agg(
+        F.count("*").alias("consumed"), F.count_if(F.col("outcome") == READABLE).alias("inserted")
     )
     table = F.coalesce(*(F.when(F.col("topic") == topic, name) for topic, name in tables.items()))
     counts = F.array(

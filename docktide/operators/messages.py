@@ -27,23 +27,31 @@ def readable(decoded: DataFrame, feed: Feed) -> DataFrame:
     return decoded.where((F.col("topic") == feed.topic) & F.col("document").isNotNull())
 
 
+def condensed(decoded: DataFrame) -> DataFrame:
+    """Replace each `document` by its typed fields and the message's `outcome`.
+
+    Only a message that reaches no raw table keeps its bytes. This is all that a load needs, in a
+    fraction of the room. Messages that are already condensed stay as they are.
+    """
+    if "document" not in decoded.columns:
+        return decoded
+    unread = F.when(F.col("document").isNull(), F.col("msg_value"))
+    columns = {"msg_value": unread, "outcome": _outcome(), **_typed_fields()}
+    return decoded.withColumns(columns).drop("document")
+
+
 def unloaded(decoded: DataFrame) -> DataFrame:
     """The messages that reach no raw table, with their bytes, their position and the `outcome`."""
-    text = _text()
-    outcome = (
-        F.when(~F.col("topic").isin(feeds.TOPICS), OTHER_TOPIC)
-        .when(text.isNull() | (text == ""), "empty")
-        .when(~F.is_valid_utf8(text), "not_utf8")
-        .when(loose_json.parse(text).isNull(), "bad_json")
-        .otherwise("not_an_object")
-    )
-    return decoded.where(F.col("document").isNull()).drop("document").withColumn("outcome", outcome)
+    return condensed(decoded).where(F.col("outcome") != READABLE).drop(*_typed_fields())
 
 
 def raw_rows(decoded: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """The raw table rows of one feed, loaded at `as_of`, with each message's key and position."""
-    ingested = feeds.INGESTION_TIMESTAMP.read("document", F.lit(clock.epoch_of(as_of)))
-    return readable(decoded, feed).select(
+    loaded = condensed(decoded).where(
+        (F.col("topic") == feed.topic) & (F.col("outcome") == READABLE)
+    )
+    ingested = F.coalesce("ingestion_timestamp", F.lit(clock.epoch_of(as_of)))
+    return loaded.select(
         "topic",
         *schemas.LOG_POSITION,
         "msg_key",
@@ -59,7 +67,28 @@ def _text() -> Column:
 
 
 @built_once
-def _sent_columns(feed: Feed) -> tuple[Column, ...]:
+def _outcome() -> Column:
+    text = _text()
+    return (
+        F.when(F.col("document").isNotNull(), READABLE)
+        .when(~F.col("topic").isin(feeds.TOPICS), OTHER_TOPIC)
+        .when(text.isNull() | (text == ""), "empty")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(loose_json.parse(text).isNull(), "bad_json")
+        .otherwise("not_an_object")
+    )
+
+
+@built_once
+def _typed_fields() -> dict[str, Column]:
+    """The columns of both feeds. A missing time of polling stays null until the row is loaded."""
+    polled = feeds.INGESTION_TIMESTAMP.read("document", F.lit(None))
+    sent = {name: value for feed in feeds.FEEDS for name, value in _sent_columns(feed).items()}
+    return {**sent, "ingestion_timestamp": polled}
+
+
+@built_once
+def _sent_columns(feed: Feed) -> dict[str, Column]:
     """The fields with their defaults. A list may also come as a string, which passes unchanged."""
     sent = F.col("document")[feed.list_field]
     listed = F.coalesce(
@@ -68,8 +97,7 @@ def _sent_columns(feed: Feed) -> tuple[Column, ...]:
         F.lit(feeds.EMPTY_LIST),
     )
     fields = (*feed.fields, feeds.API_LAST_UPDATED)
-    scalars = (field.read("document").alias(field.column) for field in fields)
-    return (*scalars, listed.alias(feed.list_field))
+    return {**{field.column: field.read("document") for field in fields}, feed.list_field: listed}
 
 
 def consumption_report(raw_status: DataFrame, raw_info: DataFrame, left: DataFrame) -> DataFrame:

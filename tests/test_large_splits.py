@@ -1,12 +1,15 @@
 """Tasks must stay small in a session that reads large file splits. All rows here are made up."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
+from docktide.jobs import loads
 from docktide.operators import audits, indicators
-from docktide.session import in_small_tasks, materialize
+from docktide.session import cached, in_small_tasks, materialize
 from tests import builders
-from tests.builders import T0, at, reading, values
+from tests.builders import NOW, T0, at, reading, values
 from tests.test_scaling import configured, explained
 
 
@@ -65,3 +68,28 @@ def test_zone_availability_sorts_nothing_in_the_scan_and_stores_no_poll_times(sp
     found = indicators.zone_hourly_availability(rows, versions)
     assert stored == [(False, False)]
     assert values(found, "zone_id", "stations", "bikes") == [(7, 1, 2)]
+
+
+def test_a_load_keeps_the_bytes_of_unreadable_messages_only(spark, warehouse, monkeypatch):
+    kept = []
+
+    def cached_bytes():
+        blocks = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {each.id(): each.memSize() + each.diskSize() for each in blocks}
+
+    @contextmanager
+    def weighed(rows):
+        others = cached_bytes()
+        with cached(rows):
+            yield rows
+            kept.extend(size for rdd, size in cached_bytes().items() if rdd not in others)
+
+    monkeypatch.setattr(loads, "cached", weighed)
+    padded = {"station_id": 1, "num_bikes_available": 3, "remark": "x" * 5_000}
+    sent = [builders.message(padded, offset) for offset in range(200)]
+    batch = builders.logged(spark, [*sent, builders.message(b"{cut off", 200)])
+    loads.load_messages(batch, warehouse, "load-0", NOW, derive=())
+    assert 0 < sum(kept) < 100_000
+    loaded, left = warehouse.raw_status.read(), warehouse.unloaded_messages.read()
+    assert values(loaded, "station_id", "num_bikes_available") == [("1", 3)] * 200
+    assert values(left, "msg_value", "outcome") == [(b"{cut off", "bad_json")]
