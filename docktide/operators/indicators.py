@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions import clock
+from docktide.functions import clock, flag
 from docktide.operators import timeline
 from docktide.operators.fact import BIKES, DOCKS
 from docktide.operators.joins import join_as_of
@@ -54,9 +54,12 @@ def shortage_episodes(fact: DataFrame, max_gap: int = 10 * clock.MINUTE) -> Data
     reports = timeline.latest_version(
         fact, ["last_reported", "station_id"], ["ingestion_timestamp", BIKES, DOCKS]
     )
-    is_empty, is_full = F.col(BIKES) == 0, F.col(DOCKS) == 0
+    # Every reading is shuffled and sorted to find its neighbour, so its counts travel as two bits.
+    shortage = flag(F.col(BIKES) == 0) + 2 * flag(F.col(DOCKS) == 0)
+    states = reports.select("station_id", "last_reported", shortage.alias("shortage"))
+    is_empty, is_full = (F.getbit("shortage", F.lit(bit)) == 1 for bit in (0, 1))
     is_short = is_empty | is_full
-    short = timeline.with_previous(reports, ["station_id"], "last_reported", keep=is_short)
+    short = timeline.with_previous(states, ["station_id"], "last_reported", keep=is_short)
     kinds = F.array(F.when(is_empty, "empty"), F.when(is_full, "full"))
     short = short.withColumn("kind", F.explode(kinds)).where(F.col("kind").isNotNull())
 

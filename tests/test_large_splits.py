@@ -93,3 +93,13 @@ def test_a_load_keeps_the_bytes_of_unreadable_messages_only(spark, warehouse, mo
     loaded, left = warehouse.raw_status.read(), warehouse.unloaded_messages.read()
     assert values(loaded, "station_id", "num_bikes_available") == [("1", 3)] * 200
     assert values(left, "msg_value", "outcome") == [(b"{cut off", "bad_json")]
+
+
+def test_shortage_episodes_sort_nothing_in_the_scan(spark):
+    levels = [(0, 9), (0, 0), (None, 0), (4, None), (0, 5)]
+    rows = [reading("1", T0 + 300 * step) for step in range(len(levels))]
+    for row, (bikes, docks) in zip(rows, levels):
+        row.update(num_bikes_available=bikes, num_docks_available=docks)
+    found = indicators.shortage_episodes(builders.raw_status(spark, rows * 2))
+    assert not holds_its_split(found)
+    assert values(found, "kind", "readings") == [("empty", 1), ("empty", 2), ("full", 2)]
